@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalign.functions.amounts import total
@@ -37,19 +37,48 @@ def seasonal_profiles(sales: DataFrame, first_year: int, last_year: int, min_day
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
-    """Each tab's k-means ``cluster_id`` and its ``distance`` from the mean profile of that cluster."""
-    # Sorted input makes the random choice of first centres repeatable.
-    profiles = materialize(profiles.sortWithinPartitions("tab")).withColumn("vector", array_to_vector("profile"))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        k_means = KMeans(featuresCol="vector", predictionCol="cluster_id", k=clusters, seed=seed, maxIter=100, tol=1e-4)
-        assigned = k_means.fit(profiles).transform(profiles)
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 6, start_sample: int = 500, max_passes: int = 50, tolerance: float = 1e-4
+) -> DataFrame:
+    """Each tab's k-means ``cluster_id`` and its ``distance`` from the mean profile of that cluster.
+
+    A pass assigns all profiles to their nearest centre and averages them, until no centre moves by ``tolerance``.
+    Only the first centres come from a sample, where many starts can be tried for nothing. That saves passes, and
+    the result does not depend on how the profiles are partitioned.
+    """
+    profiles = materialize(profiles)
+    sample = profiles.orderBy(F.xxhash64("tab"), "tab").select("profile").take(start_sample)
+    centres = _first_centres(np.array([row.profile for row in sample] or [[0.0] * len(MONTHS)]), clusters)
     mean = F.array(*(F.avg(F.element_at("profile", month)) for month in MONTHS))
-    means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
-    squares = sum((F.element_at("profile", month) - F.element_at("mean", month)) ** 2 for month in MONTHS)
-    # There are at most ``clusters`` means.
-    return assigned.join(F.broadcast(means), "cluster_id").select(
-        "tab", "peak_month", "cluster_id", F.sqrt(squares).alias("distance")
-    )
+    for _ in range(max_passes):
+        nearest = F.array_min(F.transform(_literal(centres), lambda centre, n: F.struct(_distance(centre), n.alias("n"))))
+        assigned = profiles.withColumn("cluster_id", nearest["n"])
+        before = centres.copy()
+        for cluster, centre in assigned.groupBy("cluster_id").agg(mean).collect():
+            centres[cluster] = centre
+        if np.linalg.norm(centres - before, axis=1).max() < tolerance:
+            break
+    distance = _distance(_literal(centres)[F.col("cluster_id")])
+    return assigned.select("tab", "peak_month", "cluster_id", distance.alias("distance"))
+
+
+def _first_centres(points: np.ndarray, clusters: int, starts: int = 20, passes: int = 15) -> np.ndarray:
+    """The tightest of several k-means runs on a small sample; fewer centres if it has fewer distinct points."""
+    rng, distinct, attempts = np.random.default_rng(0), np.unique(points, axis=0), []
+    for _ in range(starts):
+        centres = rng.choice(distinct, min(clusters, len(distinct)), replace=False)
+        for _ in range(passes):
+            squares = ((points[:, None] - centres) ** 2).sum(axis=2)
+            nearest = squares.argmin(axis=1)
+            centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
+        attempts.append((squares.min(axis=1).sum(), centres))
+    return min(attempts, key=lambda attempt: attempt[0])[1]
+
+
+def _literal(centres: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+
+
+def _distance(centre: Column) -> Column:
+    gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
+    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda squares, gap: squares + gap * gap))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from fiscalign.plans import (
     adjustments,
+    audits,
     backtests,
     calendars,
     coverage,
@@ -34,8 +35,21 @@ from fiscalign.sources.warehouse import DELIMITED_SUFFIXES, Warehouse
 from fiscalign.streaming import ingest, live_reports, monitoring
 
 _MODULES = (
-    *(calendars, reports, weekly, adjustments, sql_jobs, loads, sales, coverage, backtests, quality, estimates),
-    *(ingest, monitoring, live_reports),
+    calendars,
+    reports,
+    weekly,
+    adjustments,
+    audits,
+    sql_jobs,
+    loads,
+    sales,
+    coverage,
+    backtests,
+    quality,
+    estimates,
+    ingest,
+    monitoring,
+    live_reports,
 )
 
 # Every public function of a job module that turns a session and a source into a result.
@@ -99,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data", metavar="FOLDER", help="folder that holds the inputs as <table>.parquet")
         command.add_argument(
-            "--table", nargs=2, action="append", default=[], metavar=("NAME", "LOCATION"), help="an input kept elsewhere"
+            "--table", nargs=2, action="append", default=[], metavar=("NAME", "LOCATION"), help="an input elsewhere"
         )
         command.add_argument("--save", metavar="PATH", help="store the result, as delimited text if PATH ends in .csv")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

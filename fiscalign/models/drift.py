@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +36,8 @@ def drift_index(sales: DataFrame) -> DataFrame:
     determined = values > 1e-12
     effects = scale * (vectors[:, determined] @ (vectors[:, determined].T @ (scale * residuals) / values[determined]))
     indexes = np.exp(effects - effects.sum() / max(len(months), 1))
-    rows = list(zip(months, n_tabs.astype(int).tolist(), indexes.tolist(), strict=True))
-    return sales.sparkSession.createDataFrame(rows, "month_start date, n_tabs bigint, drift_index double")
+    columns = {"month_start": pa.array(months, pa.date32()), "n_tabs": n_tabs.astype("int64"), "drift_index": indexes}
+    return sales.sparkSession.createDataFrame(pa.table(columns))
 
 
 def _normal_equations(sales: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -37,8 +38,8 @@ def predict(weights: Weights) -> Column:
 
 def save(weights: Weights, table: StoredTable) -> None:
     """Store a model as a table of ``feature`` and ``weight``, which analysts can read as it is."""
-    entries = F.map_from_arrays(F.lit(list(weights)).cast("array<string>"), F.lit(list(weights.values())).cast("array<double>"))
-    table.replace(table.spark.range(0, 1, 1, 1).select(F.explode(entries).alias("feature", "weight")))
+    entries = [pa.array(weights.keys(), pa.string()), pa.array(weights.values(), pa.float64())]
+    table.replace(table.spark.createDataFrame(pa.table(entries, ["feature", "weight"])))
 
 
 def load(table: StoredTable) -> Weights:

@@ -72,7 +72,7 @@ def _revenue_history(periods: DataFrame, figures: DataFrame) -> DataFrame:
     """What the revenue of the two years before each quarter says. Only quarters that had ended by its start count."""
     two_years = Window.partitionBy(PARENT).orderBy("ordinal").rangeBetween(-2 * QUARTERS_PER_YEAR, -1)
     level = F.log(ratio(F.col("reported_revenue"), F.col("report_days")))
-    earlier = F.collect_list(F.struct("ordinal", "report_end_date", "report_days", level.alias("level"))).over(two_years)
+    earlier = F.collect_list(F.struct("ordinal", "report_end_date", "report_days", level.alias("level")))
     began = F.least("report_start_date", "period_begin_date")
 
     def back(history: str, quarters: int) -> Column:
@@ -88,7 +88,7 @@ def _revenue_history(periods: DataFrame, figures: DataFrame) -> DataFrame:
         periods.where("NOT is_prelim")
         .join(figures, list(PERIOD_KEY), "left")
         .withColumn("ordinal", quarter_ordinal("label"))
-        .withColumn("earlier", earlier)
+        .withColumn("earlier", earlier.over(two_years))
         .withColumn("known", F.filter("earlier", lambda past: past["report_end_date"] < began))
         .withColumn("typical", array_median(F.col("known.level")))
         .withColumn("trusted", F.filter("known", is_plausible))

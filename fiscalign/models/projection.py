@@ -62,7 +62,7 @@ def examples(sales: DataFrame, series: DataFrame, periods: DataFrame) -> DataFra
         "prior_level": prior["rest"] - F.col("early"),
     }
     shares = {"dense": F.col("density"), "sparse": 1 - F.col("density")}
-    features = ((F.col(signal) * share).alias(f"{kind}_{signal}") for kind, share in shares.items() for signal in signals)
+    features = ((F.col(name) * share).alias(f"{kind}_{name}") for kind, share in shares.items() for name in signals)
     change = F.coalesce(F.col("rest") - F.col("early"), F.lit(-MAX_LOG_CHANGE))
     return (
         quarters.withColumn("earlier", earlier)

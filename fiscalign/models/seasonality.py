@@ -51,8 +51,8 @@ def cluster_profiles(
     centres = _first_centres(np.array([row.profile for row in sample] or [[0.0] * len(MONTHS)]), clusters)
     mean = F.array(*(F.avg(F.element_at("profile", month)) for month in MONTHS))
     for _ in range(max_passes):
-        nearest = F.array_min(F.transform(_literal(centres), lambda centre, n: F.struct(_distance(centre), n.alias("n"))))
-        assigned = profiles.withColumn("cluster_id", nearest["n"])
+        distances = F.transform(_literal(centres), lambda centre, n: F.struct(_distance(centre), n.alias("n")))
+        assigned = profiles.withColumn("cluster_id", F.array_min(distances)["n"])
         before = centres.copy()
         for cluster, centre in assigned.groupBy("cluster_id").agg(mean).collect():
             centres[cluster] = centre

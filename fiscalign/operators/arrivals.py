@@ -114,8 +114,9 @@ def merge_sessions(sessions: DataFrame, silence_days: int = WEEK) -> DataFrame:
     """Join a tab's sessions that overlap or lie at most ``silence_days`` times 24 hours apart."""
     timeline = Window.partitionBy("tab").orderBy("first_loaded_at", "last_loaded_at")
     heard_until = F.max("last_loaded_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    silence = F.make_dt_interval(F.lit(silence_days))
     return (
-        sessions.withColumn("breaks_silence", F.col("first_loaded_at") > heard_until + F.make_dt_interval(F.lit(silence_days)))
+        sessions.withColumn("breaks_silence", F.col("first_loaded_at") > heard_until + silence)
         .withColumn("session", F.count_if("breaks_silence").over(timeline))
         .groupBy("tab", "session")
         .agg(

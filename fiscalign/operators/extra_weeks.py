@@ -17,13 +17,17 @@ from fiscalign.functions.labels import QUARTERS_PER_YEAR, as_prelim, shift_label
 from fiscalign.functions.names import PARENT, PERIOD_KEY
 from fiscalign.operators.years import SAME_PERIOD, across_years, prior_year
 
+RECENT_QUARTERS = 9
+
 
 def only_covered(rows: DataFrame, coverage: DataFrame) -> DataFrame:
     """The rows of companies that the coverage list names exactly."""
     return rows.join(coverage.select(PARENT).distinct(), PARENT, "left_semi")
 
 
-def mark_extra_weeks(periods: DataFrame, coverage: DataFrame, recent: int = 9, horizon_days: int = 360) -> DataFrame:
+def mark_extra_weeks(
+    periods: DataFrame, coverage: DataFrame, recent: int = RECENT_QUARTERS, horizon_days: int = 360
+) -> DataFrame:
     """All periods of the covered companies that recently had an extra week, with the part each one plays.
 
     Args:

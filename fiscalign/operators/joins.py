@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,21 +14,30 @@ from fiscalign.sources.scratch import materialize
 BLOCK_DAYS = 128
 SALTS = 32
 
+MEMORY_LIMIT_SETTING = "spark.fiscalign.joinMemoryBytes"
+DEFAULT_MEMORY_LIMIT = 64 * 2**20
+
 
 def size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate that bounds the size of flat rows in Spark's row format: 8 bytes a field, plus padded text."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
     fixed = 8 * (1 + len(rows.columns) + len(texts) + 2 * len(decimals))
-    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(fixed))
-    return F.coalesce(F.sum(width), F.lit(0))
+    width = " + ".join([str(fixed), *(f"coalesce(octet_length({name}), 0)" for name in texts)])
+    return F.expr(f"coalesce(sum({width}), 0)")
+
+
+def fits_in_memory(spark: SparkSession, size: float) -> bool:
+    """Whether a join may hold ``size`` bytes in a hash table. Turning Spark's automatic broadcasts off forbids any."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return size <= int(spark.conf.get(MEMORY_LIMIT_SETTING, str(DEFAULT_MEMORY_LIMIT)))
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether ``size`` bytes are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()
-    return size <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a later shuffle the rows that match none of ``keys``, if those are few enough to broadcast."""
+    keys = keys.distinct()
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if _is_small(keys) else rows
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,7 +47,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     partition joins one of the repeats, which spreads even a mass of identical rows.
     """
     lookup = materialize(lookup)
-    if fits_broadcast(rows.sparkSession, lookup.agg(size_in_bytes(lookup)).first()[0]):
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
@@ -59,3 +67,7 @@ def join_spans(dated: DataFrame, blocks: DataFrame, first: Column, last: Column,
     """
     keyed = dated.withColumn("block", day_block("date", BLOCK_DAYS))
     return keyed.join(blocks, [*on, "block"]).where(F.col("date").between(first, last)).drop("block")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return fits_in_memory(rows.sparkSession, rows.agg(size_in_bytes(rows)).collect()[0][0])

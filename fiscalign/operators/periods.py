@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalign.functions.dates import WEEK, YEAR_OF_WEEKS
-from fiscalign.functions.labels import PERIOD_LABEL, parse_label, shift_label
+from fiscalign.functions.labels import PERIOD_LABEL, parse_label
 from fiscalign.functions.names import PARENT, PERIOD_KEY
 from fiscalign.operators.keys import agreed_rows, rows_in_conflict
 from fiscalign.operators.years import SAME_PERIOD, prior_year
@@ -61,7 +61,7 @@ def calendar_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def year_alignment(periods: DataFrame) -> DataFrame:
-    """How each period's length and start differ from the same period a year earlier."""
+    """Add how each period's length and start differ from a year earlier, and the ``kind`` of period that makes it."""
     kind = (
         F.when(F.col("prior").isNull(), "unpaired")
         .when(F.col("extra_days") == WEEK, "extra_week")
@@ -73,14 +73,8 @@ def year_alignment(periods: DataFrame) -> DataFrame:
         periods.withColumn("prior", prior_year([PARENT, *SAME_PERIOD], "report_days", "report_start_date"))
         .withColumn("extra_days", F.col("report_days") - F.col("prior.report_days"))
         .withColumn("start_shift_days", F.datediff("report_start_date", "prior.report_start_date") - YEAR_OF_WEEKS)
-        .select(
-            *PERIOD_KEY,
-            shift_label("label", -1).alias("previous_label"),
-            "extra_days",
-            "start_shift_days",
-            kind.alias("kind"),
-            F.weekday("report_start_date").alias("start_weekday"),
-        )
+        .withColumn("kind", kind)
+        .drop("prior")
     )
 
 

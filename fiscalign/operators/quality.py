@@ -39,7 +39,8 @@ def tab_mapping_status(sales: DataFrame, options: DataFrame, calendar: DataFrame
         .otherwise("ok")
     )
     counts = ["n_sales_rows", "n_option_rows"]
-    return sold.join(mapped, "tab", "full").fillna(0, counts).select("tab", *counts, "cs_amount", status.alias("status"))
+    tabs = sold.join(mapped, "tab", "full").fillna(0, counts)
+    return tabs.select("tab", *counts, "cs_amount", status.alias("status"))
 
 
 def sales_gaps(sales: DataFrame, cutoff: date, min_days: int = 2 * WEEK) -> DataFrame:

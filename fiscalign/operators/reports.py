@@ -84,7 +84,7 @@ def merge_lapping(shift: DataFrame, lapping: DataFrame, detected: DataFrame) ->
 def suppress_periods(
     report: DataFrame, lapping: DataFrame, labels: Sequence[str] = (), periods: Sequence[tuple[str, str]] = ()
 ) -> DataFrame:
-    """Withhold ``labels`` for every company in the lapping report, and the ``(company, label)`` pairs in ``periods``."""
+    """Withhold ``labels`` for every company in the lapping report, and the ``(company, label)`` ``periods``."""
     key = [PARENT, "current_label"]
     kept = report
     if labels:

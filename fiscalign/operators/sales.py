@@ -15,7 +15,14 @@ from fiscalign.functions.amounts import times, total
 from fiscalign.functions.dates import day_block
 from fiscalign.functions.labels import parse_label
 from fiscalign.functions.names import COMPANY_TOTAL, PARENT, SERIES, canonical_name
-from fiscalign.operators.joins import fits_broadcast, join_lookup, join_spans, size_in_bytes, split_into_blocks
+from fiscalign.operators.joins import (
+    fits_in_memory,
+    join_lookup,
+    join_spans,
+    narrow_to_keys,
+    size_in_bytes,
+    split_into_blocks,
+)
 from fiscalign.sources.scratch import materialize
 
 # The two ways of measuring panel sales, by the name of their totals.
@@ -62,7 +69,7 @@ class PeriodMatcher:
     Series and periods are combined beforehand, which keeps the large table out of the join on company. The
     combination grows with the data, so it is measured. If it fits a broadcast, sales rows are matched where they
     are read and never shuffled. If not, they are first summed per tab and day, which leaves the busiest tab no
-    more rows than any other.
+    more rows than any other, and are then joined by hashing or, past that too, by sorting.
 
     Args:
         series: ``tab_series`` for raw sales, or ``staged_series`` for staged sales.
@@ -80,32 +87,34 @@ class PeriodMatcher:
         self._last = F.date_add("period_end_date", reach[1])
         spans = materialize(series.join(periods.select(PARENT, *PERIOD, *carry), PARENT))
         self._blocks = split_into_blocks(spans, self._first, self._last)
-        size, *self._day_range = self._blocks.agg(
-            size_in_bytes(self._blocks), F.unix_date(F.min(self._first)), F.unix_date(F.max(self._last))
-        ).first()
-        self._is_small = fits_broadcast(series.sparkSession, size)
+        day_range = F.unix_date(F.min(self._first)), F.unix_date(F.max(self._last))
+        self._size, *self._day_range = self._blocks.agg(size_in_bytes(self._blocks), *day_range).collect()[0]
 
     def match(self, sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Sales with their series and period, to be summed by ``keys``, ``by`` and anything derived from ``date``.
 
         A result row stands for ``n_rows`` sales rows, and holds their sum for each of the ``MEASURES`` in ``sales``.
         """
+        spark, blocks = self._blocks.sparkSession, self._blocks
         # Literal date bounds reach the scan, which a range join's condition does not.
         earliest, latest = (F.date_from_unix_date(F.lit(day)) for day in self._day_range)
-        sales = sales.where(F.col("date").between(earliest, latest))
-        grain = [*self._on, "date", *by]
-        measures = {name: column for name, column in MEASURES.items() if column in sales.columns}
-        if self._is_small:
-            blocks = F.broadcast(self._blocks)
-            amounts = (F.col(column).alias(name) for name, column in measures.items())
-            dated = sales.select(*grain, F.lit(1).alias("n_rows"), *amounts)
+        dated = as_totals(sales.where(F.col("date").between(earliest, latest)), *self._on, "date", *by)
+        if fits_in_memory(spark, self._size):
+            blocks = F.broadcast(blocks)
         else:
-            blocks = self._blocks
-            amounts = (total(column).alias(name) for name, column in measures.items())
-            dated = sales.groupBy(*grain).agg(F.count("*").alias("n_rows"), *amounts)
+            dated = add_up(narrow_to_keys(dated, blocks.select(*self._on)))
+            if fits_in_memory(spark, self._size / int(spark.conf.get("spark.sql.shuffle.partitions"))):
+                blocks = blocks.hint("shuffle_hash")
         copies = F.col("copies")
-        weighted = {"n_rows": F.col("n_rows") * copies} | {name: times(F.col(name), copies) for name in measures}
-        return join_spans(dated, blocks, self._first, self._last, self._on).withColumns(weighted)
+        weighted = {name: times(F.col(name), copies) for name in MEASURES if name in dated.columns}
+        matched = join_spans(dated, blocks, self._first, self._last, self._on)
+        return matched.withColumns({"n_rows": F.col("n_rows") * copies, **weighted})
+
+
+def as_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
+    """Each sales row as a partial total: ``keys``, an ``n_rows`` of 1 and its measures under their totals' names."""
+    measures = (F.col(column).alias(name) for name, column in MEASURES.items() if column in sales.columns)
+    return sales.select(*keys, F.lit(1).alias("n_rows"), *measures)
 
 
 def measure_totals(rows: DataFrame) -> list[Column]:

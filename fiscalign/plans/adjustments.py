@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fiscalign.functions.names import PERIOD_KEY, SERIES
 from fiscalign.operators import extra_weeks
+from fiscalign.operators.denominators import pair_denominators
 from fiscalign.operators.periods import valid_periods
 from fiscalign.operators.sales import MEASURES, stage_daily_sales
 from fiscalign.operators.windows import ADJUSTED_WINDOW, RAW_WINDOW, adjust_windows
@@ -18,17 +19,20 @@ from fiscalign.sources.warehouse import Source, Warehouse
 
 def extra_week_detect(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the recent quarters of covered companies that are exactly a week longer than a year before."""
-    return OutputFolder(spark, output).publish("extra_week_detect", extra_weeks.detected_quarters(_marked(spark, source)))
+    quarters = extra_weeks.detected_quarters(_marked(spark, source))
+    return OutputFolder(spark, output).publish("extra_week_detect", quarters)
 
 
 def extra_week_quarters(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish each quarter with an extra week together with its prior-year quarter."""
-    return OutputFolder(spark, output).publish("extra_week_quarters", extra_weeks.extra_week_pairs(_marked(spark, source)))
+    quarters = extra_weeks.extra_week_pairs(_marked(spark, source))
+    return OutputFolder(spark, output).publish("extra_week_quarters", quarters)
 
 
 def shifted_quarters(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the periods that an extra week makes start late, together with their prior-year counterparts."""
-    return OutputFolder(spark, output).publish("shifted_quarters", extra_weeks.shifted_pairs(_marked(spark, source)))
+    quarters = extra_weeks.shifted_pairs(_marked(spark, source))
+    return OutputFolder(spark, output).publish("shifted_quarters", quarters)
 
 
 def adjusted_windows(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,6 +64,11 @@ def window_denominators(spark: SparkSession, source: Source, settings: Settings
     return ReportBuilder(Warehouse.of(spark, source), settings).denominators()
 
 
+def paired_denominators(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each window's transactions beside those of a year earlier, which shows how much of a change is the panel's."""
+    return pair_denominators(window_denominators(spark, source, settings))
+
+
 def _marked(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.of(spark, source)
     return extra_weeks.mark_extra_weeks(valid_periods(warehouse["fiscal_calendar"]), warehouse["coverage"])

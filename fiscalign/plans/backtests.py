@@ -19,19 +19,19 @@ def reported_quarters(spark: SparkSession, source: Source) -> DataFrame:
     return backtest.latest_figures(Warehouse.of(spark, source)["quarter_reported"])
 
 
-def covered_company_growth(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def covered_company_growth(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Panel growth by both methods for each whole quarter of each covered company's total."""
-    warehouse = Warehouse.of(spark, source)
-    sales, series, periods = sales_inputs(spark, warehouse)
+    sales, series, periods = sales_inputs(warehouse.spark, warehouse)
     quarters = periods.where("NOT is_prelim")
     totals = period_totals(sales, only_covered(company_totals(series), warehouse["coverage"]), quarters)
-    return year_over_year(totals, period_denominators(panel_days(warehouse["daily_denom"], settings.panel_ids), quarters))
+    days = panel_days(warehouse["daily_denom"], settings.panel_ids)
+    return year_over_year(totals, period_denominators(days, quarters))
 
 
 def backtest_errors(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Panel growth beside the revenue growth that each covered company later reported, per quarter and method."""
     reported = backtest.revenue_growth(reported_quarters(spark, source))
-    return backtest.growth_errors(covered_company_growth(spark, source, settings), reported)
+    return backtest.growth_errors(covered_company_growth(Warehouse.of(spark, source), settings), reported)
 
 
 def backtest_metrics(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

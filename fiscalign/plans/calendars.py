@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalign.functions.dates import WEEK, cutoff_for
+from fiscalign.functions.labels import shift_label
 from fiscalign.functions.names import PERIOD_KEY
 from fiscalign.operators import periods, roll, schedule
 from fiscalign.plans.parallel import in_parallel
@@ -95,9 +96,21 @@ def calendar_periods(spark: SparkSession, source: Source, output: str | None = N
     return periods.valid_periods(calendar)
 
 
+def calendar_rejects(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Quarantine the calendar rows that no sales job uses, each with its reason."""
+    return quarantine_calendar_rows(Warehouse.of(spark, source)["fiscal_calendar"], OutputFolder(spark, output))
+
+
 def period_year_alignment(spark: SparkSession, source: Source) -> DataFrame:
     """How every period in the calendar table lines up with the same period a year earlier."""
-    return periods.year_alignment(periods.valid_periods(Warehouse.of(spark, source)["fiscal_calendar"]))
+    return periods.year_alignment(periods.valid_periods(Warehouse.of(spark, source)["fiscal_calendar"])).select(
+        *PERIOD_KEY,
+        shift_label("label", -1).alias("previous_label"),
+        "extra_days",
+        "start_shift_days",
+        "kind",
+        F.weekday("report_start_date").alias("start_weekday"),
+    )
 
 
 def calendar_table_merge(
@@ -118,9 +131,9 @@ def calendar_table_merge(
     return changes
 
 
-def quarantine_calendar_rows(calendar: DataFrame, folder: OutputFolder) -> None:
-    """Store the malformed and conflicting rows of a calendar table."""
-    folder.table("quarantine/fiscal_calendar").replace(periods.rejected_calendar_rows(calendar))
+def quarantine_calendar_rows(calendar: DataFrame, folder: OutputFolder) -> DataFrame:
+    """Store and return the malformed and conflicting rows of a calendar table."""
+    return folder.publish("quarantine/fiscal_calendar", periods.rejected_calendar_rows(calendar))
 
 
 def _deliver_calendar(valid: DataFrame, folder: OutputFolder, settings: Settings) -> SharedPath:

@@ -28,8 +28,8 @@ def revenue_nowcast(
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
     """Train on quarters that ended before ``train_before``, save the model and predict the others' revenue growth."""
-    periods = valid_periods(Warehouse.of(spark, source)["fiscal_calendar"])
-    quarters = covered_company_growth(spark, source, settings)
+    warehouse = Warehouse.of(spark, source)
+    quarters, periods = covered_company_growth(warehouse, settings), valid_periods(warehouse["fiscal_calendar"])
     examples = materialize(nowcast.examples(quarters, periods, reported_quarters(spark, source)))
     is_past = F.col("report_end_date") < train_before
     model = OutputFolder(spark, output).table("models/revenue_nowcast")

@@ -25,9 +25,10 @@ def sales_corrections_merge(spark: SparkSession, source: Source, output: str | N
     warehouse, folder = Warehouse.of(spark, source), OutputFolder(spark, output)
     changes = warehouse["sales_corrections"]
     current = corrections.current_sales(warehouse["daily_sales"])
+    corrected = corrections.apply_changes(current, corrections.winning_changes(changes))
     merged, _ = in_parallel(
         spark,
-        lambda: folder.publish("corrected_sales", corrections.apply_changes(current, corrections.winning_changes(changes))),
+        lambda: folder.publish("corrected_sales", corrected),
         lambda: folder.publish("quarantine/sales_corrections", corrections.rejected_changes(changes)),
     )
     return merged

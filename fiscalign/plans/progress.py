@@ -32,9 +32,8 @@ class Progress:
         record = self._path / (runs[-1] if goes_on else f"{int(runs[-1]) + 1 if runs else 1:06d}")
         if not goes_on:
             (record / "started").create_text("")
-        finished = [
-            FinishedStep(**json.loads((record / name).read_text())) for name in record.children() if name.endswith(".json")
-        ]
+        entries = (record / name for name in record.children() if name.endswith(".json"))
+        finished = [FinishedStep(**json.loads(entry.read_text())) for entry in entries]
         done = {step.name for step in finished}
         for position, (name, action) in enumerate(steps.items(), start=1):
             if name in done:

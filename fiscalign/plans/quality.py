@@ -21,7 +21,8 @@ def qc_schedule_continuity(spark: SparkSession, source: Source) -> DataFrame:
 def qc_tab_mapping(spark: SparkSession, source: Source) -> DataFrame:
     """How each tab maps to a company, showing the sales that reports would lose, multiply or merge."""
     warehouse = Warehouse.of(spark, source)
-    return quality.tab_mapping_status(warehouse["daily_sales"], warehouse["report_options"], warehouse["fiscal_calendar"])
+    sales, options = warehouse["daily_sales"], warehouse["report_options"]
+    return quality.tab_mapping_status(sales, options, warehouse["fiscal_calendar"])
 
 
 def qc_sales_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

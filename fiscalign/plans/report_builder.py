@@ -88,8 +88,8 @@ class ReportBuilder:
             case "lapping":
                 return own.where(follows_long_quarter)
             case "calendar_shift":
-                lapping = self.finish(rows, "lapping", method)
-                merged = reports.merge_lapping(own.where(~follows_long_quarter), lapping, detected_quarters(self.marked))
+                shifted, lapping = own.where(~follows_long_quarter), self.finish(rows, "lapping", method)
+                merged = reports.merge_lapping(shifted, lapping, detected_quarters(self.marked))
                 withheld = self.settings.suppressed_labels, self.settings.suppressed_periods
                 return reports.suppress_periods(merged, lapping, *withheld)
             case "ratio":

@@ -167,7 +167,7 @@ def captive_channel_blend(
     totals = builder.window_sales(REPORTS["calendar_shift"]).totals(sales, by)
     rows = materialize(reports.report_rows(reports.pair_years(totals, builder.options, by), "cs", by))
     payment, store = (
-        builder.finish(rows.where(F.col("channel") == channel).drop(*by), "calendar_shift", "cs") for channel in channels
+        builder.finish(rows.where(F.col("channel") == name).drop(*by), "calendar_shift", "cs") for name in channels
     )
     blended = reports.blend_channels(payment, store, builder.options)
     return OutputFolder(spark, output).publish("captive_channel_blend", blended)

@@ -24,7 +24,8 @@ CORRECTED_REPORTS = ("extra_week", "calendar_shift")
 def sales_inputs(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The sales rows, the series of each tab and the valid periods: what any total over fiscal periods needs."""
     warehouse = Warehouse.of(spark, source)
-    return warehouse["daily_sales"], tab_series(warehouse["report_options"]), valid_periods(warehouse["fiscal_calendar"])
+    series, periods = tab_series(warehouse["report_options"]), valid_periods(warehouse["fiscal_calendar"])
+    return warehouse["daily_sales"], series, periods
 
 
 def fiscal_period_sales(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,2 +1,4 @@
-SELECT * REPLACE (replace(parent_merchant, '_adjusted', '') AS parent_merchant, replace(merchant, '_adjusted', '') AS merchant)
+SELECT * REPLACE (
+    replace(parent_merchant, '_adjusted', '') AS parent_merchant, replace(merchant, '_adjusted', '') AS merchant
+)
 FROM report_options

@@ -1,6 +1,7 @@
 -- Every company of a product in each of that product's snapshots, active or not.
 WITH usable AS (
-    SELECT * FROM product_coverage WHERE parent_merchant IS NOT NULL AND product IS NOT NULL AND snapshot_date IS NOT NULL
+    SELECT * FROM product_coverage
+    WHERE parent_merchant IS NOT NULL AND product IS NOT NULL AND snapshot_date IS NOT NULL
 )
 SELECT product, parent_merchant, snapshot_date, status IS NOT NULL AS is_active,
        snapshot_date = max(snapshot_date) OVER (PARTITION BY product) AS is_latest

@@ -1,5 +1,6 @@
 WITH raw AS (
-    SELECT parent_merchant, merchant, label, prior_label, days, period_begin_date, period_end_date, sum(cs_amount_all) AS raw
+    SELECT parent_merchant, merchant, label, prior_label, days, period_begin_date, period_end_date,
+           sum(cs_amount_all) AS raw
     FROM period_sales_rows
     WHERE fiscal_quarter = 4 AND days >= 14
     GROUP BY ALL

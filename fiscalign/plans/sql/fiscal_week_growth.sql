@@ -9,4 +9,5 @@ SELECT c.* EXCLUDE (prior_label), p.cs_amount AS previous_cs_amount,
        CASE WHEN p.cs_amount > 0 THEN c.cs_amount::DOUBLE / p.cs_amount - 1 END AS growth
 FROM weeks c
 LEFT JOIN weeks p
-    ON p.parent_merchant = c.parent_merchant AND p.merchant = c.merchant AND p.label = c.prior_label AND p.week_no = c.week_no
+    ON p.parent_merchant = c.parent_merchant AND p.merchant = c.merchant
+   AND p.label = c.prior_label AND p.week_no = c.week_no

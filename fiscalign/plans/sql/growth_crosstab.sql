@@ -4,7 +4,8 @@ WITH corrections AS (
     WHERE method_flag = 'cs'
     QUALIFY row_number() OVER (PARTITION BY parent_merchant, merchant, current_label ORDER BY report DESC) = 1
 ), quarters AS (
-    SELECT parent_merchant, merchant, label, report, CASE WHEN report IS NULL THEN cs_growth ELSE like_week_growth END AS figure
+    SELECT parent_merchant, merchant, label, report,
+           CASE WHEN report IS NULL THEN cs_growth ELSE like_week_growth END AS figure
     FROM period_growth
     LEFT JOIN corrections USING (parent_merchant, merchant, label)
     WHERE label NOT LIKE 'Prelim%'

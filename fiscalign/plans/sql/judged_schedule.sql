@@ -3,7 +3,8 @@ WITH given AS (
     SELECT nullif(COLUMNS(*), '') FROM fiscal_schedule
 ), typed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(COLUMNS('(.*_date)'), ' *([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}) *')
+           CASE WHEN regexp_full_match(COLUMNS('(.*_date)'),
+                                       ' *([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}) *')
                  AND NOT contains(COLUMNS('(.*_date)'), '0000')
                 THEN try_strptime(trim(COLUMNS('(.*_date)'), ' '), ['%m/%d/%Y', '%Y-%m-%d'])::DATE END AS 'typed_\1',
            CASE WHEN regexp_full_match(COLUMNS('(.*days)'), ' *[0-9]{1,4} *')

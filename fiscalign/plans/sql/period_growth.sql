@@ -3,7 +3,8 @@ WITH denominators AS (
     FROM calendar_periods JOIN panel_counts ON optimized_date BETWEEN period_begin_date AND period_end_date
     GROUP BY ALL
 ), valued AS (
-    SELECT s.*, p.prior_label, CASE WHEN denominator > 0 THEN index_amount::DOUBLE * s.days / denominator END AS index_value
+    SELECT s.*, p.prior_label,
+           CASE WHEN denominator > 0 THEN index_amount::DOUBLE * s.days / denominator END AS index_value
     FROM fiscal_period_sales s
     JOIN linked_periods p USING (parent_merchant, label)
     LEFT JOIN denominators USING (parent_merchant, label)

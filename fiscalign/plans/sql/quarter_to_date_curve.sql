@@ -18,4 +18,5 @@ WITH sold AS (
 SELECT c.* EXCLUDE (prior_label), p.cs_to_date AS previous_cs_to_date
 FROM curve c
 LEFT JOIN curve p
-    ON p.parent_merchant = c.parent_merchant AND p.merchant = c.merchant AND p.label = c.prior_label AND p.day_no = c.day_no
+    ON p.parent_merchant = c.parent_merchant AND p.merchant = c.merchant
+   AND p.label = c.prior_label AND p.day_no = c.day_no

@@ -1,6 +1,7 @@
 -- The rows of every scenario and both methods, before the rules of the individual reports.
 WITH by_method AS (
-    SELECT scenario, parent_merchant, merchant, label, 'cs' AS method_flag, cs_amount AS raw, cs_amount_adjusted AS adjusted
+    SELECT scenario, parent_merchant, merchant, label,
+           'cs' AS method_flag, cs_amount AS raw, cs_amount_adjusted AS adjusted
     FROM window_sales
     UNION ALL
     SELECT scenario, parent_merchant, merchant, label, 'index', index_amount, index_amount_adjusted

@@ -40,7 +40,7 @@ def warehouse_query_fetch(spark: SparkSession, source: Source, sql: str = MONTHL
     warehouse = Warehouse.of(spark, source)
     if warehouse.connection is not None:
         return warehouse.connection.query(spark, sql)
-    return warehouse.sql_session().sql(sql)
+    return warehouse.sql_session(sql).sql(sql)
 
 
 def sql_batch(
@@ -82,9 +82,10 @@ class SqlBatch:
 
         With ``resume``, files that a stopped run completed are left out and the failed one starts over.
         """
-        session = self._warehouse.sql_session()
+        texts = {script.name: script.read_text() for script in list_scripts(self._scripts, exclude)}
+        session = self._warehouse.sql_session(" ".join(texts.values()))
         self._open_database(session)
-        steps = {script.name: partial(self._run_script, session, script) for script in list_scripts(self._scripts, exclude)}
+        steps = {name: partial(self._run_script, session, name, text) for name, text in texts.items()}
         return Progress(self._output / "_progress" / self._scripts.name).run(steps, resume)
 
     def table(self, name: str) -> DataFrame:
@@ -93,15 +94,15 @@ class SqlBatch:
         spark.catalog.refreshTable(qualified)
         return spark.table(qualified)
 
-    def _run_script(self, session: SparkSession, script: SharedPath) -> None:
+    def _run_script(self, session: SparkSession, name: str, text: str) -> None:
         try:
-            for statement in split_statements(script.read_text()):
+            for statement in split_statements(text):
                 result = session.sql(statement)
                 # Commands have run by now. A bare query is lazy, and a check inside it has to fail the batch too.
                 if not result.isLocal():
                     result.write.format("noop").mode("append").save()
         except (PySparkException, ValueError) as error:
-            raise ScriptError(script.name, error) from error
+            raise ScriptError(name, error) from error
         finally:
             self._note_tables(session)
 

@@ -15,6 +15,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches and per-tab lists stay in a hash map up to this many groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # The twelve reports share most of their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",

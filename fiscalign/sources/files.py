@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,58 +30,46 @@ class SharedPath:
         return SharedPath(self.spark, self._text.removesuffix(self.name) + name)
 
     def exists(self) -> bool:
-        system, path = self._resolve()
-        return system.exists(path)
+        return self._system.exists(self._path)
 
     def is_file(self) -> bool:
-        system, path = self._resolve()
-        return system.isFile(path)
+        return self._system.isFile(self._path)
 
     def modified_at(self) -> int | None:
         """The time of the last change in milliseconds, or None if nothing has this exact path."""
-        system, path = self._resolve()
-        return system.getFileStatus(path).getModificationTime() if system.exists(path) else None
+        return self._system.getFileStatus(self._path).getModificationTime() if self.exists() else None
 
     def qualified(self) -> str:
         """The absolute path with its scheme."""
-        system, path = self._resolve()
-        return system.makeQualified(path).toString()
+        return self._system.makeQualified(self._path).toString()
 
     def children(self) -> list[str]:
         """The names directly in this folder, sorted by code point; none if the folder does not exist."""
-        system, path = self._resolve()
-        if not system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        statuses = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(status.getPath().getName() for status in statuses)
 
     def read_text(self) -> str:
-        system, path = self._resolve()
-        stream = system.open(path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Create a new file that readers see whole or not at all."""
         draft = self.sibling(f"_draft-{uuid4().hex}")
-        system, path = draft._resolve()
-        stream = system.create(path, False)
-        try:
+        with closing(self._system.create(draft._path, False)) as stream:
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
         draft.rename(self)
 
     def rename(self, target: SharedPath) -> None:
         """Move to ``target``, which must not exist."""
-        system, path = self._resolve()
         if target.exists():
             raise FileExistsError(str(target))
-        if not system.rename(path, target._resolve()[1]):
+        if not target._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def _resolve(self):
-        context = self.spark.sparkContext
-        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self._text)
-        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _path(self):
+        return getattr(self.spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _system(self):
+        return self._path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

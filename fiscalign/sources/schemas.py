@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -95,16 +96,14 @@ OPTIONAL = {
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Select the declared columns of input ``name`` and cast them; fail if a required one is missing."""
-    present = set(rows.columns)
-    missing = [column for column in INPUTS[name].names if column not in {*present, *OPTIONAL.get(name, ())}]
-    if missing:
+    declared = INPUTS[name]
+    if rows.schema == declared:
+        return rows
+    absent = [column for column in declared.names if column not in rows.columns]
+    if missing := [column for column in absent if column not in OPTIONAL.get(name, ())]:
         raise SchemaError(f"{name} lacks the column(s) {', '.join(missing)}")
-    return rows.selectExpr(
-        *(
-            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in INPUTS[name]
-        )
-    )
+    filled = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
+    return filled.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
 
 def require_schema(rows: DataFrame, name: str) -> DataFrame:

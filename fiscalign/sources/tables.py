@@ -54,6 +54,10 @@ class StoredTable:
         """The values, as text, of the partitions that hold rows."""
         return sorted({folder.rpartition("=")[2] for folder in self._latest().folders})
 
+    def touched_by(self, rows: DataFrame) -> list[object]:
+        """The values of the partitions that ``rows`` belong in."""
+        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+
     def read(self) -> DataFrame:
         """The table as it stands. Later writes do not change the returned frame."""
         commit = self._latest()
@@ -94,7 +98,7 @@ class StoredTable:
             self.replace(combine(self.read().unionByName(changes)), notes)
         else:
             changes = materialize(changes)
-            touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
+            touched = self.touched_by(changes)
             stored = self.read().where(F.col(self.partition_by).isin(touched))
             self.replace_partitions(combine(stored.unionByName(changes)), touched, notes)
 
@@ -128,7 +132,8 @@ class StoredTable:
     def _folders_of(self, write: str) -> list[str]:
         if self.partition_by is None:
             return [write]
-        return [f"{write}/{name}" for name in (self.path / write).children() if name.startswith(f"{self.partition_by}=")]
+        names = (self.path / write).children()
+        return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
     def _commit(self, latest: _Commit, schema: StructType, folders: list[str], notes: Notes | None) -> None:
         commit = _Commit(latest.number + 1, schema.toNullable().json(), folders, {**latest.notes, **(notes or {})})

@@ -66,8 +66,8 @@ class Warehouse:
         # By default Spark ignores a file that is stamped over a week earlier than the newest one it has seen.
         return reader.option("maxFileAge", "36500d").parquet(str(path))
 
-    def sql_session(self) -> SparkSession:
-        """A session of its own in which SQL reads the input tables by name. The caller's views are not touched."""
+    def sql_session(self, sql: str) -> SparkSession:
+        """A session of its own with a view for each input that ``sql`` names. The caller's views are not touched."""
         session = self.spark.newSession()
         inherited = session.conf.getAll
         for key, value in self.spark.conf.getAll.items():
@@ -75,7 +75,7 @@ class Warehouse:
                 session.conf.set(key, value)
         stored = SharedPath(self.spark, self.folder).children() if self.folder is not None else []
         for name in INPUTS:
-            if name in self.locations or f"{name}.parquet" in stored:
+            if name in sql.lower() and (name in self.locations or f"{name}.parquet" in stored):
                 conform(self._read(session, self.location(name)), name).createTempView(name)
         return session
 

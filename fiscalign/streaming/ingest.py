@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fiscalign.functions.dates import month_start
 from fiscalign.operators.arrivals import FEED_KEY, has_key
 from fiscalign.operators.corrections import AMOUNTS, rejected_changes, winning_changes
+from fiscalign.operators.joins import narrow_to_keys
 from fiscalign.sources.tables import Notes, OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 from fiscalign.streaming.batches import run_stream
@@ -18,18 +19,18 @@ def stream_sales_ingest(
 ) -> DataFrame:
     """Append arriving sales to a clean table, once per key and amounts, and quarantine rows without a key.
 
-    A redelivery is recognized however much later it comes, by looking at the stored rows of just its date.
+    A redelivery is recognized however much later it comes, by looking at the stored rows of its own month.
     """
     folder = OutputFolder(spark, output)
     clean = folder.table("clean_sales", partition_by="month_start")
     quarantine = folder.table("quarantine/clean_sales")
 
     def append_unseen(batch: DataFrame, notes: Notes) -> None:
-        rows = batch.where(has_key()).select(*FEED_KEY, *AMOUNTS).distinct().withColumn("month_start", month_start("date"))
+        keyed = batch.where(has_key()).select(*FEED_KEY, *AMOUNTS, month_start("date").alias("month_start"))
+        rows = keyed.distinct()
         if clean.exists():
-            dates = [day for (day,) in batch.select("date").dropna().distinct().collect()]
-            months = sorted({day.replace(day=1) for day in dates})
-            seen = clean.read().where(F.col("month_start").isin(months) & F.col("date").isin(dates))
+            stored = clean.read().where(F.col("month_start").isin(clean.touched_by(keyed)))
+            seen = narrow_to_keys(stored, keyed.select("tab", "date"))
             rows = rows.join(seen, [rows[name].eqNullSafe(seen[name]) for name in (*FEED_KEY, *AMOUNTS)], "left_anti")
         clean.append(rows, notes)
 

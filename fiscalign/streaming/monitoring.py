@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fiscalign.functions.dates import WEEK, month_start, week_end
 from fiscalign.operators.arrivals import daily_deliveries, has_key, merge_sessions
-from fiscalign.operators.sales import MEASURES, add_up
+from fiscalign.operators.sales import add_up, as_totals
 from fiscalign.sources.scratch import materialize
 from fiscalign.sources.tables import Notes, OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
@@ -33,8 +33,7 @@ def stream_weekly_sales(
     is_too_late = F.datediff(F.col("loaded_at").cast("date"), "date") > max_delay_days
 
     def add_to_weeks(batch: DataFrame, notes: Notes) -> None:
-        amounts = (F.col(column).alias(name) for name, column in MEASURES.items())
-        rows = batch.where(~is_too_late).select("tab", week_end("date").alias("week_end"), F.lit(1).alias("n_rows"), *amounts)
+        rows = as_totals(batch.where(~is_too_late), "tab", week_end("date").alias("week_end"))
         weeks.merge(add_up(rows).withColumn("month_start", month_start("week_end")), add_up, notes)
 
     sinks = {weeks: add_to_weeks, set_aside: lambda batch, notes: set_aside.append(batch.where(is_too_late), notes)}
@@ -62,7 +61,8 @@ def stream_feed_sessions(
             months = [month for month in months if first_month and month >= first_month]
             pieces = pieces.unionByName(sessions.read().where(F.col("month_start").isin(months)).drop("month_start"))
         ends_in = month_start(F.col("last_loaded_at").cast("date"))
-        sessions.replace_partitions(merge_sessions(pieces, silence_days).withColumn("month_start", ends_in), months, notes)
+        merged = merge_sessions(pieces, silence_days).withColumn("month_start", ends_in)
+        sessions.replace_partitions(merged, months, notes)
 
     stream = Warehouse.of(spark, source).stream("daily_sales")
     run_stream("feed_sessions", stream, folder, {sessions: extend_sessions}, every)

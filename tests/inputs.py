@@ -106,7 +106,7 @@ def one_company(cutoff: date, schedule: Sequence[tuple] | None = None) -> dict[s
 
 
 def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """Every input, deliberately corrupted: nulls, copies, conflicts, awkward names, and one tab with a third of the rows."""
+    """Every input, deliberately corrupted: nulls, copies, conflicts, awkward names and one very large tab."""
     rng = random.Random(seed)
     parents = ["quillobar_grill", "a|b", 'say "hi"', " café ", "#1\nline", "商店\\", "😀", "￮"]
     dates = days(date(2016, 1, 1), date(2019, 3, 13))
@@ -117,7 +117,8 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return Decimal(size * rng.randrange(10**12, 10**13)).scaleb(-10)
 
     def moment(on: date) -> datetime:
-        return datetime.combine(on + timedelta(rng.choices([1, 2, 9, 28, 29, -3], [80, 10, 4, 2, 2, 2])[0]), time(2, 30))
+        delay = rng.choices([1, 2, 9, 28, 29, -3], [80, 10, 4, 2, 2, 2])[0]
+        return datetime.combine(on + timedelta(delay), time(2, 30))
 
     for number, parent in enumerate(parents):
         schedule = quarters(
@@ -141,10 +142,11 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
             for week in range(6):
                 status = rng.choice(["active"] * 5 + ["paused", "Active"])
                 tables["product_coverage"].append((parent, product, date(2019, 1, 2) + timedelta(weeks=week), status))
-        for merchant in ("all", "shop", "shop_adjusted", "web"):
+        for merchant, n_days in {"all": 600, "shop": 150, "shop_adjusted": 150, "web": 150, "kiosk": 20}.items():
             tab, name = f"{number}_{merchant}", f"Name {number % 6} {merchant}"
-            tables["report_options"].append((tab, parent + "_adjusted" * (number % 3), merchant, number, name, "captive"))
-            for on in rng.sample(dates, 600 if merchant == "all" else 150):
+            variant = parent + "_adjusted" * (number % 3)
+            tables["report_options"].append((tab, variant, merchant, number, name, "captive"))
+            for on in rng.sample(dates, n_days):
                 for market in range(7 if tab == "0_all" else 1):
                     tables["daily_sales"].append((tab, on, amount(), amount(), market, moment(on)))
                 tables["channel_sales"].append((tab, on, rng.choice(["payment", "store", "Store"]), amount()))
@@ -154,7 +156,7 @@ def messy_tables(seed: int = 0) -> dict[str, list[tuple]]:
         key = (rng.choice([tab] * 9 + [None]), on, market + rng.choice([0, 0, 50]))
         change = (change_id, *key, op, rng.choice([amount(), None]), amount(), moment(on))
         tables["sales_corrections"] += [change] * rng.choice([1, 1, 2])
-    for on in dates[40:]:
+    for on in dates[40:290] + dates[400:]:
         for provider, source in ((4101, None), (4102, None), (4101, ""), (7, None)):
             tables["daily_denom"].append((on, provider, source, None, Decimal(rng.randrange(900, 1100))))
 

@@ -25,7 +25,9 @@ from tests.support import assert_same_rows, run_sql, sample_folder
 
 @pytest.fixture(scope="module", params=["sample", "messy"])
 def source(request, tmp_path_factory) -> str:
-    return sample_folder() if request.param == "sample" else write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
+    if request.param == "sample":
+        return sample_folder()
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
 
 
 def rows_of(source: str, sql: str) -> list[tuple]:
@@ -34,7 +36,8 @@ def rows_of(source: str, sql: str) -> list[tuple]:
 
 def test_median_is_exact_across_slices_and_ties(at_scale):
     rng = random.Random(0)
-    groups = {size: [rng.choice([0.5, rng.random(), rng.random()]) for _ in range(size)] for size in (1, 2, 3, 4, 900, 901)}
+    sizes = (1, 2, 3, 4, 900, 901)
+    groups = {size: [rng.choice([0.5, rng.random(), rng.random()]) for _ in range(size)] for size in sizes}
     groups[0] = [1.0] * 400 + [3.0] * 400
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     expected = [(key, len(v), statistics.fmean(v), statistics.median(v)) for key, v in groups.items()]
@@ -49,7 +52,7 @@ def test_clipping_equals_exact_arithmetic(spark):
         "exactly three deviations out": [Decimal("0.7")] * 17 + [Decimal("0.4"), Decimal("1.0")],
         "heavy tail": [Decimal(round(rng.paretovariate(1.1), 2)).quantize(Decimal("0.01")) for _ in range(500)],
     }
-    sales = [sale(tab, FIRST_DAY + timedelta(n), amount) for tab, totals in tabs.items() for n, amount in enumerate(totals)]
+    sales = [sale(tab, FIRST_DAY + timedelta(n), amount) for tab in tabs for n, amount in enumerate(tabs[tab])]
     expected = []
     for tab, totals in tabs.items():
         kept, passes = [Fraction(total) for total in totals], 0
@@ -68,8 +71,9 @@ def test_clipping_equals_exact_arithmetic(spark):
 def test_drift_is_the_limit_of_alternating_means_even_for_unlinked_months(at_scale):
     rng = random.Random(0)
     spans = [range(1, 6)] * 12 + [range(7, 11)] * 5 + [range(12, 13)]
+    sold = {f"t{n}": rng.sample(span, min(3, len(span))) for n, span in enumerate(spans)}
     cells = pd.DataFrame(
-        [(f"t{n}", m, rng.randrange(1, 500) * m) for n, span in enumerate(spans) for m in rng.sample(span, min(3, len(span)))],
+        [(tab, month, rng.randrange(1, 500) * month) for tab in sold for month in sold[tab]],
         columns=["tab", "month", "amount"],
     )
     values, month_effect = np.log(cells.amount), pd.Series(0.0, cells.index)
@@ -128,13 +132,17 @@ def test_bootstrap_bounds_lie_near_the_true_percentiles_and_repeat(spark, at_sca
         now, then = pairs[row[:2]]
         assert row.growth == pytest.approx(sum(now) / sum(then) - 1)
         ideal = rng.choice(now, (5000, len(now))).sum(axis=1) / rng.choice(then, (5000, len(then))).sum(axis=1) - 1
-        misses += not (0.02 <= np.mean(ideal < row.growth_low) <= 0.09 and 0.91 <= np.mean(ideal < row.growth_high) <= 0.98)
+        low, high = np.mean(ideal < row.growth_low), np.mean(ideal < row.growth_high)
+        misses += not (0.02 <= low <= 0.09 and 0.91 <= high <= 0.98)
     assert misses <= len(result) // 100
     assert_same_rows(estimates.growth_bootstrap_interval(at_scale, source), result)
 
 
 def test_quantiles_are_within_one_percent_of_the_true_rank(spark, source):
-    sql = "SELECT tab, list_sort(list(cs_amount_all)) FROM daily_sales WHERE tab || cs_amount_all IS NOT NULL GROUP BY tab"
+    sql = """
+        SELECT tab, list_sort(list(cs_amount_all)) FROM daily_sales
+        WHERE tab IS NOT NULL AND cs_amount_all IS NOT NULL GROUP BY tab
+    """
     amounts = {tab: [float(value) for value in values] for tab, values in rows_of(source, sql)}
     result = quality.approx_amount_quantiles(spark, source).collect()
     assert {row.tab: row.n_values for row in result} == {tab: len(values) for tab, values in amounts.items()}
@@ -147,12 +155,14 @@ def test_quantiles_are_within_one_percent_of_the_true_rank(spark, source):
 def test_distinct_counts_are_within_five_percent(spark, source):
     exact = """
         WITH keyed AS (
-            SELECT *, date + ((10 - isodow(date)) % 7)::INTEGER AS week_end FROM daily_sales WHERE tab || date IS NOT NULL
+            SELECT *, date + ((10 - isodow(date)) % 7)::INTEGER AS week_end
+            FROM daily_sales WHERE tab IS NOT NULL AND date IS NOT NULL
         )
         SELECT week_end, count(*), count(DISTINCT tab), count(DISTINCT (tab, market_id)),
                (SELECT count(DISTINCT tab) FROM keyed WHERE date BETWEEN week.week_end - 90 AND week.week_end)
         FROM keyed week GROUP BY week_end ORDER BY week_end
     """
-    for row, truth in zip(sorted(quality.approx_active_series(spark, source).collect()), rows_of(source, exact), strict=True):
+    weeks = sorted(quality.approx_active_series(spark, source).collect())
+    for row, truth in zip(weeks, rows_of(source, exact), strict=True):
         assert row[:2] == truth[:2]
         assert row[2:] == pytest.approx(truth[2:], rel=0.05)

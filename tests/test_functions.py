@@ -21,7 +21,8 @@ def evaluate(spark):
     """Apply a column function to values and return the results by value."""
 
     def apply(function, kind: str, values) -> dict:
-        return dict(frame(spark, f"value {kind}", [(v,) for v in values]).select("value", function(F.col("value"))).collect())
+        rows = frame(spark, f"value {kind}", zip(values))
+        return dict(rows.select("value", function(F.col("value"))).collect())
 
     return apply
 
@@ -53,7 +54,8 @@ def test_day_blocks_have_equal_length_on_both_sides_of_1970(evaluate):
 
 def test_only_real_dates_in_the_two_known_forms_are_read(evaluate):
     readable = dict.fromkeys(["2/3/2019", "02/03/2019", "2019-02-03", " 2/3/2019  "], day("2019-02-03"))
-    unreadable = ["2/29/2019", "13/1/2019", "2/3/19", "2019-2-3", "2019-02-03 00:00", "2/3/2019\n", "٢/3/2019", "1/1/0000", ""]
+    unreadable = ["2/29/2019", "13/1/2019", "1/1/0000", "2/3/19", "2019-2-3"]
+    unreadable += ["2019-02-03 00:00", "2/3/2019\n", "٢/3/2019", ""]
     expected = readable | {"2/29/2020": day("2020-02-29")} | dict.fromkeys([*unreadable, None])
     assert evaluate(dates.parse_date, "string", expected) == expected
 
@@ -69,7 +71,8 @@ def test_labels_shift_across_decades_and_centuries(evaluate):
 
 
 def test_listed_quarters_may_have_a_short_year(evaluate):
-    expected = {"4Q18": "4Q2018", "4Q1999": "4Q1999"} | dict.fromkeys(["5Q18", "4q18", "4Q018", "4Q18 ", "Prelim4Q2018"])
+    unreadable = ["5Q18", "4q18", "4Q018", "4Q18 ", "Prelim4Q2018"]
+    expected = {"4Q18": "4Q2018", "4Q1999": "4Q1999"} | dict.fromkeys(unreadable)
     assert evaluate(labels.normalize_quarter, "string", expected) == expected
 
 
@@ -98,6 +101,7 @@ def test_growth_needs_a_positive_base(evaluate):
 
 def test_array_median_skips_nulls(spark):
     arrays = [[3.0], [4.0, 1.0], [9.0, None, 1.0, 2.0], [5.0, 5.0, 1.0, 7.0], [None], []]
-    for values, median in frame(spark, "v array<double>", zip(arrays)).select("v", robust.array_median(F.col("v"))).collect():
+    medians = frame(spark, "v array<double>", zip(arrays)).select("v", robust.array_median(F.col("v")))
+    for values, median in medians.collect():
         known = [value for value in values if value is not None]
         assert median == (statistics.median(known) if known else None)

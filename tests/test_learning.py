@@ -34,7 +34,8 @@ PROJECTED_QUARTERS = """
 """
 FORECAST_WEEKS = """
     WITH weeks AS (
-        SELECT tab, ceil((date - DATE '2019-01-02') / 7) AS week, sum(cs_amount) AS amount FROM tab_day_totals GROUP BY ALL
+        SELECT tab, ceil((date - DATE '2019-01-02') / 7) AS week, sum(cs_amount) AS amount
+        FROM tab_day_totals GROUP BY ALL
     ), regular AS (
         SELECT tab, coalesce(sum(amount) FILTER (week > -8), 0) / 8 AS baseline
         FROM weeks WHERE week BETWEEN -51 AND 0 GROUP BY tab HAVING count(*) >= 40
@@ -78,12 +79,14 @@ def test_regression_recovers_a_line_and_survives_storage(spark, tmp_path):
 
 def test_nowcast_beats_the_panel_alone_and_the_average(spark):
     source, result = sample_folder(), estimates.revenue_nowcast(spark, sample_folder())
-    later, earlier = (with_definitions(f"{NOWCAST_CANDIDATES} AND report_end_date {op} '2018-07-01'") for op in (">=", "<"))
+    later = with_definitions(f"{NOWCAST_CANDIDATES} AND report_end_date >= '2018-07-01'")
+    earlier = with_definitions(f"{NOWCAST_CANDIDATES} AND report_end_date < '2018-07-01'")
     assert_matches_sql(result.drop("predicted_growth"), source, later)
     average = np.nanmean(np.array([row[-1] for row in run_sql(source, earlier)[1]], dtype=float))
     panel, reported, predicted = np.array([row[2:] for row in result.dropna().collect()]).T
     assert len(reported) >= 100
-    assert np.abs(predicted - reported).mean() <= 0.8 * min(np.abs(guess - reported).mean() for guess in (panel, average))
+    model, *baselines = (np.abs(guess - reported).mean() for guess in (predicted, panel, average))
+    assert model <= 0.8 * min(baselines)
 
 
 def test_nowcast_does_not_see_the_revenue_it_predicts(spark, tmp_path, messy):
@@ -117,7 +120,7 @@ def test_projection_uses_nothing_after_the_sixth_week(spark, tmp_path):
     def projected(name: str, factor: int) -> float:
         tables, last_early_day = one_company(day("2019-03-06")), day("2018-08-05") + timedelta(41)
         tables["daily_sales"] = [
-            sale(tab, on, amount * (factor if on > last_early_day else 1)) for tab, on, amount, *_ in tables["daily_sales"]
+            sale(tab, on, cs * (factor if on > last_early_day else 1)) for tab, on, cs, *_ in tables["daily_sales"]
         ]
         result = estimates.quarter_end_projection(spark, write_tables(tmp_path / name, **tables))
         return result.where("label = '3Q2018'").first().projected_amount

@@ -25,7 +25,8 @@ def test_late_rows_reach_their_month_and_a_repeated_load_adds_nothing(spark, tmp
         MonthlySales(spark, tmp_path).load(second, "second")
 
     store = MonthlySales(spark, tmp_path)
-    assert_same_rows(store.summary("second"), [(day("2019-01-01"), 3, 1, 2, 7, 14), (day("2019-02-01"), 1, 0, 1, None, None)])
+    months = [(day("2019-01-01"), 3, 1, 2, 7, 14), (day("2019-02-01"), 1, 0, 1, None, None)]
+    assert_same_rows(store.summary("second"), months)
     assert set(tmp_path.glob("monthly_sales/*/month_start=2019-02-01/*")) == february_files != set()
     assert store.quarantine.read().count() == 2
 
@@ -39,7 +40,8 @@ def test_load_with_another_schema_is_refused(spark, tmp_path):
 def test_refresh_tells_new_from_updated_and_unchanged_totals(spark, tmp_path):
     late = datetime(2017, 1, 1)
     sales = [sale("acme_tab", day("2016-02-01"), 1), sale("acme_tab", day("2016-06-01"), 2)]
-    sales += [sale("acme_tab", day("2016-06-02"), None, loaded=late), sale("acme_tab", day("2016-09-01"), 3, loaded=late)]
+    sales.append(sale("acme_tab", day("2016-06-02"), None, loaded=late))
+    sales.append(sale("acme_tab", day("2016-09-01"), 3, loaded=late))
     source = write_tables(tmp_path, **one_company(day("2018-12-12")) | {"daily_sales": sales})
     output = str(tmp_path / "out")
     refresh_period_sales(spark, source, output, loaded_before=late.date())
@@ -51,12 +53,15 @@ def test_refreshing_in_steps_and_again_equals_a_rebuild(spark, tmp_path):
     source, output = write_tables(tmp_path, **messy_tables()), str(tmp_path / "out")
     for loaded_before in (day("2010-01-01"), day("2017-06-01"), None, None):
         totals = refresh_period_sales(spark, source, output, loaded_before)
-    rebuilt = "SELECT parent_merchant, merchant, label, n_rows, cs_amount, 'unchanged' AS status FROM fiscal_period_sales"
+    rebuilt = """
+        SELECT parent_merchant, merchant, label, n_rows, cs_amount, 'unchanged' AS status FROM fiscal_period_sales
+    """
     assert_matches_sql(totals.drop("cs_amount_before"), source, with_definitions(rebuilt))
 
 
 def test_applying_corrections_twice_changes_nothing(spark):
     tables = messy_tables()
     winners = corrections.winning_changes(frame(spark, "sales_corrections", tables["sales_corrections"]))
-    once = corrections.apply_changes(corrections.current_sales(frame(spark, "daily_sales", tables["daily_sales"])), winners)
+    current = corrections.current_sales(frame(spark, "daily_sales", tables["daily_sales"]))
+    once = corrections.apply_changes(current, winners)
     assert_same_rows(corrections.apply_changes(once, winners), once.collect())

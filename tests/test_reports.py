@@ -133,7 +133,8 @@ def test_nothing_is_reported_until_the_lapping_quarter_is_listed(report, kind):
 
 
 def test_period_without_rows_in_its_adjusted_window_drops_out(report):
-    assert report("extra_week", daily_sales=[sale("acme_tab", day(on)) for on in ("2016-11-01", "2018-02-01")]).isEmpty()
+    sales = [sale("acme_tab", day("2016-11-01")), sale("acme_tab", day("2018-02-01"))]
+    assert report("extra_week", daily_sales=sales).isEmpty()
 
 
 def test_period_with_only_null_amounts_stays(report):

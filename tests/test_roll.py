@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import namedtuple
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -17,6 +18,7 @@ from tests.inputs import as_fields, day, frame, one_company, quarters, write_tab
 from tests.support import assert_same_rows
 
 SETTINGS = Settings(run_date=day("2018-12-14"), panel_ids=(1,))
+Period = namedtuple("Period", SCHEDULE.names)
 
 
 @pytest.fixture
@@ -25,7 +27,8 @@ def prelims(spark):
 
     def at(cutoff: str, schedule=None, keep: str = "earliest") -> dict:
         rolled = roll.roll_calendar(frame(spark, SCHEDULE, schedule or quarters()), day(cutoff), keep)
-        return {r.label: (str(r.begin_date), str(r.end_date), r.days) for r in rolled.where("label LIKE 'P%'").collect()}
+        rows = rolled.where("label LIKE 'Prelim%'").collect()
+        return {row.label: (str(row.begin_date), str(row.end_date), row.days) for row in rows}
 
     return at
 
@@ -91,25 +94,29 @@ def test_incomplete_schedule_fails_only_a_strict_roll(spark, tmp_path, run_date,
     assert calendars.calendar_roll(spark, source, settings=settings).count() == lenient_rows
 
 
-def prelims_one_at_a_time(periods: list[tuple], cutoff: date) -> list[tuple]:
-    open_periods = sorted((p for p in periods if p[2] <= cutoff < p[3]), key=lambda p: (p[7], p[1]))
-    later = sorted((p for p in periods if p[2] > cutoff), key=lambda p: (p[2], p[1]))
-    if not open_periods + later:
+def prelims_one_at_a_time(periods: list[Period], cutoff: date) -> list[tuple]:
+    running = [p for p in periods if p.begin_date <= cutoff < p.end_date]
+    later = [p for p in periods if p.begin_date > cutoff]
+    if running:
+        current = min(running, key=lambda p: (p.report_end_date, p.label))
+        span = cutoff - current.begin_date
+    elif later:
+        current, span = min(later, key=lambda p: (p.begin_date, p.label)), timedelta(1)
+    else:
         return []
-    current = (open_periods + later)[0]
-    length, span = ((cutoff - current[2]).days + 1, cutoff - current[2]) if open_periods else (1, timedelta(1))
-    sought = f"{current[1][:2]}{int(current[1][2:]) - 1}"
-    twins = [p for p in periods if p[1] == sought and p[2] < cutoff and p[3] <= cutoff]
-    return [(cutoff, p[0], f"Prelim{p[1]}", p[2], p[2] + span, f"Prelim{p[4]}", length, *p[6:]) for p in [current, *twins]]
+    sought = f"{current.label[:2]}{int(current.label[2:]) - 1}"
+    twins = [p for p in periods if p.label == sought and p.begin_date < cutoff and p.end_date <= cutoff]
+    cut = [p._replace(end_date=p.begin_date + span, days=span.days + 1 if running else 1) for p in [current, *twins]]
+    return [(cutoff, *p._replace(label=f"Prelim{p.label}", series=f"Prelim{p.series}")) for p in cut]
 
 
 def test_many_cutoffs_at_once_equal_single_rolls_on_chaotic_schedules(spark):
     rng, start = random.Random(1), day("2018-01-03")
 
-    def period(parent: str, label: str) -> tuple:
+    def period(parent: str, label: str) -> Period:
         begin = start + timedelta(rng.randrange(-3, 12) * rng.choice([7, 7, 5]))
         end = begin + timedelta(rng.choice([0, 1, 7, 14, 30]))
-        return parent, label, begin, end, label[:2], 5, begin, start + timedelta(rng.randrange(3)), 5
+        return Period(parent, label, begin, end, label[:2], 5, begin, start + timedelta(rng.randrange(3)), 5)
 
     labels = [f"{quarter}Q{year}" for quarter in (1, 2) for year in (2016, 2017, 2018)]
     companies = [[period(f"c{n}", label) for label in rng.sample(labels, rng.randint(1, 6))] for n in range(200)]

@@ -62,11 +62,9 @@ def test_continuity_is_judged_against_the_latest_end_so_far(spark):
 def calendar(spark):
     first, second, third, *_ = rolled(quarters(), day("2018-12-12"))
     other_pattern = (first[0], "4-5-4", *first[2:])
-    return frame(
-        spark,
-        "fiscal_calendar",
-        [first, other_pattern, second, (*second[:-1], 92), (*third[:2], "3q2016", *third[3:]), (*third[:5], None, *third[6:])],
-    )
+    conflicting, bad_label = (*second[:-1], 92), (*third[:2], "3q2016", *third[3:])
+    no_series = (*third[:5], None, *third[6:])
+    return frame(spark, "fiscal_calendar", [first, other_pattern, second, conflicting, bad_label, no_series])
 
 
 def test_calendar_keeps_only_periods_that_are_beyond_doubt(calendar):

@@ -54,7 +54,8 @@ def batch(spark, tmp_path, source):
 
 def test_files_run_in_order_of_name_and_are_logged(batch, caplog):
     ignored = dict.fromkeys(["9_reset.sql", "notes.txt", "old.sql/1.sql"], "DROP TABLE trail")
-    runner = batch({"2 more.sql": "INSERT INTO trail VALUES ('≤; more')", "10.sql": START, "3.sql": "-- retired"} | ignored)
+    files = {"2 more.sql": "INSERT INTO trail VALUES ('≤; more')", "10.sql": START, "3.sql": "-- retired"}
+    runner = batch(files | ignored)
     for _ in range(2):
         with caplog.at_level(logging.INFO, "fiscalign"):
             finished = runner.run(exclude={"9_reset.sql"})

@@ -21,7 +21,10 @@ STREAMS = sorted(name for name in JOBS if name.startswith("stream_"))
 # The table in which a stream sets rows aside, and which rows belong there.
 SET_ASIDE = {
     "stream_sales_ingest": ("quarantine/clean_sales", "daily_sales WHERE tab IS NULL OR date IS NULL"),
-    "stream_weekly_sales": ("weekly_sales_too_late", "daily_sales WHERE tab IS NOT NULL AND loaded_at::DATE > date + 28"),
+    "stream_weekly_sales": (
+        "weekly_sales_too_late",
+        "daily_sales WHERE tab IS NOT NULL AND loaded_at::DATE > date + 28",
+    ),
     "stream_corrections_upsert": (
         "quarantine/winning_corrections",
         "sales_corrections WHERE tab IS NULL OR date IS NULL OR op IS NULL OR op NOT IN ('upsert', 'delete')",
@@ -57,7 +60,8 @@ def test_stream_that_is_stopped_after_writing_loses_and_doubles_nothing(spark, t
 
     if job in SET_ASIDE:
         table, selection = SET_ASIDE[job]
-        assert OutputFolder(spark, output).table(table).read().count() == len(run_sql(source, f"FROM {selection}")[1]) > 0
+        _, expected = run_sql(source, f"FROM {selection}")
+        assert OutputFolder(spark, output).table(table).read().count() == len(expected) > 0
 
 
 def test_late_delivery_joins_the_sessions_on_either_side(spark, tmp_path):
@@ -65,7 +69,8 @@ def test_late_delivery_joins_the_sessions_on_either_side(spark, tmp_path):
 
     def sessions_after(*moments: datetime):
         deliver(tmp_path, "daily_sales", [sale("a", day("2018-01-01"), loaded=moment) for moment in moments])
-        return monitoring.stream_feed_sessions(spark, tmp_path, str(tmp_path / "out")).select("first_loaded_at", "n_rows")
+        sessions = monitoring.stream_feed_sessions(spark, tmp_path, str(tmp_path / "out"))
+        return sessions.select("first_loaded_at", "n_rows")
 
     just_too_late = start + 3 * week + timedelta(microseconds=1)
     apart = [start, start + 2 * week, just_too_late]

@@ -29,9 +29,7 @@ from fiscalign.plans import (
 )
 from fiscalign.session import build_session
 from fiscalign.settings import DEFAULTS, Settings
-from fiscalign.sources.delimited import write_delimited
-from fiscalign.sources.files import SharedPath
-from fiscalign.sources.warehouse import DELIMITED_SUFFIXES, Warehouse
+from fiscalign.sources.warehouse import Warehouse, save
 from fiscalign.streaming import ingest, live_reports, monitoring
 
 _MODULES = (
@@ -87,10 +85,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = job(spark, Warehouse(spark, options.data, dict(options.table)), **arguments)
     if options.save is None:
         result.show(truncate=False)
-    elif options.save.endswith(DELIMITED_SUFFIXES):
-        write_delimited(result, SharedPath(spark, options.save))
     else:
-        result.write.parquet(options.save)
+        save(result, options.save)
 
 
 def read_settings(path: Path | None, run_date: date | None) -> Settings:
@@ -115,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--table", nargs=2, action="append", default=[], metavar=("NAME", "LOCATION"), help="an input elsewhere"
         )
-        command.add_argument("--save", metavar="PATH", help="store the result, as delimited text if PATH ends in .csv")
+        command.add_argument("--save", metavar="LOCATION", help="store the result: Parquet path, .csv or table:NAME")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser

@@ -27,11 +27,11 @@ def balance_brands(quarters: DataFrame, passes: int = 10, cells_per_task: int =
     targets = company_totals(positive).select(*PERIOD_KEY, F.col("cs_amount").cast("double").alias("target"))
     cells = positive.where(F.col("merchant") != COMPANY_TOTAL).join(targets, list(PERIOD_KEY))
     cells = cells.withColumn("amount", F.col("cs_amount").cast("double"))
-    large = positive.groupBy(PARENT).count().where(F.col("count") > cells_per_task)
+    large = positive.groupBy(PARENT).count().where(F.col("count") > cells_per_task).select(PARENT)
     if large.isEmpty():
         return _balance_in_tasks(cells, passes)
-    in_tasks = _balance_in_tasks(cells.join(large, PARENT, "left_anti"), passes)
-    return in_tasks.unionByName(_balance_across_tasks(materialize(cells.join(large, PARENT, "left_semi")), passes))
+    of_small, of_large = (join_lookup(cells, large, [PARENT], how) for how in ("left_anti", "left_semi"))
+    return _balance_in_tasks(of_small, passes).unionByName(_balance_across_tasks(materialize(of_large), passes))
 
 
 def _balance_in_tasks(cells: DataFrame, passes: int) -> DataFrame:

@@ -53,7 +53,10 @@ def examples(sales: DataFrame, series: DataFrame, periods: DataFrame) -> DataFra
     )
 
     last_year = Window.partitionBy(*SERIES).orderBy("ordinal").rangeBetween(-QUARTERS_PER_YEAR, -1)
-    earlier = F.collect_list(F.struct("ordinal", "period_end_date", "early", "rest", "whole", "n_rows")).over(last_year)
+    # A series seldom starts on the first day of a quarter, so its first quarter says little about the next ones.
+    is_first = F.col("period_end_date") == F.min("period_end_date").over(Window.partitionBy(*SERIES))
+    past_quarter = F.struct("ordinal", "period_end_date", "early", "rest", "whole", "n_rows")
+    earlier = F.collect_list(F.when(~F.col("is_first"), past_quarter)).over(last_year)
     prior = F.get(F.filter("known", lambda past: past["ordinal"] == F.col("ordinal") - QUARTERS_PER_YEAR), 0)
     usual_rows = F.coalesce(array_median(F.col("known.n_rows")), F.lit(0.0))
     signals = {
@@ -65,7 +68,8 @@ def examples(sales: DataFrame, series: DataFrame, periods: DataFrame) -> DataFra
     features = ((F.col(name) * share).alias(f"{kind}_{name}") for kind, share in shares.items() for name in signals)
     change = F.coalesce(F.col("rest") - F.col("early"), F.lit(-MAX_LOG_CHANGE))
     return (
-        quarters.withColumn("earlier", earlier)
+        quarters.withColumn("is_first", is_first)
+        .withColumn("earlier", earlier)
         .where("early_amount > 0")
         .withColumn("known", F.filter("earlier", lambda past: past["period_end_date"] < F.col("period_begin_date")))
         .withColumns({name: bounded(signal, MAX_LOG_CHANGE) for name, signal in signals.items()})

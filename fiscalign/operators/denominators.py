@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fiscalign.functions.amounts import total
 from fiscalign.functions.labels import parse_label
 from fiscalign.functions.names import PARENT, PERIOD_KEY
-from fiscalign.operators.joins import join_spans, split_into_blocks
+from fiscalign.operators.joins import for_skewed_join, join_spans, split_into_blocks
 from fiscalign.operators.windows import ADJUSTED_WINDOW, RAW_WINDOW
 from fiscalign.operators.years import SAME_PERIOD, prior_year
 
@@ -64,4 +64,4 @@ def _span_totals(days: DataFrame, spans: DataFrame) -> DataFrame:
     """Sum once per distinct span. Companies share calendars, so this does not grow with their number."""
     first, last = F.col("first_date"), F.col("last_date")
     blocks = split_into_blocks(spans.toDF("first_date", "last_date").distinct(), first, last)
-    return join_spans(days, blocks, first, last).groupBy(first, last).agg(total("panel_transactions"))
+    return for_skewed_join(join_spans(days, blocks, first, last).groupBy(first, last).agg(total("panel_transactions")))

@@ -20,9 +20,9 @@ from fiscalign.operators.years import SAME_PERIOD, across_years, prior_year
 RECENT_QUARTERS = 9
 
 
-def only_covered(rows: DataFrame, coverage: DataFrame) -> DataFrame:
-    """The rows of companies that the coverage list names exactly."""
-    return rows.join(coverage.select(PARENT).distinct(), PARENT, "left_semi")
+def only_covered(periods: DataFrame, coverage: DataFrame) -> DataFrame:
+    """The periods of companies that the coverage list names exactly."""
+    return periods.join(coverage.select(PARENT).distinct(), PARENT, "left_semi")
 
 
 def mark_extra_weeks(

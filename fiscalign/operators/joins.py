@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from fiscalign.sources.scratch import materialize
 # A quarter touches one or two blocks, so a date is compared with two or three periods, not a whole calendar.
 BLOCK_DAYS = 128
 SALTS = 32
+# A key with this many rows has well over ten for each day, so summing them per day pays.
+HOT_KEY_ROWS = 20_000
+HOT_KEY_SAMPLE = 0.001
 
 MEMORY_LIMIT_SETTING = "spark.fiscalign.joinMemoryBytes"
 DEFAULT_MEMORY_LIMIT = 64 * 2**20
@@ -40,6 +43,20 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if _is_small(keys) else rows
 
 
+def condense_hot_keys(rows: DataFrame, on: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pre-aggregate the rows of the keys that have very many, ahead of a shuffle on those keys.
+
+    For an ordinary key, aggregating first would save next to nothing and cost a second shuffle. A sample tells the
+    two kinds apart. It only picks the route a row takes; every row is kept.
+    """
+    sampled = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
+    hot = materialize(sampled.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).select(*on))
+    if not _is_small(hot):
+        return aggregate(rows)
+    of_hot, of_others = (rows.join(F.broadcast(hot), list(on), how) for how in ("left_semi", "left_anti"))
+    return aggregate(of_hot).unionByName(of_others)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that cannot be aggregated first to a much smaller table.
 
@@ -54,6 +71,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return salted.join(repeated, [*on, "salt"], how).drop("salt")
 
 
+def for_skewed_join(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join, on its own grouping key, with rows of which one key may hold a great many.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Without this step, Spark
+    would reuse the aggregate's partitioning and give the whole key to one task.
+    """
+    return aggregate.hint("rebalance")
+
+
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of ``keys``, columns in their order. Either side may repeat a key any number of times."""
+    return rows.join(for_skewed_join(keys.distinct()), keys.columns, "left_semi").select(*rows.columns)
+
+
 def split_into_blocks(spans: DataFrame, first: Column, last: Column) -> DataFrame:
     """One copy of each date span per ``block`` it touches; a span that ends before it begins touches none."""
     blocks = F.sequence(day_block(first, BLOCK_DAYS), day_block(last, BLOCK_DAYS))

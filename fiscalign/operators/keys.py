@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fiscalign.operators.joins import join_lookup
+
 
 def agreed_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each key whose rows are all alike."""
@@ -15,7 +17,7 @@ def agreed_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def rows_in_conflict(rows: DataFrame, typed: DataFrame, key: Sequence[str]) -> DataFrame:
     """Those of ``rows`` whose key has differing rows in ``typed``."""
-    return rows.join(_extremes(typed, key).where("lowest != highest"), list(key), "left_semi")
+    return join_lookup(rows, _extremes(typed, key).where("lowest != highest").select(*key), key, "left_semi")
 
 
 def _extremes(rows: DataFrame, key: Sequence[str]) -> DataFrame:

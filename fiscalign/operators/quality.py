@@ -12,6 +12,7 @@ from fiscalign.functions.amounts import AMOUNT, ratio, total
 from fiscalign.functions.dates import WEEK, day_block, inclusive_days
 from fiscalign.functions.names import COMPANY_TOTAL, PARENT, PERIOD_KEY, SERIES
 from fiscalign.operators.denominators import panel_rows
+from fiscalign.operators.joins import for_skewed_join
 from fiscalign.operators.sales import canonical_options
 
 
@@ -26,8 +27,8 @@ def tab_mapping_status(sales: DataFrame, options: DataFrame, calendar: DataFrame
     mapped = (
         named.groupBy("tab")
         .agg(F.count("*").alias("n_option_rows"), *(F.min(name).alias(name) for name in SERIES))
-        .join(shared, list(SERIES), "left")
-        .join(known, PARENT, "left")
+        .join(for_skewed_join(shared), list(SERIES), "left")
+        .join(for_skewed_join(known), PARENT, "left")
     )
     status = (
         F.when(F.col("n_option_rows") == 0, "unmapped")

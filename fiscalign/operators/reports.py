@@ -16,6 +16,7 @@ from fiscalign.functions.amounts import AMOUNT, ratio
 from fiscalign.functions.labels import as_prelim, shift_label, whole_quarter
 from fiscalign.functions.names import PARENT, SERIES
 from fiscalign.operators.denominators import DENOMINATOR_COLUMNS, pair_denominators
+from fiscalign.operators.joins import semi_join
 from fiscalign.operators.sales import canonical_options
 from fiscalign.operators.windows import ADJUSTED_WINDOW, RAW_WINDOW
 from fiscalign.operators.years import SAME_PERIOD, prior_year
@@ -69,10 +70,8 @@ def report_rows(pairs: DataFrame, method: str, by: Sequence[str] = ()) -> DataFr
 
 def lapped_by_listed_quarter(report: DataFrame, listed: DataFrame, label: str) -> DataFrame:
     """The rows for which the company reports, or is about to, the quarter one year after column ``label``."""
-    lapping_quarter = shift_label(whole_quarter(label), 1)
-    keys = listed.select(PARENT, F.col("label").alias("lapping_quarter")).distinct()
-    gated = report.withColumn("lapping_quarter", lapping_quarter).join(keys, [PARENT, "lapping_quarter"], "left_semi")
-    return gated.select(*report.columns)
+    keyed = report.withColumn("label", shift_label(whole_quarter(label), 1))
+    return semi_join(keyed, listed.select(PARENT, "label")).drop("label")
 
 
 def merge_lapping(shift: DataFrame, lapping: DataFrame, detected: DataFrame) -> DataFrame:
@@ -124,9 +123,8 @@ def blend_channels(payment: DataFrame, store: DataFrame, options: DataFrame) ->
         return (F.col(f"payment.{payment_column}") + F.col(f"store.{store_column}")).cast(AMOUNT)
 
     previous, current = "previous_transaction_amount", "current_transaction_amount"
-    captive = options.where("format = 'captive'").select("format_name").distinct()
     return (
-        payment.join(captive, "format_name", "left_semi")
+        semi_join(payment, options.where("format = 'captive'").select("format_name"))
         .alias("payment")
         .join(store.alias("store"), ["format_name", "current_label"])
         .select(

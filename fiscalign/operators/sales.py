@@ -16,10 +16,12 @@ from fiscalign.functions.dates import day_block
 from fiscalign.functions.labels import parse_label
 from fiscalign.functions.names import COMPANY_TOTAL, PARENT, SERIES, canonical_name
 from fiscalign.operators.joins import (
+    condense_hot_keys,
     fits_in_memory,
     join_lookup,
     join_spans,
     narrow_to_keys,
+    semi_join,
     size_in_bytes,
     split_into_blocks,
 )
@@ -48,8 +50,8 @@ def company_totals(series: DataFrame) -> DataFrame:
 
 def stage_daily_sales(sales: DataFrame, options: DataFrame, companies: DataFrame) -> DataFrame:
     """The sales rows of ``companies``, unchanged, once per options row of their tab and under that row's names."""
-    names = canonical_options(options).join(companies.select(PARENT).distinct(), PARENT, "left_semi")
-    return join_lookup(sales, names.select("tab", *SERIES), ["tab"]).select(*SERIES, *sales.columns)
+    names = semi_join(canonical_options(options).select("tab", *SERIES), companies.select(PARENT))
+    return join_lookup(sales, names, ["tab"]).select(*SERIES, *sales.columns)
 
 
 def staged_series(options: DataFrame) -> DataFrame:
@@ -68,8 +70,8 @@ class PeriodMatcher:
 
     Series and periods are combined beforehand, which keeps the large table out of the join on company. The
     combination grows with the data, so it is measured. If it fits a broadcast, sales rows are matched where they
-    are read and never shuffled. If not, they are first summed per tab and day, which leaves the busiest tab no
-    more rows than any other, and are then joined by hashing or, past that too, by sorting.
+    are read and never shuffled. If not, they are shuffled once, after the busiest tabs have been summed to one row
+    a day, and are joined by hashing or, if even a partition of the combination is too large, by sorting.
 
     Args:
         series: ``tab_series`` for raw sales, or ``staged_series`` for staged sales.
@@ -86,6 +88,7 @@ class PeriodMatcher:
         self._first = F.date_add("period_begin_date", reach[0])
         self._last = F.date_add("period_end_date", reach[1])
         spans = materialize(series.join(periods.select(PARENT, *PERIOD, *carry), PARENT))
+        self._wanted = spans.select(*self._on)
         self._blocks = split_into_blocks(spans, self._first, self._last)
         day_range = F.unix_date(F.min(self._first)), F.unix_date(F.max(self._last))
         self._size, *self._day_range = self._blocks.agg(size_in_bytes(self._blocks), *day_range).collect()[0]
@@ -102,7 +105,7 @@ class PeriodMatcher:
         if fits_in_memory(spark, self._size):
             blocks = F.broadcast(blocks)
         else:
-            dated = add_up(narrow_to_keys(dated, blocks.select(*self._on)))
+            dated = narrow_to_keys(condense_hot_keys(dated, self._on, add_up), self._wanted)
             if fits_in_memory(spark, self._size / int(spark.conf.get("spark.sql.shuffle.partitions"))):
                 blocks = blocks.hint("shuffle_hash")
         copies = F.col("copies")

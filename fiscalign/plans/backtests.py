@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fiscalign.operators import backtest, trends
 from fiscalign.operators.denominators import panel_days, period_denominators
-from fiscalign.operators.extra_weeks import only_covered
 from fiscalign.operators.growth import year_over_year
+from fiscalign.operators.joins import semi_join
 from fiscalign.operators.sales import company_totals, period_totals
 from fiscalign.plans.sales import sales_inputs
 from fiscalign.settings import DEFAULTS, Settings
@@ -23,7 +23,7 @@ def covered_company_growth(warehouse: Warehouse, settings: Settings) -> DataFram
     """Panel growth by both methods for each whole quarter of each covered company's total."""
     sales, series, periods = sales_inputs(warehouse.spark, warehouse)
     quarters = periods.where("NOT is_prelim")
-    totals = period_totals(sales, only_covered(company_totals(series), warehouse["coverage"]), quarters)
+    totals = period_totals(sales, semi_join(company_totals(series), warehouse["coverage"]), quarters)
     days = panel_days(warehouse["daily_denom"], settings.panel_ids)
     return year_over_year(totals, period_denominators(days, quarters))
 

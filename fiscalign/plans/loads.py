@@ -90,10 +90,11 @@ def refresh_period_sales(
         sales = sales.where(loaded_at < F.lit(loaded_before.isoformat()).cast("timestamp_ntz"))
     if (loaded_through := table.notes().get("loaded_through")) is not None:
         sales = sales.where(loaded_at > F.lit(loaded_through).cast("timestamp_ntz"))
+    newest = sales.agg(F.max(loaded_at).cast("string")).first()[0]
+    sales = sales.where(loaded_at <= F.lit(newest).cast("timestamp_ntz"))
 
     added = period_totals(sales, series, periods).select(*key, "fiscal_year", "n_rows", *MEASURES)
     before = table.read() if table.exists() else added.limit(0)
-    newest = sales.agg(F.max(loaded_at).cast("string")).first()[0]
     table.merge(added, add_up, notes={"loaded_through": newest or loaded_through})
 
     earlier = before.select(*key, F.col("n_rows").alias("n_rows_before"), F.col("cs_amount").alias("cs_amount_before"))

@@ -6,6 +6,7 @@ from datetime import date
 from itertools import accumulate
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,13 +55,11 @@ def numbered_records(spark: SparkSession, path: object) -> DataFrame:
     parts = spark.read.text(str(path), wholetext=True).select(
         F.col("_metadata.file_name").alias("part"), F.regexp_extract_all("value", F.lit(RECORD), 0).alias("records")
     )
-    # One number per part is enough to place every record, so the records themselves are never shuffled.
-    sizes = sorted(parts.select("part", F.size("records") - 1).collect())
-    names = [name for name, _ in sizes]
-    starts = list(accumulate((size for _, size in sizes[:-1]), initial=1))
-    start = F.map_from_arrays(F.lit(names), F.lit(starts).cast("array<bigint>"))[F.col("part")]
+    # One number per part is enough to place every record, so no task has to see them all in order.
+    names, sizes = zip(*sorted(parts.select("part", F.size("records") - 1).collect()), strict=True)
+    starts = pa.table({"part": names, "start": list(accumulate(sizes[:-1], initial=1))})
     return (
-        parts.select("part", start.alias("start"), "records")
+        parts.join(spark.createDataFrame(starts), "part")
         .select("part", "start", F.posexplode("records").alias("position", "line"))
         .where((F.col("position") > 0) | (F.col("part") == names[0]))
         .select((F.col("start") + F.col("position")).alias("line_no"), "line")

@@ -24,11 +24,8 @@ class Connection:
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> Connection | None:
         """Read ``FISCALIGN_JDBC_<OPTION>`` variables; None unless ``FISCALIGN_JDBC_URL`` is among them."""
-        options = {
-            name.removeprefix(ENVIRONMENT_PREFIX).lower(): value
-            for name, value in environment.items()
-            if name.startswith(ENVIRONMENT_PREFIX)
-        }
+        names = [name for name in environment if name.startswith(ENVIRONMENT_PREFIX)]
+        options = {name.removeprefix(ENVIRONMENT_PREFIX).lower(): environment[name] for name in names}
         return cls(options) if "url" in options else None
 
     def reader_options(self, sql: str) -> dict[str, str]:

@@ -26,7 +26,8 @@ Notes = Mapping[str, object]
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
-    schema: str = ""
+    schema: dict = field(default_factory=dict)
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict[str, object] = field(default_factory=dict)
 
@@ -63,7 +64,7 @@ class StoredTable:
         commit = self._latest()
         if not commit.number:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = StructType.fromJson(json.loads(commit.schema))
+        schema = StructType.fromJson(commit.schema)
         if not commit.folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         reader = self.spark.read.schema(schema).option("basePath", str(self.path))
@@ -71,21 +72,21 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self._latest(), rows.schema, self._write(rows), notes)
+        self._write(rows, self._latest(), [], notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add ``rows``, matching columns by position. Stored files are not rewritten."""
         latest = self._latest()
         if latest.number:
-            rows = _by_position(rows, StructType.fromJson(json.loads(latest.schema)))
-        self._commit(latest, rows.schema, latest.folders + self._write(rows), notes)
+            rows = _by_position(rows, StructType.fromJson(latest.schema))
+        self._write(rows, latest, latest.folders, notes)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object], notes: Notes | None = None) -> None:
         """Make ``rows`` the content of the partitions ``values``, even where that empties one."""
         latest = self._latest()
         replaced = {f"{self.partition_by}={value}" for value in values}
         kept = [folder for folder in latest.folders if folder.partition("/")[2] not in replaced]
-        self._commit(latest, rows.schema, kept + self._write(rows), notes)
+        self._write(rows, latest, kept, notes)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
         """Upsert ``changes``, which have one row per key, rewriting only the partitions that they touch.
@@ -116,29 +117,32 @@ class StoredTable:
         self.replace(rows)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. Nothing is deleted here, since a reader may still use them."""
+        """Folders of replaced or unfinished writes. They are not deleted, since a running job may still use them."""
         writes = (name for name in self.path.children() if name.startswith("write="))
-        unused = {folder for name in writes for folder in self._folders_of(name)} - set(self._latest().folders)
-        return [str(self.path / folder) for folder in sorted(unused)]
+        folders = {folder for name in writes for folder in self._partition_folders(name) or [name]}
+        return [str(self.path / folder) for folder in sorted(folders - set(self._latest().folders))]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, latest: _Commit, kept: list[str], notes: Notes | None) -> None:
+        """Store ``rows`` and commit them, together with the ``kept`` folders, as the successor of ``latest``."""
+        if kept and latest.partition_by != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {latest.partition_by}, not by {self.partition_by}")
         name = f"write=w{uuid4().hex}"
         if self.partition_by is not None:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.parquet(str(self.path / name), partitionBy=self.partition_by)
-        return self._folders_of(name)
-
-    def _folders_of(self, write: str) -> list[str]:
-        if self.partition_by is None:
-            return [write]
-        names = (self.path / write).children()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
-
-    def _commit(self, latest: _Commit, schema: StructType, folders: list[str], notes: Notes | None) -> None:
-        commit = _Commit(latest.number + 1, schema.toNullable().json(), folders, {**latest.notes, **(notes or {})})
+        commit = _Commit(
+            number=latest.number + 1,
+            schema=rows.schema.toNullable().jsonValue(),
+            partition_by=self.partition_by,
+            folders=kept + (self._partition_folders(name) if self.partition_by else [name]),
+            notes={**latest.notes, **(notes or {})},
+        )
         self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
 
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in (self.path / write).children() if "=" in name]
+
     def _latest(self) -> _Commit:
         """Commits are numbered from 1 without gaps, so the last is found without listing a stream's thousands."""
         absent = 1

@@ -9,7 +9,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fiscalign.sources.delimited import read_delimited
+from fiscalign.sources.delimited import read_delimited, write_delimited
 from fiscalign.sources.files import SharedPath
 from fiscalign.sources.remote import Connection
 from fiscalign.sources.schemas import INPUTS, conform
@@ -96,6 +96,16 @@ class Warehouse:
 Source = Warehouse | str | PathLike
 
 
+def save(rows: DataFrame, location: str) -> None:
+    """Store a result for other tools: as a new catalog table ``table:<name>``, as delimited text or as Parquet."""
+    if location.startswith("table:"):
+        rows.write.saveAsTable(location.removeprefix("table:"))
+    elif location.endswith(DELIMITED_SUFFIXES):
+        write_delimited(rows, SharedPath(rows.sparkSession, location))
+    else:
+        rows.write.parquet(location)
+
+
 @lru_cache(maxsize=256)
 def _parquet_schema(spark: SparkSession, path: str, modified_at: int | None) -> StructType:
     """The stored schema. Reading it takes a Spark job, so it is remembered until ``modified_at`` changes."""

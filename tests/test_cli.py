@@ -23,10 +23,10 @@ def test_roll_takes_a_run_date_a_file_and_an_output_folder(tmp_path, source, cap
     assert "Prelim4Q2018" in capsys.readouterr().out
 
 
-def test_job_parameters_are_options_and_the_result_can_be_saved(spark, tmp_path, source):
+def test_job_parameters_are_options_and_the_result_can_be_saved(spark, source):
     own = ["--periods", "fiscal_quarter = 1", "--begin-offset", "-14", "--where", "current_label = '1Q2018'"]
-    cli.main(["custom_window_report", "--data", source, *own, "--save", str(tmp_path / "report")])
-    (row,) = spark.read.parquet(str(tmp_path / "report")).collect()
+    cli.main(["custom_window_report", "--data", source, *own, "--save", "table:custom_report"])
+    (row,) = spark.table("custom_report").collect()
     assert (row.current_begin_date - row.current_begin_date_adjusted).days == 14
 
 

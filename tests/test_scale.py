@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from fiscalign import DEFAULTS, Warehouse
 from fiscalign.cli import JOBS
 from fiscalign.definitions import definition
-from fiscalign.operators.joins import MEMORY_LIMIT_SETTING, join_lookup
-from fiscalign.operators.sales import PeriodMatcher
+from fiscalign.operators.joins import MEMORY_LIMIT_SETTING, condense_hot_keys, join_lookup, semi_join
+from fiscalign.operators.sales import PeriodMatcher, add_up
 from fiscalign.plans.report_builder import ReportBuilder
 from fiscalign.plans.sales import fiscal_period_sales, sales_inputs
 from tests.inputs import day, messy_tables, one_company, sale, write_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -50,12 +50,17 @@ def test_sales_join_follows_the_measured_size_and_gives_the_same_rows(spark, sou
 
 def test_hot_tab_enters_the_join_as_one_row_a_day(at_scale, tmp_path):
     rows = [sale("acme_tab", day("2017-03-01"), market=market) for market in range(5000)]
-    sales, series, periods = sales_inputs(
-        at_scale, write_tables(tmp_path, **one_company(day("2018-12-12")) | {"daily_sales": rows})
-    )
-    assert [(row.n_rows, row.cs_amount) for row in PeriodMatcher(series, periods).match(sales).collect()] == [
-        (5000, 5000)
-    ]
+    source = write_tables(tmp_path, **one_company(day("2018-12-12")) | {"daily_sales": rows})
+    sales, series, periods = sales_inputs(at_scale, source)
+    (matched,) = PeriodMatcher(series, periods).match(sales).collect()
+    assert (matched.n_rows, matched.cs_amount) == (5000, 5000)
+
+
+def test_only_hot_tabs_are_summed_first_and_no_row_is_lost(spark):
+    tab = F.when(F.col("id") < 90_000, "hot").when(F.col("id") < 90_500, "ordinary")
+    rows = spark.range(90_600).select(tab.alias("tab"), (F.col("id") % 3).alias("day"), F.lit(1).alias("n_rows"))
+    sizes = condense_hot_keys(rows, ["tab"], add_up).groupBy("tab").agg(F.count("*"), F.sum("n_rows"))
+    assert_same_rows(sizes, [("hot", 3, 90_000), ("ordinary", 500, 500), (None, 100, 100)])
 
 
 def test_identical_rows_are_spread_when_the_lookup_cannot_be_broadcast(at_scale):
@@ -66,6 +71,17 @@ def test_identical_rows_are_spread_when_the_lookup_cannot_be_broadcast(at_scale)
     assert max(sizes) < 2400
 
 
+def test_hot_key_in_a_semi_join_can_be_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(0, 20_000, 1, 8).select(F.least("id", F.lit(50)).alias("key"), "id")
+    kept = semi_join(rows, session.range(40, 60).toDF("key"))
+    assert len(kept.collect()) == 19_960
+    assert "skew=true" in plan_of(kept)
+
+
 def test_report_reads_the_sales_once_and_only_the_columns_and_dates_it_needs(spark, source):
     report = ReportBuilder(Warehouse(spark, source), DEFAULTS).build(["extra_week"], ["cs"])["cs", "extra_week"]
     (scan,) = (step for step in plan_of(report).split("\n\n") if "daily_sales.parquet" in step)

@@ -13,6 +13,7 @@ from fiscalign.sources import delimited
 from fiscalign.sources.files import SharedPath
 from fiscalign.sources.remote import Connection
 from fiscalign.sources.schemas import INPUTS, SCHEDULE, SchemaError
+from fiscalign.sources.warehouse import save
 from tests.inputs import day, frame, quarters, write_tables
 from tests.support import assert_same_rows
 
@@ -67,6 +68,13 @@ def test_catalog_table_is_cast_and_may_lack_optional_columns(spark):
     assert_same_rows(sales, [("t", day("2019-01-02"), 1.5, 3, None, None)])
 
 
+@pytest.mark.parametrize("location", ["{folder}/saved", "{folder}/saved.csv", "table:saved_options"])
+def test_saved_result_can_be_an_input_again(spark, tmp_path, location):
+    rows, location = [("a|b", " acme", None, 7, "Acme", "standard")], location.format(folder=tmp_path)
+    save(frame(spark, "report_options", rows), location)
+    assert_same_rows(Warehouse(spark, locations={"report_options": location})["report_options"], rows)
+
+
 def test_parquet_table_without_a_required_column_is_refused(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "coverage.parquet"))
     with pytest.raises(SchemaError, match="parent_merchant"):

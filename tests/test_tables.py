@@ -96,7 +96,13 @@ def test_merge_rewrites_only_touched_partitions(spark, tmp_path, rows):
     table.merge(rows((2, 1), (3, 30)), lambda both: both.groupBy("part").agg(F.sum("amount").alias("amount")))
     assert_same_rows(table.read(), [(1, 10), (2, 21), (3, 30)])
     assert untouched < set(table.read().inputFiles())
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=2"]
+    assert [Path(folder).name for folder in StoredTable(spark, tmp_path).unused_folders()] == ["part=2"]
+
+
+def test_rows_cannot_be_added_under_another_partitioning(spark, tmp_path, rows):
+    StoredTable(spark, tmp_path, "part").replace(rows((1, 10)))
+    with pytest.raises(ValueError, match="partitioned by part"):
+        StoredTable(spark, tmp_path).append(rows((1, 10)))
 
 
 def test_output_defaults_to_a_new_folder_in_the_shared_checkpoint_folder(spark):

@@ -32,6 +32,8 @@ from fiscalign.settings import DEFAULTS, Settings
 from fiscalign.sources.warehouse import Warehouse, save
 from fiscalign.streaming import ingest, live_reports, monitoring
 
+log = logging.getLogger("fiscalign")
+
 _MODULES = (
     calendars,
     reports,
@@ -77,11 +79,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and save or show its result."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("fiscalign").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
     spark, job = build_session(), JOBS[options.job]
     arguments = {name: getattr(options, name) for name in list(inspect.signature(job).parameters)[2:]}
     if "settings" in arguments:
         arguments["settings"] = read_settings(options.settings, options.run_date)
+        log.info("%s", arguments["settings"])
     result = job(spark, Warehouse(spark, options.data, dict(options.table)), **arguments)
     if options.save is None:
         result.show(truncate=False)

@@ -15,9 +15,11 @@ def agreed_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return _extremes(rows, key).where("lowest = highest").select(*key, "lowest.*")
 
 
-def rows_in_conflict(rows: DataFrame, typed: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Those of ``rows`` whose key has differing rows in ``typed``."""
-    return join_lookup(rows, _extremes(typed, key).where("lowest != highest").select(*key), key, "left_semi")
+def rejected_rows(checked: DataFrame, sound: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that have a ``reason``, plus, as a ``conflict``, those whose key has differing ``sound`` rows."""
+    conflicts = _extremes(sound, key).where("lowest != highest").select(*key, F.lit("conflict").alias("conflict"))
+    flagged = join_lookup(checked, conflicts, key, "left").withColumn("reason", F.coalesce("reason", "conflict"))
+    return flagged.dropna(subset="reason").select(*checked.columns)
 
 
 def _extremes(rows: DataFrame, key: Sequence[str]) -> DataFrame:

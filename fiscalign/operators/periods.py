@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fiscalign.functions.dates import WEEK, YEAR_OF_WEEKS
 from fiscalign.functions.labels import PERIOD_LABEL, parse_label
 from fiscalign.functions.names import PARENT, PERIOD_KEY
-from fiscalign.operators.keys import agreed_rows, rows_in_conflict
+from fiscalign.operators.keys import agreed_rows, rejected_rows
 from fiscalign.operators.years import SAME_PERIOD, prior_year
 
 PERIOD_VALUES = (
@@ -27,16 +27,13 @@ def valid_periods(calendar: DataFrame) -> DataFrame:
 
     Gaps, overlaps and day counts stay as they are.
     """
-    rows = calendar.where(_is_well_formed()).select(*PERIOD_KEY, *PERIOD_VALUES)
-    return agreed_rows(rows, PERIOD_KEY).withColumns(parse_label())
+    return agreed_rows(_sound(calendar), PERIOD_KEY).withColumns(parse_label())
 
 
 def rejected_calendar_rows(calendar: DataFrame) -> DataFrame:
     """The rows that ``valid_periods`` leaves out, with the ``reason``: ``malformed`` or ``conflict``."""
-    sound = calendar.where(_is_well_formed())
-    conflicts = rows_in_conflict(sound, sound.select(*PERIOD_KEY, *PERIOD_VALUES), PERIOD_KEY)
-    malformed = calendar.where(~_is_well_formed()).withColumn("reason", F.lit("malformed"))
-    return malformed.unionByName(conflicts.withColumn("reason", F.lit("conflict")))
+    checked = calendar.withColumn("reason", F.when(~_is_well_formed(), "malformed"))
+    return rejected_rows(checked, _sound(calendar), PERIOD_KEY)
 
 
 def as_calendar(rolled: DataFrame) -> DataFrame:
@@ -78,6 +75,10 @@ def year_alignment(periods: DataFrame) -> DataFrame:
     )
 
 
+def _sound(calendar: DataFrame) -> DataFrame:
+    return calendar.where(_is_well_formed()).select(*PERIOD_KEY, *PERIOD_VALUES)
+
+
 def _is_well_formed() -> Column:
     is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*PERIOD_KEY, *PERIOD_VALUES)))
     return is_complete & F.col("label").rlike(PERIOD_LABEL)

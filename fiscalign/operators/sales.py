@@ -30,6 +30,8 @@ from fiscalign.sources.scratch import materialize
 # The two ways of measuring panel sales, by the name of their totals.
 MEASURES = {"cs_amount": "cs_amount_all", "index_amount": "index_blended_amount_all"}
 PERIOD = ("label", "period_begin_date", "period_end_date", "days")
+# One series has a few dozen. A tab with far more feeds many series, and each of its rows would be multiplied.
+MAX_BLOCKS_PER_TAB = 500
 
 
 def canonical_options(options: DataFrame) -> DataFrame:
@@ -59,10 +61,10 @@ def staged_series(options: DataFrame) -> DataFrame:
     return tab_series(options).select(*SERIES).distinct().withColumn("copies", F.lit(1))
 
 
-def day_totals(sales: DataFrame, measure: str = "cs_amount") -> DataFrame:
-    """One measure per tab and date, from the rows that have all three. No tab has more totals than there are days."""
-    complete = sales.dropna(subset=["tab", "date", MEASURES[measure]])
-    return complete.groupBy("tab", "date").agg(total(MEASURES[measure]).alias(measure))
+def day_totals(sales: DataFrame) -> DataFrame:
+    """cs sales per tab and date, from the rows that have all three. No tab has more totals than there are days."""
+    complete = sales.dropna(subset=["tab", "date", "cs_amount_all"])
+    return complete.groupBy("tab", "date").agg(total("cs_amount_all").alias("cs_amount"))
 
 
 class PeriodMatcher:
@@ -90,8 +92,14 @@ class PeriodMatcher:
         spans = materialize(series.join(periods.select(PARENT, *PERIOD, *carry), PARENT))
         self._wanted = spans.select(*self._on)
         self._blocks = split_into_blocks(spans, self._first, self._last)
-        day_range = F.unix_date(F.min(self._first)), F.unix_date(F.max(self._last))
-        self._size, *self._day_range = self._blocks.agg(size_in_bytes(self._blocks), *day_range).collect()[0]
+        per_tab = self._blocks.groupBy(*self._on).agg(
+            size_in_bytes(self._blocks).alias("size"),
+            F.count("*").alias("blocks"),
+            F.unix_date(F.min(self._first)).alias("first"),
+            F.unix_date(F.max(self._last)).alias("last"),
+        )
+        (overall,) = per_tab.agg(F.sum("size"), F.max("blocks"), F.min("first"), F.max("last")).collect()
+        self._size, self._most_blocks, *self._day_range = (figure or 0 for figure in overall)
 
     def match(self, sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Sales with their series and period, to be summed by ``keys``, ``by`` and anything derived from ``date``.
@@ -102,16 +110,16 @@ class PeriodMatcher:
         # Literal date bounds reach the scan, which a range join's condition does not.
         earliest, latest = (F.date_from_unix_date(F.lit(day)) for day in self._day_range)
         dated = as_totals(sales.where(F.col("date").between(earliest, latest)), *self._on, "date", *by)
-        if fits_in_memory(spark, self._size):
+        is_small = fits_in_memory(spark, self._size)
+        if not is_small or self._most_blocks > MAX_BLOCKS_PER_TAB:
+            dated = condense_hot_keys(dated, self._on, add_up)
+        if is_small:
             blocks = F.broadcast(blocks)
         else:
-            dated = narrow_to_keys(condense_hot_keys(dated, self._on, add_up), self._wanted)
+            dated = narrow_to_keys(dated, self._wanted)
             if fits_in_memory(spark, self._size / int(spark.conf.get("spark.sql.shuffle.partitions"))):
                 blocks = blocks.hint("shuffle_hash")
-        copies = F.col("copies")
-        weighted = {name: times(F.col(name), copies) for name in MEASURES if name in dated.columns}
-        matched = join_spans(dated, blocks, self._first, self._last, self._on)
-        return matched.withColumns({"n_rows": F.col("n_rows") * copies, **weighted})
+        return count_copies(join_spans(dated, blocks, self._first, self._last, self._on))
 
 
 def as_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
@@ -120,6 +128,13 @@ def as_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
     return sales.select(*keys, F.lit(1).alias("n_rows"), *measures)
 
 
+def count_copies(totals: DataFrame) -> DataFrame:
+    """Partial totals counted once for each of the ``copies`` of their options row."""
+    copies = F.col("copies")
+    amounts = {name: times(F.col(name), copies) for name in MEASURES if name in totals.columns}
+    return totals.withColumns({"n_rows": F.col("n_rows") * copies, **amounts})
+
+
 def measure_totals(rows: DataFrame) -> list[Column]:
     """Aggregates for ``n_rows`` and for each of the ``MEASURES`` that ``rows`` hold."""
     return [F.sum("n_rows").alias("n_rows"), *(total(name).alias(name) for name in MEASURES if name in rows.columns)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fiscalign.functions.dates import inclusive_days, parse_date, parse_day_count
 from fiscalign.functions.labels import QUARTER_LABEL
 from fiscalign.functions.names import PARENT, PERIOD_KEY
-from fiscalign.operators.keys import agreed_rows, rows_in_conflict
+from fiscalign.operators.keys import agreed_rows, rejected_rows
 from fiscalign.sources.schemas import SCHEDULE
 
 DATE_FIELDS = ("begin_date", "end_date", "report_start_date", "report_end_date")
@@ -21,15 +21,13 @@ COUNT_FIELDS = ("days", "report_days")
 
 def valid_schedule(fields: DataFrame) -> DataFrame:
     """One typed row per company and quarter. Day counts are taken as given."""
-    return agreed_rows(_judge(fields).where("reason IS NULL").select("typed.*"), PERIOD_KEY)
+    return agreed_rows(_sound(_check(fields)), PERIOD_KEY)
 
 
 def rejected_schedule_rows(fields: DataFrame) -> DataFrame:
     """The rows that ``valid_schedule`` cannot use, as written, each with the first ``reason`` that applies."""
-    judged = _judge(fields)
-    sound = judged.where("reason IS NULL")
-    conflicts = rows_in_conflict(sound, sound.select("typed.*"), PERIOD_KEY).withColumn("reason", F.lit("conflict"))
-    return judged.where("reason IS NOT NULL").unionByName(conflicts).drop("typed")
+    checked = _check(fields)
+    return rejected_rows(checked.drop("typed"), _sound(checked), PERIOD_KEY)
 
 
 def continuity_findings(schedule: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def continuity_findings(schedule: DataFrame) -> DataFrame:
     )
 
 
-def _judge(fields: DataFrame) -> DataFrame:
+def _check(fields: DataFrame) -> DataFrame:
     """Add the ``typed`` values of each row and the ``reason``, if any, why it is unusable on its own."""
     parsers = dict.fromkeys(DATE_FIELDS, parse_date) | dict.fromkeys(COUNT_FIELDS, parse_day_count)
     typed = F.struct(*(parsers.get(name, F.col)(name).alias(name) for name in SCHEDULE.names))
@@ -68,5 +66,9 @@ def _judge(fields: DataFrame) -> DataFrame:
     return given.withColumn("typed", F.explode(F.array(typed))).withColumn("reason", reason)
 
 
+def _sound(checked: DataFrame) -> DataFrame:
+    return checked.where("reason IS NULL").select("typed.*")
+
+
 def _any_null(*columns: str) -> Column:
     return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))

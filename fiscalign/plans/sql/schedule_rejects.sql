@@ -1,5 +1,5 @@
 SELECT parent_merchant, label, begin_date, end_date, series, days, report_start_date, report_end_date, report_days,
        coalesce(reason, 'conflict') AS reason
-FROM judged_schedule j
-WHERE j.reason IS NOT NULL
-   OR NOT EXISTS (SELECT 1 FROM schedule_load s WHERE s.parent_merchant = j.parent_merchant AND s.label = j.label)
+FROM checked_schedule c
+WHERE c.reason IS NOT NULL
+   OR NOT EXISTS (SELECT 1 FROM schedule_load s WHERE s.parent_merchant = c.parent_merchant AND s.label = c.label)

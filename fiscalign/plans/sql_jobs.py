@@ -17,6 +17,8 @@ from fiscalign.sources.scripts import list_scripts, split_statements
 from fiscalign.sources.tables import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
+_TABLE_DETAILS = ("location", "provider", "partition_columns")
+
 # Sales are summed per tab and month before the join, so that no tab's rows travel through it.
 MONTHLY_SALES_BY_FORMAT = """
     WITH tab_months AS (
@@ -107,24 +109,32 @@ class SqlBatch:
             self._note_tables(session)
 
     def _open_database(self, session: SparkSession) -> None:
-        """Make the batch's database current. Without a metastore Spark forgets it on exit, so it is put back."""
+        """Make the batch's database current.
+
+        Without a metastore Spark forgets it on exit, so its tables are registered again. Views are lost then.
+        """
         if not session.catalog.databaseExists(self.database):
             location = self._output / "tables" / uuid4().hex
             session.sql(f"CREATE DATABASE {self.database} LOCATION :folder", {"folder": location.qualified()})
-            for name, path in self._noted_tables().items():
-                session.catalog.createTable(f"{self.database}.{name}", path, "parquet")
+            for name, table in self._noted_tables().items():
+                session.catalog.createTable(f"{self.database}.{name}", table["location"], table["provider"])
+                if table["partition_columns"]:
+                    session.catalog.recoverPartitions(f"{self.database}.{name}")
         session.catalog.setCurrentDatabase(self.database)
 
     def _note_tables(self, session: SparkSession) -> None:
-        location = SharedPath(session, session.catalog.getDatabase(self.database).locationUri)
-        noted = self._noted_tables()
-        known = noted | {name: str(location / name) for name in location.children()}
-        tables = {name: path for name, path in known.items() if session.catalog.tableExists(f"{self.database}.{name}")}
-        if tables != noted:
+        tables = {}
+        for listed in session.sql(f"SHOW TABLES IN {self.database}").collect():
+            if not listed.isTemporary:
+                (described,) = session.sql(f"DESCRIBE EXTENDED {self.database}.{listed.tableName} AS JSON").collect()
+                table = json.loads(described[0])
+                if "location" in table:
+                    tables[listed.tableName] = {key: table.get(key) for key in _TABLE_DETAILS}
+        if tables != self._noted_tables():
             notes = self._output / "_tables"
             (notes / f"{len(notes.children()):06d}.json").create_text(json.dumps(tables))
 
-    def _noted_tables(self) -> dict[str, str]:
+    def _noted_tables(self) -> dict[str, dict]:
         notes = self._output / "_tables"
         names = [name for name in notes.children() if name.endswith(".json")]
         return json.loads((notes / names[-1]).read_text()) if names else {}

@@ -25,7 +25,7 @@ def stream_weekly_sales(
 ) -> DataFrame:
     """Keep each tab's Thursday-to-Wednesday totals current, and set aside the rows that came too late.
 
-    Lateness is judged from a row's own two dates, so the totals do not depend on how rows fall into batches.
+    Lateness is read from a row's own two dates, so the totals do not depend on how rows fall into batches.
     """
     folder = OutputFolder(spark, output)
     weeks = folder.table("weekly_sales", partition_by="month_start")

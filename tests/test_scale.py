@@ -56,6 +56,14 @@ def test_hot_tab_enters_the_join_as_one_row_a_day(at_scale, tmp_path):
     assert (matched.n_rows, matched.cs_amount) == (5000, 5000)
 
 
+def test_hot_tab_that_feeds_many_series_is_summed_even_before_a_broadcast_join(spark, tmp_path):
+    options = [("acme_tab", "acme", f"brand {n}", n, None, None) for n in range(40)]
+    rows = [sale("acme_tab", day("2017-03-01"))] * 60_000
+    source = write_tables(tmp_path, **one_company(day("2018-12-12")) | {"daily_sales": rows, "report_options": options})
+    sales, series, periods = sales_inputs(spark, source)
+    assert_same_rows(PeriodMatcher(series, periods).match(sales).groupBy("n_rows").count(), [(60_000, 40)])
+
+
 def test_only_hot_tabs_are_summed_first_and_no_row_is_lost(spark):
     tab = F.when(F.col("id") < 90_000, "hot").when(F.col("id") < 90_500, "ordinary")
     rows = spark.range(90_600).select(tab.alias("tab"), (F.col("id") % 3).alias("day"), F.lit(1).alias("n_rows"))

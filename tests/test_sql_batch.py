@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from fiscalign import Warehouse
 from fiscalign.plans.sql_jobs import ScriptError, SqlBatch, sql_batch
@@ -33,6 +35,12 @@ def test_only_semicolons_in_code_separate_statements(text, statements):
     assert split_statements(text) == statements
 
 
+@given(st.lists(st.text("ar;'\"`\\-/*\n ")))
+def test_no_quoted_text_can_end_a_statement(texts):
+    statements = ["SELECT '" + text.replace("\\", "\\\\").replace("'", "''") + "'" for text in texts]
+    assert split_statements(";".join(statements)) == statements
+
+
 @pytest.fixture
 def source(tmp_path):
     return write_tables(tmp_path / "tables", coverage=[("start",)])
@@ -47,7 +55,7 @@ def batch(spark, tmp_path, source):
             path = tmp_path / "scripts" / name
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_text(text, encoding="utf-8")
-        return SqlBatch(Warehouse(spark, source), tmp_path / "scripts", tmp_path / "out")
+        return SqlBatch(Warehouse(spark, source), tmp_path / "scripts", tmp_path / "out folder")
 
     return with_files
 
@@ -80,6 +88,15 @@ def test_failure_stops_the_batch_and_resuming_repeats_only_the_failed_file(batch
     assert runner.table("trail").count() == 4
 
 
+def test_partitioned_table_is_found_again_by_a_new_process(batch):
+    create = "CREATE TABLE parts PARTITIONED BY (p) AS SELECT 1 AS n, 'a' AS p; CREATE VIEW ones AS SELECT 1 AS n"
+    batch({"1.sql": create}).run()
+    runner = batch({"2.sql": "INSERT INTO parts VALUES (2, 'b')"})
+    runner.database += "_anew"
+    runner.run(exclude={"1.sql"})
+    assert_same_rows(runner.table("parts"), [(1, "a"), (2, "b")])
+
+
 def test_failed_check_in_a_bare_query_stops_the_batch(batch):
     with pytest.raises(ScriptError, match="check.sql failed"):
         batch({"check.sql": "SELECT assert_true(count(*) = 0) FROM coverage"}).run()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from datetime import date
 
 import numpy as np
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalign.functions.amounts import total
+from fiscalign.functions.literals import nested_literal
 from fiscalign.sources.scratch import materialize
 
 MONTHS = range(1, 13)
@@ -76,7 +76,7 @@ def _first_centres(points: np.ndarray, clusters: int, starts: int = 20, passes:
 
 
 def _literal(centres: np.ndarray) -> Column:
-    return F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return nested_literal(centres.tolist(), "array<array<double>>")
 
 
 def _distance(centre: Column) -> Column:

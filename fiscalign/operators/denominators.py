@@ -56,8 +56,8 @@ def pair_denominators(denominators: DataFrame) -> DataFrame:
     """Each period's window denominators beside those of a year earlier. Periods without a prior year drop out."""
     prior = prior_year(["scenario", PARENT, *SAME_PERIOD], "label", "denom_unadjusted", "denom_adjusted", "days")
     paired = denominators.withColumns(parse_label()).withColumn("prior", prior).where("prior IS NOT NULL")
-    columns = (F.col(source).alias(name) for name, source in DENOMINATOR_COLUMNS.items())
-    return paired.select("scenario", *PERIOD_KEY, F.col("prior.label").alias("previous_label"), *columns)
+    columns = (f"{source} AS {name}" for name, source in DENOMINATOR_COLUMNS.items())
+    return paired.selectExpr("scenario", *PERIOD_KEY, "prior.label AS previous_label", *columns)
 
 
 def _span_totals(days: DataFrame, spans: DataFrame) -> DataFrame:

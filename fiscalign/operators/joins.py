@@ -82,7 +82,7 @@ def for_skewed_join(aggregate: DataFrame) -> DataFrame:
 
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match one of ``keys``, columns in their order. Either side may repeat a key any number of times."""
-    return rows.join(for_skewed_join(keys.distinct()), keys.columns, "left_semi").select(*rows.columns)
+    return rows.join(for_skewed_join(keys.distinct()), keys.columns, "left_semi").to(rows.schema)
 
 
 def split_into_blocks(spans: DataFrame, first: Column, last: Column) -> DataFrame:

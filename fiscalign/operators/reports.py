@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fiscalign.functions.amounts import AMOUNT, ratio
 from fiscalign.functions.labels import as_prelim, shift_label, whole_quarter
 from fiscalign.functions.names import PARENT, SERIES
-from fiscalign.operators.denominators import DENOMINATOR_COLUMNS, pair_denominators
+from fiscalign.operators.denominators import DENOMINATOR_COLUMNS
 from fiscalign.operators.joins import semi_join
 from fiscalign.operators.sales import canonical_options
 from fiscalign.operators.windows import ADJUSTED_WINDOW, RAW_WINDOW
@@ -35,10 +35,10 @@ def pair_years(totals: DataFrame, options: DataFrame, by: Sequence[str] = ()) ->
     return totals.withColumn("prior", prior).where("prior IS NOT NULL").join(shown, list(SERIES))
 
 
-def with_denominators(pairs: DataFrame, denominators: DataFrame) -> DataFrame:
-    """Year pairs with the transaction counts and lengths of both periods; all null unless both have counts."""
+def with_denominators(pairs: DataFrame, denominator_pairs: DataFrame) -> DataFrame:
+    """Year pairs with the columns of ``pair_denominators``, which are all null unless both periods have counts."""
     key = ["scenario", PARENT, "label"]
-    return pairs.join(pair_denominators(denominators).select(*key, *DENOMINATOR_COLUMNS), key, "left")
+    return pairs.join(denominator_pairs.select(*key, *DENOMINATOR_COLUMNS), key, "left")
 
 
 def report_rows(pairs: DataFrame, method: str, by: Sequence[str] = ()) -> DataFrame:
@@ -59,13 +59,11 @@ def report_rows(pairs: DataFrame, method: str, by: Sequence[str] = ()) -> DataFr
         "current_transaction_amount": amount,
         "current_transaction_amount_adjusted": adjusted,
     }
-    columns = [F.col(source).alias(name) for name, source in layout.items()]
+    columns = [f"{source} AS {name}" for name, source in layout.items()]
     if method == "index":
         pairs = pairs.where("current_days IS NOT NULL")
         columns += DENOMINATOR_COLUMNS
-    return pairs.select(
-        "scenario", *by, "order_id", "format_name", *SERIES, *columns, F.lit(method).alias("method_flag")
-    )
+    return pairs.selectExpr("scenario", *by, "order_id", "format_name", *SERIES, *columns, f"'{method}' AS method_flag")
 
 
 def lapped_by_listed_quarter(report: DataFrame, listed: DataFrame, label: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fiscalign.functions.amounts import total
 from fiscalign.functions.dates import WEEK
 from fiscalign.functions.labels import parse_label
+from fiscalign.functions.literals import nested_literal
 from fiscalign.functions.names import SERIES
 from fiscalign.operators.extra_weeks import is_long_enough
 from fiscalign.operators.sales import MEASURES, PeriodMatcher, measure_totals
@@ -86,7 +87,7 @@ class WindowSales:
         keys = [name for name in segments.columns if name not in {"scenario_bits", "segment", "n_rows", *measures}]
         label_parts = parse_label()
         in_raw, in_adjusted = (
-            F.col("segment").between(F.col(first), F.col(last)) for first, last in (RAW_WINDOW, ADJUSTED_WINDOW)
+            F.expr(f"segment BETWEEN {first} AND {last}") for first, last in (RAW_WINDOW, ADJUSTED_WINDOW)
         )
         # This partitioning serves the sums here and the pairing of years that follows.
         together = segments.withColumns(label_parts).repartition(*SERIES, "fiscal_quarter")
@@ -111,16 +112,11 @@ def _select(periods: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
 
 def _per_scenario(rows: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
     """Repeat rows that carry ``scenario_bits`` for each of those scenarios, with its adjusted window."""
-    presets = (
-        F.struct(
-            F.lit(i).alias("bit"),
-            F.lit(scenario.name).alias("scenario"),
-            F.lit(scenario.begin_offset).alias("begin_offset"),
-            F.lit(scenario.end_offset).alias("end_offset"),
-        )
-        for i, scenario in enumerate(scenarios)
+    presets = nested_literal(
+        [{"bit": bit, "scenario": scenario.name, **asdict(scenario)} for bit, scenario in enumerate(scenarios)],
+        "array<struct<bit int, scenario string, begin_offset int, end_offset int>>",
     )
-    applied = rows.select("*", F.inline(F.array(*presets))).where(F.getbit("scenario_bits", "bit") == 1)
+    applied = rows.select("*", F.inline(presets)).where("getbit(scenario_bits, bit) = 1")
     return applied.drop("scenario_bits", "bit").withColumns(
         {
             "begin_date_adjusted": F.date_add("period_begin_date", "begin_offset"),

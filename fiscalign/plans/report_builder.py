@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from fiscalign.operators import reports, windows
 from fiscalign.operators.backtest import listed_quarters
-from fiscalign.operators.denominators import panel_days, window_denominators
+from fiscalign.operators.denominators import pair_denominators, panel_days, window_denominators
 from fiscalign.operators.extra_weeks import detected_quarters, mark_extra_weeks
 from fiscalign.operators.periods import valid_periods
-from fiscalign.operators.sales import staged_series, tab_series
+from fiscalign.operators.sales import MEASURES, staged_series, tab_series
 from fiscalign.operators.windows import Scenario, WindowSales
+from fiscalign.plans.parallel import in_parallel
 from fiscalign.settings import Settings
 from fiscalign.sources.scratch import materialize
 from fiscalign.sources.warehouse import Warehouse
@@ -58,14 +59,23 @@ class ReportBuilder:
     ) -> dict[tuple[str, str], DataFrame]:
         """The reports by ``(method, kind)``, from the warehouse's sales or from ``staged`` ones."""
         scenarios = list(dict.fromkeys(scenario for kind in kinds for scenario in REPORTS[kind]))
-        if staged is None:
-            totals = self.window_sales(scenarios).totals(self.warehouse["daily_sales"])
-        else:
-            totals = WindowSales(staged_series(self.options), self.marked, scenarios).totals(staged)
-        unused = [f"{m}_amount{form}" for m in reports.METHODS if m not in methods for form in ("", "_adjusted")]
-        pairs = reports.pair_years(totals.drop(*unused), self.options)
+        marked = self.marked
+
+        def pair_sales() -> DataFrame:
+            if staged is None:
+                sales, series = self.warehouse["daily_sales"], tab_series(self.options)
+            else:
+                sales, series = staged, staged_series(self.options)
+            unused = (MEASURES[f"{method}_amount"] for method in reports.METHODS if method not in methods)
+            return reports.pair_years(WindowSales(series, marked, scenarios).totals(sales.drop(*unused)), self.options)
+
+        def pair_counts() -> DataFrame:
+            return materialize(pair_denominators(self.denominators(scenarios)))
+
         if "index" in methods:
-            pairs = reports.with_denominators(pairs, self.denominators(scenarios))
+            pairs = reports.with_denominators(*in_parallel(self.warehouse.spark, pair_sales, pair_counts))
+        else:
+            pairs = pair_sales()
         if len(scenarios) * len(methods) > 1:
             pairs = materialize(pairs)
         rows = {method: reports.report_rows(pairs, method) for method in methods}

@@ -68,7 +68,7 @@ class StoredTable:
         if not commit.folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         reader = self.spark.read.schema(schema).option("basePath", str(self.path))
-        return reader.parquet(*(str(self.path / folder) for folder in commit.folders)).select(*schema.names)
+        return reader.parquet(*(str(self.path / folder) for folder in commit.folders)).to(schema)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole table."""

@@ -60,13 +60,13 @@ def condense_hot_keys(rows: DataFrame, on: Sequence[str], aggregate: Callable[[D
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that cannot be aggregated first to a much smaller table.
 
-    The lookup is measured and broadcast if it fits. Otherwise it is repeated ``SALTS`` times and each input
-    partition joins one of the repeats, which spreads even a mass of identical rows.
+    The lookup is measured and broadcast if it fits. Otherwise it is repeated ``SALTS`` times, and a row's content
+    and input partition pick its repeat. That spreads even a mass of identical rows, and a retried task picks alike.
     """
     lookup = materialize(lookup)
     if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(SALTS)))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(repeated, [*on, "salt"], how).drop("salt")
 

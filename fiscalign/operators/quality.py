@@ -72,11 +72,12 @@ def sales_spikes(days: DataFrame, history: int = 4 * WEEK, factor: int = 5) -> D
         before = F.slice(amounts, F.col("position") - history + 1, history)
         return F.when(F.col("position") >= history, F.sort_array(before)[(history - 1) // 2])
 
-    # A tab has at most one total a day. Doubles sort far faster than decimals, so they rule out the ordinary
-    # days, with room for rounding, and the exact test is left for the rest.
+    # A tab has at most one total a day. Doubles that cannot be null sort far faster than decimals, so they rule
+    # out the ordinary days, with room for rounding, and the exact test is left for the rest.
+    rough = F.transform("days", lambda day: F.coalesce(day["cs_amount"].cast("double"), F.lit(0.0)))
     timelines = days.groupBy("tab").agg(F.sort_array(F.collect_list(F.struct("date", "cs_amount"))).alias("days"))
     suspects = (
-        timelines.withColumn("rough", F.explode(F.array(F.col("days.cs_amount").cast("array<double>"))))
+        timelines.withColumn("rough", F.explode(F.array(rough)))
         .select("*", F.posexplode("rough").alias("position", "rough_amount"))
         .where(F.col("rough_amount") > baseline("rough") * (factor * 0.999))
     )

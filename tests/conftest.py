@@ -7,16 +7,25 @@ from fiscalign import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+# The inputs are tiny, so starting quickly beats running fast.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-Xms2g",
+    "-Xmn1g",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # The inputs are tiny, so quick compilation beats optimized code.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:+UseParallelGC -Xmn1g"
-        ),
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", conf)

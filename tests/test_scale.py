@@ -71,9 +71,10 @@ def test_only_hot_tabs_are_summed_first_and_no_row_is_lost(spark):
     assert_same_rows(sizes, [("hot", 3, 90_000), ("ordinary", 500, 500), (None, 100, 100)])
 
 
-def test_identical_rows_are_spread_when_the_lookup_cannot_be_broadcast(at_scale):
-    copies = at_scale.range(0, 3200, 1, 16).select(F.least("id", F.lit(0)).alias("id"))
-    joined = join_lookup(copies, at_scale.range(10), ["id"])
+@pytest.mark.parametrize(("partitions", "value"), [(16, "0"), (1, "id")], ids=["identical rows", "one input partition"])
+def test_hot_key_is_spread_when_the_lookup_cannot_be_broadcast(at_scale, partitions, value):
+    rows = at_scale.range(0, 3200, 1, partitions).selectExpr("least(id, 0) AS id", f"{value} AS value")
+    joined = join_lookup(rows, at_scale.range(10), ["id"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3200
     assert max(sizes) < 2400

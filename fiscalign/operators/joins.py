@@ -37,6 +37,12 @@ def fits_in_memory(spark: SparkSession, size: float) -> bool:
     return size <= int(spark.conf.get(MEMORY_LIMIT_SETTING, str(DEFAULT_MEMORY_LIMIT)))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and measure one side of a join. If it is too large to broadcast, adaptive execution splits hot keys."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if _is_small(rows) else for_skewed_join(rows)
+
+
 def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Spare a later shuffle the rows that match none of ``keys``, if those are few enough to broadcast."""
     keys = keys.distinct()

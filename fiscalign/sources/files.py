@@ -29,6 +29,10 @@ class SharedPath:
     def sibling(self, name: str) -> SharedPath:
         return SharedPath(self.spark, self._text.removesuffix(self.name) + name)
 
+    def draft(self) -> SharedPath:
+        """A new name beside this one, hidden from readers, under which to prepare what will be renamed to it."""
+        return self.sibling(f"_draft-{uuid4().hex}")
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -54,7 +58,7 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create a new file that readers see whole or not at all."""
-        draft = self.sibling(f"_draft-{uuid4().hex}")
+        draft = self.draft()
         with closing(self._system.create(draft._path, False)) as stream:
             stream.write(text.encode("utf-8"))
         draft.rename(self)

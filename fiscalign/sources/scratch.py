@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,13 @@ from fiscalign.sources.files import SharedPath
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only local mode may fall back to a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``. Where it is unset, one in Spark's warehouse folder."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch.d"
+        if root.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="fiscalign-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -32,3 +31,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, for a plan that reads them several times."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spill(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: readers prune its columns, and the planner knows its true size."""
+    path = str(scratch_folder(rows.sparkSession))
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

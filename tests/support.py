@@ -8,22 +8,21 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
-from fiscalign.sources.schemas import INPUTS
-
 
 def sample_folder(scale: str = "sf0.01") -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def run_sql(folder: object, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the input tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            path = Path(str(folder)) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(str(folder)).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 

@@ -33,7 +33,7 @@ from fiscalign.sources.scratch import materialize
 SLICE_BYTES = 16 * 2**20
 COMMON_FROM = 3
 MAX_COMMON_BLOCKS = 1_000_000
-SHINGLES_PER_BUCKET = 1_000_000
+SHINGLES_PER_BUCKET = 4_000_000
 # A large neighbourhood is cut into about this many chunks, as far as the sizes of a chunk allow.
 CHUNKS = 32
 MIN_CHUNK_SETS = 96
@@ -109,7 +109,11 @@ def _neighbourhoods(texts: DataFrame, classes: DataFrame, common: _CommonBlocks,
         .groupBy("bucket")
         .applyInArrow(_match_blocks, "pivot long, doc_id long")
     )
-    members = materialize(agreeing.distinct().join(classes.where("doc_id = component_id"), "doc_id"))
+    holders = materialize(agreeing.distinct().join(classes.where("doc_id = component_id"), "doc_id"))
+    # Near copies make many overlapping neighbourhoods. Each joins the first one that its own pivot is a member of.
+    homes = holders.groupBy(F.col("doc_id").alias("pivot")).agg(F.min("pivot").alias("home"))
+    moved = holders.join(for_skewed_join(homes), "pivot", "left").withColumn("pivot", F.coalesce("home", "pivot"))
+    members = materialize(moved.drop("home").distinct())
     n_sets = F.count("*")
     sets_per_chunk = F.least(F.greatest(n_sets / CHUNKS, F.lit(MIN_CHUNK_SETS)), F.lit(MAX_CHUNK_SETS))
     chunks = F.ceil(F.greatest(n_sets / sets_per_chunk, F.sum("n_shingles") / MAX_CHUNK_SHINGLES))

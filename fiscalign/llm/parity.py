@@ -43,9 +43,14 @@ class Similarity:
                     yield hash_runs(hashes[start:end], max(end - start, 1))
 
     def bands(self, size: int) -> range:
-        """The size bands of a set and of its smaller partners. Band ``b`` holds sizes below ``2**b``."""
+        """The size bands of a set and of its smaller partners. In band ``b`` a sketch is cut into ``2**b`` blocks.
+
+        That is two to four times as many as are needed: enough to pass over common ones, and few enough that the
+        needed ones hold several shingles each, which unrelated texts hardly ever share.
+        """
         smallest = -(-size * self.threshold.numerator // self.threshold.denominator)
-        return range(max(smallest.bit_length(), LOWEST_BAND), max(size.bit_length(), LOWEST_BAND) + 1)
+        lowest, own = (max(self.blocks_needed(n).bit_length() + 1, LOWEST_BAND) for n in (smallest, size))
+        return range(lowest, own + 1)
 
     def blocks_needed(self, size: int) -> int:
         """One more than the blocks in which a set can differ from a similar one."""

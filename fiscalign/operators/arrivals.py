@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ def has_key() -> Column:
     return F.col("tab").isNotNull() & F.col("date").isNotNull()
 
 
+def loaded_before(moment: date) -> Column:
+    """Whether a row had arrived before a day began, or before a ``datetime``. One without ``loaded_at`` is an error."""
+    is_earlier = F.col("loaded_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.when(F.col("loaded_at").isNull(), F.raise_error("daily_sales needs loaded_at")).otherwise(is_earlier)
+
+
 def with_load_date(sales: DataFrame) -> DataFrame:
     """Add ``load_date``, the calendar date on which each row arrived."""
     return sales.withColumn("load_date", F.col("loaded_at").cast("date"))
@@ -67,16 +75,11 @@ def load_profile(sales: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay_days"),
         )
     )
-    # A keyed row was resent unless it came with its key's first delivery. Counting those takes only
-    # aggregates, whereas a window would bring every row of a much-resent key into one task.
-    first_deliveries = (
-        sales.where(has_key())
-        .groupBy(*FEED_KEY, "loaded_at")
-        .count()
-        .groupBy(*FEED_KEY)
-        .agg(F.min("loaded_at").alias("loaded_at"), F.min_by("count", "loaded_at").alias("count"))
-    )
-    firsts = with_load_date(first_deliveries).groupBy("load_date").agg(F.sum("count").alias("n_first"))
+    # A keyed row was resent unless it came with its key's first delivery. Spark applies a limit on a rank in every
+    # task before the shuffle, and with no filter below it, this branch shares its scan with the one above.
+    rank = F.rank().over(Window.partitionBy(*FEED_KEY).orderBy("loaded_at"))
+    first_deliveries = with_load_date(distinct_rows.withColumn("rank", rank).where("rank = 1"))
+    firsts = first_deliveries.groupBy("load_date").agg(F.sum(F.when(has_key(), copies)).alias("n_first"))
     n_resent = F.col("n_rows") - F.col("n_null_key") - F.coalesce("n_first", F.lit(0))
     return profile.join(firsts, "load_date", "left").select(
         "load_date", "n_rows", *defects, n_resent.alias("n_resent"), "n_copies", "max_delay_days"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,12 @@ def rejected_rows(checked: DataFrame, sound: DataFrame, key: Sequence[str]) -> D
     return flagged.dropna(subset="reason").select(*checked.columns)
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A digest of the rows of ``tables``, whatever their order."""
+    sums = [rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))).first() for rows in tables]
+    return hashlib.sha256(str([tuple(row) for row in sums]).encode()).hexdigest()[:16]
+
+
 def _extremes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """A key's rows are alike exactly if its lowest and highest are, and those two combine before the shuffle."""
     values = F.struct(*(column for column in rows.columns if column not in key))

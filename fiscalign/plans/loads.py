@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +11,20 @@ from pyspark.sql import functions as F
 from fiscalign.functions.amounts import total
 from fiscalign.functions.dates import month_start
 from fiscalign.functions.names import SERIES
-from fiscalign.operators import corrections
+from fiscalign.operators import arrivals, corrections
 from fiscalign.operators.arrivals import has_key
+from fiscalign.operators.joins import join_lookup
+from fiscalign.operators.keys import fingerprint
 from fiscalign.operators.sales import MEASURES, add_up, period_totals
 from fiscalign.plans.parallel import in_parallel
 from fiscalign.plans.sales import sales_inputs
 from fiscalign.sources.schemas import require_schema
-from fiscalign.sources.tables import OutputFolder, StoredTable
+from fiscalign.sources.scratch import materialize
+from fiscalign.sources.tables import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
+DELIVERY = ("file", "load_date")
+
 
 def sales_corrections_merge(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the one current row per tab, day and market after all corrections; quarantine unusable changes."""
@@ -48,8 +54,8 @@ class MonthlySales:
         keyed = rows.where(has_key()).withColumn("month_start", month_start("date"))
         in_parallel(
             rows.sparkSession,
-            lambda: _append_once(self.table, keyed, load_id),
-            lambda: _append_once(self.quarantine, rows.where(~has_key()), load_id),
+            lambda: self.table.append(keyed, load_id),
+            lambda: self.quarantine.append(rows.where(~has_key()), load_id),
         )
 
     def summary(self, load_id: str) -> DataFrame:
@@ -77,37 +83,51 @@ def monthly_load(spark: SparkSession, source: Source, load_id: str, output: str
 def refresh_period_sales(
     spark: SparkSession, source: Source, output: str | None = None, loaded_before: date | None = None
 ) -> DataFrame:
-    """Add the sales loaded since the last refresh to the stored period totals, and tell what that changed.
+    """Add the sales delivered since the last refresh to the stored period totals, and tell what that changed.
 
-    How far loading has come is committed together with the totals, so no row counts twice, and only the fiscal
-    years that new rows touch are rewritten. ``loaded_before`` holds back loads that are still being written.
-    After a change to the calendar or the report options, start a new output folder.
+    A ledger, which takes effect together with the totals, lists the rows counted per file and day of loading. So each
+    row counts once, whatever its stamp, and only the fiscal years that new rows touch are rewritten. If counted rows
+    are no longer where they were, as after a compaction, or the calendar or options changed, the totals are rebuilt.
+    ``loaded_before`` holds back loads that are still being written. Rows without ``loaded_at`` are an error.
     """
-    table = OutputFolder(spark, output).table("period_sales", partition_by="fiscal_year")
+    folder = OutputFolder(spark, output)
+    table, ledgers = folder.table("period_sales", partition_by="fiscal_year"), folder.path / "_ledgers"
     sales, series, periods = sales_inputs(spark, source)
-    key, loaded_at = [*SERIES, "label"], F.col("loaded_at")
-    if loaded_before is not None:
-        sales = sales.where(loaded_at < F.lit(loaded_before.isoformat()).cast("timestamp_ntz"))
-    if (loaded_through := table.notes().get("loaded_through")) is not None:
-        sales = sales.where(loaded_at > F.lit(loaded_through).cast("timestamp_ntz"))
-    newest = sales.agg(F.max(loaded_at).cast("string")).first()[0]
-    sales = sales.where(loaded_at <= F.lit(newest).cast("timestamp_ntz"))
-
-    added = period_totals(sales, series, periods).select(*key, "fiscal_year", "n_rows", *MEASURES)
-    before = table.read() if table.exists() else added.limit(0)
-    table.merge(added, add_up, notes={"loaded_through": newest or loaded_through})
-
-    earlier = before.select(*key, F.col("n_rows").alias("n_rows_before"), F.col("cs_amount").alias("cs_amount_before"))
-    status = (
-        F.when(F.col("n_rows_before").isNull(), "new")
-        .when(F.col("n_rows") > F.col("n_rows_before"), "updated")
-        .otherwise("unchanged")
-    )
-    compared = table.read().join(earlier, key, "left")
+    series, periods = materialize(series), materialize(periods)
+    key, basis, earlier_ledgers = [*SERIES, "label"], fingerprint(series, periods), ledgers.children()
+
+    ledger = ledgers / f"{len(earlier_ledgers):06d}-{basis}"
+    due = sales.where(arrivals.loaded_before(loaded_before or date.max))
+    _with_delivery(due).groupBy(*DELIVERY).count().write.parquet(str(ledger))
+    delivered = spark.read.parquet(str(ledger))
+    last = next((name for name in reversed(earlier_ledgers) if table.has_write(name)), "")
+    counted = spark.read.parquet(str(ledgers / last)) if last.endswith(basis) else None
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return period_totals(rows, series, periods).select(*key, "fiscal_year", "n_rows", *MEASURES)
+
+    if counted is not None and counted.subtract(delivered).isEmpty():
+        added = totals(_rows_of(sales, materialize(delivered.subtract(counted))))
+        write = partial(table.merge, added, add_up)
+    else:
+        added = totals(due)
+        write = partial(table.replace, added)
+    before = (table.read() if table.exists() else added.limit(0)).select(*key, "n_rows", "cs_amount")
+    before = materialize(before.toDF(*key, "n_rows_before", "cs_amount_before"))
+    write(write_id=ledger.name)
+
+    is_same = F.expr("n_rows = n_rows_before AND cs_amount <=> cs_amount_before")
+    status = F.when(F.col("n_rows_before").isNull(), "new").when(is_same, "unchanged").otherwise("updated")
+    compared = table.read().join(before, key, "left")
     return compared.select(*key, "n_rows", "cs_amount", "cs_amount_before", status.alias("status"))
 
 
-def _append_once(table: StoredTable, rows: DataFrame, load_id: str) -> None:
-    stored = table.notes().get("load_ids", [])
-    if load_id not in stored:
-        table.append(rows, notes={"load_ids": [*stored, load_id]})
+def _with_delivery(sales: DataFrame) -> DataFrame:
+    return arrivals.with_load_date(sales).withColumn("file", F.input_file_name())
+
+
+def _rows_of(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows of ``deliveries``. Their first day, as a literal, lets the scan skip all older files."""
+    first_day = F.lit(deliveries.agg(F.min("load_date")).first()[0]).cast("timestamp_ntz")
+    recent = _with_delivery(sales.where(F.col("loaded_at") >= first_day))
+    return materialize(join_lookup(recent, deliveries.select(*DELIVERY), DELIVERY, "left_semi").drop(*DELIVERY))

@@ -67,6 +67,7 @@ class SharedPath:
         """Move to ``target``, which must not exist."""
         if target.exists():
             raise FileExistsError(str(target))
+        target._system.mkdirs(target._system.makeQualified(target._path).getParent())
         if not target._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 

@@ -1,16 +1,14 @@
-"""Parquet result tables that a stopped job never leaves half written.
+"""Result tables as ordinary Parquet folders, which any tool can read by path.
 
-Plain Parquet cannot be edited in place, and overwriting it destroys the old rows before the new ones exist.
-So every write goes to a folder of its own, and a small commit file, created last, lists the folders that now
-make up the table. Readers follow the newest commit. A table has one writer at a time.
+New rows are written beside a table, under ``_work``, and then renamed into it; what they replace is renamed out and
+kept there. The renames are noted first, so if a job dies among them, the next one to open the table completes them.
 """
 
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,94 +18,68 @@ from pyspark.sql.types import StructType
 from fiscalign.sources.files import SharedPath
 from fiscalign.sources.scratch import materialize, scratch_folder
 
-Notes = Mapping[str, object]
-
-
-@dataclass(frozen=True)
-class _Commit:
-    number: int = 0
-    schema: dict = field(default_factory=dict)
-    partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
-    notes: dict[str, object] = field(default_factory=dict)
+# Parquet alone would lose the columns of an empty table and the place and type of partition columns.
+COLUMNS_FILE = "_columns.json"
 
 
 class StoredTable:
-    """A result table at ``path``, optionally partitioned by one non-null date, number or plain-word column.
+    """The one writer of the table at ``path``, partitioned by non-null date, number or plain-word columns.
 
-    Each write may carry ``notes``, such as how far loading has come. They are committed together with the
-    rows, which is what lets a restarted job tell whether its last step took effect.
+    A write with a ``write_id`` takes effect once, however often a restarted job repeats it.
     """
 
-    def __init__(self, spark: SparkSession, path: object, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: object, partition_by: str | Sequence[str] | None = None):
         self.spark = spark
         self.path = SharedPath(spark, path)
-        self.partition_by = partition_by
+        self.partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by or ())
+        self._work = self.path.sibling("_work") / self.path.name
 
     def exists(self) -> bool:
-        return self._latest().number > 0
-
-    def notes(self) -> dict[str, object]:
-        """The notes of all writes so far; a later value replaces an earlier one."""
-        return self._latest().notes
-
-    def partitions(self) -> list[str]:
-        """The values, as text, of the partitions that hold rows."""
-        return sorted({folder.rpartition("=")[2] for folder in self._latest().folders})
-
-    def touched_by(self, rows: DataFrame) -> list[object]:
-        """The values of the partitions that ``rows`` belong in."""
-        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-
-    def read(self) -> DataFrame:
-        """The table as it stands. Later writes do not change the returned frame."""
-        commit = self._latest()
-        if not commit.number:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = StructType.fromJson(commit.schema)
-        if not commit.folders:
+        self._finish_renames()
+        return (self.path / COLUMNS_FILE).exists()
+
+    def has_write(self, write_id: str | None) -> bool:
+        return self.exists() and write_id is not None and self._receipt(write_id).exists()
+
+    def touched_by(self, rows: DataFrame) -> list[tuple]:
+        """The partitions that ``rows`` belong in."""
+        return [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
+
+    def read(self, partitions: Iterable[tuple] | None = None) -> DataFrame:
+        """The table, or some of its partitions. The frame is good until those rows are replaced."""
+        schema, folders = StructType.fromJson(self._columns()["schema"]), [self.path]
+        if partitions is not None:
+            folders = [self.path / name for name in self._stored(partitions)]
+        if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self.spark.read.schema(schema).option("basePath", str(self.path))
-        return reader.parquet(*(str(self.path / folder) for folder in commit.folders)).to(schema)
+        return self.spark.read.schema(schema).option("basePath", str(self.path)).parquet(*map(str, folders)).to(schema)
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+    def replace(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, self._latest(), [], notes)
+        self._write(rows, None, write_id)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+    def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add ``rows``, matching columns by position. Stored files are not rewritten."""
-        latest = self._latest()
-        if latest.number:
-            rows = _by_position(rows, StructType.fromJson(latest.schema))
-        self._write(rows, latest, latest.folders, notes)
-
-    def replace_partitions(self, rows: DataFrame, values: Iterable[object], notes: Notes | None = None) -> None:
-        """Make ``rows`` the content of the partitions ``values``, even where that empties one."""
-        latest = self._latest()
-        replaced = {f"{self.partition_by}={value}" for value in values}
-        kept = [folder for folder in latest.folders if folder.partition("/")[2] not in replaced]
-        self._write(rows, latest, kept, notes)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
+        self._write(_by_position(rows, self.read([]).schema) if self.exists() else rows, [], write_id)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[tuple], write_id: str | None = None) -> None:
+        """Make ``rows`` the content of ``partitions``, even where that empties one."""
+        self._write(rows, partitions, write_id)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], write_id: str | None = None) -> None:
         """Upsert ``changes``, which have one row per key, rewriting only the partitions that they touch.
 
         ``combine`` is given those partitions' rows together with the changes and leaves one row per key.
         """
         if not self.exists():
-            self.replace(changes, notes)
-        elif self.partition_by is None:
-            self.replace(combine(self.read().unionByName(changes)), notes)
-        else:
+            self.replace(changes, write_id)
+        elif not self.has_write(write_id):
             changes = materialize(changes)
-            touched = self.touched_by(changes)
-            stored = self.read().where(F.col(self.partition_by).isin(touched))
-            self.replace_partitions(combine(stored.unionByName(changes)), touched, notes)
+            touched = self.touched_by(changes) if self.partition_by else None
+            self._write(combine(self.read(touched).unionByName(changes)), touched, write_id)
 
     def patch(self, append: DataFrame | None = None, delete_where: Column | str | None = None) -> None:
-        """Append rows by position and then delete those for which a condition is true, as one change.
-
-        As in SQL, a row for which the condition is unknown stays.
-        """
+        """Append rows by position and then delete those for which a condition is true, not unknown, as one change."""
         rows = self.read()
         if append is not None:
             rows = rows.union(_by_position(append, rows.schema))
@@ -116,43 +88,65 @@ class StoredTable:
             rows = rows.where(~condition.eqNullSafe(True))
         self.replace(rows)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. They are not deleted, since a running job may still use them."""
-        writes = (name for name in self.path.children() if name.startswith("write="))
-        folders = {folder for name in writes for folder in self._partition_folders(name) or [name]}
-        return [str(self.path / folder) for folder in sorted(folders - set(self._latest().folders))]
-
-    def _write(self, rows: DataFrame, latest: _Commit, kept: list[str], notes: Notes | None) -> None:
-        """Store ``rows`` and commit them, together with the ``kept`` folders, as the successor of ``latest``."""
-        if kept and latest.partition_by != self.partition_by:
-            raise ValueError(f"{self.path} is partitioned by {latest.partition_by}, not by {self.partition_by}")
-        name = f"write=w{uuid4().hex}"
-        if self.partition_by is not None:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(str(self.path / name), partitionBy=self.partition_by)
-        commit = _Commit(
-            number=latest.number + 1,
-            schema=rows.schema.toNullable().jsonValue(),
-            partition_by=self.partition_by,
-            folders=kept + (self._partition_folders(name) if self.partition_by else [name]),
-            notes={**latest.notes, **(notes or {})},
-        )
-        self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
-
-    def _partition_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in (self.path / write).children() if "=" in name]
-
-    def _latest(self) -> _Commit:
-        """Commits are numbered from 1 without gaps, so the last is found without listing a stream's thousands."""
-        absent = 1
-        while self._commit_file(absent).exists():
-            absent *= 2
-        number = bisect_left(range(absent), True, absent // 2 + 1, key=lambda n: not self._commit_file(n).exists()) - 1
-        return _Commit(**json.loads(self._commit_file(number).read_text())) if number else _Commit()
-
-    def _commit_file(self, number: int) -> SharedPath:
-        return self.path / "_commits" / f"{number:010d}.json"
+    def _write(self, rows: DataFrame, replaced: Iterable[tuple] | None, write_id: str | None) -> None:
+        """Store ``rows`` in place of the ``replaced`` partitions, or of the whole table for None."""
+        if self.has_write(write_id):
+            return
+        work, is_stored = self._work / uuid4().hex, self.exists()
+        new, old = work / "new", work / "replaced"
+        if not is_stored and self.path.children():
+            raise FileExistsError(f"{self.path} holds files that were not published as a table")
+        outgoing = self._stored(replaced) if is_stored and replaced is not None else None
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        balanced.write.parquet(str(new), partitionBy=self.partition_by)
+        if outgoing is not None:
+            renames = [*((self.path / name, old / name) for name in outgoing), *_renames_into(new, self.path)]
+        else:
+            columns = {"schema": rows.schema.toNullable().jsonValue(), "partition_by": self.partition_by}
+            (new / COLUMNS_FILE).create_text(json.dumps(columns))
+            renames = [(self.path, old), (new, self.path)] if self.path.exists() else [(new, self.path)]
+            if (self.path / "_writes").exists():
+                renames.append((old / "_writes", self.path / "_writes"))
+        if write_id is not None:
+            (work / "receipt").create_text("")
+            renames.append((work / "receipt", self._receipt(write_id)))
+        try:
+            (self._work / "renames.json").create_text(json.dumps(renames, default=SharedPath.qualified))
+            self._finish_renames()
+        finally:
+            self._finish_renames()
+
+    def _finish_renames(self) -> None:
+        noted = self._work / "renames.json"
+        if noted.exists():
+            for source, target in json.loads(noted.read_text()):
+                if not (destination := SharedPath(self.spark, target)).exists():
+                    SharedPath(self.spark, source).rename(destination)
+            noted.rename(self._work / f"renamed-{uuid4().hex}.json")
+
+    def _columns(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        return json.loads((self.path / COLUMNS_FILE).read_text())
+
+    def _stored(self, partitions: Iterable[tuple]) -> list[str]:
+        """The folders of those ``partitions`` that exist."""
+        if (columns := self._columns()["partition_by"]) != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {', '.join(columns)}, not by {self.partition_by}")
+        names = ("/".join(map("{}={}".format, columns, values)) for values in set(partitions))
+        return [name for name in names if (self.path / name).exists()]
+
+    def _receipt(self, write_id: str) -> SharedPath:
+        return self.path / "_writes" / f"_{quote(write_id, safe='')}"
+
+
+def _renames_into(source: SharedPath, target: SharedPath) -> Iterator[tuple[SharedPath, SharedPath]]:
+    for name in source.children():
+        if "=" in name and (target / name).exists():
+            yield from _renames_into(source / name, target / name)
+        elif not name.startswith(("_", ".")):
+            yield source / name, target / name
 
 
 def _by_position(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -166,7 +160,7 @@ class OutputFolder:
         self.spark = spark
         self.path = scratch_folder(spark) if path is None else SharedPath(spark, path)
 
-    def table(self, name: str, partition_by: str | None = None) -> StoredTable:
+    def table(self, name: str, partition_by: str | Sequence[str] | None = None) -> StoredTable:
         return StoredTable(self.spark, self.path / name, partition_by)
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:

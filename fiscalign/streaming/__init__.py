@@ -2,7 +2,8 @@
 
 Rows come up to months late and must all count, so no watermark could ever close a key, and Spark's state store
 would grow into a second copy of the table. These jobs use the stored table as their state instead: each batch is
-reduced on its own and merged into the few partitions it touches.
+reduced on its own and merged into the few partitions it touches. ``buckets`` cuts those by key as well; choose it,
+before the first run, so that a partition holds about a gigabyte.
 
 Every job takes ``every``, an interval such as ``"5 minutes"``, and then runs until it is stopped. Without it, the
 job works off the files that have arrived and returns the table.

@@ -2,50 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fiscalign.plans.parallel import in_parallel
-from fiscalign.sources.tables import Notes, OutputFolder, StoredTable
+from fiscalign.sources.files import SharedPath
+from fiscalign.sources.tables import OutputFolder, StoredTable
 
-Sink = Callable[[DataFrame, Notes], None]
+log = logging.getLogger(__name__)
+
+Sink = Callable[[DataFrame, str], None]
 
 BEFORE_FIRST_BATCH = -1
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A partition column that deals keys into ``count`` buckets, so that a batch rewrites only those it has rows for.
+
+    The count is part of the column's name, and so a table refuses rows that were dealt into another number.
+    """
+
+    keys: Sequence[str]
+    count: int
+
+    @property
+    def name(self) -> str:
+        return f"bucket_of_{self.count}"
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.name, F.pmod(F.xxhash64(*self.keys), self.count).cast("int"))
+
+
 def run_stream(
     name: str,
     stream: DataFrame,
     folder: OutputFolder,
-    sinks: Mapping[StoredTable, Sink],
+    tables: Sequence[StoredTable],
+    sinks: Sequence[Sink],
     every: str | None = None,
-    after_batch: Callable[[], None] = lambda: None,
+    basis: str = "fixed",
 ) -> None:
-    """Give every batch to each table's sink, which must make one write and pass it the notes it is given.
+    """Give every batch to each sink, with the id under which it must make its writes to ``tables``.
 
-    The notes hold the batch number. Spark repeats an interrupted batch after a restart, and a table that already
-    carries its number is then skipped. ``after_batch`` runs either way, so it must be repeatable.
+    Spark repeats an interrupted batch after a restart, and a table that already has that id ignores the write.
+    ``basis`` is the ``fingerprint`` of whatever else the stored rows depend on. If it is not that of the last start,
+    the tables are emptied and the stream is read again from its first file.
     """
-
-    def write_once(table: StoredTable, batch: DataFrame, number: int) -> None:
-        stored = table.notes().get(name)
-        if stored is None or stored < number:
-            sinks[table](batch, {name: number})
+    generation = _open_generation(folder.path / "_streams" / name, basis, tables)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        in_parallel(folder.spark, *(partial(write_once, table, batch, number) for table in sinks))
-        after_batch()
+        in_parallel(folder.spark, *(partial(sink, batch, f"{generation.name}-{number}") for sink in sinks))
 
-    checkpoint = folder.path / "_streams" / name
-    if not checkpoint.exists() and any(table.exists() for table in sinks):
-        raise RuntimeError(f"{checkpoint} is gone, so it is unknown which files the stored tables already hold")
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", str(checkpoint))
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", str(generation / "checkpoint"))
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not all(table.exists() for table in sinks):
+    if not all(table.exists() for table in tables):
         on_batch(folder.spark.createDataFrame([], stream.schema), BEFORE_FIRST_BATCH)
+
+
+def _open_generation(history: SharedPath, basis: str, tables: Sequence[StoredTable]) -> SharedPath:
+    """The folder of the stream's progress on ``basis``: the latest one if it has that basis, or else a new one."""
+    earlier, stored = history.children(), [table for table in tables if table.exists()]
+    goes_on = bool(earlier) and earlier[-1].endswith(f"-{basis}")
+    generation = history / (earlier[-1] if goes_on else f"{len(earlier):06d}-{basis}")
+    is_emptied = (generation / "emptied").exists()
+    has_progress = (generation / "checkpoint").exists()
+    if (not earlier or is_emptied) and not has_progress and any(not table.read().isEmpty() for table in stored):
+        raise RuntimeError(f"the checkpoint in {history} is gone, so it is unknown which files the tables already hold")
+    if not goes_on:
+        (generation / "started").create_text("")
+    if not is_emptied:
+        for table in stored:
+            log.info("%s was built on other inputs and is rebuilt", table.path)
+            table.replace(table.read([]))
+        (generation / "emptied").create_text("")
+    return generation

@@ -3,59 +3,61 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fiscalign.functions.dates import month_start
+from fiscalign.functions.dates import week_end
 from fiscalign.operators.arrivals import FEED_KEY, has_key
 from fiscalign.operators.corrections import AMOUNTS, rejected_changes, winning_changes
 from fiscalign.operators.joins import narrow_to_keys
-from fiscalign.sources.tables import Notes, OutputFolder
+from fiscalign.sources.tables import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
-from fiscalign.streaming.batches import run_stream
+from fiscalign.streaming.batches import Buckets, run_stream
+
+FEED = ("tab", "market_id")
 
 
 def stream_sales_ingest(
-    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None, buckets: int = 2
 ) -> DataFrame:
     """Append arriving sales to a clean table, once per key and amounts, and quarantine rows without a key.
 
-    A redelivery is recognized however much later it comes, by looking at the stored rows of its own month.
+    A redelivery is recognized however much later it comes, by looking at the stored rows of its own week and bucket.
     """
-    folder = OutputFolder(spark, output)
-    clean = folder.table("clean_sales", partition_by="month_start")
+    folder, by_feed = OutputFolder(spark, output), Buckets(FEED, buckets)
+    clean = folder.table("clean_sales", partition_by=["week_end", by_feed.name])
     quarantine = folder.table("quarantine/clean_sales")
 
-    def append_unseen(batch: DataFrame, notes: Notes) -> None:
-        keyed = batch.where(has_key()).select(*FEED_KEY, *AMOUNTS, month_start("date").alias("month_start"))
+    def append_unseen(batch: DataFrame, write_id: str) -> None:
+        keyed = by_feed.add_to(batch.where(has_key()).select(*FEED_KEY, *AMOUNTS, week_end("date").alias("week_end")))
         rows = keyed.distinct()
         if clean.exists():
-            stored = clean.read().where(F.col("month_start").isin(clean.touched_by(keyed)))
-            seen = narrow_to_keys(stored, keyed.select("tab", "date"))
+            seen = narrow_to_keys(clean.read(clean.touched_by(keyed)), keyed.select("tab", "date"))
             rows = rows.join(seen, [rows[name].eqNullSafe(seen[name]) for name in (*FEED_KEY, *AMOUNTS)], "left_anti")
-        clean.append(rows, notes)
+        clean.append(rows, write_id)
 
-    sinks = {clean: append_unseen, quarantine: lambda batch, notes: quarantine.append(batch.where(~has_key()), notes)}
-    run_stream("sales_ingest", Warehouse.of(spark, source).stream("daily_sales"), folder, sinks, every)
-    return clean.read().drop("month_start")
+    sinks = [append_unseen, lambda batch, write_id: quarantine.append(batch.where(~has_key()), write_id)]
+    stream = Warehouse.of(spark, source).stream("daily_sales")
+    run_stream("sales_ingest", stream, folder, [clean, quarantine], sinks, every)
+    return clean.read().drop(*clean.partition_by)
 
 
 def stream_corrections_upsert(
-    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, every: str | None = None, buckets: int = 2
 ) -> DataFrame:
     """Keep the winning correction per tab, day and market while changes arrive twice or out of order.
 
     A winning delete stays in the table, so that an older upsert that arrives after it cannot undo it.
     """
-    folder = OutputFolder(spark, output)
-    winners = folder.table("winning_corrections", partition_by="month_start")
+    folder, by_feed = OutputFolder(spark, output), Buckets(FEED, buckets)
+    winners = folder.table("winning_corrections", partition_by=["week_end", by_feed.name])
     quarantine = folder.table("quarantine/winning_corrections")
 
     def pick(changes: DataFrame) -> DataFrame:
-        return winning_changes(changes).withColumn("month_start", month_start("date"))
-
-    sinks = {
-        winners: lambda batch, notes: winners.merge(pick(batch), pick, notes),
-        quarantine: lambda batch, notes: quarantine.append(rejected_changes(batch), notes),
-    }
-    run_stream("corrections_upsert", Warehouse.of(spark, source).stream("sales_corrections"), folder, sinks, every)
-    return winners.read().drop("issued_at", "month_start")
+        return by_feed.add_to(winning_changes(changes).withColumn("week_end", week_end("date")))
+
+    sinks = [
+        lambda batch, write_id: winners.merge(pick(batch), pick, write_id),
+        lambda batch, write_id: quarantine.append(rejected_changes(batch), write_id),
+    ]
+    stream = Warehouse.of(spark, source).stream("sales_corrections")
+    run_stream("corrections_upsert", stream, folder, [winners, quarantine], sinks, every)
+    return winners.read().drop("issued_at", *winners.partition_by)

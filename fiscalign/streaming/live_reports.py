@@ -1,28 +1,34 @@
 """Streams that keep a report current instead of rebuilding it.
 
-Arriving sales are added to stored totals, and the report is derived from those after every batch. The calendar and
-the report options stand still while a stream runs; when they change, start a new output folder.
+Arriving sales are added to stored totals, and the report rows of the buckets of series that they touch are derived
+anew. The calendar and the report options stand still while a stream runs. Started again after they or the cutoff have
+changed, it rebuilds its totals from all files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fiscalign.functions.amounts import growth
 from fiscalign.functions.names import PARENT, SERIES
+from fiscalign.operators.keys import fingerprint
 from fiscalign.operators.periods import as_calendar
 from fiscalign.operators.reports import pair_years, report_rows
 from fiscalign.operators.roll import prelim_periods
 from fiscalign.operators.sales import PeriodMatcher, add_up, tab_series
+from fiscalign.operators.windows import WindowSales
 from fiscalign.plans.calendars import schedule_load
 from fiscalign.plans.report_builder import REPORTS, ReportBuilder
 from fiscalign.settings import DEFAULTS, Settings
-from fiscalign.sources.tables import Notes, OutputFolder
+from fiscalign.sources.scratch import materialize
+from fiscalign.sources.tables import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
-from fiscalign.streaming.batches import run_stream
+from fiscalign.streaming.batches import Buckets, run_stream
 
-CS_SALES = ("tab", "date", "cs_amount_all")
+Step = Callable[[DataFrame], DataFrame]
 
 
 def stream_extra_week_report(
@@ -31,23 +37,18 @@ def stream_extra_week_report(
     output: str | None = None,
     every: str | None = None,
     settings: Settings = DEFAULTS,
+    buckets: int = 16,
 ) -> DataFrame:
     """Keep the cs extra-week report equal to what a rebuild from the sales seen so far would give."""
-    warehouse, folder = Warehouse.of(spark, source), OutputFolder(spark, output)
-    segments, report = folder.table("live_extra_week_segments"), folder.table("live_extra_week_report")
-    builder = ReportBuilder(warehouse, settings)
-    windows = builder.window_sales(REPORTS["extra_week"])
-
-    def add_sales(batch: DataFrame, notes: Notes) -> None:
-        segments.merge(windows.segments(batch), add_up, notes)
+    warehouse = Warehouse.of(spark, source)
+    builder, options = ReportBuilder(warehouse, settings), materialize(warehouse["report_options"])
+    windows = WindowSales(tab_series(options), builder.marked, REPORTS["extra_week"])
 
-    def publish() -> None:
-        pairs = pair_years(windows.combine(segments.read()), builder.options)
-        report.replace(builder.finish(report_rows(pairs, "cs"), "extra_week", "cs"))
+    def report_of(segments: DataFrame) -> DataFrame:
+        return builder.finish(report_rows(pair_years(windows.combine(segments), options), "cs"), "extra_week", "cs")
 
-    stream = warehouse.stream("daily_sales").select(*CS_SALES)
-    run_stream("extra_week_report", stream, folder, {segments: add_sales}, every, publish)
-    return report.read()
+    live = _LiveReport(OutputFolder(spark, output), "extra_week_report", buckets, windows.segments, report_of)
+    return live.run(warehouse, every, basis=fingerprint(builder.marked, options))
 
 
 def stream_quarter_to_date(
@@ -56,29 +57,50 @@ def stream_quarter_to_date(
     output: str | None = None,
     every: str | None = None,
     settings: Settings = DEFAULTS,
+    buckets: int = 16,
 ) -> DataFrame:
     """Keep every series' quarter-to-date sales and growth current, on the calendar rolled to this week's cutoff."""
-    warehouse, folder = Warehouse.of(spark, source), OutputFolder(spark, output)
-    totals, report = folder.table("live_prelim_totals"), folder.table("live_quarter_to_date")
-    pair = Window.partitionBy(PARENT)
-    pairs = (
+    warehouse, pair = Warehouse.of(spark, source), Window.partitionBy(PARENT)
+    series = materialize(tab_series(warehouse["report_options"]))
+    pairs = materialize(
         prelim_periods(schedule_load(spark, warehouse), settings.cutoff, settings.cutoff, settings.keep)
         .withColumns({"current_label": F.max("label").over(pair), "n_prelims": F.count("*").over(pair)})
         .where("n_prelims = 2")
     )
-    matcher = PeriodMatcher(tab_series(warehouse["report_options"]), as_calendar(pairs), carry=["current_label"])
+    matcher = PeriodMatcher(series, as_calendar(pairs), carry=["current_label"])
 
-    def add_sales(batch: DataFrame, notes: Notes) -> None:
-        totals.merge(add_up(matcher.match(batch).select(*matcher.keys, "n_rows", "cs_amount")), add_up, notes)
+    def totals_of(sales: DataFrame) -> DataFrame:
+        return add_up(matcher.match(sales).select(*matcher.keys, "n_rows", "cs_amount"))
 
-    def publish() -> None:
+    def report_of(totals: DataFrame) -> DataFrame:
         is_current = F.col("label") == F.col("current_label")
-        both_years = totals.read().groupBy(*SERIES, F.col("current_label").alias("label"), "days").agg(
+        both_years = totals.groupBy(*SERIES, F.col("current_label").alias("label"), "days").agg(
             F.max(F.when(is_current, F.col("cs_amount"))).alias("cs_amount"),
             F.max(F.when(~is_current, F.col("cs_amount"))).alias("previous_cs_amount"),
         )
-        report.replace(both_years.withColumn("growth", growth(F.col("cs_amount"), F.col("previous_cs_amount"))))
+        return both_years.withColumn("growth", growth(F.col("cs_amount"), F.col("previous_cs_amount")))
+
+    live = _LiveReport(OutputFolder(spark, output), "quarter_to_date", buckets, totals_of, report_of)
+    return live.run(warehouse, every, basis=fingerprint(pairs, series))
+
+
+class _LiveReport:
+    """Additive totals and the report that follows from them series by series, both stored by bucket of series."""
+
+    def __init__(self, folder: OutputFolder, name: str, buckets: int, totals_of: Step, report_of: Step):
+        self._folder, self._name, self._totals_of, self._report_of = folder, name, totals_of, report_of
+        self._buckets = Buckets(SERIES, buckets)
+        self._totals = folder.table(f"live_{name}_totals", partition_by=self._buckets.name)
+        self._report = folder.table(f"live_{name}", partition_by=self._buckets.name)
+
+    def run(self, warehouse: Warehouse, every: str | None, basis: str) -> DataFrame:
+        stream = warehouse.stream("daily_sales").select("tab", "date", "cs_amount_all")
+        run_stream(self._name, stream, self._folder, [self._totals, self._report], [self._add_sales], every, basis)
+        return self._report.read().drop(self._buckets.name)
 
-    stream = warehouse.stream("daily_sales").select(*CS_SALES)
-    run_stream("quarter_to_date", stream, folder, {totals: add_sales}, every, publish)
-    return report.read()
+    def _add_sales(self, batch: DataFrame, write_id: str) -> None:
+        added = materialize(self._buckets.add_to(self._totals_of(batch)))
+        touched = self._totals.touched_by(added)
+        self._totals.merge(added, add_up, write_id)
+        rows = self._report_of(self._totals.read(touched).drop(self._buckets.name))
+        self._report.replace_partitions(self._buckets.add_to(rows), touched, write_id)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,9 @@ from fiscalign.functions.dates import WEEK, month_start, week_end
 from fiscalign.operators.arrivals import daily_deliveries, has_key, merge_sessions
 from fiscalign.operators.sales import add_up, as_totals
 from fiscalign.sources.scratch import materialize
-from fiscalign.sources.tables import Notes, OutputFolder
+from fiscalign.sources.tables import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
-from fiscalign.streaming.batches import run_stream
+from fiscalign.streaming.batches import Buckets, run_stream
 
 
 def stream_weekly_sales(
@@ -22,23 +20,25 @@ def stream_weekly_sales(
     output: str | None = None,
     every: str | None = None,
     max_delay_days: int = 4 * WEEK,
+    buckets: int = 2,
 ) -> DataFrame:
     """Keep each tab's Thursday-to-Wednesday totals current, and set aside the rows that came too late.
 
     Lateness is read from a row's own two dates, so the totals do not depend on how rows fall into batches.
     """
-    folder = OutputFolder(spark, output)
-    weeks = folder.table("weekly_sales", partition_by="month_start")
+    folder, by_tab = OutputFolder(spark, output), Buckets(["tab"], buckets)
+    weeks = folder.table("weekly_sales", partition_by=["week_end", by_tab.name])
     set_aside = folder.table("weekly_sales_too_late")
     is_too_late = F.datediff(F.col("loaded_at").cast("date"), "date") > max_delay_days
 
-    def add_to_weeks(batch: DataFrame, notes: Notes) -> None:
+    def add_to_weeks(batch: DataFrame, write_id: str) -> None:
         rows = as_totals(batch.where(~is_too_late), "tab", week_end("date").alias("week_end"))
-        weeks.merge(add_up(rows).withColumn("month_start", month_start("week_end")), add_up, notes)
+        weeks.merge(by_tab.add_to(add_up(rows)), add_up, write_id)
 
-    sinks = {weeks: add_to_weeks, set_aside: lambda batch, notes: set_aside.append(batch.where(is_too_late), notes)}
-    run_stream("weekly_sales", Warehouse.of(spark, source).stream("daily_sales").where(has_key()), folder, sinks, every)
-    return weeks.read().drop("month_start")
+    sinks = [add_to_weeks, lambda batch, write_id: set_aside.append(batch.where(is_too_late), write_id)]
+    stream = Warehouse.of(spark, source).stream("daily_sales").where(has_key())
+    run_stream("weekly_sales", stream, folder, [weeks, set_aside], sinks, every)
+    return weeks.read().drop(by_tab.name)
 
 
 def stream_feed_sessions(
@@ -52,18 +52,18 @@ def stream_feed_sessions(
     folder = OutputFolder(spark, output)
     sessions = folder.table("feed_sessions", partition_by="month_start")
 
-    def extend_sessions(batch: DataFrame, notes: Notes) -> None:
-        pieces, months = daily_deliveries(batch), [date.fromisoformat(month) for month in sessions.partitions()]
-        if months:
+    def extend_sessions(batch: DataFrame, write_id: str) -> None:
+        pieces, months = daily_deliveries(batch), []
+        if sessions.exists():
             pieces = materialize(pieces)
             reach = F.date_sub(F.min("first_loaded_at").cast("date"), silence_days)
             first_month = pieces.agg(month_start(reach)).first()[0]
-            months = [month for month in months if first_month and month >= first_month]
-            pieces = pieces.unionByName(sessions.read().where(F.col("month_start").isin(months)).drop("month_start"))
+            recent = sessions.read().where(F.col("month_start") >= F.lit(first_month))
+            months, pieces = sessions.touched_by(recent), pieces.unionByName(recent.drop("month_start"))
         ends_in = month_start(F.col("last_loaded_at").cast("date"))
         merged = merge_sessions(pieces, silence_days).withColumn("month_start", ends_in)
-        sessions.replace_partitions(merged, months, notes)
+        sessions.replace_partitions(merged, months, write_id)
 
     stream = Warehouse.of(spark, source).stream("daily_sales")
-    run_stream("feed_sessions", stream, folder, {sessions: extend_sessions}, every)
+    run_stream("feed_sessions", stream, folder, [sessions], [extend_sessions], every)
     return sessions.read().drop("month_start")

@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import inspect
+
 import pytest
 from pyspark.sql import SparkSession
 
 from fiscalign import build_session
+from fiscalign.cli import JOBS
+from tests.inputs import DECEMBER, one_company, write_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -45,3 +49,16 @@ def at_scale(spark) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job in December 2018 on the tables of ``one_company``, with some of them replaced. Output goes to "out"."""
+
+    def run_job(name: str, **tables):
+        source = write_tables(tmp_path / "tables", **one_company(DECEMBER.cutoff) | tables)
+        offered = {"settings": DECEMBER, "output": str(tmp_path / "out")}
+        taken = inspect.signature(JOBS[name]).parameters
+        return JOBS[name](spark, source, **{key: value for key, value in offered.items() if key in taken})
+
+    return run_job

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fiscalign import Settings
 from fiscalign.sources.schemas import INPUTS
 
 FIRST_DAY = date(2016, 1, 31)
+DECEMBER = Settings(run_date=date(2018, 12, 14), panel_ids=(1,))
 
 
 def day(text: str) -> date:
@@ -46,6 +48,13 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def deliver(source: Path, name: str, rows: Iterable[Sequence]) -> None:
+    """Add one more file to an input that is a folder."""
+    inbox = source / f"{name}.parquet"
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(INPUTS[name], rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+
+
 def quarters(
     parent: str = "acme",
     first_day: date = FIRST_DAY,
@@ -66,6 +75,15 @@ def quarters(
     return rows
 
 
+def in_quarter(label: str, day_no: int = 1) -> date:
+    """A date in one of the default ``quarters``, counted from 1."""
+    return next(begin for _, name, begin, *_ in quarters() if name == label) + timedelta(day_no - 1)
+
+
+def option(tab: str | None, parent: str | None = "acme", merchant: str | None = "all") -> tuple:
+    return tab, parent, merchant, 1, f"{parent} {merchant}", "standard"
+
+
 def as_fields(schedule: Iterable[Sequence]) -> list[tuple]:
     """Typed schedule rows as the text of the hand-kept file."""
     return [tuple(str(value) for value in row) for row in schedule]

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fiscalign import Warehouse
 from fiscalign.definitions import with_definitions
 from fiscalign.operators import corrections
 from fiscalign.plans.loads import MonthlySales, refresh_period_sales
+from fiscalign.plans.sales import fiscal_period_sales
 from fiscalign.sources.schemas import SchemaError
-from tests.inputs import day, frame, messy_tables, one_company, sale, write_tables
+from tests.inputs import DECEMBER, day, deliver, frame, in_quarter, messy_tables, one_company, sale, write_tables
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -20,14 +24,14 @@ def test_late_rows_reach_their_month_and_a_repeated_load_adds_nothing(spark, tmp
     first = frame(spark, "daily_sales", [sale("a", january, 1), sale("a", january, 1), sale("a", february, None)])
     second = frame(spark, "daily_sales", [sale("b", january, 5), sale(None, january), sale("b", None)])
     MonthlySales(spark, tmp_path).load(first, "first")
-    february_files = set(tmp_path.glob("monthly_sales/*/month_start=2019-02-01/*"))
+    february_files = set(tmp_path.glob("monthly_sales/month_start=2019-02-01/*"))
     for _ in range(2):
         MonthlySales(spark, tmp_path).load(second, "second")
 
     store = MonthlySales(spark, tmp_path)
     months = [(day("2019-01-01"), 3, 1, 2, 7, 14), (day("2019-02-01"), 1, 0, 1, None, None)]
     assert_same_rows(store.summary("second"), months)
-    assert set(tmp_path.glob("monthly_sales/*/month_start=2019-02-01/*")) == february_files != set()
+    assert set(tmp_path.glob("monthly_sales/month_start=2019-02-01/*")) == february_files != set()
     assert store.quarantine.read().count() == 2
 
 
@@ -65,3 +69,41 @@ def test_applying_corrections_twice_changes_nothing(spark):
     current = corrections.current_sales(frame(spark, "daily_sales", tables["daily_sales"]))
     once = corrections.apply_changes(current, winners)
     assert_same_rows(corrections.apply_changes(once, winners), once.collect())
+
+
+def test_later_files_with_equal_or_older_stamps_count_once_even_after_a_compaction(spark, tmp_path):
+    tables, output, stamp = one_company(DECEMBER.cutoff), str(tmp_path / "out"), datetime(2016, 3, 1)
+    del tables["daily_sales"]
+    source = write_tables(tmp_path, **tables)
+
+    def refreshed(inputs):
+        return tuple(refresh_period_sales(spark, inputs, output).select("cs_amount", "status").first())
+
+    deliveries = [(1, stamp, (1, "new")), (100, stamp, (101, "updated")), (10, datetime(2016, 2, 1), (111, "updated"))]
+    for amount, loaded, expected in deliveries:
+        deliver(tmp_path, "daily_sales", [sale("acme_tab", in_quarter("1Q2016"), amount, loaded=loaded)])
+        assert refreshed(source) == expected
+    Warehouse(spark, source)["daily_sales"].coalesce(1).write.parquet(str(tmp_path / "compacted"))
+    assert refreshed(Warehouse(spark, source, {"daily_sales": tmp_path / "compacted"})) == (111, "unchanged")
+
+
+def test_refresh_refuses_sales_without_stamps(spark, tmp_path):
+    warehouse = Warehouse(spark, write_tables(tmp_path, **one_company(DECEMBER.cutoff)))
+    with pytest.raises(PySparkException, match="needs loaded_at"):
+        refresh_period_sales(spark, warehouse.with_inputs(daily_sales=warehouse["daily_sales"].drop("loaded_at")))
+
+
+def test_corrected_sales_follow_the_tie_breaks_and_feed_other_jobs_after_a_rerun(spark, tmp_path, run):
+    on, early, late = in_quarter("1Q2016"), datetime(2016, 3, 1), datetime(2016, 3, 2)
+    deliveries = [(1, 9, early), (1, 2, late), (2, None, late), (2, -1, late), (3, 5, late), (4, 5, late), (5, 5, late)]
+    sales = [sale("acme_tab", on, amount, market, loaded) for market, amount, loaded in deliveries]
+    sales.append(("acme_tab", on, Decimal(5), Decimal(11), 3, late))
+    issued = [(7, 4, "upsert", early), (8, 4, "delete", early), (2, 5, "delete", early), (1, 5, "upsert", late)]
+    issued += [(3, 6, "upsert", early), (4, 7, "delete", early), (5, 1, "UPSERT", late)]
+    changes = [(number, "acme_tab", on, market, op, Decimal(100), None, at) for number, market, op, at in issued]
+    for _ in range(2):
+        merged = run("sales_corrections_merge", daily_sales=sales, sales_corrections=changes)
+    expected = [(1, 2, 4, None), (2, -1, -2, None), (3, 5, 11, None), (5, 100, None, 1), (6, 100, None, 3)]
+    assert_same_rows(merged.drop("tab", "date"), expected)
+    corrected = Warehouse(spark, tmp_path / "tables", {"daily_sales": tmp_path / "out" / "corrected_sales"})
+    assert_same_rows(fiscal_period_sales(spark, corrected).select("n_rows", "cs_amount"), [(5, 206)])

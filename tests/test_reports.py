@@ -13,10 +13,9 @@ from fiscalign.operators.periods import valid_periods
 from fiscalign.plans import reports, weekly
 from fiscalign.plans.report_builder import REPORTS, ReportBuilder
 from fiscalign.sources.tables import OutputFolder
-from tests.inputs import day, frame, one_company, quarters, rolled, sale, write_tables
+from tests.inputs import DECEMBER, day, frame, one_company, quarters, rolled, sale, write_tables
 from tests.support import assert_same_rows
 
-DECEMBER = Settings(run_date=day("2018-12-14"), panel_ids=(1,))
 MARCH = Settings(run_date=day("2019-03-08"), panel_ids=(1,))
 
 FIGURES = (

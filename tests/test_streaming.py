@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from fiscalign.cli import JOBS
 from fiscalign.definitions import definition
-from fiscalign.sources.schemas import INPUTS
 from fiscalign.sources.tables import OutputFolder
-from fiscalign.streaming import batches, ingest, monitoring
-from tests.inputs import arrow_table, day, messy_tables, sale, write_tables
+from fiscalign.streaming import batches, ingest, live_reports, monitoring
+from tests.inputs import DECEMBER, day, deliver, in_quarter, messy_tables, one_company, option, sale, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 STREAMS = sorted(name for name in JOBS if name.startswith("stream_"))
@@ -32,12 +30,6 @@ SET_ASIDE = {
 }
 
 
-def deliver(source: Path, name: str, rows: list[tuple]) -> None:
-    inbox = source / f"{name}.parquet"
-    inbox.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(INPUTS[name], rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-
-
 @pytest.mark.parametrize("job", STREAMS)
 def test_stream_that_is_stopped_after_writing_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, job):
     tables, output = messy_tables(), str(tmp_path / "out")
@@ -90,3 +82,35 @@ def test_stream_refuses_tables_whose_checkpoint_is_gone(spark, tmp_path):
     OutputFolder(spark, tmp_path / "out").table("clean_sales").replace(spark.range(1))
     with pytest.raises(RuntimeError, match="is gone"):
         ingest.stream_sales_ingest(spark, tmp_path, str(tmp_path / "out"))
+
+
+def test_next_weeks_cutoff_rebuilds_the_quarter_to_date(spark, tmp_path):
+    tables, output = one_company(DECEMBER.cutoff), str(tmp_path / "out")
+    deliver(tmp_path, "daily_sales", tables.pop("daily_sales"))
+    source, next_week = write_tables(tmp_path, **tables), replace(DECEMBER, run_date=day("2018-12-21"))
+    for settings, expected in ((DECEMBER, (39, 40092, 25623)), (next_week, (46, 47449, 30383))):
+        report = live_reports.stream_quarter_to_date(spark, source, output, settings=settings)
+        assert_same_rows(report.select("days", "cs_amount", "previous_cs_amount"), [expected])
+
+
+def test_changed_options_rebuild_the_extra_week_report(spark, tmp_path):
+    tables = one_company(DECEMBER.cutoff)
+    deliver(tmp_path, "daily_sales", tables.pop("daily_sales"))
+    for merchant in ("all", "renamed"):
+        source = write_tables(tmp_path, **tables | {"report_options": [option("acme_tab", merchant=merchant)]})
+        report = live_reports.stream_extra_week_report(spark, source, str(tmp_path / "out"))
+        assert_same_rows(report.select("merchant", "current_transaction_amount"), [(merchant, 67277)])
+
+
+@pytest.mark.parametrize(("job", "n_tables"), [("stream_weekly_sales", 1), ("stream_quarter_to_date", 2)])
+def test_batch_of_one_row_rewrites_only_its_own_bucket(spark, tmp_path, job, n_tables):
+    tabs, output = [f"tab {n}" for n in range(12)], tmp_path / "out"
+    schedule = one_company(DECEMBER.cutoff)["fiscal_schedule"]
+    write_tables(tmp_path, fiscal_schedule=schedule, report_options=[option(tab, merchant=tab) for tab in tabs])
+    sales, stored = [sale(tab, in_quarter("1Q2019", day_no)) for tab in tabs for day_no in (1, 8)], []
+    for rows in (sales, sales[:1]):
+        deliver(tmp_path, "daily_sales", rows)
+        JOBS[job](spark, tmp_path, str(output))
+        stored.append(set(output.glob("[!_]*/**/bucket_of_*/*.parquet")))
+    assert len(stored[0]) >= 4 * n_tables
+    assert len({path.parent for path in stored[0] ^ stored[1]}) == n_tables

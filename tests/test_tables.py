@@ -1,8 +1,8 @@
-"""Stored tables change in one step or not at all."""
+"""Stored tables are plain Parquet, and a write takes effect whole or not at all."""
 
 from __future__ import annotations
 
-from pathlib import Path
+import contextlib
 
 import pytest
 from pyspark.errors import PySparkException
@@ -37,43 +37,68 @@ def test_empty_table_keeps_its_columns(table, rows):
     assert table.read().isEmpty()
 
 
-def test_failed_write_leaves_the_old_rows_and_notes(table, rows):
-    table.replace(rows((1, 10)), {"run": 1})
+def by_path(table: StoredTable):
+    return table.spark.read.parquet(str(table.path)).select("part", "amount")
+
+
+def test_failed_write_leaves_the_old_rows_and_can_be_repeated(table, rows):
+    table.replace(rows((1, 10)), "first")
     failing = rows((1, 20), (2, 0)).withColumn("amount", (100 / F.col("amount")).cast("bigint"))
     with pytest.raises(PySparkException):
-        table.replace(failing, {"run": 2})
-    assert_same_rows(table.read(), [(1, 10)])
-    assert table.notes() == {"run": 1}
+        table.replace(failing, "second")
+    assert_same_rows(by_path(table), [(1, 10)])
+    assert table.has_write("first") and not table.has_write("second")
+
+
+@pytest.mark.parametrize(("write", "written"), [("replace", []), ("append", [(1, 10)])])
+@pytest.mark.parametrize("renames", range(1, 7))
+def test_job_that_dies_at_any_rename_leaves_one_version_and_doubles_nothing(
+    table, rows, monkeypatch, renames, write, written
+):
+    rename, allowed, new_rows = SharedPath.rename, iter(range(renames)), [(1, 20), (2, 30)]
+
+    def rename_until_dead(*paths):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        rename(*paths)
+
+    table.replace(rows((1, 10)), "first")
+    with monkeypatch.context() as patch, contextlib.suppress(KeyboardInterrupt):
+        patch.setattr(SharedPath, "rename", rename_until_dead)
+        getattr(table, write)(rows(*new_rows), "second")
+    assert_same_rows(table.read(), written + new_rows if table.has_write("second") else [(1, 10)])
+    getattr(table, write)(rows(*new_rows), "second")
+    assert_same_rows(by_path(table), written + new_rows)
+    assert table.has_write("first")
+
 
+def test_interrupt_in_the_middle_of_a_swap_still_leaves_a_table_for_other_tools(table, rows, monkeypatch):
+    rename, interrupts = SharedPath.rename, [KeyboardInterrupt]
 
-def test_stop_between_write_and_commit_leaves_the_old_rows(table, rows, monkeypatch):
-    def stop(*_):
-        raise KeyboardInterrupt
+    def interrupted_once(source, target):
+        if source.name == "new" and interrupts:
+            raise interrupts.pop()
+        rename(source, target)
 
     table.replace(rows((1, 10)))
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(SharedPath, "rename", stop)
-        table.append(rows((1, 20)))
-    assert_same_rows(table.read(), [(1, 10)])
-    table.append(rows((1, 20)))
-    assert_same_rows(table.read(), [(1, 10), (1, 20)])
-    assert len(table.unused_folders()) == 1
+    monkeypatch.setattr(SharedPath, "rename", interrupted_once)
+    with pytest.raises(KeyboardInterrupt):
+        table.replace(rows((1, 20)))
+    assert_same_rows(by_path(table), [(1, 20)])
 
 
-def test_reader_keeps_the_rows_it_started_with(table, rows):
+def test_table_can_be_replaced_from_itself_and_the_old_version_is_kept_outside_it(spark, tmp_path, table, rows):
     table.replace(rows((1, 10)))
-    before = table.read()
-    table.replace(before.withColumn("amount", F.col("amount") + 1))
-    assert_same_rows(before, [(1, 10)])
-    assert_same_rows(table.read(), [(1, 11)])
+    table.replace(table.read().withColumn("amount", F.col("amount") + 1))
+    assert_same_rows(by_path(table), [(1, 11)])
+    (kept,) = tmp_path.glob("_work/a table/*/replaced")
+    assert spark.read.parquet(str(kept)).first().amount == 10
 
 
-def test_latest_of_many_commits_is_found(spark, tmp_path, rows):
-    table = StoredTable(spark, tmp_path)
-    for number in range(9):
-        table.append(rows((1, number)), {"number": number})
-        assert table.notes() == {"number": number}
-    assert table.read().count() == 9
+def test_folder_of_other_files_is_never_taken_over(spark, tmp_path, rows):
+    (tmp_path / "precious.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        StoredTable(spark, tmp_path).replace(rows((1, 10)))
 
 
 def test_append_matches_columns_by_position(table, rows):
@@ -90,13 +115,13 @@ def test_delete_keeps_rows_whose_condition_is_unknown(table, rows):
 
 
 def test_merge_rewrites_only_touched_partitions(spark, tmp_path, rows):
-    table = StoredTable(spark, tmp_path, "part")
+    table = StoredTable(spark, tmp_path / "totals", "part")
     table.replace(rows((1, 10), (2, 20)))
     untouched = {name for name in table.read().inputFiles() if "part=1" in name}
     table.merge(rows((2, 1), (3, 30)), lambda both: both.groupBy("part").agg(F.sum("amount").alias("amount")))
     assert_same_rows(table.read(), [(1, 10), (2, 21), (3, 30)])
     assert untouched < set(table.read().inputFiles())
-    assert [Path(folder).name for folder in StoredTable(spark, tmp_path).unused_folders()] == ["part=2"]
+    assert [folder.name for folder in tmp_path.glob("_work/totals/*/replaced/*")] == ["part=2"]
 
 
 def test_rows_cannot_be_added_under_another_partitioning(spark, tmp_path, rows):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalign.functions.names import COMPANY_TOTAL, PARENT, SERIES
+from fiscalign.operators.joins import join_lookup
 from fiscalign.operators.sales import canonical_options
 
 
@@ -25,7 +26,7 @@ def active_history(snapshots: DataFrame) -> DataFrame:
     dates = rows.select("product", "snapshot_date").distinct()
     dates = dates.withColumns({"previous_date": before.over(of_product), "next_date": after.over(of_product)})
     active = rows.where("status = 'active'").select("product", PARENT, "snapshot_date").distinct()
-    return active.join(dates, ["product", "snapshot_date"]).withColumns(
+    return join_lookup(active, dates, ["product", "snapshot_date"]).withColumns(
         {"last_active": before.over(of_company), "next_active": after.over(of_company)}
     )
 

@@ -13,6 +13,7 @@ from fiscalign.functions.names import PARENT, PERIOD_KEY
 from fiscalign.operators.joins import for_skewed_join, join_spans, split_into_blocks
 from fiscalign.operators.windows import ADJUSTED_WINDOW, RAW_WINDOW
 from fiscalign.operators.years import SAME_PERIOD, prior_year
+from fiscalign.sources.scratch import materialize
 
 # The columns that an index report has in addition, in order, and where each comes from.
 DENOMINATOR_COLUMNS = {
@@ -27,6 +28,8 @@ DENOMINATOR_COLUMNS = {
 
 def panel_rows(daily_denom: DataFrame, panel_ids: Sequence[int]) -> DataFrame:
     """The dated all-source, all-account rows of the panel's providers. The others are breakdowns of these."""
+    if not panel_ids:
+        raise ValueError("this job needs the panel: give panel_ids in its settings")
     overall = daily_denom.where("source IS NULL AND blended_denom_filter IS NULL AND optimized_date IS NOT NULL")
     return overall.where(F.col("cobrand_id").isin(list(panel_ids)))
 
@@ -38,8 +41,10 @@ def panel_days(daily_denom: DataFrame, panel_ids: Sequence[int]) -> DataFrame:
 
 
 def period_denominators(days: DataFrame, periods: DataFrame) -> DataFrame:
-    """The ``denominator`` of each distinct pair of period dates that holds a panel day."""
-    return _span_totals(days, periods.select(*RAW_WINDOW)).toDF(*RAW_WINDOW, "denominator")
+    """``periods`` with their ``denominator``, which is null for one without a panel day."""
+    periods = materialize(periods)
+    totals = _span_totals(days, periods.select(*RAW_WINDOW)).toDF(*RAW_WINDOW, "denominator")
+    return periods.join(totals, list(RAW_WINDOW), "left")
 
 
 def window_denominators(days: DataFrame, windows: DataFrame) -> DataFrame:

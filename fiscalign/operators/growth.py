@@ -9,20 +9,19 @@ from fiscalign.functions.amounts import growth, ratio, total
 from fiscalign.functions.dates import YEAR_OF_WEEKS
 from fiscalign.functions.labels import QUARTERS_PER_YEAR, quarter_ordinal
 from fiscalign.functions.names import PARENT, SERIES
-from fiscalign.operators.windows import RAW_WINDOW
 from fiscalign.operators.years import SAME_PERIOD, prior_year
 
 
-def year_over_year(totals: DataFrame, denominators: DataFrame | None = None) -> DataFrame:
+def year_over_year(totals: DataFrame) -> DataFrame:
     """Period totals that have a prior year, with ``previous_label`` and ``cs_growth``. No week is adjusted.
 
-    Given ``period_denominators``, there is also ``index_growth``, from index sales per average daily panel
+    If they carry a ``denominator``, there is also ``index_growth``, from index sales per average daily panel
     transaction. That takes out the panel's growth but leaves an extra week in, as reported revenue does.
     """
     values = {"cs_growth": "cs_amount"}
-    if denominators is not None:
+    if "denominator" in totals.columns:
         index_value = ratio(F.col("index_amount"), F.col("denominator")) * F.col("days")
-        totals = totals.join(denominators, list(RAW_WINDOW), "left").withColumn("index_value", index_value)
+        totals = totals.withColumn("index_value", index_value)
         values["index_growth"] = "index_value"
     growths = {name: growth(F.col(value), F.col(f"prior.{value}")) for name, value in values.items()}
     return (

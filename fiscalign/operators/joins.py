@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,8 @@ from fiscalign.sources.scratch import materialize
 
 # A quarter touches one or two blocks, so a date is compared with two or three periods, not a whole calendar.
 BLOCK_DAYS = 128
-SALTS = 32
-# A key with this many rows has well over ten for each day, so summing them per day pays.
-HOT_KEY_ROWS = 20_000
-HOT_KEY_SAMPLE = 0.001
+# The sample only decides how rows are spread; every row is joined.
+HOT_KEY_SAMPLE = 0.01
 
 MEMORY_LIMIT_SETTING = "spark.fiscalign.joinMemoryBytes"
 DEFAULT_MEMORY_LIMIT = 64 * 2**20
@@ -49,31 +49,21 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi") if _is_small(keys) else rows
 
 
-def condense_hot_keys(rows: DataFrame, on: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Pre-aggregate the rows of the keys that have very many, ahead of a shuffle on those keys.
-
-    For an ordinary key, aggregating first would save next to nothing and cost a second shuffle. A sample tells the
-    two kinds apart. It only picks the route a row takes; every row is kept.
-    """
-    sampled = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
-    hot = materialize(sampled.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).select(*on))
-    if not _is_small(hot):
-        return aggregate(rows)
-    of_hot, of_others = (rows.join(F.broadcast(hot), list(on), how) for how in ("left_semi", "left_anti"))
-    return aggregate(of_hot).unionByName(of_others)
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that cannot be aggregated first to a much smaller table, which is computed once and measured."""
+    lookup = materialize(lookup)
+    return rows.join(F.broadcast(lookup), list(on), how) if _is_small(lookup) else join_salted(rows, lookup, on, how)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that cannot be aggregated first to a much smaller table.
+def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join that spreads each hot key of ``rows`` over several tasks and repeats only its part of ``lookup``.
 
-    The lookup is measured and broadcast if it fits. Otherwise it is repeated ``SALTS`` times, and a row's content
-    and input partition pick its repeat. That spreads even a mass of identical rows, and a retried task picks alike.
+    A row's content and input partition pick its task. That spreads even a mass of identical rows, and a retried task
+    picks alike.
     """
-    lookup = materialize(lookup)
-    if _is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(SALTS)))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = _salts(rows, on)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts).cast("int"))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "salt"], how).drop("salt")
 
 
@@ -97,13 +87,31 @@ def split_into_blocks(spans: DataFrame, first: Column, last: Column) -> DataFram
     return spans.where(first <= last).withColumn("block", F.explode(blocks))
 
 
-def join_spans(dated: DataFrame, blocks: DataFrame, first: Column, last: Column, on: Sequence[str] = ()) -> DataFrame:
+def join_spans(
+    dated: DataFrame, blocks: DataFrame, first: Column, last: Column, on: Sequence[str] = (), salted: bool = False
+) -> DataFrame:
     """Pair each row with every span of ``split_into_blocks`` that contains its ``date``, both ends included.
 
     The block number turns the range condition into an equi-join, even without any key in ``on``.
     """
-    keyed = dated.withColumn("block", day_block("date", BLOCK_DAYS))
-    return keyed.join(blocks, [*on, "block"]).where(F.col("date").between(first, last)).drop("block")
+    keyed, keys = dated.withColumn("block", day_block("date", BLOCK_DAYS)), [*on, "block"]
+    joined = join_salted(keyed, blocks, keys) if salted else keyed.join(blocks, keys)
+    return joined.where(F.col("date").between(first, last)).drop("block")
+
+
+def _salts(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Into how many parts a row's key is cut, so that none has over half the rows of an average shuffle partition.
+
+    A sample of the key columns alone finds the keys that need it. There cannot be more than twice the partitions.
+    """
+    parts, key = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*on)
+    counts = rows.select(key.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(parts + 1))
+    sampled, keys_by_salts = largest.pop(None, 0), defaultdict(list)
+    for hashed, count in largest.items():
+        if count * parts > sampled:
+            keys_by_salts[2 ** math.ceil(math.log2(count * parts / sampled))].append(hashed)
+    return F.coalesce(*(F.when(key.isin(hot), salts) for salts, hot in keys_by_salts.items()), F.lit(1))
 
 
 def _is_small(rows: DataFrame) -> bool:

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from fiscalign.functions.amounts import ratio
 from fiscalign.functions.dates import week_end
 from fiscalign.functions.names import SERIES
-from fiscalign.operators.joins import condense_hot_keys
+from fiscalign.operators.joins import join_lookup
 from fiscalign.operators.sales import as_totals, count_copies, measure_totals
 
 
 def series_days(sales: DataFrame, series: DataFrame, panel: DataFrame) -> DataFrame:
     """One row per series and date with sales: both measures, when they last changed, and the panel's size that day."""
-    rows = as_totals(sales.dropna(subset=["tab", "date"]), "tab", "date", F.col("loaded_at").alias("last_loaded_at"))
-    named = condense_hot_keys(rows, ["tab"], lambda hot: _per_day(hot, "tab")).join(series, "tab")
-    days = _per_day(count_copies(named), *SERIES)
-    return days.join(panel, "date", "left").select(
+    rows = as_totals(sales.dropna(subset=["tab", "date"]), "tab", "date", "loaded_at")
+    named = count_copies(join_lookup(rows, series, ["tab"]))
+    days = named.groupBy(*SERIES, "date").agg(*measure_totals(named), F.max("loaded_at").alias("last_loaded_at"))
+    return join_lookup(days, panel, ["date"], "left").select(
         *days.columns, week_end("date").alias("week_end"), "panel_transactions"
     )
 
@@ -26,7 +26,3 @@ def per_million_transactions(days: DataFrame) -> DataFrame:
     """Index sales of ``series_days`` per million panel transactions, which takes out the panel's own growth."""
     per_million = ratio(F.col("index_amount"), F.col("panel_transactions")) * 1_000_000
     return days.select(*SERIES, "date", "index_amount", "panel_transactions", per_million.alias("amount_per_million"))
-
-
-def _per_day(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys, "date").agg(*measure_totals(rows), F.max("last_loaded_at").alias("last_loaded_at"))

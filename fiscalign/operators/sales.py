@@ -16,11 +16,9 @@ from fiscalign.functions.dates import day_block
 from fiscalign.functions.labels import parse_label
 from fiscalign.functions.names import COMPANY_TOTAL, PARENT, SERIES, canonical_name
 from fiscalign.operators.joins import (
-    condense_hot_keys,
     fits_in_memory,
     join_lookup,
     join_spans,
-    narrow_to_keys,
     semi_join,
     size_in_bytes,
     split_into_blocks,
@@ -30,8 +28,6 @@ from fiscalign.sources.scratch import materialize
 # The two ways of measuring panel sales, by the name of their totals.
 MEASURES = {"cs_amount": "cs_amount_all", "index_amount": "index_blended_amount_all"}
 PERIOD = ("label", "period_begin_date", "period_end_date", "days")
-# One series has a few dozen. A tab with far more feeds many series, and each of its rows would be multiplied.
-MAX_BLOCKS_PER_TAB = 500
 
 
 def canonical_options(options: DataFrame) -> DataFrame:
@@ -72,8 +68,7 @@ class PeriodMatcher:
 
     Series and periods are combined beforehand, which keeps the large table out of the join on company. The
     combination grows with the data, so it is measured. If it fits a broadcast, sales rows are matched where they
-    are read and never shuffled. If not, they are shuffled once, after the busiest tabs have been summed to one row
-    a day, and are joined by hashing or, if even a partition of the combination is too large, by sorting.
+    are read and never shuffled. If not, they are shuffled once, with the busiest tabs spread over several tasks.
 
     Args:
         series: ``tab_series`` for raw sales, or ``staged_series`` for staged sales.
@@ -89,37 +84,22 @@ class PeriodMatcher:
         self._on = ["tab"] if "tab" in series.columns else list(SERIES)
         self._first = F.date_add("period_begin_date", reach[0])
         self._last = F.date_add("period_end_date", reach[1])
-        spans = materialize(series.join(periods.select(PARENT, *PERIOD, *carry), PARENT))
-        self._wanted = spans.select(*self._on)
+        spans = materialize(join_lookup(series, periods.select(PARENT, *PERIOD, *carry), [PARENT]))
         self._blocks = split_into_blocks(spans, self._first, self._last)
-        per_tab = self._blocks.groupBy(*self._on).agg(
-            size_in_bytes(self._blocks).alias("size"),
-            F.count("*").alias("blocks"),
-            F.unix_date(F.min(self._first)).alias("first"),
-            F.unix_date(F.max(self._last)).alias("last"),
-        )
-        (overall,) = per_tab.agg(F.sum("size"), F.max("blocks"), F.min("first"), F.max("last")).collect()
-        self._size, self._most_blocks, *self._day_range = (figure or 0 for figure in overall)
+        extent = [size_in_bytes(self._blocks), F.unix_date(F.min(self._first)), F.unix_date(F.max(self._last))]
+        size, *self._day_range = (figure or 0 for figure in self._blocks.agg(*extent).collect()[0])
+        self._is_small = fits_in_memory(spans.sparkSession, size)
 
     def match(self, sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Sales with their series and period, to be summed by ``keys``, ``by`` and anything derived from ``date``.
 
         A result row stands for ``n_rows`` sales rows, and holds their sum for each of the ``MEASURES`` in ``sales``.
         """
-        spark, blocks = self._blocks.sparkSession, self._blocks
         # Literal date bounds reach the scan, which a range join's condition does not.
         earliest, latest = (F.date_from_unix_date(F.lit(day)) for day in self._day_range)
         dated = as_totals(sales.where(F.col("date").between(earliest, latest)), *self._on, "date", *by)
-        is_small = fits_in_memory(spark, self._size)
-        if not is_small or self._most_blocks > MAX_BLOCKS_PER_TAB:
-            dated = condense_hot_keys(dated, self._on, add_up)
-        if is_small:
-            blocks = F.broadcast(blocks)
-        else:
-            dated = narrow_to_keys(dated, self._wanted)
-            if fits_in_memory(spark, self._size / int(spark.conf.get("spark.sql.shuffle.partitions"))):
-                blocks = blocks.hint("shuffle_hash")
-        return count_copies(join_spans(dated, blocks, self._first, self._last, self._on))
+        blocks = F.broadcast(self._blocks) if self._is_small else self._blocks
+        return count_copies(join_spans(dated, blocks, self._first, self._last, self._on, salted=not self._is_small))
 
 
 def as_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
@@ -146,9 +126,9 @@ def add_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy(*keys).agg(*measure_totals(totals)).select(*totals.columns)
 
 
-def period_totals(sales: DataFrame, series: DataFrame, periods: DataFrame) -> DataFrame:
+def period_totals(sales: DataFrame, series: DataFrame, periods: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Row count and both measures for every series and period that has at least one sales row."""
-    matcher = PeriodMatcher(series, periods)
+    matcher = PeriodMatcher(series, periods, carry)
     matched = matcher.match(sales)
     return matched.groupBy(*matcher.keys).agg(*measure_totals(matched)).withColumns(parse_label())
 

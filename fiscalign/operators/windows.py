@@ -14,7 +14,7 @@ from fiscalign.functions.labels import parse_label
 from fiscalign.functions.literals import nested_literal
 from fiscalign.functions.names import SERIES
 from fiscalign.operators.extra_weeks import is_long_enough
-from fiscalign.operators.sales import MEASURES, PeriodMatcher, measure_totals
+from fiscalign.operators.sales import MEASURES, PeriodMatcher, add_up, measure_totals
 
 RAW_WINDOW = ("period_begin_date", "period_end_date")
 ADJUSTED_WINDOW = ("begin_date_adjusted", "end_date_final")
@@ -57,14 +57,21 @@ class WindowSales:
     The windows of a period overlap almost entirely. So the period is cut into *segments* wherever a window
     begins or ends, each sales row is added to one segment, and the windows are put together from those.
     Segment totals of separate loads can simply be added up, which the streaming report relies on.
+    With ``all_periods``, there are also segments for the periods that no scenario applies to.
     """
 
-    def __init__(self, series: DataFrame, periods: DataFrame, scenarios: Sequence[Scenario] = SCENARIOS):
+    def __init__(
+        self,
+        series: DataFrame,
+        periods: DataFrame,
+        scenarios: Sequence[Scenario] = SCENARIOS,
+        all_periods: bool = False,
+    ):
         self._scenarios = scenarios
         self._begin_offsets = sorted({0, *(scenario.begin_offset for scenario in scenarios)})
         self._end_offsets = sorted({0, *(scenario.end_offset for scenario in scenarios)})
         reach = (self._begin_offsets[0], self._end_offsets[-1])
-        self._matcher = PeriodMatcher(series, _select(periods, scenarios), carry=["scenario_bits"], reach=reach)
+        self._matcher = PeriodMatcher(series, _select(periods, scenarios, all_periods), ["scenario_bits"], reach)
 
     def totals(self, sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Each measure and its ``_adjusted`` form per scenario, series and period, and per sales column in ``by``.
@@ -81,6 +88,11 @@ class WindowSales:
         matched = self._matcher.match(sales, by)
         return matched.groupBy(*self._matcher.keys, *by, segment.alias("segment")).agg(*measure_totals(matched))
 
+    def unadjusted(self, segments: DataFrame) -> DataFrame:
+        """Turn ``segments`` into the totals of the periods as they are."""
+        within = segments.where(F.col("segment").between(*map(F.col, RAW_WINDOW)))
+        return add_up(within.drop("segment", "scenario_bits")).withColumns(parse_label())
+
     def combine(self, segments: DataFrame) -> DataFrame:
         """Turn ``segments`` into ``totals``."""
         measures = [name for name in MEASURES if name in segments.columns]
@@ -104,10 +116,11 @@ class WindowSales:
         )
 
 
-def _select(periods: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:
+def _select(periods: DataFrame, scenarios: Sequence[Scenario], all_periods: bool = False) -> DataFrame:
     """The periods that some scenario applies to. Bit ``i`` of ``scenario_bits`` tells whether scenario ``i`` does."""
     bits = sum(F.when(F.expr(scenario.periods), 1 << i).otherwise(0) for i, scenario in enumerate(scenarios))
-    return periods.where(is_long_enough()).withColumn("scenario_bits", bits).where("scenario_bits > 0")
+    flagged = periods.withColumn("scenario_bits", F.when(is_long_enough(), bits).otherwise(0))
+    return flagged if all_periods else flagged.where("scenario_bits > 0")
 
 
 def _per_scenario(rows: DataFrame, scenarios: Sequence[Scenario]) -> DataFrame:

@@ -56,12 +56,14 @@ class ReportBuilder:
         kinds: Sequence[str] = tuple(REPORTS),
         methods: Sequence[str] = reports.METHODS,
         staged: DataFrame | None = None,
+        totals: DataFrame | None = None,
     ) -> dict[tuple[str, str], DataFrame]:
-        """The reports by ``(method, kind)``, from the warehouse's sales or from ``staged`` ones."""
-        scenarios = list(dict.fromkeys(scenario for kind in kinds for scenario in REPORTS[kind]))
-        marked = self.marked
+        """The reports by ``(method, kind)``, from the warehouse's sales, ``staged`` ones or their window ``totals``."""
+        scenarios, marked = scenarios_of(kinds), self.marked
 
         def pair_sales() -> DataFrame:
+            if totals is not None:
+                return reports.pair_years(totals, self.options)
             if staged is None:
                 sales, series = self.warehouse["daily_sales"], tab_series(self.options)
             else:
@@ -116,6 +118,11 @@ class ReportBuilder:
         return listed_quarters(self.warehouse["quarter_reported"])
 
 
+def scenarios_of(kinds: Sequence[str]) -> list[Scenario]:
+    """The scenarios that some kinds of report draw on."""
+    return list(dict.fromkeys(scenario for kind in kinds for scenario in REPORTS[kind]))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

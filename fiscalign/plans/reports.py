@@ -20,6 +20,7 @@ from fiscalign.sources.scratch import materialize
 from fiscalign.sources.tables import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
+REPORT_TABLES = {f"{method}_{kind}_report": (method, kind) for method in reports.METHODS for kind in REPORTS}
 QUARTER_TABLES = {
     "extra_week_detect": extra_weeks.detected_quarters,
     "extra_week_quarters": extra_weeks.extra_week_pairs,
@@ -50,7 +51,7 @@ def publish_reports(builder: ReportBuilder, folder: OutputFolder) -> None:
     def stage_and_report() -> None:
         sales = stage_daily_sales(builder.warehouse["daily_sales"], builder.options, marked)
         built = builder.build(staged=folder.publish("staged_daily_sales", sales))
-        replace_all({_table_name(*key): rows for key, rows in built.items()})
+        replace_all({name: built[key] for name, key in REPORT_TABLES.items()})
 
     in_parallel(
         folder.spark,
@@ -63,9 +64,7 @@ def publish_reports(builder: ReportBuilder, folder: OutputFolder) -> None:
 def stored_reports(folder: OutputFolder) -> DataFrame:
     """All rows of the twelve report tables, told apart by ``report`` and ``method_flag``."""
     tables = [
-        folder.table(_table_name(method, kind)).read().select(F.lit(kind).alias("report"), "*")
-        for method in reports.METHODS
-        for kind in REPORTS
+        folder.table(name).read().select(F.lit(kind).alias("report"), "*") for name, (_, kind) in REPORT_TABLES.items()
     ]
     return stack(sorted(tables, key=lambda table: len(table.columns), reverse=True))
 
@@ -215,8 +214,4 @@ def _publish_one(
     spark: SparkSession, source: Source, output: str | None, settings: Settings, method: str, kind: str
 ) -> DataFrame:
     built = ReportBuilder(Warehouse.of(spark, source), settings).build([kind], [method])
-    return OutputFolder(spark, output).publish(_table_name(method, kind), built[method, kind])
-
-
-def _table_name(method: str, kind: str) -> str:
-    return f"{method}_{kind}_report"
+    return OutputFolder(spark, output).publish(f"{method}_{kind}_report", built[method, kind])

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalign.functions.names import SERIES
+from fiscalign.functions.names import PERIOD_KEY, SERIES
 from fiscalign.operators import growth, normalization, trends
 from fiscalign.operators.denominators import panel_days, period_denominators
 from fiscalign.operators.periods import valid_periods
 from fiscalign.operators.sales import MEASURES, company_totals, period_totals, period_totals_with_dates, tab_series
-from fiscalign.plans.parallel import in_parallel
-from fiscalign.plans.report_builder import ReportBuilder, stack
+from fiscalign.operators.windows import WindowSales
+from fiscalign.plans.report_builder import ReportBuilder, scenarios_of, stack
 from fiscalign.settings import DEFAULTS, Settings
 from fiscalign.sources.delimited import write_delimited
 from fiscalign.sources.scratch import materialize
@@ -44,8 +44,8 @@ def period_growth(spark: SparkSession, source: Source, settings: Settings = DEFA
     """Year-over-year growth of every series and period, by cs sales and by index sales corrected for panel size."""
     sales, series, periods = sales_inputs(spark, source)
     days = panel_days(Warehouse.of(spark, source)["daily_denom"], settings.panel_ids)
-    compared = growth.year_over_year(period_totals(sales, series, periods), period_denominators(days, periods))
-    return compared.select(*SERIES, "label", "previous_label", "cs_growth", "index_growth")
+    totals = period_totals(sales, series, period_denominators(days, periods), carry=["denominator"])
+    return growth.year_over_year(totals).select(*SERIES, "label", "previous_label", "cs_growth", "index_growth")
 
 
 def growth_top_movers(spark: SparkSession, source: Source, count: int = 20) -> DataFrame:
@@ -70,13 +70,14 @@ def growth_crosstab(
     spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Deliver quarterly cs growth per series and fiscal year as delimited text, calendar-corrected where needed."""
+    builder = ReportBuilder(Warehouse.of(spark, source), settings)
     sales, series, periods = sales_inputs(spark, source)
-    totals, built = in_parallel(
-        spark,
-        lambda: period_totals(sales, series, periods.where("NOT is_prelim")),
-        lambda: ReportBuilder(Warehouse.of(spark, source), settings).build(CORRECTED_REPORTS, ["cs"]),
-    )
-    table = materialize(growth.crosstab(growth.year_over_year(totals), _corrected_growth(built)))
+    unmarked = periods.where("NOT is_prelim").join(builder.marked, list(PERIOD_KEY), "left_anti")
+    windows = WindowSales(series, stack([builder.marked, unmarked]), scenarios_of(CORRECTED_REPORTS), all_periods=True)
+    segments = materialize(windows.segments(sales.select("tab", "date", "cs_amount_all")))
+    built = builder.build(CORRECTED_REPORTS, ["cs"], totals=windows.combine(segments))
+    quarters = growth.year_over_year(windows.unadjusted(segments).where("NOT is_prelim"))
+    table = materialize(growth.crosstab(quarters, _corrected_growth(built)))
     write_delimited(table.orderBy(*SERIES, "fiscal_year"), OutputFolder(spark, output).path / "growth_crosstab.csv")
     return table
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 from fiscalign import DEFAULTS, Warehouse
 from fiscalign.cli import JOBS
 from fiscalign.definitions import definition
-from fiscalign.operators.joins import MEMORY_LIMIT_SETTING, condense_hot_keys, join_lookup, semi_join
-from fiscalign.operators.sales import PeriodMatcher, add_up
+from fiscalign.operators import joins
+from fiscalign.operators.denominators import panel_days
+from fiscalign.operators.joins import MEMORY_LIMIT_SETTING, join_lookup, semi_join
+from fiscalign.operators.normalization import series_days
+from fiscalign.operators.sales import PeriodMatcher
 from fiscalign.plans.report_builder import ReportBuilder
 from fiscalign.plans.sales import fiscal_period_sales, sales_inputs
 from tests.inputs import day, messy_tables, one_company, sale, write_tables
@@ -31,44 +35,50 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-@pytest.mark.parametrize(
-    ("limit", "joins"),
-    [
-        (10_000_000, {"BroadcastHashJoin Inner"}),
-        (100_000, {"BroadcastHashJoin LeftSemi", "ShuffledHashJoin Inner"}),
-        (0, {"SortMergeJoin Inner"}),
-    ],
-)
-def test_sales_join_follows_the_measured_size_and_gives_the_same_rows(spark, source, limit, joins):
+def sales_scans(rows: DataFrame) -> int:
+    """How often the plan, as it finally ran, reads the sales amounts."""
+    rows.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return len(re.findall(r"FileScan parquet \[[^]]*cs_amount_all", text.getvalue().split("== Initial Plan ==")[0]))
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10_000_000, "BroadcastHashJoin Inner"), (0, "SortMergeJoin Inner")])
+def test_sales_join_follows_the_measured_size_and_gives_the_same_rows(spark, source, limit, join):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
     session.conf.set(MEMORY_LIMIT_SETTING, limit)
     totals = fiscal_period_sales(session, source)
-    assert all(join in plan_of(totals) for join in joins)
+    assert join in plan_of(totals)
     assert_matches_sql(totals, source, definition("fiscal_period_sales"))
 
 
-def test_hot_tab_enters_the_join_as_one_row_a_day(at_scale, tmp_path):
-    rows = [sale("acme_tab", day("2017-03-01"), market=market) for market in range(5000)]
-    source = write_tables(tmp_path, **one_company(day("2018-12-12")) | {"daily_sales": rows})
-    sales, series, periods = sales_inputs(at_scale, source)
-    (matched,) = PeriodMatcher(series, periods).match(sales).collect()
-    assert (matched.n_rows, matched.cs_amount) == (5000, 5000)
+@pytest.mark.parametrize("job", ["fiscal_period_sales", "period_growth", "window_sales", "qc_load_profile"])
+def test_sales_are_read_once_when_nothing_is_broadcast(at_scale, source, job):
+    assert sales_scans(JOBS[job](at_scale, source)) == 1
+
 
+def test_daily_table_reads_the_sales_once(at_scale, source):
+    sales, series, _ = sales_inputs(at_scale, source)
+    panel = panel_days(Warehouse(at_scale, source)["daily_denom"], DEFAULTS.panel_ids)
+    assert sales_scans(series_days(sales, series, panel)) == 1
 
-def test_hot_tab_that_feeds_many_series_is_summed_even_before_a_broadcast_join(spark, tmp_path):
-    options = [("acme_tab", "acme", f"brand {n}", n, None, None) for n in range(40)]
-    rows = [sale("acme_tab", day("2017-03-01"))] * 60_000
-    source = write_tables(tmp_path, **one_company(day("2018-12-12")) | {"daily_sales": rows, "report_options": options})
-    sales, series, periods = sales_inputs(spark, source)
-    assert_same_rows(PeriodMatcher(series, periods).match(sales).groupBy("n_rows").count(), [(60_000, 40)])
 
+def test_crosstab_matches_the_sales_once(spark, source, monkeypatch):
+    match, calls = PeriodMatcher.match, []
+    monkeypatch.setattr(PeriodMatcher, "match", lambda *given: calls.append(1) or match(*given))
+    JOBS["growth_crosstab"](spark, source)
+    assert len(calls) == 1
 
-def test_only_hot_tabs_are_summed_first_and_no_row_is_lost(spark):
-    tab = F.when(F.col("id") < 90_000, "hot").when(F.col("id") < 90_500, "ordinary")
-    rows = spark.range(90_600).select(tab.alias("tab"), (F.col("id") % 3).alias("day"), F.lit(1).alias("n_rows"))
-    sizes = condense_hot_keys(rows, ["tab"], add_up).groupBy("tab").agg(F.count("*"), F.sum("n_rows"))
-    assert_same_rows(sizes, [("hot", 3, 90_000), ("ordinary", 500, 500), (None, 100, 100)])
+
+def test_hot_tab_is_spread_and_only_its_periods_are_repeated(at_scale, tmp_path):
+    rows = [sale("acme_tab", day("2017-03-01"), amount) for amount in range(5000)]
+    rows += [sale(f"tab {n}", day("2017-03-01")) for n in range(100)]
+    source = write_tables(tmp_path, **one_company(day("2018-12-12")) | {"daily_sales": rows})
+    sales, series, periods = sales_inputs(at_scale, source)
+    per_task = dict(PeriodMatcher(series, periods).match(sales).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 5000 and max(per_task.values()) < 3500
+    assert_same_rows(sales.where(joins._salts(sales, ["tab"]) > 1).select("tab").distinct(), [("acme_tab",)])
 
 
 @pytest.mark.parametrize(("partitions", "value"), [(16, "0"), (1, "id")], ids=["identical rows", "one input partition"])

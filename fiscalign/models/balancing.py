@@ -6,60 +6,25 @@ step undoes any factor common to all brands, a brand's own sum of sales can stan
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiscalign.functions.names import COMPANY_TOTAL, PARENT, PERIOD_KEY, SERIES
+from fiscalign.functions.names import COMPANY_TOTAL, PERIOD_KEY, SERIES
 from fiscalign.operators.joins import join_lookup
 from fiscalign.operators.sales import company_totals
-from fiscalign.sources.scratch import materialize
+from fiscalign.sources.scratch import materialize, spill
 
 
-def balance_brands(quarters: DataFrame, passes: int = 10, cells_per_task: int = 100_000) -> DataFrame:
+def balance_brands(quarters: DataFrame, passes: int = 10) -> DataFrame:
     """``balanced_amount`` for each brand and quarter in which both it and the company total are positive.
 
-    A company with at most ``cells_per_task`` brand quarters is balanced inside one task. Larger ones stay spread
-    over the cluster and take a shuffle per pass. Both ways give the same amounts.
+    The cells stay spread over the cluster, however many a company has. Only one factor per company and quarter is
+    carried from pass to pass, and it is checkpointed each time.
     """
     positive = materialize(quarters.where("cs_amount > 0").select(*SERIES, "label", "cs_amount"))
-    targets = company_totals(positive).select(*PERIOD_KEY, F.col("cs_amount").cast("double").alias("target"))
-    cells = positive.where(F.col("merchant") != COMPANY_TOTAL).join(targets, list(PERIOD_KEY))
-    cells = cells.withColumn("amount", F.col("cs_amount").cast("double"))
-    large = positive.groupBy(PARENT).count().where(F.col("count") > cells_per_task).select(PARENT)
-    if large.isEmpty():
-        return _balance_in_tasks(cells, passes)
-    of_small, of_large = (join_lookup(cells, large, [PARENT], how) for how in ("left_anti", "left_semi"))
-    return _balance_in_tasks(of_small, passes).unionByName(_balance_across_tasks(materialize(of_large), passes))
-
-
-def _balance_in_tasks(cells: DataFrame, passes: int) -> DataFrame:
-    def balance(brands: np.ndarray, labels: np.ndarray, amounts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        brand, quarter = pd.factorize(brands)[0], pd.factorize(labels)[0]
-        values, brand_sums = amounts, np.bincount(brand, amounts)
-        for _ in range(passes):
-            values = values * (brand_sums / np.bincount(brand, values))[brand]
-            values = values * targets / np.bincount(quarter, values)[quarter]
-        return values
-
-    @F.pandas_udf("array<double>")
-    def balance_each(*columns: pd.Series) -> pd.Series:
-        return pd.Series([balance(*company) for company in zip(*columns, strict=True)])
-
-    fields = ("merchant", "label", "amount", "target")
-    return (
-        cells.groupBy(PARENT)
-        .agg(F.sort_array(F.collect_list(F.struct(*fields, "cs_amount"))).alias("cell"))
-        .withColumn("balanced_amount", balance_each(*(f"cell.{name}" for name in fields)))
-        .select(PARENT, F.inline(F.arrays_zip("cell", "balanced_amount")))
-        .select(PARENT, "cell.merchant", "cell.label", "cell.cs_amount", "balanced_amount")
-    )
-
-
-def _balance_across_tasks(cells: DataFrame, passes: int) -> DataFrame:
-    """Only one factor per company and quarter is carried from pass to pass, and it is checkpointed each time."""
-    brand, amount = Window.partitionBy(*SERIES), F.col("amount")
+    amount, brand = F.col("cs_amount").cast("double"), Window.partitionBy(*SERIES)
+    targets = company_totals(positive).select(*PERIOD_KEY, amount.alias("target"))
+    cells = spill(join_lookup(positive.where(F.col("merchant") != COMPANY_TOTAL), targets, PERIOD_KEY))
     by_brand = amount * F.sum(amount).over(brand) / F.sum(amount * F.col("factor")).over(brand)
     scaled, factors = cells.withColumn("value", amount), None
     for _ in range(passes):

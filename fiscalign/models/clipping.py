@@ -25,7 +25,18 @@ def clipped_baseline(days: DataFrame, deviations: float = 3.0) -> DataFrame:
 
     @F.pandas_udf("n_days bigint, n_kept bigint, rounds int, mean_amount double, sd_amount double")
     def clip_each(tabs: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([clip(totals) for totals in tabs])
-
-    totals = days.groupBy("tab").agg(F.collect_list(F.col("cs_amount").cast("double")).alias("totals"))
-    return totals.select("tab", clip_each("totals").alias("clipped")).select("tab", "clipped.*")
+        given = tabs.dropna()
+        return pd.DataFrame(map(clip, given), given.index, range(5), dtype=float).reindex(tabs.index)
+
+    amount, n_days = F.col("cs_amount").cast("double"), F.col("n_days")
+    tabs = days.groupBy("tab").agg(
+        F.count("*").alias("n_days"),
+        F.avg(amount).alias("mean_amount"),
+        F.stddev(amount).alias("sd_amount"),
+        F.collect_list(amount).alias("totals"),
+    )
+    # Of n totals none lies over (n - 1) / sqrt(n) deviations from the mean, so a short tab never reaches Python.
+    clipped = clip_each(F.when((n_days - 1) / F.sqrt(n_days) > deviations, F.col("totals")))
+    whole = F.struct(n_days, n_days.alias("n_kept"), F.lit(0).alias("rounds"), "mean_amount", "sd_amount")
+    figures = F.when(F.col("clipped.n_days").isNotNull(), F.col("clipped")).otherwise(whole)
+    return tabs.withColumn("clipped", clipped).select("tab", figures.alias("figures")).select("tab", "figures.*")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +12,9 @@ from fiscalign.functions.literals import nested_literal
 from fiscalign.sources.scratch import materialize
 
 MONTHS = range(1, 13)
+CANDIDATES_PER_CENTRE = 16
+# A profile this close to a centre differs from it only by rounding.
+NEGLIGIBLE_SQUARES = 1e-20
 
 
 def seasonal_profiles(sales: DataFrame, first_year: int, last_year: int, min_days: int = 300) -> DataFrame:
@@ -38,47 +40,61 @@ def seasonal_profiles(sales: DataFrame, first_year: int, last_year: int, min_day
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = 6, start_sample: int = 500, max_passes: int = 50, tolerance: float = 1e-4
+    profiles: DataFrame, clusters: int = 6, unsettled_share: float = 0.001, max_passes: int = 1000
 ) -> DataFrame:
     """Each tab's k-means ``cluster_id`` and its ``distance`` from the mean profile of that cluster.
 
-    A pass assigns all profiles to their nearest centre and averages them, until no centre moves by ``tolerance``.
-    Only the first centres come from a sample, where many starts can be tried for nothing. That saves passes, and
-    the result does not depend on how the profiles are partitioned.
+    A pass assigns all profiles to their nearest centre and averages them. Missing centres, at the start or when a
+    cluster empties, are drawn from all profiles. The passes end once at most ``unsettled_share`` of the profiles would
+    still change cluster, and raise if ``max_passes`` do not get that far.
     """
     profiles = materialize(profiles)
-    sample = profiles.orderBy(F.xxhash64("tab"), "tab").select("profile").take(start_sample)
-    centres = _first_centres(np.array([row.profile for row in sample] or [[0.0] * len(MONTHS)]), clusters)
     mean = F.array(*(F.avg(F.element_at("profile", month)) for month in MONTHS))
+    centres, earlier = [profiles.agg(mean).first()[0]], None
     for _ in range(max_passes):
-        distances = F.transform(_literal(centres), lambda centre, n: F.struct(_distance(centre), n.alias("n")))
-        assigned = profiles.withColumn("cluster_id", F.array_min(distances)["n"])
-        before = centres.copy()
-        for cluster, centre in assigned.groupBy("cluster_id").agg(mean).collect():
-            centres[cluster] = centre
-        if np.linalg.norm(centres - before, axis=1).max() < tolerance:
+        seeded = _add_centres(profiles, centres, clusters)
+        nearest = _nearest(seeded)["n"]
+        has_moved = F.lit(True) if earlier is None else nearest != earlier
+        groups = sorted(profiles.groupBy(nearest.alias("n")).agg(mean, F.count("*"), F.count_if(has_moved)).collect())
+        n_profiles, n_moved = (sum(group[column] for group in groups) for column in (2, 3))
+        if earlier is not None and n_moved <= unsettled_share * n_profiles and seeded == centres:
+            distance = F.sqrt(_squared_distance(_literal(centres)[F.col("cluster_id")]))
+            assigned = profiles.withColumn("cluster_id", earlier)
+            return assigned.select("tab", "peak_month", "cluster_id", distance.alias("distance"))
+        occupied = nested_literal([group.n for group in groups], "array<int>")
+        centres, earlier = [group[1] for group in groups], (F.array_position(occupied, nearest) - 1).cast("int")
+    raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
+
+
+def _add_centres(profiles: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
+    """Greedy k-means++: draw a few profiles by their squared distance from the centres, and add the most useful."""
+    while len(centres) < clusters:
+        measured = profiles.withColumn("gap", _nearest(centres)["squares"])
+        # The smallest exponential draws over their weights are a weighted sample, whatever the partitioning.
+        draw = -F.log((F.pmod(F.xxhash64("tab", F.lit(len(centres))), 2**52) + 1) / 2**52) / F.col("gap")
+        apart = measured.where(F.col("gap") > NEGLIGIBLE_SQUARES)
+        candidates = [row.profile for row in apart.orderBy(draw, "tab").select("profile").take(CANDIDATES_PER_CENTRE)]
+        if not candidates:
             break
-    distance = _distance(_literal(centres)[F.col("cluster_id")])
-    return assigned.select("tab", "peak_month", "cluster_id", distance.alias("distance"))
+        squares = F.posexplode(F.transform(_literal(candidates), _squared_distance))
+        costs = measured.select("gap", squares).groupBy("pos").agg(F.sum(F.least("gap", "col")).cast("float"))
+        centres = [*centres, candidates[min((cost, n) for n, cost in costs.collect())[1]]]
+    return centres
 
 
-def _first_centres(points: np.ndarray, clusters: int, starts: int = 20, passes: int = 15) -> np.ndarray:
-    """The tightest of several k-means runs on a small sample; fewer centres if it has fewer distinct points."""
-    rng, distinct, attempts = np.random.default_rng(0), np.unique(points, axis=0), []
-    for _ in range(starts):
-        centres = rng.choice(distinct, min(clusters, len(distinct)), replace=False)
-        for _ in range(passes):
-            squares = ((points[:, None] - centres) ** 2).sum(axis=2)
-            nearest = squares.argmin(axis=1)
-            centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
-        attempts.append((squares.min(axis=1).sum(), centres))
-    return min(attempts, key=lambda attempt: attempt[0])[1]
+def _nearest(centres: list[list[float]]) -> Column:
+    """The number ``n`` of a profile's nearest centre, and the sum of ``squares`` between them."""
 
+    def numbered(centre: Column, n: Column) -> Column:
+        return F.struct(_squared_distance(centre).alias("squares"), n.alias("n"))
 
-def _literal(centres: np.ndarray) -> Column:
-    return nested_literal(centres.tolist(), "array<array<double>>")
+    return F.array_min(F.transform(_literal(centres), numbered))
 
 
-def _distance(centre: Column) -> Column:
+def _literal(centres: list[list[float]]) -> Column:
+    return nested_literal(centres, "array<array<double>>")
+
+
+def _squared_distance(centre: Column) -> Column:
     gaps = F.zip_with("profile", centre, lambda share, mean: share - mean)
-    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda squares, gap: squares + gap * gap))
+    return F.aggregate(gaps, F.lit(0.0), lambda squares, gap: squares + gap * gap)

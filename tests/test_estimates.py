@@ -89,8 +89,9 @@ def test_drift_is_the_limit_of_alternating_means_even_for_unlinked_months(at_sca
     assert_same_rows(drift.drift_index(frame(at_scale, "daily_sales", sales)), expected)
 
 
-@pytest.mark.parametrize("cells_per_task", [1000, 20], ids=["within tasks", "large company across tasks"])
-def test_balancing_equals_scaling_cell_by_cell(spark, cells_per_task):
+@pytest.mark.parametrize("session", ["spark", "at_scale"])
+def test_balancing_equals_scaling_cell_by_cell(request, session):
+    spark = request.getfixturevalue(session)
     rng = random.Random(0)
     rows = [
         (parent, merchant, f"{quarter}Q2018", rng.choice([rng.randrange(1, 900)] * 6 + [0, -5]))
@@ -111,7 +112,7 @@ def test_balancing_equals_scaling_cell_by_cell(spark, cells_per_task):
         expected += cells.assign(target=values).itertuples(index=False)
 
     schema = "parent_merchant string, merchant string, label string, cs_amount bigint"
-    assert_same_rows(balancing.balance_brands(frame(spark, schema, rows), cells_per_task=cells_per_task), expected)
+    assert_same_rows(balancing.balance_brands(frame(spark, schema, rows)), expected)
 
 
 def test_bootstrap_bounds_lie_near_the_true_percentiles_and_repeat(spark, at_scale, source):

@@ -154,11 +154,10 @@ def test_messy_inputs_give_the_right_rows_and_finite_estimates(at_scale, messy):
     against_baseline(estimates.weekly_sales_forecast(at_scale, messy), messy, FORECAST_WEEKS)
 
 
-@pytest.mark.parametrize("start_sample", [500, 15])
-def test_clusters_are_tight_and_settled(spark, start_sample):
+def test_clusters_are_tight_and_settled(spark):
     sums = dict(run_sql(sample_folder(), with_definitions(MONTH_SUMS))[1])
     shapes = seasonality.seasonal_profiles(Warehouse(spark, sample_folder())["daily_sales"], 2016, 2018)
-    rows = seasonality.cluster_profiles(shapes, start_sample=start_sample).collect()
+    rows = seasonality.cluster_profiles(shapes).collect()
     assert sorted(row.tab for row in rows) == sorted(sums)
     profiles = np.array([np.array(sums[row.tab]) / sum(sums[row.tab]) for row in rows])
     clusters = np.array([row.cluster_id for row in rows])
@@ -172,6 +171,17 @@ def test_clusters_are_tight_and_settled(spark, start_sample):
     assert (own**2).sum() <= 0.55 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_rare_shapes_among_very_many_flat_ones_get_clusters_of_their_own(spark):
+    rows = [(f"flat {n}", 1, [1 / 12] * 12) for n in range(20_000)]
+    rows += [(f"peak {peak}", peak + 1, [0.45 if month == peak else 0.05 for month in range(12)]) for peak in range(5)]
+    profiles = frame(spark, "tab string, peak_month int, profile array<double>", rows)
+    clustered = seasonality.cluster_profiles(profiles)
+    n_clusters, farthest = clustered.selectExpr("count(DISTINCT cluster_id)", "max(distance)").first()
+    assert n_clusters == 6 and farthest < 1e-9
+    with pytest.raises(RuntimeError, match="did not settle"):
+        seasonality.cluster_profiles(profiles, max_passes=1)
+
+
 def test_fewer_profiles_than_clusters_are_each_their_own_mean(spark):
     rows = [("a", 1, [1 / 12] * 12), ("copy of a", 1, [1 / 12] * 12), ("b", 12, [0.05] * 11 + [0.45])]
     result = seasonality.cluster_profiles(frame(spark, "tab string, peak_month int, profile array<double>", rows))

@@ -13,7 +13,7 @@ from fiscalign.functions.dates import inclusive_days, parse_date, parse_day_coun
 from fiscalign.functions.labels import QUARTER_LABEL
 from fiscalign.functions.names import PARENT, PERIOD_KEY
 from fiscalign.operators.keys import agreed_rows, rejected_rows
-from fiscalign.sources.schemas import SCHEDULE
+from fiscalign.sources.schemas import HAS_SURPLUS, SCHEDULE
 
 DATE_FIELDS = ("begin_date", "end_date", "report_start_date", "report_end_date")
 COUNT_FIELDS = ("days", "report_days")
@@ -55,15 +55,17 @@ def _check(fields: DataFrame) -> DataFrame:
     parsers = dict.fromkeys(DATE_FIELDS, parse_date) | dict.fromkeys(COUNT_FIELDS, parse_day_count)
     typed = F.struct(*(parsers.get(name, F.col)(name).alias(name) for name in SCHEDULE.names))
     reason = (
-        F.when(_any_null(*SCHEDULE.names), "missing_field")
+        F.when(F.col(HAS_SURPLUS), "surplus_field")
+        .when(_any_null(*SCHEDULE.names), "missing_field")
         .when(~F.col("label").rlike(QUARTER_LABEL), "bad_label")
         .when(_any_null(*(f"typed.{name}" for name in DATE_FIELDS)), "bad_date")
         .when(_any_null(*(f"typed.{name}" for name in COUNT_FIELDS)), "bad_days")
         .when(F.col("typed.begin_date") > F.col("typed.end_date"), "reversed")
     )
-    given = fields.select(*(F.nullif(name, F.lit("")).alias(name) for name in SCHEDULE.names))
+    has_surplus = HAS_SURPLUS if HAS_SURPLUS in fields.columns else F.lit(False).alias(HAS_SURPLUS)
+    given = fields.select(*(F.nullif(name, F.lit("")).alias(name) for name in SCHEDULE.names), has_surplus)
     # Through a one-element explode, each field is parsed once instead of again in every filter that reads it.
-    return given.withColumn("typed", F.explode(F.array(typed))).withColumn("reason", reason)
+    return given.withColumn("typed", F.explode(F.array(typed))).withColumn("reason", reason).drop(HAS_SURPLUS)
 
 
 def _sound(checked: DataFrame) -> DataFrame:

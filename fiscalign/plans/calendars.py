@@ -16,19 +16,19 @@ from fiscalign.settings import DEFAULTS, Settings
 from fiscalign.sources import delimited
 from fiscalign.sources.files import SharedPath
 from fiscalign.sources.schemas import SCHEDULE
+from fiscalign.sources.scratch import materialize
 from fiscalign.sources.tables import OutputFolder
-from fiscalign.sources.warehouse import Source, Warehouse
+from fiscalign.sources.warehouse import DELIMITED_SUFFIXES, Source, Warehouse
 
 
 def schedule_load(spark: SparkSession, source: Source) -> DataFrame:
     """The typed schedule, with one valid row per company and quarter."""
-    return schedule.valid_schedule(Warehouse.of(spark, source)["fiscal_schedule"])
+    return schedule.valid_schedule(_schedule_fields(spark, source))
 
 
 def schedule_rejects(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Quarantine the schedule rows that cannot be used, each with its reason, for analysts to repair."""
-    rejects = schedule.rejected_schedule_rows(Warehouse.of(spark, source)["fiscal_schedule"])
-    return OutputFolder(spark, output).publish("quarantine/fiscal_schedule", rejects)
+    return _quarantine_schedule_rows(_schedule_fields(spark, source), OutputFolder(spark, output))
 
 
 def calendar_roll(
@@ -39,11 +39,11 @@ def calendar_roll(
     Unusable schedule rows are quarantined. Running a date again replaces that date's file. The result is the
     file's content.
     """
-    folder = OutputFolder(spark, output)
+    folder, fields = OutputFolder(spark, output), _schedule_fields(spark, source)
     target, _ = in_parallel(
         spark,
-        lambda: _deliver_calendar(schedule_load(spark, source), folder, settings),
-        lambda: schedule_rejects(spark, source, str(folder.path)),
+        lambda: _deliver_calendar(schedule.valid_schedule(fields), folder, settings),
+        lambda: _quarantine_schedule_rows(fields, folder),
     )
     return delimited.read_calendar_file(spark, target)
 
@@ -85,8 +85,9 @@ def prelim_backfill(
     prelims = roll.prelim_periods(schedule_load(spark, source), first_cutoff, last_cutoff, settings.keep)
     run_date = F.date_add("cutoff", (first_run_date - first_cutoff).days)
     table = OutputFolder(spark, output).table("prelim_backfill", partition_by="run_date")
-    table.replace_partitions(prelims.select(run_date.alias("run_date"), *SCHEDULE.names), run_dates)
-    return table.read().where(F.col("run_date").isin(run_dates))
+    partitions = [(day,) for day in run_dates]
+    table.replace_partitions(prelims.select(run_date.alias("run_date"), *SCHEDULE.names), partitions)
+    return table.read(partitions)
 
 
 def calendar_periods(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -136,6 +137,17 @@ def quarantine_calendar_rows(calendar: DataFrame, folder: OutputFolder) -> DataF
     return folder.publish("quarantine/fiscal_calendar", periods.rejected_calendar_rows(calendar))
 
 
+def _schedule_fields(spark: SparkSession, source: Source) -> DataFrame:
+    """The schedule as written. A text file is parsed once, however many steps then read it."""
+    warehouse = Warehouse.of(spark, source)
+    fields = warehouse.as_written("fiscal_schedule")
+    return materialize(fields) if warehouse.location("fiscal_schedule").endswith(DELIMITED_SUFFIXES) else fields
+
+
+def _quarantine_schedule_rows(fields: DataFrame, folder: OutputFolder) -> DataFrame:
+    return folder.publish("quarantine/fiscal_schedule", schedule.rejected_schedule_rows(fields))
+
+
 def _deliver_calendar(valid: DataFrame, folder: OutputFolder, settings: Settings) -> SharedPath:
     if settings.strict:
         roll.require_prelim_pairs(valid, settings.cutoff, settings.keep)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 from uuid import uuid4
 
@@ -37,11 +37,16 @@ MONTHLY_SALES_BY_FORMAT = """
 """
 
 
-def warehouse_query_fetch(spark: SparkSession, source: Source, sql: str = MONTHLY_SALES_BY_FORMAT) -> DataFrame:
-    """The result of a query: sent to the remote warehouse if there is a connection, else run on the input tables."""
+def warehouse_query_fetch(
+    spark: SparkSession, source: Source, sql: str = MONTHLY_SALES_BY_FORMAT, jdbc_options: str = ""
+) -> DataFrame:
+    """The result of a query: sent to the remote warehouse if there is a connection, else run on the input tables.
+
+    ``jdbc_options`` are this query's own, as ``name=value&name=value``, such as those that partition the fetch.
+    """
     warehouse = Warehouse.of(spark, source)
     if warehouse.connection is not None:
-        return warehouse.connection.query(spark, sql)
+        return warehouse.connection.query(spark, sql, jdbc_options)
     return warehouse.sql_session(sql).sql(sql)
 
 
@@ -67,7 +72,7 @@ class ScriptError(RuntimeError):
 
 
 class SqlBatch:
-    """A folder of Spark SQL files that read the input tables by name.
+    """A folder of Spark SQL files that read the warehouse's inputs and further tables by name.
 
     The tables they create are stored under ``output``, in a database that belongs to that folder, so a script
     never touches a like-named table of another batch.
@@ -79,14 +84,19 @@ class SqlBatch:
         self._output = OutputFolder(warehouse.spark, output).path
         self.database = f"batch_{hashlib.sha256(self._output.qualified().encode()).hexdigest()[:16]}"
 
-    def run(self, exclude: Collection[str] = (), resume: bool = False) -> list[FinishedStep]:
+    def run(
+        self, exclude: Collection[str] = (), resume: bool = False, variables: Mapping[str, object] | None = None
+    ) -> list[FinishedStep]:
         """Run the files one statement at a time and stop at the first error. Nothing is rolled back.
 
         With ``resume``, files that a stopped run completed are left out and the failed one starts over.
+        ``variables`` are declared in the scripts' session.
         """
         texts = {script.name: script.read_text() for script in list_scripts(self._scripts, exclude)}
         session = self._warehouse.sql_session(" ".join(texts.values()))
         self._open_database(session)
+        for name, value in (variables or {}).items():
+            session.sql(f"DECLARE VARIABLE {name} = :value", {"value": value})
         steps = {name: partial(self._run_script, session, name, text) for name, text in texts.items()}
         return Progress(self._output / "_progress" / self._scripts.name).run(steps, resume)
 
@@ -106,7 +116,7 @@ class SqlBatch:
         except (PySparkException, ValueError) as error:
             raise ScriptError(name, error) from error
         finally:
-            self._note_tables(session)
+            self._note_tables(session, text)
 
     def _open_database(self, session: SparkSession) -> None:
         """Make the batch's database current.
@@ -122,15 +132,18 @@ class SqlBatch:
                     session.catalog.recoverPartitions(f"{self.database}.{name}")
         session.catalog.setCurrentDatabase(self.database)
 
-    def _note_tables(self, session: SparkSession) -> None:
-        tables = {}
+    def _note_tables(self, session: SparkSession, script: str) -> None:
+        """Record where the tables are. Only one that is new or that ``script`` names can have moved."""
+        noted, tables = self._noted_tables(), {}
         for listed in session.sql(f"SHOW TABLES IN {self.database}").collect():
-            if not listed.isTemporary:
+            if listed.tableName in noted and listed.tableName not in script.lower():
+                tables[listed.tableName] = noted[listed.tableName]
+            elif not listed.isTemporary:
                 (described,) = session.sql(f"DESCRIBE EXTENDED {self.database}.{listed.tableName} AS JSON").collect()
                 table = json.loads(described[0])
                 if "location" in table:
                     tables[listed.tableName] = {key: table.get(key) for key in _TABLE_DETAILS}
-        if tables != self._noted_tables():
+        if tables != noted:
             notes = self._output / "_tables"
             (notes / f"{len(notes.children()):06d}.json").create_text(json.dumps(tables))
 

@@ -7,13 +7,14 @@ from itertools import accumulate
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fiscalign.functions.dates import FILE_DATE_FORMAT
 from fiscalign.functions.names import PARENT
 from fiscalign.sources.files import SharedPath
-from fiscalign.sources.schemas import SCHEDULE
+from fiscalign.sources.schemas import HAS_SURPLUS, SCHEDULE
 
 # A field is quoted only if it holds a pipe, a quote or a line break; quotes are doubled and spaces are kept.
 DIALECT = {
@@ -27,12 +28,36 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 RECORD = r'(?:[^"\n]++|"[^"]*+")++'
+ENDS_IN_QUOTES = r'\A(?:(?>"(?:[^"]++|"")*+"[^|]*+|(?!")[^|]*+)\|)*+"(?:[^"]++|"")*+\z'
+MISFIT = "_misfit"
 RECORDS_PER_PART = 250_000
 
 
-def read_delimited(spark: SparkSession, path: object) -> DataFrame:
-    """The fields of a file, or of a folder of files with the same header, as text. Empty fields are null."""
-    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(str(path))
+def read_delimited(spark: SparkSession, path: object, flag_surplus: bool = False) -> DataFrame:
+    """The fields of a file, or of a folder of files with the same header, as text. Empty fields are null.
+
+    A record with more fields than the header fails the read, or with ``flag_surplus`` is marked in a further column.
+    A quote that stays open and swallows other records always fails it. Files are split among tasks unless some quoted
+    field spans lines.
+    """
+    spans_lines = not spark.read.text(str(path)).where(F.col("value").rlike(ENDS_IN_QUOTES)).isEmpty()
+    reader = spark.read.options(**DIALECT, multiLine=spans_lines, enforceSchema=False, columnNameOfCorruptRecord=MISFIT)
+    header = reader.csv(str(path)).schema
+    records = reader.schema(StructType([*header]).add(MISFIT, "string")).csv(str(path))
+    fields, misfit = [F.col(f"`{name}`") for name in header.names], F.col(MISFIT)
+
+    def pipes(text: Column) -> Column:
+        return F.regexp_count(text, F.lit(r"\|"))
+
+    def swallows_records(field: Column) -> Column:
+        return field.rlike(r"[\r\n]") & (misfit.isNotNull() | (pipes(field) >= len(fields) - 1))
+
+    has_surplus = (pipes(F.regexp_replace(misfit, '"[^"]*"', "")) >= len(fields)).eqNullSafe(True)
+    fault = F.when(F.exists(F.array(*fields), swallows_records), "a quote is never closed")
+    fault = fault if flag_surplus else fault.when(has_surplus, "there are more fields than in the header")
+    message = F.concat(F.lit(f"{path}: "), fault, F.lit(" in "), F.substring(F.concat_ws("|", *fields), 1, 200))
+    sound = records.where(F.when(fault.isNotNull(), F.raise_error(message)).isNull())
+    return sound.select(*fields, has_surplus.alias(HAS_SURPLUS)) if flag_surplus else sound.select(*fields)
 
 
 def write_delimited(rows: DataFrame, target: SharedPath) -> None:

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 ENVIRONMENT_PREFIX = "FISCALIGN_JDBC_"
 
 
 @dataclass(frozen=True)
 class Connection:
-    """Options of Spark's JDBC source, such as ``url``, ``user`` and ``password``.
-
-    With ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions`` among them, a result is
-    fetched by many tasks at once.
-    """
+    """Options of Spark's JDBC source, such as ``url``, ``user`` and ``password``."""
 
     options: Mapping[str, str] = field(repr=False)
 
@@ -28,10 +28,19 @@ class Connection:
         options = {name.removeprefix(ENVIRONMENT_PREFIX).lower(): environment[name] for name in names}
         return cls(options) if "url" in options else None
 
-    def reader_options(self, sql: str) -> dict[str, str]:
+    def reader_options(self, sql: str, own_options: str = "") -> dict[str, str]:
         """The options that fetch ``sql``. It is sent as a derived table, the only form Spark can partition."""
-        return {"fetchsize": "10000", **self.options, "dbtable": f"({sql.strip().rstrip(';')}\n) fetched"}
-
-    def query(self, spark: SparkSession, sql: str) -> DataFrame:
-        """The result of ``sql``, in the remote dialect, with its own column names and types."""
-        return spark.read.format("jdbc").options(**self.reader_options(sql)).load()
+        given = [*self.options.items(), *parse_qsl(own_options, strict_parsing=True)]
+        options = {name.lower(): value for name, value in given}
+        return {"fetchsize": "10000", **options, "dbtable": f"({sql.strip().rstrip(';')}\n) fetched"}
+
+    def query(self, spark: SparkSession, sql: str, own_options: str = "") -> DataFrame:
+        """The result of ``sql``, in the remote dialect, with its own column names and types.
+
+        ``own_options`` are for this query alone, as ``name=value&name=value``. With ``partitionColumn``,
+        ``lowerBound``, ``upperBound`` and ``numPartitions``, many tasks fetch the result at once; without, one does.
+        """
+        options = self.reader_options(sql, own_options)
+        if "partitioncolumn" not in options:
+            log.warning("one task fetches %s; give it a partitionColumn if it is large", sql.strip()[:80])
+        return spark.read.format("jdbc").load(**options)

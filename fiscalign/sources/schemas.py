@@ -86,6 +86,9 @@ INPUTS = {
     ),
 }
 
+# Marks the rows of a schedule file that have more fields than its header.
+HAS_SURPLUS = "has_surplus_fields"
+
 # Columns that the sales reports can do without; they read as null where a source lacks them.
 OPTIONAL = {
     "daily_sales": ("market_id", "loaded_at"),
@@ -103,7 +106,8 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     if missing := [column for column in absent if column not in OPTIONAL.get(name, ())]:
         raise SchemaError(f"{name} lacks the column(s) {', '.join(missing)}")
     filled = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
-    return filled.select(*(F.col(field.name).cast(field.dataType) for field in declared))
+    flags = [column for column in rows.columns if column == HAS_SURPLUS]
+    return filled.select(*(F.col(field.name).cast(field.dataType) for field in declared), *flags)
 
 
 def require_schema(rows: DataFrame, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from copy import copy
 from functools import lru_cache
 from os import PathLike
 
@@ -23,7 +24,9 @@ class Warehouse:
 
     Table ``name`` is the Parquet file or folder ``<folder>/<name>.parquet`` unless ``locations`` says otherwise.
     A location is a Parquet path, a pipe-delimited file (``.csv``, ``.psv``, ``.txt``), ``table:<name>`` in
-    Spark's catalog or ``remote:<name>`` behind ``connection``.
+    Spark's catalog or ``remote:<name>`` behind ``connection``. JDBC options of a remote table's own, such as those
+    that let many tasks fetch it, follow a question mark: ``remote:sales?partitionColumn=date&numPartitions=64&…``.
+    ``further_tables`` are locations under any other names, which SQL can read as they are.
     """
 
     def __init__(
@@ -32,11 +35,14 @@ class Warehouse:
         folder: str | PathLike | None = None,
         locations: Mapping[str, str] | None = None,
         connection: Connection | None = None,
+        further_tables: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.locations = dict(locations or {})
         self.connection = connection or Connection.from_environment()
+        self.further_tables = dict(further_tables or {})
+        self._given: dict[str, DataFrame] = {}
         unknown = sorted(self.locations.keys() - INPUTS.keys())
         if unknown:
             raise ValueError(f"unknown input table(s): {', '.join(unknown)}")
@@ -47,7 +53,25 @@ class Warehouse:
         return source if isinstance(source, cls) else cls(spark, source)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return conform(self._read(self.spark, self.location(name)), name)
+        return conform(self._given[name] if name in self._given else self._read(self.spark, self.location(name)), name)
+
+    def as_written(self, name: str) -> DataFrame:
+        """An input for a job that quarantines bad rows: text records with surplus fields are flagged, not refused."""
+        if name in self._given:
+            return self[name]
+        return conform(self._read(self.spark, self.location(name), flag_surplus=True), name)
+
+    def with_inputs(self, **inputs: DataFrame) -> Warehouse:
+        """This warehouse with the given rows in place of some inputs, for batch jobs."""
+        changed = copy(self)
+        changed._given = self._given | inputs
+        return changed
+
+    def with_further_tables(self, locations: Mapping[str, str]) -> Warehouse:
+        """This warehouse with more tables for SQL to read."""
+        changed = copy(self)
+        changed.further_tables = {**self.further_tables, **locations}
+        return changed
 
     def location(self, name: str) -> str:
         if name in self.locations:
@@ -67,7 +91,7 @@ class Warehouse:
         return reader.option("maxFileAge", "36500d").parquet(str(path))
 
     def sql_session(self, sql: str) -> SparkSession:
-        """A session of its own with a view for each input that ``sql`` names. The caller's views are not touched."""
+        """A session of its own with a view for each table that ``sql`` names. The caller's views are not touched."""
         session = self.spark.newSession()
         inherited = session.conf.getAll
         for key, value in self.spark.conf.getAll.items():
@@ -77,18 +101,22 @@ class Warehouse:
         for name in INPUTS:
             if name in sql.lower() and (name in self.locations or f"{name}.parquet" in stored):
                 conform(self._read(session, self.location(name)), name).createTempView(name)
+        for name, location in self.further_tables.items():
+            if name.lower() in sql.lower():
+                self._read(session, str(location)).createOrReplaceTempView(name)
         return session
 
-    def _read(self, session: SparkSession, location: str) -> DataFrame:
+    def _read(self, session: SparkSession, location: str, flag_surplus: bool = False) -> DataFrame:
         kind, _, name = location.partition(":")
         if kind == "table":
             return session.table(name)
         if kind == "remote":
             if self.connection is None:
                 raise ValueError(f"{location} needs connection settings")
-            return self.connection.query(session, f"SELECT * FROM {name}")
+            table, _, options = name.partition("?")
+            return self.connection.query(session, f"SELECT * FROM {table}", options)
         if location.endswith(DELIMITED_SUFFIXES):
-            return read_delimited(session, location)
+            return read_delimited(session, location, flag_surplus)
         schema = _parquet_schema(self.spark, location, SharedPath(self.spark, location).modified_at())
         return session.read.schema(schema).parquet(location)
 

@@ -6,15 +6,18 @@ import csv
 import io
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from fiscalign import Warehouse
+from fiscalign.plans.calendars import calendar_roll, schedule_load, schedule_rejects
 from fiscalign.plans.sql_jobs import warehouse_query_fetch
 from fiscalign.sources import delimited
 from fiscalign.sources.files import SharedPath
 from fiscalign.sources.remote import Connection
 from fiscalign.sources.schemas import INPUTS, SCHEDULE, SchemaError
 from fiscalign.sources.warehouse import save
-from tests.inputs import day, frame, quarters, write_tables
+from tests.inputs import as_fields, day, frame, quarters, write_tables
 from tests.support import assert_same_rows
 
 AWKWARD_NAMES = ["a|b", " padded ", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "back\\", "#1", "NULL", "商店", "😀", "￮"]
@@ -60,6 +63,35 @@ def test_schedule_file_without_a_column_is_refused(spark, tmp_path):
         Warehouse(spark, locations={"fiscal_schedule": path})["fiscal_schedule"]
 
 
+def schedule_file(spark, tmp_path, change_third_row):
+    """A schedule of sixteen quarters whose third row is deliberately corrupted."""
+    lines = ["|".join(fields) for fields in (SCHEDULE.names, *as_fields(quarters()))]
+    lines[3], lines[9] = change_third_row(lines[3]), lines[9].replace("acme", '"acme"')
+    (tmp_path / "schedule.csv").write_text("\n".join(lines))
+    return Warehouse(spark, locations={"fiscal_schedule": tmp_path / "schedule.csv"})
+
+
+@pytest.mark.parametrize("field", ["acme", "3Q2016"])
+def test_unclosed_quote_fails_the_roll(spark, tmp_path, field):
+    with pytest.raises(Exception, match="a quote is never closed"):
+        calendar_roll(spark, schedule_file(spark, tmp_path, lambda line: line.replace(field, f'"{field}')))
+
+
+@pytest.mark.parametrize(("ending", "reason"), [("|91|more", "surplus_field"), ("", "missing_field")])
+def test_row_with_the_wrong_number_of_fields_costs_only_itself(spark, tmp_path, ending, reason):
+    warehouse = schedule_file(spark, tmp_path, lambda line: line.removesuffix("|91") + ending)
+    assert schedule_load(spark, warehouse).count() == 15
+    assert_same_rows(schedule_rejects(spark, warehouse).select("label", "reason"), [("3Q2016", reason)])
+
+
+def test_schedule_file_is_split_among_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    fields = schedule_file(session, tmp_path, lambda line: line.replace("acme", '12" subs'))["fiscal_schedule"]
+    per_task = dict(fields.groupBy(F.spark_partition_id()).count().collect())
+    assert len(per_task) > 1 and sum(per_task.values()) == 16
+
+
 def test_catalog_table_is_cast_and_may_lack_optional_columns(spark):
     columns = "'t' AS tab, '2019-01-02' AS date, 1.5D AS cs_amount_all, 3 AS index_blended_amount_all, 0 AS other"
     spark.sql(f"SELECT {columns}").createOrReplaceTempView("loosely_typed_sales")
@@ -106,6 +138,18 @@ def test_connection_comes_from_the_environment_and_hides_its_password():
     assert "made-up" not in repr(connection)
 
 
+def test_each_remote_table_has_partition_options_of_its_own(spark, monkeypatch):
+    loads = []
+    monkeypatch.setattr(DataFrameReader, "load", lambda _, **given: loads.append(given) or frame(spark, "coverage", []))
+    split = "partitionColumn=id&lowerBound=0&upperBound=99&numPartitions=8"
+    for location in (f"remote:panel.covered?{split}", "remote:other"):
+        Warehouse(spark, None, {"coverage": location}, Connection.from_environment(ENVIRONMENT))["coverage"]
+    assert [(load["dbtable"], load.get("partitioncolumn"), load.get("numpartitions")) for load in loads] == [
+        ("(SELECT * FROM panel.covered\n) fetched", "id", "8"),
+        ("(SELECT * FROM other\n) fetched", None, None),
+    ]
+
+
 def test_query_goes_to_jdbc_when_there_is_a_connection(spark):
     warehouse = Warehouse(spark, connection=Connection.from_environment(ENVIRONMENT))
     with pytest.raises(Exception, match="java.sql.SQLException"):

@@ -7,7 +7,6 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -19,16 +18,19 @@ from fiscalign.plans import (
     backtests,
     calendars,
     coverage,
+    delivery,
     estimates,
     loads,
     quality,
     reports,
+    runbook,
     sales,
     sql_jobs,
     weekly,
 )
 from fiscalign.session import build_session
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
+from fiscalign.sources.schemas import INPUTS
 from fiscalign.sources.warehouse import Warehouse, save
 from fiscalign.streaming import ingest, live_reports, monitoring
 
@@ -38,6 +40,8 @@ _MODULES = (
     calendars,
     reports,
     weekly,
+    runbook,
+    delivery,
     adjustments,
     audits,
     sql_jobs,
@@ -64,6 +68,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and job.__annotations__["return"] == "DataFrame"
 }
 
+# These read tables of any name. To any other job, an unknown name is a misspelt input.
+_RUN_SQL = {"sql_batch", "warehouse_query_fetch", "published_report_checks"}
+
 _OPTION_BY_TYPE = {
     "bool": {"action": "store_true"},
     "int": {"type": int},
@@ -85,7 +92,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "settings" in arguments:
         arguments["settings"] = read_settings(options.settings, options.run_date)
         log.info("%s", arguments["settings"])
-    result = job(spark, Warehouse(spark, options.data, dict(options.table)), **arguments)
+    further = {name: location for name, location in options.table if name not in INPUTS and options.job in _RUN_SQL}
+    inputs = {name: location for name, location in options.table if name not in further}
+    result = job(spark, Warehouse(spark, options.data, inputs, further_tables=further), **arguments)
     if options.save is None:
         result.show(truncate=False)
     else:
@@ -93,11 +102,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def read_settings(path: Path | None, run_date: date | None) -> Settings:
-    """The settings in a TOML file, with today as run date unless one is given; without a file, ``DEFAULTS``."""
-    if path is None:
-        return replace(DEFAULTS, run_date=run_date or DEFAULTS.run_date)
-    values = {name: _frozen(value) for name, value in tomllib.loads(path.read_text(encoding="utf-8")).items()}
-    return Settings(**values | {"run_date": run_date or values.get("run_date") or date.today()})
+    """The settings in a TOML file, if any. Nothing is suppressed unasked, and the run date is today unless given."""
+    given = tomllib.loads(path.read_text(encoding="utf-8")) if path else {}
+    given |= {"run_date": run_date} if run_date else {}
+    return Settings(**{name: _frozen(value) for name, value in given.items()})
 
 
 def _frozen(value: object) -> object:
@@ -112,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data", metavar="FOLDER", help="folder that holds the inputs as <table>.parquet")
         command.add_argument(
-            "--table", nargs=2, action="append", default=[], metavar=("NAME", "LOCATION"), help="an input elsewhere"
+            "--table", nargs=2, action="append", default=[], metavar=("NAME", "LOCATION"), help="a table elsewhere"
         )
         command.add_argument("--save", metavar="LOCATION", help="store the result: Parquet path, .csv or table:NAME")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:

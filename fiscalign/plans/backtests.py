@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fiscalign.operators import backtest, trends
+from fiscalign.functions.names import PERIOD_KEY
+from fiscalign.operators import backtest, calendarize, trends
 from fiscalign.operators.denominators import panel_days, period_denominators
 from fiscalign.operators.growth import year_over_year
 from fiscalign.operators.joins import semi_join
 from fiscalign.operators.sales import company_totals, period_totals
 from fiscalign.plans.sales import sales_inputs
 from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.sources.scratch import materialize
 from fiscalign.sources.warehouse import Source, Warehouse
 
 
@@ -19,13 +21,21 @@ def reported_quarters(spark: SparkSession, source: Source) -> DataFrame:
     return backtest.latest_figures(Warehouse.of(spark, source)["quarter_reported"])
 
 
+def calendarized_revenue(spark: SparkSession, source: Source) -> DataFrame:
+    """Reported revenue restated by calendar quarter, in proportion to the company's panel sales where those allow."""
+    sales, series, periods = sales_inputs(spark, source)
+    reported = reported_quarters(spark, source).where("reported_revenue IS NOT NULL")
+    parts = materialize(calendarize.calendar_parts(periods.join(reported, list(PERIOD_KEY))))
+    return calendarize.spread_revenue(parts, period_totals(sales, company_totals(series), parts))
+
+
 def covered_company_growth(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Panel growth by both methods for each whole quarter of each covered company's total."""
     sales, series, periods = sales_inputs(warehouse.spark, warehouse)
-    quarters = periods.where("NOT is_prelim")
-    totals = period_totals(sales, semi_join(company_totals(series), warehouse["coverage"]), quarters)
     days = panel_days(warehouse["daily_denom"], settings.panel_ids)
-    return year_over_year(totals, period_denominators(days, quarters))
+    quarters = period_denominators(days, periods.where("NOT is_prelim"))
+    covered = semi_join(company_totals(series), warehouse["coverage"])
+    return year_over_year(period_totals(sales, covered, quarters, carry=["denominator"]))
 
 
 def backtest_errors(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

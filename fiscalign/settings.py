@@ -1,8 +1,8 @@
-"""The business parameters of a run. No job reads the clock, so any run can be repeated."""
+"""The business parameters of a run. Jobs take the date from here, never from the clock, so any run can be repeated."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from fiscalign.functions.dates import cutoff_for
@@ -13,8 +13,8 @@ class Settings:
     """What a run depends on besides its input tables.
 
     Attributes:
-        run_date: The day of the run; it fixes the data cutoff and names the calendar file.
-        panel_ids: The data providers (``cobrand_id``) whose transactions make up the panel.
+        run_date: The day of the run, today unless given; it fixes the data cutoff and names the calendar file.
+        panel_ids: The data providers (``cobrand_id``) whose transactions make up the panel. Index jobs need some.
         long_quarter_days: Length of a quarter with an extra week; the quarter a year later laps it.
         suppressed_labels: Periods withheld from the shift reports for every company that is lapping.
         suppressed_periods: ``(company, label)`` pairs withheld from the shift reports.
@@ -22,8 +22,8 @@ class Settings:
         strict: Fail a calendar roll if a company cannot be given both of its prelim periods.
     """
 
-    run_date: date
-    panel_ids: tuple[int, ...]
+    run_date: date = field(default_factory=date.today)
+    panel_ids: tuple[int, ...] = ()
     long_quarter_days: int = 98
     suppressed_labels: tuple[str, ...] = ()
     suppressed_periods: tuple[tuple[str, str], ...] = ()
@@ -36,7 +36,8 @@ class Settings:
         return cutoff_for(self.run_date)
 
 
-# The delivery of 15 March 2019, which a job reproduces when it is given no settings.
+# The delivery of 15 March 2019, which a job called from Python reproduces when it is given no settings.
+# The command line and the daily run never use it.
 DEFAULTS = Settings(
     run_date=date(2019, 3, 15),
     panel_ids=(4101, 4102),

@@ -6,7 +6,8 @@ from datetime import date
 
 import pytest
 
-from fiscalign import DEFAULTS, Settings, cli
+from fiscalign import Settings, cli
+from fiscalign.plans.sql_jobs import ScriptError
 from tests.inputs import day, one_company, write_tables
 
 
@@ -41,4 +42,23 @@ def test_settings_file_replaces_the_defaults(tmp_path):
     expected = Settings(day("2018-12-14"), (1, 2), suppressed_periods=(("acme", "1Q2018"),), strict=True)
     assert cli.read_settings(path, day("2018-12-14")) == expected
     assert abs((cli.read_settings(path, None).run_date - date.today()).days) <= 1
-    assert cli.read_settings(None, None) == DEFAULTS
+
+
+def test_without_settings_the_run_is_todays_and_has_no_panel_or_suppressions(source):
+    settings = cli.read_settings(None, None)
+    assert abs((settings.run_date - date.today()).days) <= 1
+    assert settings.panel_ids == settings.suppressed_labels == settings.suppressed_periods == ()
+    with pytest.raises(ValueError, match="panel_ids"):
+        cli.main(["period_growth", "--data", source])
+
+
+def test_stopped_sql_batch_resumes_once_its_missing_table_is_given(spark, tmp_path, source):
+    scripts = tmp_path / "scripts"
+    scripts.mkdir()
+    (scripts / "1.sql").write_text("CREATE TABLE counts AS SELECT 0L AS n")
+    (scripts / "2.sql").write_text("INSERT INTO counts SELECT count(*) FROM Options_Archive")
+    command = ["sql_batch", "--data", source, "--scripts", str(scripts), "--output", str(tmp_path / "out")]
+    with pytest.raises(ScriptError, match="2.sql"):
+        cli.main(command)
+    cli.main([*command, "--resume", "--table", "options_archive", f"{source}/report_options.parquet"])
+    assert sorted(spark.read.parquet(f"{tmp_path}/out/tables/*/counts").collect()) == [(0,), (1,)]

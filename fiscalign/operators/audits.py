@@ -2,30 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fiscalign.functions.dates import WEEK
 from fiscalign.functions.labels import QUARTERS_PER_YEAR
 from fiscalign.functions.names import PARENT, PERIOD_KEY, SERIES
 from fiscalign.operators.extra_weeks import RECENT_QUARTERS
-from fiscalign.operators.years import prior_year
+from fiscalign.operators.joins import join_lookup
+from fiscalign.operators.reports import METHODS
+from fiscalign.operators.years import SAME_PERIOD, prior_year
 
 
-def unreported_windows(series: DataFrame, windows: DataFrame, totals: DataFrame, denominators: DataFrame) -> DataFrame:
-    """The windows of each series that cannot enter a report, with the ``reason``.
+def possible_pairs(series: DataFrame, windows: DataFrame, totals: DataFrame, denominators: DataFrame) -> DataFrame:
+    """Every year pair that the calendar offers a series, per scenario and method, and what each year lacks.
 
-    ``no_sales`` means that the raw or the adjusted window has no row, and affects both methods. ``no_denominators``
-    affects only the index reports.
+    A year lacks ``sales`` if its raw or adjusted window has no row, or else, for the index method, ``denominators``
+    if one has no panel day. As in the reports, ``days`` is the previous year's.
     """
     window, series_window = ["scenario", *PERIOD_KEY], ["scenario", *SERIES, "label"]
-    reason = F.when(F.col("is_sold").isNull(), "no_sales").when(F.col("is_counted").isNull(), "no_denominators")
+    counted = windows.select(*window, "days", *SAME_PERIOD, "fiscal_year").join(
+        denominators.select(*window, F.lit(True).alias("is_counted")), window, "left"
+    )
+
+    def lacks(year: str) -> Column:
+        lacks_counts = F.col(f"{year}.is_counted").isNull() & (F.col("method_flag") == "index")
+        return F.when(F.col(f"{year}.is_sold").isNull(), "sales").when(lacks_counts, "denominators")
+
+    state = ("label", "days", "is_sold", "is_counted")
     return (
-        windows.join(denominators.select(*window, F.lit(True).alias("is_counted")), window, "left")
-        .join(series.select(*SERIES).distinct(), PARENT)
+        join_lookup(series.select(*SERIES).distinct(), counted, [PARENT])
         .join(totals.select(*series_window, F.lit(True).alias("is_sold")), series_window, "left")
-        .select(*series_window, reason.alias("reason"))
-        .dropna(subset="reason")
+        .withColumns({"current": F.struct(*state), "previous": prior_year(["scenario", *SERIES, *SAME_PERIOD], *state)})
+        .where("previous IS NOT NULL")
+        .withColumn("method_flag", F.explode(F.lit(list(METHODS))))
+        .select(
+            "scenario",
+            "method_flag",
+            *SERIES,
+            "previous.days",
+            *(F.col(f"{year}.label").alias(f"{year}_label") for year in ("previous", "current")),
+            *(lacks(year).alias(f"{year}_lacks") for year in ("previous", "current")),
+        )
     )
 
 

@@ -13,17 +13,25 @@ from fiscalign.operators.periods import valid_periods, year_alignment
 from fiscalign.operators.sales import tab_series
 from fiscalign.operators.windows import adjust_windows
 from fiscalign.plans.calendars import schedule_load
-from fiscalign.plans.report_builder import ReportBuilder
+from fiscalign.plans.report_builder import REPORTS, ReportBuilder, stack
 from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.sources.scratch import materialize
 from fiscalign.sources.warehouse import Source, Warehouse
 
 
 def report_omissions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The series and periods that the reports leave out for want of sales rows or of panel transactions."""
+    """The rows that each report would hold but for a lack of sales or panel transactions, and which year lacks what.
+
+    The final prelim reports are not listed; they lose what the prelim and ratio reports lose.
+    """
     builder = ReportBuilder(Warehouse.of(spark, source), settings)
     totals = builder.window_sales().totals(builder.warehouse["daily_sales"])
     series, windows = tab_series(builder.options), adjust_windows(builder.marked)
-    return audits.unreported_windows(series, windows, totals, builder.denominators())
+    pairs = materialize(audits.possible_pairs(series, windows, totals, builder.denominators()))
+    kinds = (kind for kind in REPORTS if kind != "prelim_final")
+    # The rules of these kinds are the same for both methods.
+    admitted = stack(builder.finish(pairs, kind, "cs").select(F.lit(kind).alias("report"), "*") for kind in kinds)
+    return admitted.dropna(how="all", subset=["previous_lacks", "current_lacks"]).drop("days")
 
 
 def extra_week_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

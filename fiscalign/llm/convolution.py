@@ -103,10 +103,10 @@ def _buckets(vocabulary: pa.Array) -> np.ndarray:
 
 
 def _evidence(docs: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """How much likelier a bucket is in positive texts: the log ratio of its shares, less two standard errors."""
+    """How much likelier a bucket is in positive texts: the log ratio of its shares, less its standard error."""
     counts = np.zeros((2, BUCKETS))
     for buckets, label in zip(docs, labels, strict=True):
         counts[label, buckets.ravel()] += 1
     totals = counts.sum(axis=1, keepdims=True) + 1
     negative, positive = (counts + 2 * totals / totals.sum()) / totals
-    return np.maximum(np.log(positive / negative) - 2 / np.sqrt(counts[1] + 0.5), 0)
+    return np.maximum(np.log(positive / negative) - 1 / np.sqrt(counts[1] + 0.5), 0)

@@ -25,6 +25,8 @@ ORDER = 4
 UNIT_BITS = 16
 # Below about this many characters, chance moves a text's cross-entropy more than its content does.
 STEADY_CHARS = 200
+# However uniform a corpus is, so few extra bits a character are no sign of another language.
+MIN_EXCESS = 0.25
 MIN_CALIBRATION_DOCS = 10
 TEMPERATURES = (1.0, 1.5, 2.0, 3.0, 5.0, 8.0, 15.0, 30.0)
 
@@ -211,7 +213,7 @@ def _calibrate(model: LanguageModel, held_back: DataFrame, false_rejection_rate:
     n_docs, max_excess, *squared_errors = measured.agg(F.count(excess), limit, *errors).first()
     if n_docs < MIN_CALIBRATION_DOCS:
         return model
-    return replace(model, max_excess=max_excess, temperature=TEMPERATURES[np.argmin(squared_errors)])
+    return replace(model, max_excess=max(max_excess, MIN_EXCESS), temperature=TEMPERATURES[np.argmin(squared_errors)])
 
 
 def _measure(model: LanguageModel) -> Column:

@@ -13,6 +13,8 @@ from fiscalign.llm.arrays import offsets_of, text_slices
 from fiscalign.operators.joins import broadcast_if_small
 
 DRAWS = 2**52
+# More rows than needed contend for a sample, since copies count once.
+OVERSAMPLING = 10
 
 
 def uniform(*columns: Column | str) -> Column:
@@ -73,9 +75,9 @@ def training_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     Texts are taken whole. One that alone would use a tenth of the bytes is passed over.
     """
     drawn = rows.withColumn("draw", uniform("text")).where(F.octet_length("text") <= max_bytes // 10)
-    sizes = drawn.select("draw", F.octet_length("text").alias("bytes")).distinct()
-    # Sorted in the cluster and fetched as one partition; collecting directly would take max_rows from every task.
-    first = sizes.orderBy("draw").limit(max_rows).repartition(1).toArrow().sort_by("draw")
+    contenders = drawn.where(F.col("draw") * rows.count() < OVERSAMPLING * max_rows)
+    sizes = contenders.select("draw", F.octet_length("text").alias("bytes")).distinct()
+    first = sizes.orderBy("draw").limit(max_rows).toArrow()
     fitting = np.searchsorted(offsets_of(first["bytes"].to_numpy()), max_bytes, "right") - 1
     last_draw = first["draw"][fitting - 1].as_py() if fitting else -1.0
     sample = drawn.where(F.col("draw") <= last_draw).dropDuplicates(["draw"])

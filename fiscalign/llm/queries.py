@@ -25,7 +25,7 @@ from fiscalign.llm.search import top_inner_products
 from fiscalign.llm.toxicity import fit_toxicity_model, score_toxicity
 from fiscalign.llm.warc import read_archives, write_archives
 from fiscalign.operators.joins import broadcast_if_small
-from fiscalign.sources.scratch import scratch_folder, spill
+from fiscalign.sources.scratch import scratch_folder
 
 CHAT_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -110,7 +110,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the labels of the ``held_out`` fifth."""
     docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text", "lang"), _fold(5) == 0
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    scores = score_toxicity(docs, fit_toxicity_model(spill(docs.join(broadcast_if_small(labels), "doc_id"))))
+    scores = score_toxicity(docs, fit_toxicity_model(docs.join(broadcast_if_small(labels), "doc_id")))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
 

@@ -30,6 +30,8 @@ from fiscalign.sources.scratch import scratch_folder
 CHAT_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+# Copied passages go wherever they sit. A single stock phrase or short footer is no reason to change a document.
+PASSAGE_RULES = {"split_sentences": True, "min_run_chars": 100}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,13 +91,13 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that occur earlier in the corpus, and the offsets of what was cut."""
-    cleaned = remove_repeated_units(read_table(spark, folder, "documents").select("doc_id", "text"))
+    """Every document without the lines and passages that occur earlier in the corpus, and the offsets of the cuts."""
+    cleaned = remove_repeated_units(read_table(spark, folder, "documents").select("doc_id", "text"), **PASSAGE_RULES)
     spans = F.transform("removed", lambda cut: F.concat_ws("-", cut["start"], cut["end"]))
     return cleaned.select(
         "doc_id",
         "text",
-        F.size("removed").cast("long").alias("removed_lines"),
+        F.size("removed").cast("long").alias("removed_units"),
         F.expr("aggregate(removed, 0L, (chars, cut) -> chars + cut.end - cut.start)").alias("removed_chars"),
         F.array_join(spans, ",").alias("removed_spans"),
     )

@@ -1,93 +1,137 @@
-"""Removal of lines or paragraphs that the corpus already holds elsewhere."""
+"""Removal of lines or paragraphs that the corpus already holds elsewhere, and of passages pasted into other lines."""
 
 from __future__ import annotations
 
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from fiscalign.llm.arrays import text_slices
 from fiscalign.llm.frames import one_row_per_id, spare_name
 from fiscalign.operators.joins import for_skewed_join
 from fiscalign.sources.scratch import materialize
 
-# What ends a unit of each kind. The break belongs to the unit before it.
+# What ends a unit of each kind, and a sentence within it. A break belongs to the text before it.
 BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[^\S\n]*\n)+")}
-REMOVED = "array<struct<start: long, end: long, kept_in: long, kept_start: long>>"
+SENTENCE_BREAK = re.compile(r"[.!?。！？](?:\s++|(?<![.!?]))(?=\S)")
+CUTS = pa.list_(pa.struct(dict.fromkeys(["start", "end", "kept_in", "kept_start"], pa.int64())))
+CLEANED = pa.struct({"text": pa.string(), "removed": CUTS})
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = 32, rank: Column | str = "doc_id"
+    docs: DataFrame,
+    unit: str = "line",
+    min_chars: int = 32,
+    min_run_chars: int = 0,
+    split_sentences: bool = False,
+    rank: Column | str = "doc_id",
 ) -> DataFrame:
     """``docs`` with every repeat of a line or paragraph cut from ``text``, and the cuts listed in ``removed``.
 
     Units are compared in NFKC, without case and with white space collapsed. Of equal units the earliest stays: by
     ``rank`` (nulls last), then ``doc_id``, then position, so a repeat within one text goes too. Units of fewer than
-    ``min_chars`` characters recur by chance and always stay. A cut gives its ``start`` and ``end`` in code points of
-    the original text, closing break included, and the place of the occurrence that stays: ``kept_in``, ``kept_start``.
+    ``min_chars`` characters recur by chance and always stay, as do repeats that add up to fewer than ``min_run_chars``
+    in a row.
+
+    A passage that was pasted into the middle of a line leaves that line unique. With ``split_sentences``, the sentences
+    of a line are units as well, a short one together with the next. One that the passage only partly fills stays.
+
+    A cut gives its ``start`` and ``end`` in code points of the original text, closing break included, and the place of
+    the occurrence that stays: ``kept_in`` and ``kept_start``.
 
     Null and empty texts and rows without an id come back unchanged. Of rows that share an id, only the one with the
     longest text is used and returned. A text of any length is processed whole. Other columns pass through, except
     that one named ``removed`` is replaced.
     """
-    docs = one_row_per_id(docs)
+    docs, rules = one_row_per_id(docs), _Rules(BREAKS[unit], max(min_chars, 1), min_run_chars, split_sentences)
     ranked = docs.select(F.col("doc_id").cast("long"), rank, "text").toDF("doc_id", "rank", "text")
-    fields = f"doc_id long, rank {ranked.schema['rank'].dataType.simpleString()}, start long, end long, digest binary"
-    hash_units = partial(_hash_units, BREAKS[unit], min_chars)
-    units = materialize(ranked.dropna(subset=["doc_id", "text"]).mapInArrow(hash_units, fields))
-
-    place = F.struct(F.col("rank").isNull(), "rank", "doc_id", "start")
-    earliest = units.groupBy("digest").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    cut = F.struct("start", "end", F.col("kept.doc_id").alias("kept_in"), F.col("kept.start").alias("kept_start"))
+    rank_type = ranked.schema["rank"].dataType.simpleString()
+    fields = f"doc_id long, rank {rank_type}, start long, end long, is_whole boolean, digest binary"
+    units = materialize(ranked.dropna(subset=["doc_id", "text"]).mapInArrow(rules.hash_units, fields))
+
+    # Counting the bare digests first leaves the wider rows of only the repeated units to be ranked.
+    repeated = units.groupBy("digest").count().where("count > 1").select("digest")
+    units = materialize(units.join(for_skewed_join(repeated), "digest", "left_semi"))
+    earliest = units.groupBy("digest").agg(F.min(F.struct(F.isnull("rank"), "rank", "doc_id", "start")).alias("kept"))
+    kept = [F.col("kept.doc_id").alias("kept_in"), F.col("kept.start").alias("kept_start")]
     key, cuts = spare_name(docs, "cut_id"), spare_name(docs, "cuts")
-    cuts_by_doc = (
+    repeats_by_doc = (
         units.join(for_skewed_join(earliest), "digest")
         .where("doc_id != kept.doc_id OR start != kept.start")
         .groupBy(F.col("doc_id").alias(key))
-        .agg(F.sort_array(F.collect_list(cut)).alias(cuts))
+        .agg(F.collect_list(F.struct("start", "end", "is_whole", *kept)).alias(cuts))
+    )
+    clean = F.arrow_udf(rules.clean, from_arrow_type(CLEANED)).asNondeterministic()
+    return (
+        docs.join(for_skewed_join(repeats_by_doc), F.col("doc_id") == F.col(key), "left")
+        .withColumn(cuts, clean("text", cuts))
+        .withColumns({"text": F.col(cuts)["text"], "removed": F.col(cuts)["removed"]})
+        .drop(key, cuts)
     )
-    removed = F.coalesce(cuts, F.array().cast(REMOVED))
-    cleaned = F.arrow_udf(_apply_cuts, "string").asNondeterministic()("text", removed)
-    joined = docs.join(for_skewed_join(cuts_by_doc), F.col("doc_id") == F.col(key), "left")
-    return joined.withColumns({"text": cleaned, "removed": removed}).drop(key, cuts)
-
-
-def _hash_units(breaks: re.Pattern, min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            found = [
-                (row, *unit)
-                for row, text in enumerate(batch["text"][part].to_pylist(), part.start)
-                for unit in _units(text, breaks, min_chars)
-            ]
-            if found:
-                rows, *values = map(pa.array, zip(*found, strict=True))
-                owners = [batch[name].take(rows) for name in ("doc_id", "rank")]
-                yield pa.record_batch([*owners, *values], ["doc_id", "rank", "start", "end", "digest"])
-
-
-def _units(text: str, breaks: re.Pattern, min_chars: int) -> Iterator[tuple[int, int, bytes]]:
-    start = 0
-    for end in [*(found.end() for found in breaks.finditer(text)), len(text)]:
-        normal = " ".join(unicodedata.normalize("NFKC", text[start:end]).casefold().split())
-        if len(normal) >= max(min_chars, 1):
-            yield start, end, xxhash.xxh3_128_digest(normal.encode())
-        start = end
-
 
-def _apply_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-    parts = (map(_without, texts[part].to_pylist(), cuts[part].to_pylist()) for part in text_slices(texts))
-    return pa.concat_arrays([pa.array(part, pa.string()) for part in parts])
 
+@dataclass(frozen=True)
+class _Rules:
+    breaks: re.Pattern
+    min_chars: int
+    min_run_chars: int
+    split_sentences: bool
 
-def _without(text: str | None, cuts: list[dict]) -> str | None:
-    if not cuts:
-        return text
-    starts, ends = [0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), len(text)]
-    return "".join(text[start:end] for start, end in zip(starts, ends, strict=True))
+    def hash_units(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+            found = [(row, *unit) for row, text in enumerate(rows["text"].to_pylist()) for unit in self._units(text)]
+            if found:
+                row, *values = map(pa.array, zip(*found, strict=True))
+                names = ["doc_id", "rank", "start", "end", "is_whole", "digest"]
+                yield pa.record_batch([rows["doc_id"].take(row), rows["rank"].take(row), *values], names)
+
+    def clean(self, texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        parts = (map(self._without, texts[part].to_pylist(), repeats[part].to_pylist()) for part in text_slices(texts))
+        return pa.concat_arrays([pa.array(part, CLEANED) for part in parts])
+
+    def _units(self, text: str) -> Iterator[tuple[int, int, bool, bytes]]:
+        for start, end in _spans(self.breaks, text, 0, len(text)):
+            spans = _spans(SENTENCE_BREAK, text, start, end)
+            sentences = [" ".join(unicodedata.normalize("NFKC", text[a:b]).casefold().split()) for a, b in spans]
+            if sum(map(len, sentences)) + len(sentences) > self.min_chars:
+                yield start, end, True, _digest(sentences)
+            first = 0
+            for last, sentence in enumerate(sentences if self.split_sentences else (), 1):
+                if len(sentence) >= self.min_chars and last - first < len(sentences):
+                    yield spans[first][0], spans[last - 1][1], False, _digest(sentences[first:last])
+                    first = last
+
+    def _without(self, text: str | None, repeats: list[dict] | None) -> dict:
+        runs = []
+        for unit in sorted(repeats or (), key=lambda unit: (unit["start"], -unit["end"])):
+            before = runs[-1][-1] if runs else {"end": -1}
+            if unit["start"] == before["end"]:
+                runs[-1].append(unit)
+            elif unit["start"] > before["end"]:
+                runs.append([unit])
+        long_runs = (run for run in runs if run[-1]["end"] - run[0]["start"] >= self.min_run_chars)
+        cuts = [unit if unit["is_whole"] else _sparing_break(unit, text) for run in long_runs for unit in run]
+        starts, ends = [0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), None]
+        return {"text": text and "".join(text[a:b] for a, b in zip(starts, ends, strict=True)), "removed": cuts}
+
+
+def _spans(breaks: re.Pattern, text: str, start: int, end: int) -> list[tuple[int, int]]:
+    edges = [found.end() for found in breaks.finditer(text, start, end)]
+    return list(zip([start, *edges], [*edges, end], strict=True))
+
+
+def _digest(sentences: list[str]) -> bytes:
+    return xxhash.xxh3_128_digest(" ".join(sentences).encode())
+
+
+def _sparing_break(cut: dict, text: str) -> dict:
+    """A sentence's cut without the line break after it, which the rest of its line still needs."""
+    sentence = text[cut["start"] : cut["end"]]
+    return cut | {"end": cut["start"] + len(sentence.rstrip())} if sentence.endswith("\n") else cut

@@ -1,8 +1,9 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from fiscalign.llm.queries import deduplicated_lines
+from fiscalign.llm.queries import PASSAGE_RULES, deduplicated_lines
 from fiscalign.llm.repeats import remove_repeated_units
 from tests.llm.corpus import documents, prose, with_clashing_columns, write_tables
 from tests.support import assert_same_rows
@@ -10,7 +11,8 @@ from tests.support import assert_same_rows
 SHARED = "Ünïcode 😀 in a line that several texts have in common."
 
 
-def test_equals_one_pass_over_the_ordered_corpus(at_scale):
+@pytest.mark.parametrize("split_sentences", [False, True])
+def test_equals_one_pass_over_the_ordered_corpus(at_scale, split_sentences):
     draw = random.Random(1)
     lines = [prose(seed, draw.randint(1, 12)) for seed in range(80)] + [SHARED] * 40 + [""]
     rows = [(doc_id, "\n".join(draw.choices(lines, k=draw.randint(1, 6)))) for doc_id in draw.sample(range(999), 150)]
@@ -25,16 +27,32 @@ def test_equals_one_pass_over_the_ordered_corpus(at_scale):
                 cuts.append((start, start + len(line), *first))
             start += len(line)
         expected.append((doc_id, kept, cuts))
-    assert_same_rows(remove_repeated_units(documents(at_scale, rows)), expected)
+    assert_same_rows(remove_repeated_units(documents(at_scale, rows), split_sentences=split_sentences), expected)
 
 
 def test_case_spacing_and_compatibility_forms_do_not_hide_a_repeat(spark, tmp_path):
-    disguised = "  " + SHARED.upper().replace(" IN ", "\xa0ｉｎ\t") + "\r\n"
-    folder = write_tables(tmp_path, documents=documents(spark, [(2, f"😀\n{disguised}End"), (1, SHARED)]))
-    expected = [(1, SHARED, 0, 0, ""), (2, "😀\nEnd", 1, len(disguised), f"2-{2 + len(disguised)}")]
+    line = f"{SHARED} {prose(1, 10)}"
+    disguised = "  " + line.upper().replace(" IN ", "\xa0ｉｎ\t") + "\r\n"
+    folder = write_tables(tmp_path, documents=documents(spark, [(2, f"😀\n{disguised}End"), (1, line)]))
+    expected = [(1, line, 0, 0, ""), (2, "😀\nEnd", 1, len(disguised), f"2-{2 + len(disguised)}")]
     assert_same_rows(deduplicated_lines(spark, folder), expected)
 
 
+def test_passage_inside_a_line_goes_but_a_lone_sentence_stays(spark):
+    opening, passage, own = prose("opening", 10), prose("passage", 50), [prose(n, 10) for n in range(8)]
+    texts = [
+        f"{own[0]} {opening} {passage} {SHARED} {own[1]}",
+        f"{own[2]} Pasted: {opening} {passage} {own[3]}",
+        f"{own[4]} {passage}\n{own[5]}",
+        f"{own[6]} {SHARED} {own[7]}",
+    ]
+    expected = [texts[0], f"{own[2]} Pasted: {opening} {own[3]}", f"{own[4]} \n{own[5]}", texts[3]]
+    cleaned = sorted(remove_repeated_units(documents(spark, enumerate(texts)), **PASSAGE_RULES).collect())
+    assert [row.text for row in cleaned] == expected
+    for cut in cleaned[1].removed:
+        assert texts[cut.kept_in].startswith(texts[1][cut.start : cut.end], cut.kept_start)
+
+
 def test_paragraphs_ranks_and_ties(spark):
     paragraph = f"{prose(1, 8)}\n{prose(2, 8)}"
     rows = [(1, paragraph, None), (2, f"Own\n\n{paragraph}\n \n\nEnd", 5), (4, paragraph, 3), (3, paragraph, 3)]

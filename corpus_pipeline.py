@@ -14,7 +14,7 @@ from fiscalign.llm.decontamination import drop_contaminated
 from fiscalign.llm.language import drop_unidentified, fit_language_model
 from fiscalign.llm.near_duplicates import drop_near_duplicates
 from fiscalign.llm.packing import pack_documents, pieces_of
-from fiscalign.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
+from fiscalign.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, PASSAGE_RULES, read_table
 from fiscalign.llm.repeats import remove_repeated_units
 from fiscalign.sources.files import SharedPath
 from fiscalign.sources.scratch import scratch_folder
@@ -36,11 +36,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each line only where it first occurs, and count the characters of the texts that change again.
+    """Keep a line or passage of 100 characters or more only where it first occurs, and recount changed texts.
 
     A document goes only if cutting leaves nothing of it. Null and empty texts pass as they are.
     """
-    cleaned, is_changed = remove_repeated_units(docs.select(COLUMNS)), F.size("removed") > 0
+    cleaned, is_changed = remove_repeated_units(docs.select(COLUMNS), **PASSAGE_RULES), F.size("removed") > 0
     recounted = cleaned.withColumn("n_chars", F.when(is_changed, F.length("text")).otherwise(F.col("n_chars")))
     return recounted.where(~is_changed | F.col("text").rlike(r"\S")).select(COLUMNS)
 

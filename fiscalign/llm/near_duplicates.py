@@ -1,16 +1,16 @@
-"""An exact Jaccard self-join on word shingles, by pigeonhole on parity sketches, reduced to connected groups.
+"""An exact Jaccard self-join on word shingles, by pigeonhole on parity sketches: as pairs or as connected groups.
 
 1. Texts with equal sets are represented by one of them, and the sketch blocks that many texts share are counted.
 2. Similar sets differ in at most ``d`` blocks. With all blocks in one order, common ones last, they therefore agree in
    one of each set's first ``d + 1``. Only those are joined, per size band.
 3. The texts that agree in a block form a neighbourhood, named by a pivot among them. Blocks with the same pivot share
-   a neighbourhood, so a set travels to a few of them, not to one per block, and no list of pairs is ever made.
+   a neighbourhood, so a set travels to a few of them, not to one per block, and no list of candidates is made.
 4. Within a neighbourhood, pairs are filtered by Hamming distance and verified on their sets, unless already connected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -66,24 +66,54 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return docs.join(broadcast_if_small(duplicates.toDF(key)), F.col("doc_id") == F.col(key), "left_anti")
 
 
+def similar_pairs(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+    """The links behind ``similar_groups``: ``doc_id``, a larger ``other_id``, ``n_shared`` and ``n_union`` shingles.
+
+    Of documents with equal sets, the smallest id is linked to each of the others and stands for them in all further
+    links. No link between different sets is left out, so a large group of near copies gives very many rows.
+    """
+    join = _Join(one_row_per_id(docs.select("doc_id", "text")), threshold, shingle_words)
+    chunks = F.col("chunks")
+    tiles = _meetings(join.members, _chunk(chunks, 0), chunks)
+    links = join.in_tiles(tiles, _list_links, "doc_id long, other_id long, n_shared long, n_union long").distinct()
+    copies = join.classes.where("doc_id != component_id")
+    return links.union(copies.select("component_id", "doc_id", "n_shingles", "n_shingles"))
+
+
+class _Join:
+    """The ``classes`` of equal sets, the ``members`` of the neighbourhoods, and those members' sets."""
+
+    def __init__(self, docs: DataFrame, threshold: float, shingle_words: int):
+        if not 0 < threshold <= 1:
+            raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+        self._rule = rule = Similarity(Fraction(threshold).limit_denominator(10**6), shingle_words)
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        fields = "doc_id long, n long, digest binary, key long"
+        census = materialize(texts.mapInArrow(partial(_take_census, rule), fields))
+        self.classes = materialize(_classes_of_equal_sets(census.where("key IS NULL")))
+        self.members = _neighbourhoods(texts, self.classes, _common_blocks(census.where("key IS NOT NULL")), rule)
+        needed = texts.join(broadcast_if_small(self.members.select("doc_id").distinct()), "doc_id", "left_semi")
+        self._sets = materialize(needed.mapInArrow(partial(_list_sets, rule), "doc_id long, shingles binary"))
+
+    def in_tiles(self, tiles: DataFrame, compare: Callable[..., pa.Table], fields: str) -> DataFrame:
+        rule = self._rule
+
+        def apply(tile: pa.Table) -> pa.Table:
+            return compare(rule, tile, [np.frombuffer(raw, np.uint64) for raw in tile["shingles"].to_pylist()])
+
+        return self._sets.join(broadcast_if_small(tiles), "doc_id").groupBy("pivot", "tile").applyInArrow(apply, fields)
+
+
 def _similar_groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    if not 0 < threshold <= 1:
-        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    rule = Similarity(Fraction(threshold).limit_denominator(10**6), shingle_words)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    census = materialize(texts.mapInArrow(partial(_take_census, rule), "doc_id long, n long, digest binary, key long"))
-    classes = materialize(_classes_of_equal_sets(census.where("key IS NULL")))
-    members = _neighbourhoods(texts, classes, _common_blocks(census.where("key IS NOT NULL")), rule)
-
-    needed = texts.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id", "left_semi")
-    sets = materialize(needed.mapInArrow(partial(_list_sets, rule), "doc_id long, shingles binary"))
-    merges = [connected_components(_verify(_tiles_of_chunks(members), sets, rule))]
-    open_tiles = _tiles_between_chunks(_relabel(members.where("chunks > 1"), merges[0]))
-    if open_tiles is not None:
-        merges.append(connected_components(_verify(open_tiles, sets, rule)))
-    for merge in merges:
-        classes = _relabel(classes, merge)
-    return classes.select("doc_id", "n_shingles", "component_id")
+    join = _Join(docs, threshold, shingle_words)
+
+    def merges(tiles: DataFrame) -> DataFrame:
+        return connected_components(join.in_tiles(tiles, _merge_components, "one long, other long"))
+
+    within_chunks = merges(_tiles_of_chunks(join.members))
+    groups = _relabel(join.classes, within_chunks)
+    open_tiles = _tiles_between_chunks(_relabel(join.members.where("chunks > 1"), within_chunks))
+    return groups if open_tiles is None else _relabel(groups, merges(open_tiles))
 
 
 def _classes_of_equal_sets(sets: DataFrame) -> DataFrame:
@@ -146,26 +176,18 @@ def _tiles_between_chunks(members: DataFrame) -> DataFrame | None:
         return None
     is_inner, n_outer, n_inner = F.col("component_id") == F.col("largest"), F.col("n_outer"), F.col("n_inner")
     own = F.when(is_inner, n_outer + _chunk(n_inner, 2)).otherwise(_chunk(n_outer, 2))
-    partners = F.sequence(F.lit(0).cast("long"), F.when(is_inner, n_outer).otherwise(n_outer + n_inner) - 1)
-    paired = members.join(split, "pivot").withColumn("own", own).withColumn("partner", F.explode(partners))
-    tile = F.greatest("own", "partner") * n_outer + F.least("own", "partner")
-    return paired.select("pivot", tile.alias("tile"), "doc_id", "component_id")
-
-
-def _chunk(chunks: Column, seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), "pivot", "doc_id"), chunks)
+    return _meetings(members.join(split, "pivot"), own, F.when(is_inner, n_outer).otherwise(n_outer + n_inner))
 
 
-def _verify(tiles: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Links between components, no more per tile than it has sets."""
+def _meetings(members: DataFrame, own_chunk: Column, n_partners: Column) -> DataFrame:
+    """Each member in the tiles where its chunk meets each of the first ``n_partners`` chunks."""
+    partner = F.explode(F.sequence(F.lit(0).cast("long"), n_partners - 1))
+    tile = F.shiftleft(F.greatest(own_chunk, "partner"), 32) + F.least(own_chunk, "partner")
+    return members.withColumn("partner", partner).select("pivot", tile.alias("tile"), "doc_id", "component_id")
 
-    def link(tile: pa.Table) -> pa.Table:
-        before = tile["component_id"].to_numpy()
-        after = rule.merge([np.frombuffer(raw, np.uint64) for raw in tile["shingles"].to_pylist()], before)
-        return pa.table({"one": before[before != after], "other": after[before != after]})
 
-    filled = sets.join(broadcast_if_small(tiles), "doc_id")
-    return filled.groupBy("pivot", "tile").applyInArrow(link, "one long, other long")
+def _chunk(chunks: Column, seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "pivot", "doc_id"), chunks)
 
 
 def _relabel(rows: DataFrame, merge: DataFrame) -> DataFrame:
@@ -249,6 +271,22 @@ def _list_sets(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"doc_id": rows["doc_id"], "shingles": sets})
 
 
+def _merge_components(rule: Similarity, tile: pa.Table, sets: list[np.ndarray]) -> pa.Table:
+    """Links between the components in a tile, no more than it has sets."""
+    before = tile["component_id"].to_numpy()
+    after = before.copy()
+    for one, other, _ in rule.links(sets, after):
+        low, high = sorted((after[one], after[other]))
+        after[after == high] = low
+    return pa.table({"one": before[before != after], "other": after[before != after]})
+
+
+def _list_links(rule: Similarity, tile: pa.Table, sets: list[np.ndarray]) -> pa.Table:
+    ids = tile["doc_id"].to_numpy()
+    rows = [(*sorted(ids[[a, b]]), n, len(sets[a]) + len(sets[b]) - n) for a, b, n in rule.links(sets, ids)]
+    return pa.table(list(np.array(rows, np.int64).reshape(-1, 4).T), ["doc_id", "other_id", "n_shared", "n_union"])
+
+
 def _flatten(keys_by_doc: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     doc_ids = np.array([doc_id for doc_id, _ in keys_by_doc], np.int64)
     keys = [keys for _, keys in keys_by_doc]

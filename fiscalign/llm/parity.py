@@ -61,22 +61,21 @@ class Similarity:
         share, whole = self.threshold.as_integer_ratio()
         return difference * (whole + share) <= total_size * (whole - share)
 
-    def merge(self, sets: list[np.ndarray], groups: np.ndarray) -> np.ndarray:
-        """Give groups that hold similar sets their smallest label. Sets already in one group are not compared."""
-        sizes, groups = np.array([len(shingles) for shingles in sets]), groups.copy()
-        sketches = _folded(sets)
+    def links(self, sets: list[np.ndarray], groups: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The positions of similar sets in different ``groups``, and how many shingles they share.
+
+        The caller may merge groups while it iterates, which spares all further pairs within them.
+        """
+        sizes, sketches = np.array([len(shingles) for shingles in sets]), _folded(sets)
         for one in range(len(sets) - 1):
             others = one + 1 + np.flatnonzero(groups[one + 1 :] != groups[one])
             distance = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
             for other in others[self.allows(distance, sizes[one] + sizes[others])].tolist():
-                if groups[other] != groups[one] and self._holds(sets[one], sets[other]):
-                    low, high = sorted((groups[one], groups[other]))
-                    groups[groups == high] = low
-        return groups
-
-    def _holds(self, one: np.ndarray, other: np.ndarray) -> bool:
-        both = np.sort(np.concatenate([one, other]), kind="stable")
-        return self.allows(len(both) - 2 * np.count_nonzero(both[1:] == both[:-1]), len(both))
+                if groups[other] != groups[one]:
+                    both = np.sort(np.concatenate([sets[one], sets[other]]), kind="stable")
+                    shared = np.count_nonzero(both[1:] == both[:-1])
+                    if self.allows(len(both) - 2 * shared, len(both)):
+                        yield one, other, shared
 
 
 def block_keys(shingles: np.ndarray, band: int) -> np.ndarray:

@@ -6,16 +6,21 @@ import pytest
 
 from fiscalign.llm import near_duplicates
 from fiscalign.llm.components import connected_components
-from fiscalign.llm.near_duplicates import drop_near_duplicates, similar_groups
+from fiscalign.llm.near_duplicates import drop_near_duplicates, similar_groups, similar_pairs
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
 
-def brute_force(rows: list[tuple], percent: int = 80, width: int = 5) -> list[tuple]:
+def shingle_sets(rows: list[tuple], width: int = 5) -> dict[int, frozenset]:
     sets = {}
     for doc_id, text in rows:
         words = re.findall(rb"\S+", (text or "").encode().lower())
-        sets[doc_id] = {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
+        sets[doc_id] = frozenset(tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words))))
+    return sets
+
+
+def brute_force(rows: list[tuple], percent: int = 80, width: int = 5) -> list[tuple]:
+    sets = shingle_sets(rows, width)
     group = {doc_id: doc_id for doc_id in sets}
     for (a, one), (b, other) in combinations(sets.items(), 2):
         if one and group[a] != group[b] and 100 * len(one & other) >= percent * len(one | other):
@@ -57,6 +62,12 @@ def test_a_large_group_is_cut_into_chunks_and_loses_no_link(at_scale, monkeypatc
     rows = list(enumerate(texts))
     assert_same_rows(similar_groups(documents(at_scale, rows)), brute_force(rows))
 
+    sets, first = shingle_sets(rows), {}
+    copies = [(first[each], n, len(each), len(each)) for n, each in sets.items() if first.setdefault(each, n) != n]
+    pairs = [(first[a], first[b], len(a & b), len(a | b)) for a, b in combinations(first, 2)]
+    links = [pair for pair in pairs if 100 * pair[2] >= 80 * pair[3]]
+    assert_same_rows(similar_pairs(documents(at_scale, rows)), copies + links)
+
 
 def test_odd_texts_and_the_exact_threshold(spark):
     long_text = prose("long", 300_000)

@@ -136,12 +136,12 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Per row: ``doc_id``, the ``score`` of its whole text from 0 to 1, and ``is_good`` from 0.5 up.
+    """Per row: ``doc_id``, the ``score`` of its whole text from 0 to 1, and ``keep`` from 0.5 up.
 
     A null or wordless text scores 0. Repeated rows get the same answer. Other columns are ignored.
     """
     scored = docs.select("doc_id", text_function(model.score, "double")("text").alias("score"))
-    return scored.withColumn("is_good", F.col("score") >= 0.5)
+    return scored.withColumn("keep", F.col("score") >= 0.5)
 
 
 def _vote(labellers: Sequence[Labeller], texts: pa.Array) -> pa.Array:

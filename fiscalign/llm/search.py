@@ -113,6 +113,8 @@ class _Block:
 
 def _search_tile(tile: pa.Table, basis: np.ndarray, k: int, exclude_self: bool) -> pa.Table:
     queries, vectors = (_Block(tile.filter(pc.field("is_query") == flag), basis) for flag in (True, False))
+    if vectors.exact.dtype.kind == "i" and queries.lengths[:1].sum() * vectors.lengths[:1].sum() >= 2**63:
+        raise OverflowError("these vectors are too long for 64-bit scores; search them as doubles")
     best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, vectors.exact.dtype))
     to_beat, fresh, start = np.full(len(queries.ids), -np.inf), [], 0
     while start < len(vectors.ids):

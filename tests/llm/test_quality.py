@@ -23,7 +23,7 @@ def test_label_model_recovers_accuracies_without_labels():
 
 def test_agrees_with_labels_that_it_never_saw(spark, model):
     scored = score_quality(sample_table(spark, "documents"), model).join(sample_table(spark, "labels"), "doc_id")
-    called_good = dict(scored.groupBy("quality").agg(F.avg(F.col("is_good").cast("int"))).collect())
+    called_good = dict(scored.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert called_good[1] > 0.95 and called_good[0] < 0.25
 
 
@@ -46,4 +46,4 @@ def test_nothing_to_learn_from(spark, rows):
 
 def test_a_corpus_without_junk_is_all_good(spark):
     docs = documents(spark, [(n, prose(n)) for n in range(200)])
-    assert score_quality(docs, fit_quality_model(docs)).where("NOT is_good").count() == 0
+    assert score_quality(docs, fit_quality_model(docs)).where("NOT keep").count() == 0

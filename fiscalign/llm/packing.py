@@ -7,7 +7,7 @@ frequencies taken from the whole corpus, and fills each sequence with the best u
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fiscalign.llm.arrays import as_lists, mix, offsets_of, owners, ranges, run_offsets, text_slices
 from fiscalign.llm.frames import uniform
-from fiscalign.llm.tokens import Encoder, read_tokenizer
+from fiscalign.llm.tokens import Encoder, read_tokenizer, shared_encoder
 from fiscalign.sources.scratch import materialize
 
 # The usual BM25 constants: saturation of repeats, and the weight of a document's length.
@@ -63,7 +63,8 @@ def pack_documents(
     n_terms = max(Encoder(definition).n_ids, end_id + 1)
     id_type = np.dtype("<u2" if n_terms <= 2**16 else "<u4")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    tokenized = materialize(texts.mapInArrow(partial(_tokenize, definition, end_id, n_terms, id_type), TOKENIZED))
+    tokenize = partial(_tokenize, shared_encoder(docs.sparkSession, definition), end_id, n_terms, id_type)
+    tokenized = materialize(texts.mapInArrow(tokenize, TOKENIZED))
 
     # One row per token of the vocabulary at most, here and in the broadcast below.
     terms = tokenized.groupBy("term").agg(F.sum("n_docs"), F.sum("n_tokens"), F.count("ids")).toArrow().sort_by("term")
@@ -126,17 +127,17 @@ def _postings(ids: np.ndarray, offsets: np.ndarray, n_terms: int) -> tuple[np.nd
 
 
 def _tokenize(
-    definition: str, end_id: int, n_terms: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], Encoder], end_id: int, n_terms: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A row per document with its ids, min-hash term and length; then a row per term with its number of holders."""
-    encoder, holders = Encoder(definition), np.zeros(n_terms, np.int64)
+    holders = np.zeros(n_terms, np.int64)
     hashes = mix(np.arange(1, n_terms + 1, dtype=np.uint64))
     hashes[end_id] = np.iinfo(np.uint64).max
     by_hash = np.argsort(hashes)
     hash_rank = np.argsort(by_hash).astype(id_type)
     names = [field.split()[0] for field in TOKENIZED.split(",")]
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], SLICE_BYTES)):
-        ids, offsets = encoder.encode(rows["text"])
+        ids, offsets = encoder().encode(rows["text"])
         ids, offsets = np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
         holders += np.bincount(_postings(ids, offsets, n_terms)[0], minlength=n_terms)
         term = by_hash[np.minimum.reduceat(hash_rank[ids], offsets[:-1])]

@@ -1,25 +1,30 @@
-"""Token ids from a ``tokenizers`` file, at the cost of encoding each distinct word once per batch."""
+"""Token ids from a ``tokenizers`` file, without encoding a word again that has been seen before."""
 
 from __future__ import annotations
 
 import os
 import string
 from collections.abc import Callable
+from functools import partial
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fiscalign.llm.arrays import Words, as_lists, text_slices
+from fiscalign.llm.arrays import Words, as_lists, offsets_of, text_slices
 
 # Latin-1 letters, and the ASCII marks that begin neither a contraction nor a special token.
 LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 MARKS = '!"#$%&()*+,./:;=?@'
 PLAIN_WORD = f"^(?P<stem>[{LETTERS}]+)(?P<marks>[{MARKS}]*)$"
 PROBE = f" It's 12 o'clock,\tisn't it?\n\nYes:  THE {LETTERS}{MARKS} " + " ".join(f"Été{mark}" for mark in MARKS)
-BYTES_AT_ONCE = 2**18
+BYTES_AT_ONCE = 2**13
+MAX_REMEMBERED_STEMS = 1_000_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -40,35 +45,45 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.n_ids = self.tokenizer.get_vocab_size()
-        self._lists = pa.list_(pa.uint16() if self.n_ids <= 2**16 else pa.uint32())
+        self._id_type = pa.uint16() if self.n_ids <= 2**16 else pa.uint32()
+        self._stems, self._stem_ids = pa.array([], pa.string()), pa.array([], pa.list_(self._id_type))
         self._spelling = {ord(letter): self._spell(letter) for letter in LETTERS}
-        self._by_word = self._encode_by_word(pa.array([PROBE])).to_pylist() == [self._ids(PROBE)]
+        self._by_word = self._encode_by_word(pa.array([PROBE])) == self._encode_whole(pa.array([PROBE]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. A null text has none."""
-        ids = self._encode_by_word(texts) if self._by_word else self._each(self._ids, texts.fill_null(""))
+        ids = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts.fill_null(""))
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()
 
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self.tokenizer.encode, add_special_tokens=False)
+        parts = ([encode(text).ids for text in texts[part].to_pylist()] for part in text_slices(texts, BYTES_AT_ONCE))
+        return pa.concat_arrays([pa.array(part, pa.list_(self._id_type)) for part in parts])
+
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
         plain = pc.extract_regex(words.vocabulary, PLAIN_WORD)
         stems = pc.ascii_lower(pc.struct_field(plain, "stem")).fill_null("").dictionary_encode()
         rests = pc.coalesce(pc.struct_field(plain, "marks"), words.vocabulary).dictionary_encode()
-        halves = [self._each(self._stem_ids, stems.dictionary), self._each(self._ids, rests.dictionary)]
+        halves = [self._encode_stems(stems.dictionary), self._encode_whole(rests.dictionary)]
         pairs = np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + len(stems.dictionary)])
         by_word = _joined(pa.concat_arrays(halves), pairs.ravel(), np.arange(0, pairs.size + 1, 2))
         return _joined(by_word, words.codes, words.offsets)
 
-    def _each(self, encode: Callable[[str], list[int]], strings: pa.Array) -> pa.Array:
-        parts = (list(map(encode, strings[part].to_pylist())) for part in text_slices(strings, BYTES_AT_ONCE))
-        return pa.concat_arrays([pa.array(part, self._lists) for part in parts])
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _stem_ids(self, stem: str) -> list[int]:
-        """A run of letters needs no splitting, so it goes straight to the model."""
-        return [token.id for token in self.tokenizer.model.tokenize(stem.translate(self._spelling))]
+    def _encode_stems(self, stems: pa.Array) -> pa.Array:
+        """Runs of letters need no splitting, so the new ones go straight to the model."""
+        slots = pc.index_in(stems, self._stems).fill_null(-1).to_numpy().copy()
+        new, encoded = stems.filter(slots < 0), [self._stem_ids]
+        slots[slots < 0] = len(self._stems) + np.arange(len(new))
+        for part in text_slices(new, BYTES_AT_ONCE):
+            spelt = [stem if stem.isascii() else stem.translate(self._spelling) for stem in new[part].to_numpy(False)]
+            tokens = list(map(self.tokenizer.model.tokenize, spelt))
+            ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), self._id_type.to_pandas_dtype())
+            encoded.append(as_lists(ids, offsets_of(list(map(len, tokens)))))
+        stem_ids = pa.concat_arrays(encoded)
+        if len(stem_ids) <= MAX_REMEMBERED_STEMS:
+            self._stems, self._stem_ids = pa.concat_arrays([self._stems, new.cast(pa.string())]), stem_ids
+        return stem_ids.take(slots)
 
     def _spell(self, letter: str) -> str:
         """The letter as the tokenizer's model sees it."""
@@ -77,6 +92,19 @@ class Encoder:
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
 
 
+def shared_encoder(spark: SparkSession, definition: str) -> Callable[[], Encoder]:
+    """A function that gives all tasks of a Python worker the same encoder, with the words that it remembers."""
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        # A worker keeps a broadcast's value between tasks and drops it when the job is gone.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 def _joined(lists: pa.Array, picks: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One list for each segment of ``picks``: the picked lists end to end."""
     picked = lists.take(picks)

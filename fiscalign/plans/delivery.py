@@ -24,6 +24,25 @@ from fiscalign.sources.warehouse import Source, Warehouse
 
 STANDARD_CHECKS = f"file:{Path(__file__).resolve().with_name('delivery_checks')}"
 
+# The result of report_revisions in DuckDB's dialect, given the stacked reports of each version as a table.
+REPORT_REVISIONS_SQL = """
+WITH amounts AS (
+    FROM (SELECT 'old' AS version, * FROM old_reports
+          UNION ALL SELECT 'middle', * FROM middle_reports
+          UNION ALL SELECT 'new', * FROM new_reports)
+    UNPIVOT INCLUDE NULLS (amount FOR amount_column IN (COLUMNS('_transaction_amount')))
+), compared AS (
+    SELECT report, method_flag, parent_merchant, merchant, current_label, amount_column,
+           CASE WHEN NOT bool_or(version = 'old') THEN 'added'
+                WHEN NOT bool_or(version = 'new') THEN 'removed' ELSE 'restated' END AS status,
+           max(amount) FILTER (version = 'old') AS old_amount, max(amount) FILTER (version = 'new') AS new_amount,
+           coalesce(max(amount) FILTER (version = 'middle'), 0) - coalesce(old_amount, 0) AS late_change,
+           coalesce(new_amount, 0) - coalesce(old_amount, 0) - late_change AS correction_change
+    FROM amounts GROUP BY 1, 2, 3, 4, 5, 6 HAVING bool_or(version <> 'middle')
+)
+SELECT * FROM compared WHERE status <> 'restated' OR old_amount IS DISTINCT FROM new_amount
+"""
+
 
 def published_report_checks(
     spark: SparkSession,

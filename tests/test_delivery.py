@@ -9,10 +9,11 @@ from decimal import Decimal
 import pytest
 
 from fiscalign import Warehouse
-from fiscalign.plans.delivery import published_report_checks
+from fiscalign.definitions import definition
+from fiscalign.plans.delivery import REPORT_REVISIONS_SQL, published_report_checks, report_revisions
 from fiscalign.plans.runbook import daily_run, runbook_week
 from tests.inputs import DECEMBER, day, in_quarter, one_company, sale, write_tables
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, sample_folder
 
 LISTED = [("acme", "dashboard", DECEMBER.cutoff, "active")]
 
@@ -73,3 +74,18 @@ def test_revisions_tell_late_rows_from_corrections(run):
         expected += [("1Q2018", column + suffix, "removed", 10, None, 0, -10) for column in (current, previous)]
         expected += [("2Q2018", name + suffix, "added", None, n, n, 0) for name, n in ((current, 12), (previous, 10))]
     assert_same_rows(found.where("method_flag = 'cs' AND report != 'ratio'").select(found.columns[4:]), expected)
+
+
+def test_revisions_equal_a_comparison_of_three_separate_runs(spark):
+    def reports(sales: str, changes: str) -> str:
+        merged = f"""
+            WITH daily_sales AS (FROM main.daily_sales WHERE {sales}),
+                 sales_corrections AS (FROM main.sales_corrections WHERE {changes})
+            SELECT *, NULL AS loaded_at FROM ({definition("sales_corrections_merge")})
+        """
+        return f"(WITH daily_sales AS ({merged}) FROM ({definition('adjusted_panel_sales')}))"
+
+    versions = {"old": ("loaded_at < '2019-03-11'", "false"), "middle": ("true", "false"), "new": ("true", "true")}
+    runs = ", ".join(f"{name}_reports AS MATERIALIZED {reports(*rows)}" for name, rows in versions.items())
+    found = report_revisions(spark, sample_folder())
+    assert assert_matches_sql(found, sample_folder(), f"WITH {runs} FROM ({REPORT_REVISIONS_SQL})") > 0

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from fiscalign.sources.scratch import materialize
 UNDETERMINED = "und"
 ORDER = 4
 UNIT_BITS = 16
+UNITS_AT_ONCE = 2**22
 # Below about this many characters, chance moves a text's cross-entropy more than its content does.
 STEADY_CHARS = 200
 # However uniform a corpus is, so few extra bits a character are no sign of another language.
@@ -79,18 +81,19 @@ class LanguageModel:
 
     def measure(self, texts: pa.Array) -> pa.Array:
         """Each text's likeliest language, its cross-entropy there, and how many bits every language needs beyond it."""
-        ngrams, offsets = _ngrams(texts)
-        encoded = pa.array(ngrams).dictionary_encode()
-        distinct, positions = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        bits = np.zeros((len(texts), max(len(self.languages), 1)))
-        for column, model in enumerate(self.languages.values()):
-            bits[:, column] = segment_sums(-np.log2(model.probabilities(distinct))[positions], offsets)
+        bits, n_chars = np.zeros((len(texts), max(len(self.languages), 1))), np.zeros(len(texts), np.int64)
+        for ngrams, offsets in _ngrams(texts):
+            encoded = pa.array(ngrams).dictionary_encode()
+            distinct, positions = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+            n_chars += np.diff(offsets)
+            for column, model in enumerate(self.languages.values()):
+                bits[:, column] -= segment_sums(np.log2(model.probabilities(distinct))[positions], offsets)
         unknown = ~_has_letter(texts).to_numpy(zero_copy_only=False) | (not self.languages)
         names = pa.array([*self.languages, UNDETERMINED])
         fields = {
             "lang_pred": names.take(np.where(unknown, len(names) - 1, bits.argmin(axis=1))),
-            "cross_entropy": pa.array(bits.min(axis=1) / np.diff(offsets), mask=unknown),
-            "n_chars": pa.array(np.diff(offsets)),
+            "cross_entropy": pa.array(bits.min(axis=1) / n_chars, mask=unknown),
+            "n_chars": pa.array(n_chars),
             "gaps": pa.array(list(bits - bits.min(axis=1, keepdims=True))),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -140,14 +143,20 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn(name, _measure(model)).where(~_is_rejected(F.col(name), model)).drop(name)
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each unit of each text, and at a closing space. Spaces also stand before a text."""
+def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-gram that ends at each unit of each text, and at a closing space, in strips with the texts' offsets.
+
+    Spaces also stand before a text.
+    """
     padded = [f"{' ' * (ORDER - 1)}{text or ''} ".encode("utf-16-le") for text in texts.to_pylist()]
-    units = FOLDED_UNITS[np.frombuffer(b"".join(padded), "<u2")]
-    windows = np.ndarray(len(units) - ORDER + 1, "<u8", units, strides=units.strides)
-    lengths = np.array([len(text) // 2 for text in padded])
-    straddling = offsets_of(lengths)[1:-1, None] - np.arange(1, ORDER)
-    return np.delete(windows, straddling.ravel()), offsets_of(lengths - ORDER + 1)
+    units, edges = np.frombuffer(b"".join(padded), "<u2"), offsets_of([len(text) // 2 for text in padded])
+    straddling = (edges[1:, None] - np.arange(ORDER - 1, 0, -1)).ravel()
+    for start in range(0, len(units) - ORDER + 1, UNITS_AT_ONCE):
+        folded = FOLDED_UNITS[units[start : start + UNITS_AT_ONCE + ORDER - 1]]
+        windows = np.ndarray(len(folded) - ORDER + 1, "<u8", folded, strides=folded.strides)
+        skipped = straddling[(straddling >= start) & (straddling < start + len(windows))] - start
+        offsets = np.clip(edges - start, 0, len(windows))
+        yield np.delete(windows, skipped), offsets - np.searchsorted(skipped, offsets)
 
 
 def _has_letter(texts: pa.Array) -> pa.Array:
@@ -160,8 +169,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         groups = rows.filter(_has_letter(batch["text"])).group_by(["lang", "held_back"], use_threads=False)
         for group in groups.aggregate([("row", "list")]).to_pylist():
             texts = batch["text"].take(group["row_list"])
-            for part in text_slices(texts, 4 * 2**20):
-                ngrams, counts = pc.value_counts(pa.array(_ngrams(texts[part])[0].view(np.int64))).flatten()
+            for strip, _ in chain.from_iterable(_ngrams(texts[part]) for part in text_slices(texts)):
+                ngrams, counts = pc.value_counts(pa.array(strip.view(np.int64))).flatten()
                 labels = {name: pa.repeat(group[name], len(counts)) for name in ("lang", "held_back")}
                 yield pa.record_batch({**labels, "ngram": ngrams, "n": counts})
 

@@ -92,5 +92,8 @@ def block_keys(shingles: np.ndarray, band: int) -> np.ndarray:
 def _folded(sets: list[np.ndarray]) -> np.ndarray:
     """The sketches folded to a common width, one row of 64-bit words each."""
     width = max(64, FOLDED_BITS_PER_SHINGLE << max(map(len, sets)).bit_length())
-    flips = (np.bincount(shingles.view(np.int64) & (width - 1), minlength=width) for shingles in sets)
-    return np.stack([np.packbits(counts.astype(np.uint8) & 1) for counts in flips]).view(np.uint64)
+    sketches = np.zeros((len(sets), width // 64), np.uint64)
+    for sketch, shingles in zip(sketches, sets, strict=True):
+        word, bit = np.divmod(shingles % np.uint64(width), np.uint64(64))
+        np.bitwise_xor.at(sketch, word, np.uint64(1) << bit)
+    return sketches

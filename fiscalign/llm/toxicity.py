@@ -93,15 +93,19 @@ def _columns(histogram: pa.Table) -> list[np.ndarray]:
 
 
 def _fit_line(logits: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Platt scaling. Its prior leaves the logit as it is but for a lean towards clean, which decides when data are few.
-
-    Each step is scaled by a fixed bound on the curvature, so none overshoots.
-    """
+    """Platt scaling by Newton's method. With few examples, a prior keeps the logit as it is, leaning towards clean."""
     inputs, prior = np.column_stack([logits, np.ones(len(logits))]), np.array([1.0, -0.5])
-    curvature = inputs.T * counts @ inputs / 4 + np.eye(2)
+
+    def loss(line: np.ndarray) -> float:
+        return counts @ np.logaddexp(0, (1 - 2 * toxic) * (inputs @ line)) + ((line - prior) ** 2).sum() / 2
+
     line, step = prior, np.inf
     while np.abs(step).max() > 1e-7:
-        step = np.linalg.solve(curvature, inputs.T @ (counts * (sigmoid(inputs @ line) - toxic)) + line - prior)
+        chances = sigmoid(inputs @ line)
+        curvature = inputs.T * (counts * chances * (1 - chances)) @ inputs + np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (counts * (chances - toxic)) + line - prior)
+        while loss(line - step) > loss(line):
+            step /= 2
         line = line - step
     return float(line[0]), float(line[1])
 

@@ -2,6 +2,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,13 @@ def test_cross_entropy_equals_a_plain_kneser_ney_model(spark, model):
         assert row.cross_entropy == pytest.approx(min(expected.values()))
 
 
+def test_strips_do_not_change_a_measure(model, monkeypatch):
+    texts = pa.array([prose(1), "", "k", None, "😀 " + prose(2, 30, "xb")])
+    whole = model.measure(texts).field("cross_entropy").to_pylist()
+    monkeypatch.setattr("fiscalign.llm.language.UNITS_AT_ONCE", 2)
+    assert model.measure(texts).field("cross_entropy").to_pylist() == pytest.approx(whole)
+
+
 def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
     pruned = fit_language_model(documents(spark, TRAINING, "lang string"), max_ngrams=600)
     assert sum(len(characters.ngrams) for characters in pruned.languages.values()) <= 600

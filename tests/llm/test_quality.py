@@ -3,7 +3,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fiscalign.llm.quality import ABSTAIN, BAD, GOOD, LabelModel, fit_quality_model, score_quality
+from fiscalign.llm.queries import document_quality
 from tests.llm.corpus import documents, prose, sample_table, with_clashing_columns
+from tests.support import sample_folder
 
 
 @pytest.fixture(scope="module")
@@ -21,8 +23,8 @@ def test_label_model_recovers_accuracies_without_labels():
     assert fitted.accuracies() == pytest.approx(accuracies, abs=0.02)
 
 
-def test_agrees_with_labels_that_it_never_saw(spark, model):
-    scored = score_quality(sample_table(spark, "documents"), model).join(sample_table(spark, "labels"), "doc_id")
+def test_agrees_with_labels_that_it_never_saw(spark):
+    scored = document_quality(spark, sample_folder()).join(sample_table(spark, "labels"), "doc_id")
     called_good = dict(scored.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert called_good[1] > 0.95 and called_good[0] < 0.25
 

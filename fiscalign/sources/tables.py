@@ -115,6 +115,7 @@ class StoredTable:
             (self._work / "renames.json").create_text(json.dumps(renames, default=SharedPath.qualified))
             self._finish_renames()
         finally:
+            # An interrupt among the renames would leave other tools without a table, so they get a second try.
             self._finish_renames()
 
     def _finish_renames(self) -> None:

@@ -169,7 +169,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         groups = rows.filter(_has_letter(batch["text"])).group_by(["lang", "held_back"], use_threads=False)
         for group in groups.aggregate([("row", "list")]).to_pylist():
             texts = batch["text"].take(group["row_list"])
-            for strip, _ in chain.from_iterable(_ngrams(texts[part]) for part in text_slices(texts)):
+            for strip, _ in chain.from_iterable(_ngrams(texts[part]) for part in text_slices(texts, UNITS_AT_ONCE)):
                 ngrams, counts = pc.value_counts(pa.array(strip.view(np.int64))).flatten()
                 labels = {name: pa.repeat(group[name], len(counts)) for name in ("lang", "held_back")}
                 yield pa.record_batch({**labels, "ngram": ngrams, "n": counts})

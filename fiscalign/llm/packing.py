@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalign.llm.arrays import as_lists, mix, offsets_of, owners, ranges, run_offsets, text_slices
+from fiscalign.llm.arrays import as_lists, cut, mix, offsets_of, owners, ranges, run_offsets, text_slices
 from fiscalign.llm.frames import uniform
 from fiscalign.llm.tokens import Encoder, read_tokenizer, shared_encoder
 from fiscalign.sources.scratch import materialize
@@ -24,7 +24,8 @@ from fiscalign.sources.scratch import materialize
 # The usual BM25 constants: saturation of repeats, and the weight of a document's length.
 K1 = 1.2
 B = 0.75
-SLICE_BYTES = 16 * 2**20
+SLICE_BYTES = 8 * 2**20
+TOKENS_AT_ONCE = 2**19
 TOKENIZED = "doc_id long, repeat long, ids binary, term long, n_docs long, n_tokens long"
 SEQUENCES = (
     "sequence_id long, n_tokens long, input_ids binary,"
@@ -137,12 +138,15 @@ def _tokenize(
     hash_rank = np.argsort(by_hash).astype(id_type)
     names = [field.split()[0] for field in TOKENIZED.split(",")]
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], SLICE_BYTES)):
-        ids, offsets = encoder().encode(rows["text"])
-        ids, offsets = np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
-        holders += np.bincount(_postings(ids, offsets, n_terms)[0], minlength=n_terms)
-        term = by_hash[np.minimum.reduceat(hash_rank[ids], offsets[:-1])]
-        values = [_as_binary(ids, offsets), term, np.zeros(len(rows), np.int64), np.diff(offsets)]
-        yield pa.record_batch([rows["doc_id"], _repeat_numbers(rows["doc_id"]), *values], names)
+        encoded, repeats = encoder().encode(rows["text"]), _repeat_numbers(rows["doc_id"])
+        for part in cut(np.diff(encoded.offsets), TOKENS_AT_ONCE):
+            ends = offsets_of(np.diff(encoded[part].offsets))
+            ids = np.insert(encoded[part].flatten().to_numpy().astype(id_type), ends[1:], end_id)
+            offsets = ends + np.arange(len(ends))
+            holders += np.bincount(_postings(ids, offsets, n_terms)[0], minlength=n_terms)
+            term = by_hash[np.minimum.reduceat(hash_rank[ids], offsets[:-1])]
+            values = [_as_binary(ids, offsets), term, np.zeros_like(term), np.diff(offsets)]
+            yield pa.record_batch([rows["doc_id"][part], repeats[part], *values], names)
     held = np.flatnonzero(holders)
     zeros = np.zeros_like(held)
     yield pa.record_batch([zeros, zeros, pa.nulls(len(held), pa.binary()), held, holders[held], zeros], names)

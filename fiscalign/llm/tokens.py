@@ -50,10 +50,9 @@ class Encoder:
         self._spelling = {ord(letter): self._spell(letter) for letter in LETTERS}
         self._by_word = self._encode_by_word(pa.array([PROBE])) == self._encode_whole(pa.array([PROBE]))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their offsets. A null text has none."""
-        ids = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts.fill_null(""))
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """A list of ids for each text. A null text has none."""
+        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts.fill_null(""))
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         encode = partial(self.tokenizer.encode, add_special_tokens=False)

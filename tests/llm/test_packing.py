@@ -1,6 +1,5 @@
 import zlib
 from collections import Counter, defaultdict
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +29,7 @@ def ids_of(encoder: Encoder, text: str | None) -> list[int]:
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1, max_size=5))
 def test_encoder_gives_the_tokenizers_own_ids(encoders, texts):
     for encoder in encoders:
-        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-        found = [ids[start:end].tolist() for start, end in pairwise(offsets)]
-        assert found == [ids_of(encoder, text) for text in texts]
+        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [ids_of(encoder, text) for text in texts]
 
 
 def test_pieces_tile_both_the_documents_and_the_sequences(spark, encoders):

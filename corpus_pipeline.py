@@ -7,9 +7,12 @@ length are processed whole.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fiscalign import build_session
 from fiscalign.llm.decontamination import drop_contaminated
 from fiscalign.llm.language import drop_unidentified, fit_language_model
 from fiscalign.llm.near_duplicates import drop_near_duplicates
@@ -80,3 +83,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             draft.rename(result)
         docs = spark.read.parquet(str(result))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds documents and benchmark as Parquet")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="where each stage's result is stored")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.output)

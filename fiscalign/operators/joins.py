@@ -62,7 +62,8 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     picks alike.
     """
     salts = _salts(rows, on)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts).cast("int"))
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts).cast("int")
+    salted = rows.withColumn("salt", F.when(salts > 1, spread).otherwise(0))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*on, "salt"], how).drop("salt")
 

@@ -1,39 +1,29 @@
 """An exact Jaccard self-join on word shingles, by pigeonhole on parity sketches: as pairs or as connected groups.
 
-1. Texts with equal sets are represented by one of them, and the sketch blocks that many texts share are counted.
-2. Similar sets differ in at most ``d`` blocks. With all blocks in one order, common ones last, they therefore agree in
-   one of each set's first ``d + 1``. Only those are joined, per size band.
-3. The texts that agree in a block form a neighbourhood, named by a pivot among them. Blocks with the same pivot share
-   a neighbourhood, so a set travels to a few of them, not to one per block, and no list of candidates is made.
-4. Within a neighbourhood, pairs are filtered by Hamming distance and verified on their sets, unless already connected.
+The sketches put texts into neighbourhoods, which are cut into tiles of bounded size. Within a tile, pairs are filtered
+by Hamming distance and verified on their sets. Results are exact at any threshold, but below about 0.7 too many blocks
+may differ for the sketches to keep unrelated texts apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fiscalign.llm.arrays import as_lists, look_up, mix, run_offsets, text_slices
+from fiscalign.llm.arrays import text_slices
 from fiscalign.llm.components import connected_components
-from fiscalign.llm.frames import most_frequent, one_row_per_id, spare_name
-from fiscalign.llm.parity import Similarity, block_keys
+from fiscalign.llm.frames import one_row_per_id, spare_name
+from fiscalign.llm.neighbourhoods import find_neighbourhoods
+from fiscalign.llm.parity import Similarity
 from fiscalign.operators.joins import broadcast_if_small, for_skewed_join
 from fiscalign.sources.scratch import materialize
 
-# These steer the work and never the result. A block is common if it recurs so often within one slice of texts.
-SLICE_BYTES = 16 * 2**20
-COMMON_FROM = 3
-MAX_COMMON_BLOCKS = 1_000_000
-SHINGLES_PER_BUCKET = 4_000_000
 # A large neighbourhood is cut into about this many chunks, as far as the sizes of a chunk allow.
 CHUNKS = 32
 MIN_CHUNK_SETS = 96
@@ -41,13 +31,6 @@ MAX_CHUNK_SETS = 4096
 MAX_CHUNK_SHINGLES = 2_000_000
 
 
-@dataclass(frozen=True)
-class _CommonBlocks:
-    keys: np.ndarray
-    counts: np.ndarray
-    pivots: np.ndarray
-
-
 def similar_groups(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -88,10 +71,8 @@ class _Join:
             raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
         self._rule = rule = Similarity(Fraction(threshold).limit_denominator(10**6), shingle_words)
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        fields = "doc_id long, n long, digest binary, key long"
-        census = materialize(texts.mapInArrow(partial(_take_census, rule), fields))
-        self.classes = materialize(_classes_of_equal_sets(census.where("key IS NULL")))
-        self.members = _neighbourhoods(texts, self.classes, _common_blocks(census.where("key IS NOT NULL")), rule)
+        self.classes, members = find_neighbourhoods(texts, rule)
+        self.members = materialize(_with_chunks(materialize(members)))
         needed = texts.join(broadcast_if_small(self.members.select("doc_id").distinct()), "doc_id", "left_semi")
         self._sets = materialize(needed.mapInArrow(partial(_list_sets, rule), "doc_id long, shingles binary"))
 
@@ -116,39 +97,13 @@ def _similar_groups(docs: DataFrame, threshold: float, shingle_words: int) -> Da
     return groups if open_tiles is None else _relabel(groups, merges(open_tiles))
 
 
-def _classes_of_equal_sets(sets: DataFrame) -> DataFrame:
-    copied = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("digest").alias("copies"))
-    joined = sets.join(for_skewed_join(copied.where("copies > 1")), "digest", "left")
-    return joined.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
-
-
-def _common_blocks(counts: DataFrame) -> _CommonBlocks:
-    totals = counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("doc_id").alias("pivot"))
-    table = most_frequent(totals, MAX_COMMON_BLOCKS).toArrow().sort_by("key")
-    return _CommonBlocks(*(table[name].to_numpy() for name in ("key", "n", "pivot")))
-
-
-def _neighbourhoods(texts: DataFrame, classes: DataFrame, common: _CommonBlocks, rule: Similarity) -> DataFrame:
-    """``pivot``, ``doc_id``, ``component_id`` and the neighbourhood's number of ``chunks``, for distinct sets."""
-    total = classes.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(total // SHINGLES_PER_BUCKET, 4 * texts.sparkSession.sparkContext.defaultParallelism)
-    fields = "bucket long, has_pivots boolean, keys array<long>, doc_ids array<long>"
-    agreeing = (
-        texts.dropna()
-        .mapInArrow(partial(_deal_blocks, rule, common, buckets), fields)
-        .groupBy("bucket")
-        .applyInArrow(_match_blocks, "pivot long, doc_id long")
-    )
-    holders = materialize(agreeing.distinct().join(classes.where("doc_id = component_id"), "doc_id"))
-    # Near copies make many overlapping neighbourhoods. Each joins the first one that its own pivot is a member of.
-    homes = holders.groupBy(F.col("doc_id").alias("pivot")).agg(F.min("pivot").alias("home"))
-    moved = holders.join(for_skewed_join(homes), "pivot", "left").withColumn("pivot", F.coalesce("home", "pivot"))
-    members = materialize(moved.drop("home").distinct())
+def _with_chunks(members: DataFrame) -> DataFrame:
+    """The members that have company, each with the number of ``chunks`` of its neighbourhood."""
     n_sets = F.count("*")
     sets_per_chunk = F.least(F.greatest(n_sets / CHUNKS, F.lit(MIN_CHUNK_SETS)), F.lit(MAX_CHUNK_SETS))
     chunks = F.ceil(F.greatest(n_sets / sets_per_chunk, F.sum("n_shingles") / MAX_CHUNK_SHINGLES))
     sizes = members.groupBy("pivot").agg(n_sets.alias("n_sets"), chunks.alias("chunks")).where("n_sets > 1")
-    return materialize(members.join(for_skewed_join(sizes), "pivot").drop("n_sets", "n_shingles"))
+    return members.join(for_skewed_join(sizes), "pivot").drop("n_sets", "n_shingles")
 
 
 def _tiles_of_chunks(members: DataFrame) -> DataFrame:
@@ -195,76 +150,6 @@ def _relabel(rows: DataFrame, merge: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component", "component_id")).drop("node", "component")
 
 
-def _take_census(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per text with its set's size and digest, and a row per common block with its count and smallest id."""
-    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], SLICE_BYTES)):
-        sizes, digests, blocks = [], [], []
-        for doc_id, shingles in zip(rows["doc_id"].to_pylist(), rule.shingle_sets(rows["text"]), strict=True):
-            can_link = doc_id is not None and len(shingles) > 0
-            sizes.append(len(shingles))
-            digests.append(xxhash.xxh3_128_digest(shingles) if can_link else None)
-            if can_link:
-                blocks += [(doc_id, block_keys(shingles, band)) for band in rule.bands(len(shingles))]
-        digests, no_keys = pa.array(digests, pa.binary()), pa.nulls(len(rows), pa.int64())
-        yield pa.record_batch({"doc_id": rows["doc_id"], "n": sizes, "digest": digests, "key": no_keys})
-
-        doc_ids, keys = _flatten(blocks)
-        ordered = np.sort(keys)
-        later = ordered[COMMON_FROM - 1 :]
-        is_common = pc.is_in(keys, pa.array(later[later == ordered[: len(later)]]))
-        common = pa.table({"doc_id": doc_ids, "key": keys}).filter(is_common).group_by("key", use_threads=False)
-        for found in common.aggregate([("doc_id", "min"), ("doc_id", "count")]).to_batches():
-            columns = [found["doc_id_min"], found["doc_id_count"], pa.nulls(len(found), pa.binary()), found["key"]]
-            yield pa.record_batch(columns, ["doc_id", "n", "digest", "key"])
-
-
-def _deal_blocks(
-    rule: Similarity, common: _CommonBlocks, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each set's first blocks, packed per bucket. A common block's pivot is known, so its holders need not meet."""
-    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], SLICE_BYTES)):
-        rare, known = [], []
-        for doc_id, shingles in zip(rows["doc_id"].to_pylist(), rule.shingle_sets(rows["text"]), strict=True):
-            needed = rule.blocks_needed(len(shingles))
-            for band in rule.bands(len(shingles)) if len(shingles) else ():
-                keys = block_keys(shingles, band)
-                counts = look_up(common.keys, common.counts, keys, 0)
-                chosen = keys[counts == 0][:needed].copy()
-                rare.append((doc_id, chosen))
-                if len(chosen) < needed:
-                    further = keys[np.argsort(counts, kind="stable")[len(chosen) : needed]]
-                    known.append((doc_id, np.unique(look_up(common.keys, common.pivots, further, 0))))
-                if len(keys) < needed:
-                    # Empty blocks come last of all, and one key stands for those of a band.
-                    rare.append((doc_id, np.array([-band])))
-        for has_pivots, (doc_ids, keys) in ((False, _flatten(rare)), (True, _flatten(known))):
-            bucket = mix((doc_ids if has_pivots else keys).view(np.uint64)) % np.uint64(buckets)
-            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-            offsets = run_offsets(bucket[order])
-            packs = {
-                "bucket": bucket[order[offsets[:-1]]].view(np.int64),
-                "has_pivots": np.full(len(offsets) - 1, has_pivots),
-                "keys": as_lists(keys[order], offsets),
-                "doc_ids": as_lists(doc_ids[order], offsets),
-            }
-            yield pa.record_batch(packs)
-
-
-def _match_blocks(packs: pa.Table) -> pa.Table:
-    """The distinct (pivot, holder) pairs of one bucket. A rare block's pivot is its smallest holder."""
-    keys, doc_ids = (pc.list_flatten(packs[name]).to_numpy() for name in ("keys", "doc_ids"))
-    known = np.repeat(packs["has_pivots"].to_numpy(), pc.list_value_length(packs["keys"]).to_numpy())
-    order = np.flatnonzero(~known)[np.argsort(keys[~known])]
-    holders, offsets = doc_ids[order], run_offsets(keys[order])
-    sizes = np.diff(offsets)
-    pivots = np.repeat(np.minimum.reduceat(holders, offsets[:-1])[sizes > 1], sizes[sizes > 1])
-    pairs = {
-        "pivot": np.concatenate([pivots, keys[known]]),
-        "doc_id": np.concatenate([holders[np.repeat(sizes > 1, sizes)], doc_ids[known]]),
-    }
-    return pa.table(pairs).group_by(list(pairs), use_threads=False).aggregate([])
-
-
 def _list_sets(rule: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         sets = [shingles.tobytes() for shingles in rule.shingle_sets(rows["text"])]
@@ -285,9 +170,3 @@ def _list_links(rule: Similarity, tile: pa.Table, sets: list[np.ndarray]) -> pa.
     ids = tile["doc_id"].to_numpy()
     rows = [(*sorted(ids[[a, b]]), n, len(sets[a]) + len(sets[b]) - n) for a, b, n in rule.links(sets, ids)]
     return pa.table(list(np.array(rows, np.int64).reshape(-1, 4).T), ["doc_id", "other_id", "n_shared", "n_union"])
-
-
-def _flatten(keys_by_doc: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    doc_ids = np.array([doc_id for doc_id, _ in keys_by_doc], np.int64)
-    keys = [keys for _, keys in keys_by_doc]
-    return np.repeat(doc_ids, list(map(len, keys))), np.concatenate([np.empty(0, np.int64), *keys])

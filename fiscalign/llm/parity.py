@@ -45,16 +45,19 @@ class Similarity:
     def bands(self, size: int) -> range:
         """The size bands of a set and of its smaller partners. In band ``b`` a sketch is cut into ``2**b`` blocks.
 
-        That is two to four times as many as are needed: enough to pass over common ones, and few enough that the
-        needed ones hold several shingles each, which unrelated texts hardly ever share.
+        That is two to four times as many as can differ: enough to pass over common ones, and few enough that the
+        chosen ones hold several shingles each, which unrelated texts hardly ever share.
         """
-        smallest = -(-size * self.threshold.numerator // self.threshold.denominator)
-        lowest, own = (max(self.blocks_needed(n).bit_length() + 1, LOWEST_BAND) for n in (smallest, size))
-        return range(lowest, own + 1)
+        lowest, own = (self._differing(n).bit_length() + 1 for n in (self._smallest_partner(size), size))
+        return range(max(lowest, LOWEST_BAND), max(own, LOWEST_BAND) + 1)
 
-    def blocks_needed(self, size: int) -> int:
-        """One more than the blocks in which a set can differ from a similar one."""
-        return size * (self.threshold.denominator - self.threshold.numerator) // self.threshold.numerator + 1
+    def blocks_offered(self, size: int) -> int:
+        """How many of its first blocks a set offers to the join: all that can differ, and a quarter more."""
+        return self._differing(size) + self._differing(size) // 4 + 1
+
+    def blocks_agreeing(self, size: int) -> int:
+        """How many offered blocks a set has in common, at least, with each similar one."""
+        return self._differing(self._smallest_partner(size)) // 4 + 1
 
     def allows(self, difference: np.ndarray | int, total_size: np.ndarray | int) -> np.ndarray | bool:
         """Whether two sets with this symmetric difference and sum of sizes are similar."""
@@ -77,6 +80,13 @@ class Similarity:
                     if self.allows(len(both) - 2 * shared, len(both)):
                         yield one, other, shared
 
+    def _differing(self, size: int) -> int:
+        """In how many shingles, and so blocks, a set can differ from a similar one."""
+        return size * (self.threshold.denominator - self.threshold.numerator) // self.threshold.numerator
+
+    def _smallest_partner(self, size: int) -> int:
+        return -(-size * self.threshold.numerator // self.threshold.denominator)
+
 
 def block_keys(shingles: np.ndarray, band: int) -> np.ndarray:
     """Sorted keys of the blocks that have a bit set, when the sketch is cut into ``2**band`` blocks.

@@ -1,12 +1,14 @@
 import random
 import re
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
-from fiscalign.llm import near_duplicates
+from fiscalign.llm import near_duplicates, neighbourhoods
 from fiscalign.llm.components import connected_components
 from fiscalign.llm.near_duplicates import drop_near_duplicates, similar_groups, similar_pairs
+from fiscalign.llm.parity import Similarity
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -69,6 +71,20 @@ def test_a_large_group_is_cut_into_chunks_and_loses_no_link(at_scale, monkeypatc
     assert_same_rows(similar_pairs(documents(at_scale, rows)), copies + links)
 
 
+def test_a_shared_passage_makes_no_neighbours_even_if_the_census_misses_it(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "MAX_COMMON_BLOCKS", 0)
+    texts = [f"{prose(seed, 400)} {prose('passage', 100)}" for seed in range(300)]
+    docs = documents(spark, enumerate([*texts, texts[7] + " more"]))
+    _, members = neighbourhoods.find_neighbourhoods(docs, Similarity(Fraction(4, 5), 5))
+    assert {row.doc_id for row in members.collect()} == {7, 300}
+
+
+def test_sets_as_far_apart_as_the_threshold_allows_link_at_every_size(spark):
+    sizes = range(1, 140)
+    rows = [(10 * n + share, numbered(1000 * n, 1000 * n + share * n + 4)) for n in sizes for share in (4, 5)]
+    assert_same_rows(similar_pairs(documents(spark, rows)), [(10 * n + 4, 10 * n + 5, 4 * n, 5 * n) for n in sizes])
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     long_text = prose("long", 300_000)
     texts = [None, None, "", " \n", "One two", "ONE\ttwo\x0b", "two one", "É", "é", "a\xa0b", "a b"]

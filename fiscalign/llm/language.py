@@ -88,11 +88,13 @@ class LanguageModel:
             n_chars += np.diff(offsets)
             for column, model in enumerate(self.languages.values()):
                 bits[:, column] -= segment_sums(np.log2(model.probabilities(distinct))[positions], offsets)
-        unknown = ~_has_letter(texts).to_numpy(zero_copy_only=False) | (not self.languages)
+        has_letter = _has_letter(texts)
+        unknown = ~has_letter.to_numpy(zero_copy_only=False) | (not self.languages)
         names = pa.array([*self.languages, UNDETERMINED])
         fields = {
             "lang_pred": names.take(np.where(unknown, len(names) - 1, bits.argmin(axis=1))),
             "cross_entropy": pa.array(bits.min(axis=1) / n_chars, mask=unknown),
+            "has_letter": has_letter,
             "n_chars": pa.array(n_chars),
             "gaps": pa.array(list(bits - bits.min(axis=1, keepdims=True))),
         }
@@ -123,8 +125,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred``, its probability ``score``, ``cross_entropy`` in bits, and ``rejected``.
 
     The whole text is scored, and nothing else. Of languages that tie, the first by name wins. A text is rejected if
-    even the best model finds it unusually surprising. One that is null or has no letter, and any text if no language
-    was learned, is ``und`` with score 0 and is rejected. Repeated rows get the same answer; other columns are ignored.
+    even the best model finds it unusually surprising. One that is null or has no letter is ``und`` with score 0 and is
+    rejected. If no language was learned, all others are ``und`` too, but stay. Repeated rows get the same answer; other
+    columns are ignored.
     """
     measured = docs.select("doc_id", _measure(model).alias("measure"))
     measure = F.col("measure")
@@ -226,7 +229,7 @@ def _calibrate(model: LanguageModel, held_back: DataFrame, false_rejection_rate:
 
 
 def _measure(model: LanguageModel) -> Column:
-    fields = "lang_pred string, cross_entropy double, n_chars long, gaps array<double>"
+    fields = "lang_pred string, cross_entropy double, has_letter boolean, n_chars long, gaps array<double>"
     return text_function(model.measure, fields)("text")
 
 
@@ -242,4 +245,4 @@ def _excess(measure: Column, model: LanguageModel) -> Column:
 
 
 def _is_rejected(measure: Column, model: LanguageModel) -> Column:
-    return measure.cross_entropy.isNull() | (_excess(measure, model) > model.max_excess).eqNullSafe(True)
+    return ~measure.has_letter | (_excess(measure, model) > model.max_excess).eqNullSafe(True)

@@ -93,7 +93,8 @@ def test_a_tie_goes_to_the_first_name(spark):
 def test_empty_tables(spark, model):
     empty = documents(spark, [], "lang string")
     assert identify_languages(empty, model).collect() == []
-    assert identify_languages(documents(spark, [(1, "words")]), fit_language_model(empty)).first().lang_pred == "und"
+    unjudged = identify_languages(documents(spark, [(1, "words")]), fit_language_model(empty)).first()
+    assert (unjudged.lang_pred, unjudged.rejected) == ("und", False)
 
 
 def test_held_out_accuracy_on_the_sample(spark):

@@ -1,4 +1,4 @@
-"""A small convolutional text classifier: hashed embeddings, filters of several widths, max pooling, one logit."""
+"""A small convolutional text classifier: hashed embeddings, filters of several widths, k-max pooling, one logit."""
 
 from __future__ import annotations
 
@@ -14,7 +14,11 @@ from fiscalign.llm.arrays import Words, hash_strings, sigmoid, text_slices
 BUCKETS = 2**19
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
+# Blank words around a text let its first and last word take every place in a filter.
+MARGIN = max(WIDTHS) - 1
 FILTERS_PER_WIDTH = 8
+# Pooling keeps this many maxima per filter, which tells one ambiguous word from repeated abuse.
+PEAKS = 4
 # A word's vector is the sum of those of the word and of these prefixes, which its inflections share.
 PREFIXES = (3, 5, 7)
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’¡¿…"
@@ -22,7 +26,7 @@ WORDS_AT_ONCE = 2**14
 EPOCHS = 3
 MIN_STEPS = 2000
 LEARNING_RATE = 0.05
-EMBEDDING_RATE = 0.01
+EMBEDDING_RATE = 0.03
 
 
 def hash_words(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -42,7 +46,7 @@ class Network:
         self.embeddings = np.zeros((BUCKETS, DIMENSIONS), np.float32)
         self.filters = (random.normal(0, 0.2, self.reach.shape) * self.reach).astype(np.float32)
         self.filter_biases = np.zeros(len(widths), np.float32)
-        self.output = np.zeros(len(widths), np.float32)
+        self.output = np.zeros((PEAKS, len(widths)), np.float32)
         self.bias = np.zeros(1, np.float32)
 
     @classmethod
@@ -69,30 +73,34 @@ class Network:
         words = Words.of(texts)
         vectors = self.embeddings[_buckets(words.vocabulary).T].sum(axis=0)
         pooled = [self._pool(vectors[words.codes[start:end]])[0] for start, end in pairwise(words.offsets)]
-        return pa.array((np.array(pooled) * self.output).sum(axis=1, dtype=np.float64) + self.bias)
+        return pa.array((np.array(pooled) * self.output).sum(axis=(1, 2), dtype=np.float64) + self.bias)
 
     def _pool(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each filter's highest rectified response, the word at which it occurs, and all windows of the text."""
-        padded = np.concatenate([vectors, np.zeros((max(WIDTHS), DIMENSIONS), np.float32)])
-        windows = np.ndarray((len(vectors) + 1, self.filters.shape[1]), np.float32, padded, strides=padded.strides)
-        highest, places = np.full(len(self.filters), -np.inf, np.float32), np.zeros(len(self.filters), np.intp)
+        """Each filter's highest rectified responses, the windows at which they occur, and all windows of the text."""
+        padded = np.zeros((MARGIN + len(vectors) + MARGIN + PEAKS, DIMENSIONS), np.float32)
+        padded[MARGIN : MARGIN + len(vectors)] = vectors
+        windows = np.ndarray((len(padded) - MARGIN, self.filters.shape[1]), np.float32, padded, strides=padded.strides)
+        peaks, places, filters = [], [], np.arange(len(self.filters))
         for start in range(0, len(windows), WORDS_AT_ONCE):
             responses = self.filters @ windows[start : start + WORDS_AT_ONCE].copy().T
-            peaks = responses.max(axis=1)
-            places = np.where(peaks > highest, start + responses.argmax(axis=1), places)
-            highest = np.maximum(highest, peaks)
-        return np.maximum(highest + self.filter_biases, 0), places, windows
+            for _ in range(PEAKS):
+                place = responses.argmax(axis=1)
+                peaks.append(responses[filters, place])
+                places.append(start + place)
+                responses[filters, place] = -np.inf
+        highest = np.argsort(np.negative(peaks), axis=0, kind="stable")[:PEAKS], filters
+        return np.maximum(np.array(peaks)[highest] + self.filter_biases, 0), np.array(places)[highest], windows
 
     def _learn(self, buckets: np.ndarray, label: int) -> list[np.ndarray]:
         """Move the embeddings under the winning windows, and return the gradients of the dense layers."""
         pooled, places, windows = self._pool(self.embeddings.take(buckets.T, axis=0).sum(axis=0))
-        error = sigmoid(pooled @ self.output + self.bias) - np.float32(label)
-        by_filter = error * self.output * (pooled > 0)
-        by_word = (by_filter[:, None] * self.filters).reshape(-1, DIMENSIONS)
-        words = (places[:, None] + np.arange(max(WIDTHS))).ravel()
-        real = words < len(buckets)
+        error = sigmoid((pooled * self.output).sum() + self.bias) - np.float32(label)
+        by_peak = (error * self.output * (pooled > 0))[..., None]
+        by_word = (by_peak * self.filters).reshape(-1, DIMENSIONS)
+        words = (places[..., None] + np.arange(max(WIDTHS))).ravel() - MARGIN
+        real = (words >= 0) & (words < len(buckets))
         np.subtract.at(self.embeddings, buckets[words[real]], EMBEDDING_RATE * by_word[real, None])
-        return [by_filter[:, None] * windows[places] * self.reach, by_filter, error * pooled, error]
+        return [(by_peak * windows[places]).sum(axis=0) * self.reach, by_peak.sum(axis=(0, 2)), error * pooled, error]
 
 
 def _buckets(vocabulary: pa.Array) -> np.ndarray:

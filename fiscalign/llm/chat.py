@@ -8,20 +8,20 @@ backslashes already between the two get one more, so no content can pose as a ma
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from fiscalign.llm.arrays import text_slices
+from fiscalign.llm.frames import once_per_worker
+from fiscalign.llm.offsets import OffsetTokenizer, offset_tokenizer
 from fiscalign.llm.tokens import read_tokenizer
 from fiscalign.operators.joins import broadcast_if_small
 
@@ -53,13 +53,9 @@ def parse_turns(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(said)) for role, said in TURN.findall(text)]
 
 
-def chat_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer with the three marks as special tokens; those that it lacks get the next free ids."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([START, SEPARATOR, END])
-    return tokenizer
+def chat_tokenizer(spark: SparkSession, path: str) -> Callable[[], OffsetTokenizer]:
+    """A function that gives tasks the tokenizer in a JSON or rank file, with the three marks as special tokens."""
+    return once_per_worker(spark, offset_tokenizer, read_tokenizer(path), (START, SEPARATOR, END))
 
 
 def format_conversations(
@@ -85,7 +81,8 @@ def format_conversations(
     )
     turn_range = F.coalesce(F.width_bucket("turn", "first", F.col("last") + 1.0, "n_ranges"), F.col("n_ranges") + 1)
     ranged = turns.join(broadcast_if_small(extents.where("n_ranges > 1")), F.expr("conv_id <=> long_id"), "left")
-    encode = partial(_encode_all, read_tokenizer(tokenizer_path), frozenset(trained_roles), train_on_end, part_chars)
+    tokenizer = chat_tokenizer(turns.sparkSession, tokenizer_path)
+    encode = partial(_encode_all, tokenizer, frozenset(trained_roles), train_on_end, part_chars)
     return (
         ranged.select("conv_id", turn_range.alias("range"), "turn", "role", "text")
         .repartition("conv_id", "range")
@@ -96,16 +93,19 @@ def format_conversations(
 
 
 def _encode_all(
-    definition: str, trained_roles: frozenset, train_on_end: bool, part_chars: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: Callable[[], OffsetTokenizer],
+    trained_roles: frozenset,
+    train_on_end: bool,
+    part_chars: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer, examples, size = None, [], 0
+    examples, size = [], 0
     rows = (row for batch in batches for part in text_slices(batch["text"]) for row in batch[part].to_pylist())
     for (conv_id, turn_range), turns in groupby(rows, itemgetter("conv_id", "range")):
-        tokenizer = tokenizer or chat_tokenizer(definition)
         for number, part in enumerate(_parts(turns, part_chars)):
             text, spans = _render(part, trained_roles, train_on_end)
             place = {"conv_id": conv_id, "part": None if turn_range is None else (turn_range << 32) + number}
-            examples.append(place | _encode(tokenizer, text, spans))
+            examples.append(place | _encode(tokenizer(), text, spans))
             size += len(text)
             if size >= BATCH_CHARS:
                 yield pa.RecordBatch.from_pylist(examples, EXAMPLES)
@@ -137,9 +137,9 @@ def _render(turns: list[dict], trained_roles: frozenset, train_on_end: bool) ->
     return "".join(rendered), spans
 
 
-def _encode(tokenizer: Tokenizer, text: str, spans: list[tuple[int, int]]) -> dict:
-    encoding = tokenizer.encode(text, add_special_tokens=False)
-    offsets, mask = encoding.offsets, np.zeros(len(encoding), bool)
+def _encode(tokenizer: OffsetTokenizer, text: str, spans: list[tuple[int, int]]) -> dict:
+    tokens = tokenizer.encode(text)
+    mask = np.zeros(len(tokens.ids), bool)
     for start, end in spans:
-        mask[bisect_right(offsets, start, key=itemgetter(1)) : bisect_left(offsets, end, key=itemgetter(0))] = True
-    return {"text": text, "input_ids": np.array(encoding.ids, np.int32), "loss_mask": mask}
+        mask[tokens.ends.searchsorted(start, "right") : tokens.starts.searchsorted(end, "left")] = True
+    return {"text": text, "input_ids": tokens.ids, "loss_mask": mask}

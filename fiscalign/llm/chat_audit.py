@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from hashlib import sha256
 from itertools import groupby, islice
@@ -12,11 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from fiscalign.llm.arrays import text_slices
 from fiscalign.llm.chat import chat_tokenizer, parse_turns, unescape
-from fiscalign.llm.tokens import read_tokenizer
+from fiscalign.llm.offsets import OffsetTokenizer
 
 COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens")
 DIGESTS = {"turns_sha256": "transcript", "loss_sha256": "loss_text"}
@@ -32,25 +31,24 @@ def summarize_examples(examples: DataFrame, tokenizer_path: str) -> DataFrame:
     ``loss_sha256`` covers the decoded and unescaped tokens under the mask. Only the parts of a very long conversation
     carry their text through the shuffle, and they stream through its digests one at a time.
     """
-    readings = examples.mapInArrow(partial(_read_all, read_tokenizer(tokenizer_path)), from_arrow_schema(READINGS))
+    tokenizer = chat_tokenizer(examples.sparkSession, tokenizer_path)
+    readings = examples.mapInArrow(partial(_read_all, tokenizer), from_arrow_schema(READINGS))
     in_order = readings.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return in_order.mapInArrow(_join_parts, from_arrow_schema(SUMMARIES))
 
 
-def _read_all(definition: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = None
+def _read_all(tokenizer: Callable[[], OffsetTokenizer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        tokenizer = tokenizer or chat_tokenizer(definition)
-        readings = [_read(tokenizer, example) for example in rows.to_struct_array()]
+        readings = [_read(tokenizer(), example) for example in rows.to_struct_array()]
         digested = [_summary([row]) if row["part"] is None else row for row in readings]
         yield pa.RecordBatch.from_pylist(digested, READINGS)
 
 
-def _read(tokenizer: Tokenizer, example: pa.StructScalar) -> dict:
+def _read(tokenizer: OffsetTokenizer, example: pa.StructScalar) -> dict:
     text, ids = example["text"].as_py(), example["input_ids"].values.to_numpy()
     mask = example["loss_mask"].values.to_numpy(zero_copy_only=False)
     spans = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
-    loss_text = "".join(unescape(tokenizer.decode(ids[start:end].tolist(), False)) for start, end in spans)
+    loss_text = "".join(unescape(tokenizer.decode(ids[start:end])) for start, end in spans)
     turns = parse_turns(text)
     return {
         "conv_id": example["conv_id"].as_py(),

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fiscalign.llm.arrays import offsets_of, text_slices
@@ -16,6 +17,8 @@ DRAWS = 2**52
 # More rows than needed contend for a sample, since copies count once.
 OVERSAMPLING = 10
 
+Built = TypeVar("Built")
+
 
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the columns, so a retried task draws the same."""
@@ -45,6 +48,19 @@ def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) ->
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
+def once_per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: object) -> Callable[[], Built]:
+    """A function that gives all tasks of a Python worker the same ``build(*arguments)``."""
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> Built:
+        # A worker keeps a broadcast's value between tasks and drops it when the job is gone.
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["arguments"])
+        return shared.value["built"]
+
+    return built
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share a ``doc_id``, keep the one with the longest text. Rows without an id all stay."""
     repeated = docs.groupBy("doc_id").agg(F.count("doc_id").alias("n")).where("n > 1").select("doc_id")

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fiscalign.llm.arrays import as_lists, cut, mix, offsets_of, owners, ranges, run_offsets, text_slices
-from fiscalign.llm.frames import uniform
-from fiscalign.llm.tokens import Encoder, read_tokenizer, shared_encoder
+from fiscalign.llm.frames import once_per_worker, uniform
+from fiscalign.llm.tokens import Encoder, read_tokenizer
 from fiscalign.sources.scratch import materialize
 
 # The usual BM25 constants: saturation of repeats, and the weight of a document's length.
@@ -64,7 +64,7 @@ def pack_documents(
     n_terms = max(Encoder(definition).n_ids, end_id + 1)
     id_type = np.dtype("<u2" if n_terms <= 2**16 else "<u4")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    tokenize = partial(_tokenize, shared_encoder(docs.sparkSession, definition), end_id, n_terms, id_type)
+    tokenize = partial(_tokenize, once_per_worker(docs.sparkSession, Encoder, definition), end_id, n_terms, id_type)
     tokenized = materialize(texts.mapInArrow(tokenize, TOKENIZED))
 
     # One row per token of the vocabulary at most, here and in the broadcast below.

@@ -27,7 +27,7 @@ from fiscalign.llm.warc import read_archives, write_archives
 from fiscalign.operators.joins import broadcast_if_small
 from fiscalign.sources.scratch import scratch_folder
 
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 # Copied passages go wherever they sit. A single stock phrase or short footer is no reason to change a document.

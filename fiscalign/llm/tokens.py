@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Callable
 from functools import partial
 from itertools import chain
 from operator import attrgetter
@@ -13,7 +12,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fiscalign.llm.arrays import Words, as_lists, offsets_of, text_slices
@@ -28,7 +26,7 @@ MAX_REMEMBERED_STEMS = 1_000_000
 
 
 def read_tokenizer(path: str) -> str:
-    """The definition in a ``tokenizers`` JSON file. A bare name is looked up in the folder ``TOKENIZER_DIR``."""
+    """The definition in a tokenizer's file. A bare name is looked up in the folder ``TOKENIZER_DIR``."""
     folder = "" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", "")
     return Path(folder, path).read_text(encoding="utf-8")
 
@@ -91,19 +89,6 @@ class Encoder:
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
 
 
-def shared_encoder(spark: SparkSession, definition: str) -> Callable[[], Encoder]:
-    """A function that gives all tasks of a Python worker the same encoder, with the words that it remembers."""
-    shared = spark.sparkContext.broadcast({"definition": definition})
-
-    def encoder() -> Encoder:
-        # A worker keeps a broadcast's value between tasks and drops it when the job is gone.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
-        return shared.value["encoder"]
-
-    return encoder
-
-
 def _joined(lists: pa.Array, picks: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One list for each segment of ``picks``: the picked lists end to end."""
     picked = lists.take(picks)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fiscalign.llm.packing import pack_documents, pieces_of
-from fiscalign.llm.queries import CHAT_TOKENIZER, PACKING_TOKENIZER, packed_pieces
+from fiscalign.llm.queries import PACKING_TOKENIZER, packed_pieces
 from fiscalign.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import documents, prose, sample_table, with_clashing_columns
 from tests.support import sample_folder
@@ -18,7 +18,7 @@ AWKWARD = [*"aZéÉßİΣσ9'.,!<|> \t\n\x1c\x85\xa0́क़😀", "'s", "'LL", "<|
 
 @pytest.fixture(scope="module")
 def encoders():
-    return [Encoder(read_tokenizer(name)) for name in (PACKING_TOKENIZER, CHAT_TOKENIZER)]
+    return [Encoder(read_tokenizer(name)) for name in (PACKING_TOKENIZER, "byte_bpe_50k.json")]
 
 
 def ids_of(encoder: Encoder, text: str | None) -> list[int]:

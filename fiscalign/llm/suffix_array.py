@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from fiscalign.llm.arrays import cut, ranges, run_offsets
@@ -33,32 +31,34 @@ class SuffixArray:
     def maximal_matches(self, pattern: np.ndarray, shortest: np.ndarray) -> np.ndarray:
         """Rows of (start in ``pattern``, start in the symbols, length) for all matches that cannot be extended.
 
-        A match that starts at ``pattern[i]`` needs ``shortest[i]`` symbols, one at least. In ``pattern``, -1 matches
-        nothing and must come last.
+        In ``pattern``, -1 matches nothing and must come last. A match that starts at ``pattern[i]`` needs
+        ``shortest[i]`` symbols: one at least, and the same number from one -1 to the next.
+
+        Each suffix is searched only that far. A longer match shows as a chain of hits, each one symbol further on in
+        both texts, and its length is read off the chain's ends. So its cost grows with its length, not the square.
         """
-        found = [np.empty((0, 3), np.int64)]
-        for length, starts, low, high in self._ending_matches(pattern, shortest):
-            counts = high - low
-            for part in cut(counts, MATCHES_AT_ONCE):
-                here, there = np.repeat(starts[part], counts[part]), self.order[ranges(low[part], counts[part])]
-                whole = pattern[here - 1] != self.symbols[there - 1]
-                found.append(np.column_stack([here[whole], there[whole], np.full(whole.sum(), length)]))
-        return np.concatenate(found)
+        starts, low, counts = self._search(pattern, shortest)
+        firsts, lasts = [], []
+        for part in cut(counts, MATCHES_AT_ONCE):
+            here, there = np.repeat(starts[part], counts[part]), self.order[ranges(low[part], counts[part])]
+            hits, length = np.column_stack([here, there]), shortest[here]
+            firsts.append(hits[pattern[here - 1] != self.symbols[there - 1]])
+            lasts.append(hits[pattern[here + length] != self.symbols[there + length]])
+        first, last = _by_chain(firsts), _by_chain(lasts)
+        return np.column_stack([first, last[:, 0] - first[:, 0] + shortest[last[:, 0]]])
 
-    def _ending_matches(self, pattern: np.ndarray, shortest: np.ndarray) -> Iterator[tuple]:
-        """Narrow each pattern suffix's range of slots symbol by symbol, and yield the slots that fall out."""
-        starts = np.flatnonzero(pattern >= 0)
-        low, high, length = np.zeros_like(starts), np.full_like(starts, len(self.order)), 0
+    def _search(self, pattern: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The suffixes of ``pattern`` whose first ``lengths`` symbols occur, with the first slot and the count."""
+        low, high = np.zeros(len(pattern), np.int64), np.where(pattern >= 0, len(self.order), 0)
+        starts, depth = np.flatnonzero(high), 0
         while len(starts):
-            wanted = pattern[starts + length]
-            next_low = self._first_at_least(wanted, length, low, high)
-            next_high = self._first_at_least(wanted + 1, length, next_low, high)
-            for first, last in ((low, next_low), (next_high, high)):
-                ended = np.flatnonzero((first < last) & (shortest[starts] <= length))
-                if len(ended):
-                    yield length, starts[ended], first[ended], last[ended]
-            going_on = next_low < next_high
-            starts, low, high, length = starts[going_on], next_low[going_on], next_high[going_on], length + 1
+            wanted = pattern[starts + depth]
+            low[starts] = self._first_at_least(wanted, depth, low[starts], high[starts])
+            high[starts] = self._first_at_least(wanted + 1, depth, low[starts], high[starts])
+            depth += 1
+            starts = starts[(low[starts] < high[starts]) & (depth < lengths[starts])]
+        found = np.flatnonzero(low < high)
+        return found, low[found], high[found] - low[found]
 
     def _first_at_least(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Binary search on the symbol at ``depth``, within ranges whose suffixes agree before it."""
@@ -69,3 +69,9 @@ class SuffixArray:
             low[searching[below]] = middle[below] + 1
             high[searching[~below]] = middle[~below]
         return low
+
+
+def _by_chain(parts: list[np.ndarray]) -> np.ndarray:
+    """Hits by the distance between their two places, then by place. Chains at one distance never overlap."""
+    hits = np.concatenate([np.empty((0, 2), np.int64), *parts])
+    return hits[np.lexsort((hits[:, 0], hits[:, 1] - hits[:, 0]))]

@@ -33,6 +33,14 @@ def test_suffix_array_finds_every_maximal_match(symbols, pattern, shortest):
     assert sorted(index.maximal_matches(np.array(pattern), np.full(len(pattern), shortest)).tolist()) == expected
 
 
+def test_a_very_long_item_is_matched_whole_on_both_sides_of_a_change():
+    symbols = np.append(np.random.default_rng(1).integers(1, 50_000, 200_000), 0)
+    pattern = np.append(symbols[7:-1], -1)
+    pattern[120_000] += 1
+    found = SuffixArray(symbols).maximal_matches(pattern, np.full(len(pattern), 10))
+    assert found.tolist() == [[0, 7, 120_000], [120_001, 120_008, 79_992]]
+
+
 def test_overlapping_short_and_repetitive_items_match_the_definition(spark, tmp_path):
     draw = random.Random(1)
     words = ["a", "B,", "b", "É", "é_a"]

@@ -54,8 +54,9 @@ def pack_documents(
 
     A document is its ids and then ``end_id``; ``input_ids`` holds little-endian unsigned 32-bit integers. Every id lies
     in exactly one piece. A document that overruns a sequence, however long, is cut, and its rest seeds the next, so
-    only a shard's last sequence needs padding. A seed asks for its ``query_terms`` most telling tokens, and of equally
-    good matches the smallest id is taken.
+    only a shard's last sequence can fall short. Unless its length is a power of two, it is padded with ``end_id``,
+    which ``n_tokens`` does not count. A seed asks for its ``query_terms`` most telling tokens, and of equally good
+    matches the smallest id is taken.
 
     A null or empty text is just ``end_id``. Every row is packed, also repeated rows and those without an id. An empty
     table gives no sequence. Other columns are ignored.
@@ -82,7 +83,7 @@ def pack_documents(
         .join(F.broadcast(docs.sparkSession.createDataFrame(stretches)), "term")
         .select(F.floor(place / shard_tokens).alias("shard"), "doc_id", "ids")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _pack_shard(shard, corpus, window, query_terms), SEQUENCES)
+        .applyInArrow(lambda shard: _pack_shard(shard, corpus, window, query_terms, end_id), SEQUENCES)
     )
 
 
@@ -159,7 +160,7 @@ def _repeat_numbers(doc_ids: pa.Array) -> np.ndarray:
     return np.argsort(order) - np.searchsorted(codes[order], codes)
 
 
-def _pack_shard(shard: pa.Table, corpus: _Corpus, window: int, query_terms: int) -> pa.Table:
+def _pack_shard(shard: pa.Table, corpus: _Corpus, window: int, query_terms: int, pad_id: int) -> pa.Table:
     shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
     docs = [np.frombuffer(raw, corpus.id_type) for raw in shard["ids"].to_pylist()]
     lengths = np.array([len(ids) for ids in docs])
@@ -171,11 +172,13 @@ def _pack_shard(shard: pa.Table, corpus: _Corpus, window: int, query_terms: int)
     places, bounds = offsets_of(length), np.append(np.arange(0, len(stream), window), len(stream))
     fields = {"doc_id": shard["doc_id"].combine_chunks().take(doc), "start": start, "length": length}
     fields |= {"doc_tokens": lengths[doc], "offset": places[:-1] % window}
+    padding = 0 if (len(stream) % window).bit_count() == 1 else -len(stream) % window
+    padded = np.pad(stream, (0, padding), constant_values=pad_id)
     return pa.table(
         {
             "sequence_id": (shard["shard"][0].as_py() << 32) + np.arange(len(bounds) - 1),
             "n_tokens": np.diff(bounds),
-            "input_ids": _as_binary(stream, bounds),
+            "input_ids": _as_binary(padded, np.append(bounds[:-1], len(padded))),
             "pieces": as_lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(places, bounds)),
         }
     )

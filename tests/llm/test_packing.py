@@ -55,6 +55,15 @@ def test_a_window_is_filled_with_the_seeds_own_topic(spark):
     assert [[piece.doc_id for piece in row.pieces] for row in sequences] == [[0, 3, 6, 9], [1, 4, 7, 10], [2, 5, 8, 11]]
 
 
+@pytest.mark.parametrize(("n_words", "padding"), [(15, 0), (19, 0), (20, 11)])
+def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, encoders, n_words, padding):
+    text = "word " * n_words
+    sequences = sorted(pack_documents(documents(spark, [(1, text)]), PACKING_TOKENIZER, end_id=2, window=16).collect())
+    stream = np.frombuffer(b"".join(row.input_ids for row in sequences), "<u4")
+    assert stream.tolist() == ids_of(encoders[0], text) + [2] * (1 + padding)
+    assert sum(row.n_tokens for row in sequences) == n_words + 1
+
+
 def test_odd_rows_keep_every_id(spark, encoders):
     rows = [(1, None), (2, ""), (None, "no id"), (3, prose(1, 100_000)), (4, "twice"), (4, "twice")]
     sequences = pack_documents(with_clashing_columns(documents(spark, rows)), PACKING_TOKENIZER, end_id=70_000)

@@ -39,7 +39,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a line or passage of 100 characters or more only where it first occurs, and recount changed texts.
+    """Keep lines from 32 characters and passages from 100 only where they first occur, and recount changed texts.
 
     A document goes only if cutting leaves nothing of it. Null and empty texts pass as they are.
     """

@@ -30,7 +30,7 @@ from fiscalign.sources.scratch import scratch_folder
 CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
-# Copied passages go wherever they sit. A single stock phrase or short footer is no reason to change a document.
+# Repeated lines go, and copied passages wherever they sit. A stock phrase within a line is no reason to change it.
 PASSAGE_RULES = {"split_sentences": True, "min_run_chars": 100}
 
 

@@ -37,8 +37,8 @@ def remove_repeated_units(
 
     Units are compared in NFKC, without case and with white space collapsed. Of equal units the earliest stays: by
     ``rank`` (nulls last), then ``doc_id``, then position, so a repeat within one text goes too. Units of fewer than
-    ``min_chars`` characters recur by chance and always stay, as do repeats that add up to fewer than ``min_run_chars``
-    in a row.
+    ``min_chars`` characters recur by chance and always stay, as do sentences that add up to fewer than
+    ``min_run_chars`` in a row.
 
     A passage that was pasted into the middle of a line leaves that line unique. With ``split_sentences``, the sentences
     of a line are units as well, a short one together with the next. One that the passage only partly fills stays.
@@ -116,8 +116,12 @@ class _Rules:
                 runs[-1].append(unit)
             elif unit["start"] > before["end"]:
                 runs.append([unit])
-        long_runs = (run for run in runs if run[-1]["end"] - run[0]["start"] >= self.min_run_chars)
-        cuts = [unit if unit["is_whole"] else _sparing_break(unit, text) for run in long_runs for unit in run]
+        cuts = [
+            unit if unit["is_whole"] else _sparing_break(unit, text)
+            for run in runs
+            for unit in run
+            if unit["is_whole"] or run[-1]["end"] - run[0]["start"] >= self.min_run_chars
+        ]
         starts, ends = [0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), None]
         return {"text": text and "".join(text[a:b] for a, b in zip(starts, ends, strict=True)), "removed": cuts}
 

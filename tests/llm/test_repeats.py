@@ -53,6 +53,12 @@ def test_passage_inside_a_line_goes_but_a_lone_sentence_stays(spark):
         assert texts[cut.kept_in].startswith(texts[1][cut.start : cut.end], cut.kept_start)
 
 
+def test_a_lone_repeated_line_goes(spark):
+    texts = [f"Before {n}\n{SHARED}\n{n} after" for n in range(3)]
+    cleaned = sorted(remove_repeated_units(documents(spark, enumerate(texts)), **PASSAGE_RULES).collect())
+    assert [row.text for row in cleaned] == [texts[0], "Before 1\n1 after", "Before 2\n2 after"]
+
+
 def test_paragraphs_ranks_and_ties(spark):
     paragraph = f"{prose(1, 8)}\n{prose(2, 8)}"
     rows = [(1, paragraph, None), (2, f"Own\n\n{paragraph}\n \n\nEnd", 5), (4, paragraph, 3), (3, paragraph, 3)]

@@ -31,7 +31,7 @@ CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 # Repeated lines go, and copied passages wherever they sit. A stock phrase within a line is no reason to change it.
-PASSAGE_RULES = {"split_sentences": True, "min_run_chars": 100}
+PASSAGE_RULES = {"min_run_chars": 100}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

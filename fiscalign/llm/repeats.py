@@ -1,28 +1,35 @@
-"""Removal of lines or paragraphs that the corpus already holds elsewhere, and of passages pasted into other lines."""
+"""Removal of lines or paragraphs that the corpus already holds elsewhere, and of copied passages wherever they lie."""
 
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fiscalign.llm.arrays import text_slices
+from fiscalign.llm.arrays import as_lists, offsets_of, owners, run_offsets, text_slices
 from fiscalign.llm.frames import one_row_per_id, spare_name
-from fiscalign.operators.joins import for_skewed_join
-from fiscalign.sources.scratch import materialize
+from fiscalign.llm.passages import Windows, fold
+from fiscalign.operators.joins import broadcast_if_small, fits_in_memory, for_skewed_join
+from fiscalign.sources.scratch import spill
 
 # What ends a unit of each kind, and a sentence within it. A break belongs to the text before it.
 BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[^\S\n]*\n)+")}
 SENTENCE_BREAK = re.compile(r"[.!?。！？](?:\s++|(?<![.!?]))(?=\S)")
+CLOSING_SPACE = re.compile(r"[^\S\n]*\n?")
 CUTS = pa.list_(pa.struct(dict.fromkeys(["start", "end", "kept_in", "kept_start"], pa.int64())))
 CLEANED = pa.struct({"text": pa.string(), "removed": CUTS})
+# Sizes in Spark's row format: of an id with an empty list, and of each kind of element.
+LIST_BYTES, CUT_BYTES, ANCHOR_BYTES = 40, 49, 9
+# This only decides how windows are spread; all of them are compared.
+COMMON_ANCHOR_TEXTS = 200
 
 
 def remove_repeated_units(
@@ -37,14 +44,15 @@ def remove_repeated_units(
 
     Units are compared in NFKC, without case and with white space collapsed. Of equal units the earliest stays: by
     ``rank`` (nulls last), then ``doc_id``, then position, so a repeat within one text goes too. Units of fewer than
-    ``min_chars`` characters recur by chance and always stay, as do sentences that add up to fewer than
-    ``min_run_chars`` in a row.
+    ``min_chars`` characters recur by chance and are not cut on their own. With ``split_sentences``, the sentences of a
+    line are units as well.
 
-    A passage that was pasted into the middle of a line leaves that line unique. With ``split_sentences``, the sentences
-    of a line are units as well, a short one together with the next. One that the passage only partly fills stays.
+    With ``min_run_chars``, every run of words of that many characters that occurs earlier goes too, from its first
+    shared word to its last. It may begin and end inside a sentence, and span any number of short or blank lines. An
+    occurrence that lies wholly in cut units is gone already, and does not count as the earliest.
 
-    A cut gives its ``start`` and ``end`` in code points of the original text, closing break included, and the place of
-    the occurrence that stays: ``kept_in`` and ``kept_start``.
+    A cut gives its ``start`` and ``end`` in code points of the original text, and the place of the earliest occurrence:
+    ``kept_in`` and ``kept_start``. It includes the closing break, unless the text before it still needs that.
 
     Null and empty texts and rows without an id come back unchanged. Of rows that share an id, only the one with the
     longest text is used and returned. A text of any length is processed whole. Other columns pass through, except
@@ -52,31 +60,68 @@ def remove_repeated_units(
     """
     docs, rules = one_row_per_id(docs), _Rules(BREAKS[unit], max(min_chars, 1), min_run_chars, split_sentences)
     ranked = docs.select(F.col("doc_id").cast("long"), rank, "text").toDF("doc_id", "rank", "text")
-    rank_type = ranked.schema["rank"].dataType.simpleString()
-    fields = f"doc_id long, rank {rank_type}, start long, end long, is_whole boolean, digest binary"
-    units = materialize(ranked.dropna(subset=["doc_id", "text"]).mapInArrow(rules.hash_units, fields))
-
-    # Counting the bare digests first leaves the wider rows of only the repeated units to be ranked.
-    repeated = units.groupBy("digest").count().where("count > 1").select("digest")
-    units = materialize(units.join(for_skewed_join(repeated), "digest", "left_semi"))
-    earliest = units.groupBy("digest").agg(F.min(F.struct(F.isnull("rank"), "rank", "doc_id", "start")).alias("kept"))
-    kept = [F.col("kept.doc_id").alias("kept_in"), F.col("kept.start").alias("kept_start")]
+    ranked = ranked.dropna(subset=["doc_id", "text"])
+    place = f"doc_id long, rank {ranked.schema['rank'].dataType.simpleString()}, start long, end long"
+    units = spill(ranked.mapInArrow(rules.hash_units, f"{place}, digest binary"))
+    repeats = spill(_later_occurrences(units))
+    if min_run_chars > 0:
+        texts = ranked.join(_for_join(_cuts_by_doc(repeats), CUT_BYTES), "doc_id", "left")
+        repeats = repeats.union(_repeated_windows(texts, rules, place))
+
     key, cuts = spare_name(docs, "cut_id"), spare_name(docs, "cuts")
-    repeats_by_doc = (
-        units.join(for_skewed_join(earliest), "digest")
-        .where("doc_id != kept.doc_id OR start != kept.start")
-        .groupBy(F.col("doc_id").alias(key))
-        .agg(F.collect_list(F.struct("start", "end", "is_whole", *kept)).alias(cuts))
-    )
     clean = F.arrow_udf(rules.clean, from_arrow_type(CLEANED)).asNondeterministic()
     return (
-        docs.join(for_skewed_join(repeats_by_doc), F.col("doc_id") == F.col(key), "left")
+        docs.join(_for_join(_cuts_by_doc(repeats).toDF(key, cuts), CUT_BYTES), F.col("doc_id") == F.col(key), "left")
         .withColumn(cuts, clean("text", cuts))
         .withColumns({"text": F.col(cuts)["text"], "removed": F.col(cuts)["removed"]})
         .drop(key, cuts)
     )
 
 
+def _repeated_windows(texts: DataFrame, rules: _Rules, place: str) -> DataFrame:
+    """Every window but the earliest of its kind. Only those of a common anchor need to be spread over several tasks."""
+    anchors = spill(texts.mapInArrow(rules.find_anchors, "doc_id long, anchor long"))
+    counts = spill(anchors.groupBy("anchor").count().where("count > 1"))
+
+    def windows(is_wanted: Column) -> DataFrame:
+        wanted = anchors.join(broadcast_if_small(counts.where(is_wanted).select("anchor")), "anchor", "left_semi")
+        by_doc = _for_join(wanted.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), ANCHOR_BYTES)
+        return texts.join(by_doc, "doc_id").mapInArrow(rules.hash_windows, f"{place}, digest long, anchor long")
+
+    is_common = F.col("count") > COMMON_ANCHOR_TEXTS
+    in_order = Window.partitionBy("anchor", "digest").orderBy(F.asc_nulls_last("rank"), "doc_id", "start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kept = {"kept_in": F.first("doc_id").over(so_far), "kept_start": F.first("start").over(so_far)}
+    rare = _not_kept(windows(~is_common).repartition("anchor").withColumns(kept))
+    return rare.union(_later_occurrences(spill(windows(is_common).drop("anchor"))))
+
+
+def _later_occurrences(spans: DataFrame) -> DataFrame:
+    """All spans but the earliest of each digest, with the place of that one. Hot digests are split."""
+    # Counting the bare digests first leaves the wider rows of only the repeated spans to be ranked.
+    repeated = spans.groupBy("digest").count().where("count > 1").select("digest")
+    spans = spill(spans.join(for_skewed_join(repeated), "digest", "left_semi"))
+    earliest = spans.groupBy("digest").agg(F.min(F.struct(F.isnull("rank"), "rank", "doc_id", "start")).alias("kept"))
+    kept = earliest.select("digest", F.col("kept.doc_id").alias("kept_in"), F.col("kept.start").alias("kept_start"))
+    return _not_kept(spans.join(for_skewed_join(kept), "digest"))
+
+
+def _not_kept(spans: DataFrame) -> DataFrame:
+    return spans.where("doc_id != kept_in OR start != kept_start").select("doc_id", *CUTS.value_type.names)
+
+
+def _cuts_by_doc(repeats: DataFrame) -> DataFrame:
+    listed = repeats.groupBy("doc_id").agg(F.collect_list(F.struct(*CUTS.value_type.names)).alias("cuts"))
+    return listed.withColumn("cuts", F.arrow_udf(_disjoint, from_arrow_type(CUTS))("cuts"))
+
+
+def _for_join(lists: DataFrame, element_bytes: int) -> DataFrame:
+    """Compute and measure a table of ids with a list each. If it is small, the texts need no shuffle to meet it."""
+    lists = spill(lists)
+    size = lists.agg(F.sum(LIST_BYTES + element_bytes * F.size(lists.columns[1]).cast("long"))).first()[0]
+    return F.broadcast(lists) if fits_in_memory(lists.sparkSession, size or 0) else lists
+
+
 @dataclass(frozen=True)
 class _Rules:
     breaks: re.Pattern
@@ -88,42 +133,39 @@ class _Rules:
         for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
             found = [(row, *unit) for row, text in enumerate(rows["text"].to_pylist()) for unit in self._units(text)]
             if found:
-                row, *values = map(pa.array, zip(*found, strict=True))
-                names = ["doc_id", "rank", "start", "end", "is_whole", "digest"]
-                yield pa.record_batch([rows["doc_id"].take(row), rows["rank"].take(row), *values], names)
-
-    def clean(self, texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        parts = (map(self._without, texts[part].to_pylist(), repeats[part].to_pylist()) for part in text_slices(texts))
+                yield _placed(rows, *map(pa.array, zip(*found, strict=True)))
+
+    def find_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's anchors, once each, and again those of windows that may repeat within the text."""
+        for rows, windows in self._windows(batches):
+            ordered = np.sort(windows.digests)
+            is_repeated = pc.is_in(windows.digests, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
+            found = pa.table({"doc_id": rows["doc_id"].take(windows.rows), "anchor": windows.anchors})
+            for anchors in (found, found.filter(is_repeated)):
+                yield from anchors.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()
+
+    def hash_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, windows in self._windows(batches):
+            is_shared = pc.is_in(windows.anchors, rows["anchors"].flatten())
+            fields = windows.rows, windows.starts, windows.ends, windows.digests, windows.anchors
+            yield _placed(rows, *(pa.array(field).filter(is_shared) for field in fields))
+
+    def clean(self, texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        parts = (map(_without, texts[part].to_pylist(), cuts[part].to_pylist()) for part in text_slices(texts))
         return pa.concat_arrays([pa.array(part, CLEANED) for part in parts])
 
-    def _units(self, text: str) -> Iterator[tuple[int, int, bool, bytes]]:
-        for start, end in _spans(self.breaks, text, 0, len(text)):
-            spans = _spans(SENTENCE_BREAK, text, start, end)
-            sentences = [" ".join(unicodedata.normalize("NFKC", text[a:b]).casefold().split()) for a, b in spans]
-            if sum(map(len, sentences)) + len(sentences) > self.min_chars:
-                yield start, end, True, _digest(sentences)
-            first = 0
-            for last, sentence in enumerate(sentences if self.split_sentences else (), 1):
-                if len(sentence) >= self.min_chars and last - first < len(sentences):
-                    yield spans[first][0], spans[last - 1][1], False, _digest(sentences[first:last])
-                    first = last
-
-    def _without(self, text: str | None, repeats: list[dict] | None) -> dict:
-        runs = []
-        for unit in sorted(repeats or (), key=lambda unit: (unit["start"], -unit["end"])):
-            before = runs[-1][-1] if runs else {"end": -1}
-            if unit["start"] == before["end"]:
-                runs[-1].append(unit)
-            elif unit["start"] > before["end"]:
-                runs.append([unit])
-        cuts = [
-            unit if unit["is_whole"] else _sparing_break(unit, text)
-            for run in runs
-            for unit in run
-            if unit["is_whole"] or run[-1]["end"] - run[0]["start"] >= self.min_run_chars
-        ]
-        starts, ends = [0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), None]
-        return {"text": text and "".join(text[a:b] for a, b in zip(starts, ends, strict=True)), "removed": cuts}
+    def _units(self, text: str) -> Iterator[tuple[int, int, bytes]]:
+        for whole in _spans(self.breaks, text, 0, len(text)):
+            spans = _spans(SENTENCE_BREAK, text, *whole)
+            sentences = [" ".join(fold(text[start:end]).split()) for start, end in spans]
+            units = dict(zip(spans, sentences, strict=True)) if self.split_sentences else {}
+            for span, unit in (units | {whole: " ".join(sentences)}).items():
+                if len(unit) >= self.min_chars:
+                    yield *span, xxhash.xxh3_128_digest(unit.encode())
+
+    def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Windows]]:
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], 2**19)):
+            yield rows, Windows.of(rows["text"], rows["cuts"], self.min_run_chars)
 
 
 def _spans(breaks: re.Pattern, text: str, start: int, end: int) -> list[tuple[int, int]]:
@@ -131,11 +173,40 @@ def _spans(breaks: re.Pattern, text: str, start: int, end: int) -> list[tuple[in
     return list(zip([start, *edges], [*edges, end], strict=True))
 
 
-def _digest(sentences: list[str]) -> bytes:
-    return xxhash.xxh3_128_digest(" ".join(sentences).encode())
-
-
-def _sparing_break(cut: dict, text: str) -> dict:
-    """A sentence's cut without the line break after it, which the rest of its line still needs."""
-    sentence = text[cut["start"] : cut["end"]]
-    return cut | {"end": cut["start"] + len(sentence.rstrip())} if sentence.endswith("\n") else cut
+def _placed(rows: pa.RecordBatch, row: pa.Array, *values: pa.Array) -> pa.RecordBatch:
+    names = ["doc_id", "rank", *["start", "end", "digest", "anchor"][: len(values)]]
+    return pa.record_batch([rows["doc_id"].take(row), rows["rank"].take(row), *values], names)
+
+
+def _disjoint(repeats: pa.Array) -> pa.Array:
+    """Each list in order. Overlapping repeats of one occurrence become one cut; others end where the next begins."""
+    cuts, rows = repeats.flatten(), owners(offsets_of(pc.list_value_length(repeats).to_numpy())).astype(np.int64)
+    start, end, kept_in, kept_start = (field.to_numpy() for field in cuts.flatten())
+    order = np.lexsort([kept_start, kept_in, -end, start, rows])
+    reach = np.maximum.accumulate((rows * (end.max(initial=0) + 1) + end)[order])
+    order = order[run_offsets(reach)[:-1]]
+    rows, start, end, kept_in, kept_start = (field[order] for field in (rows, start, end, kept_in, kept_start))
+
+    overlaps, is_edge = (np.diff(rows) == 0) & (start[1:] < end[:-1]), np.ones(len(rows) + 1, bool)
+    end[:-1][overlaps] = start[1:][overlaps]
+    is_edge[1:-1] = ~overlaps | (np.diff(kept_in) != 0) | (np.diff(kept_start - start) != 0)
+    first, last = is_edge[:-1], is_edge[1:]
+    fields = start[first], end[last], kept_in[first], kept_start[first]
+    offsets = np.searchsorted(rows[first], np.arange(len(repeats) + 1))
+    return as_lists(pa.StructArray.from_arrays(fields, CUTS.value_type.names), offsets)
+
+
+def _without(text: str | None, cuts: list[dict] | None) -> dict:
+    """Each cut takes the white space after it, but spares a line break that the rest of its line still needs."""
+    if not cuts:
+        return {"text": text, "removed": []}
+    pieces, position, is_line_open = [], 0, False
+    for cut, following in zip(cuts, [*(cut["start"] for cut in cuts[1:]), len(text) + 1], strict=True):
+        if piece := text[position : cut["start"]]:
+            pieces.append(piece)
+            is_line_open = not piece.endswith("\n")
+        last_word_end = cut["start"] + len(text[cut["start"] : cut["end"]].rstrip())
+        end = max(cut["end"], CLOSING_SPACE.match(text, last_word_end, following).end())
+        is_needed = is_line_open and end < following and text[end - 1] == "\n"
+        position = cut["end"] = last_word_end if is_needed else end
+    return {"text": "".join([*pieces, text[position:]]), "removed": cuts}

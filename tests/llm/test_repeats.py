@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def test_passage_inside_a_line_goes_but_a_lone_sentence_stays(spark):
         f"{own[4]} {passage}\n{own[5]}",
         f"{own[6]} {SHARED} {own[7]}",
     ]
-    expected = [texts[0], f"{own[2]} Pasted: {opening} {own[3]}", f"{own[4]} \n{own[5]}", texts[3]]
+    expected = [texts[0], f"{own[2]} Pasted: {own[3]}", f"{own[4]} \n{own[5]}", texts[3]]
     cleaned = sorted(remove_repeated_units(documents(spark, enumerate(texts)), **PASSAGE_RULES).collect())
     assert [row.text for row in cleaned] == expected
     for cut in cleaned[1].removed:
@@ -59,6 +60,49 @@ def test_a_lone_repeated_line_goes(spark):
     assert [row.text for row in cleaned] == [texts[0], "Before 1\n1 after", "Before 2\n2 after"]
 
 
+def test_passages_of_short_pieces_go_whole(spark):
+    # Made up for the test: a list, indented code, short sentences, spaced lines and a text without spaces.
+    passages = [
+        "\n".join(f"- item {n}" for n in range(40)),
+        "\n".join(f"    x{n} = {n}" for n in range(40)),
+        "\n".join(f"Who {n}? Me {n}." for n in range(40)),
+        "\n\n".join(f"Verse {n} is short." for n in range(40)),
+        "\n".join(f"第{chr(0x4E00 + n)}句。" for n in range(40)),
+    ]
+    firsts = [f"a{n}\n{passage}\nb{n}\nYes." for n, passage in enumerate(passages)]
+    copies = [f"c{n}\n{passage}\nd{n}\nYes." for n, passage in enumerate(passages)]
+    cleaned = sorted(remove_repeated_units(documents(spark, enumerate(firsts + copies)), **PASSAGE_RULES).collect())
+    assert [row.text for row in cleaned] == firsts + [f"c{n}\nd{n}\nYes." for n in range(len(passages))]
+
+
+def test_a_passage_needs_no_whole_sentence_and_is_measured_to_the_character(spark):
+    too_short = " ".join(f"a{n:03}" for n in range(20))
+    enough = too_short.replace("a", "b") + "!"
+    texts = [f"p {enough} q {too_short} r", f"s {enough.upper()} t {too_short} u", None, "", " \n"]
+    cleaned = sorted(remove_repeated_units(documents(spark, enumerate(texts)), **PASSAGE_RULES).collect())
+    assert [row.text for row in cleaned] == [texts[0], f"s t {too_short} u", *texts[2:]]
+
+
+@pytest.mark.parametrize("common_from", [2, 200])
+def test_passages_equal_a_search_of_all_runs_of_words(at_scale, monkeypatch, common_from):
+    monkeypatch.setattr("fiscalign.llm.repeats.COMMON_ANCHOR_TEXTS", common_from)
+    draw, source, texts = random.Random(2), prose("source", 900).lower().split(), []
+    for _ in range(60):
+        starts = draw.choices(draw.sample(range(len(source)), 3), k=draw.randint(0, 4))
+        words = [word for start in starts for word in source[start : start + draw.randint(1, 40)]]
+        texts.append("".join(word + draw.choice([" ", " ", "\t ", "\n", "\n\n  "]) for word in words))
+    seen, expected = set(), []
+    for words in map(str.split, texts):
+        repeated = set()
+        for start, end in combinations(range(len(words) + 1), 2):
+            if len(run := " ".join(words[start:end])) >= 100 and run in seen:
+                repeated.update(range(start, end))
+            seen.add(run)
+        expected.append([word for n, word in enumerate(words) if n not in repeated])
+    cleaned = remove_repeated_units(documents(at_scale, enumerate(texts)), min_chars=10_000, min_run_chars=100)
+    assert [row.text.split() for row in sorted(cleaned.collect())] == expected != [text.split() for text in texts]
+
+
 def test_paragraphs_ranks_and_ties(spark):
     paragraph = f"{prose(1, 8)}\n{prose(2, 8)}"
     rows = [(1, paragraph, None), (2, f"Own\n\n{paragraph}\n \n\nEnd", 5), (4, paragraph, 3), (3, paragraph, 3)]

@@ -74,7 +74,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return docs.join(repeated, on, "left_anti").union(chosen)
 
 
-def most_frequent(counted: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
+def most_frequent(counted: DataFrame, limit: Column | int, by: Sequence[str] = ()) -> DataFrame:
     """At most ``limit`` rows per group, those with the highest ``n``, found without sorting a group.
 
     The cut is read off a histogram of 16 levels per doubling, which has about a thousand rows per group at most.

@@ -6,6 +6,7 @@ units, and masking drops the latest. Spark counts the n-grams of all training te
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -21,6 +22,8 @@ from fiscalign.llm.arrays import look_up, mix, offsets_of, segment_sums, text_sl
 from fiscalign.llm.frames import is_held_back, most_frequent, spare_name, text_function
 from fiscalign.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 ORDER = 4
 UNIT_BITS = 16
@@ -108,8 +111,9 @@ def fit_language_model(
 
     A trial model leaves out ``calibration_share`` of the texts. Its scores on those fix the temperature of the
     confidence and the rejection limit, which at most ``false_rejection_rate`` of them exceed. With fewer than ten such
-    texts nothing is rejected for its score. The returned model counts every text. It holds at most ``max_ngrams``
-    n-grams; the share of any rarer ones passes to the next lower order.
+    texts nothing is rejected for its score. The returned model counts every text. Every task holds it, so it is pruned,
+    with a warning, if as a whole it exceeds ``max_ngrams``. The languages and orders with the most n-grams then lose
+    their rarest, whose share passes to the next lower order.
     """
     labelled = docs.select("text", "lang").dropna().withColumn("held_back", is_held_back(calibration_share))
     partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, held_back boolean, ngram long, n long")
@@ -198,13 +202,33 @@ def _discounted_shares(counts: DataFrame, max_ngrams: int) -> pa.Table:
         .withColumn("total", F.sum("n").over(Window.partitionBy(*model, "context")))
     )
     once, twice = (F.count_if(F.col("n") == times) + 1 for times in (1, 2))
-    discounts = weighted.groupBy(*model).agg((once / (once + 2 * twice)).alias("discount")).toArrow()
-    languages = max(pc.count_distinct(discounts["lang"]).as_py(), 1)
-    kept = most_frequent(weighted, max_ngrams // (languages * ORDER), model).toArrow().join(discounts, model)
+    sizes = F.count("*").alias("need"), F.sum("n").alias("mass")
+    tables = weighted.groupBy(*model).agg((once / (once + 2 * twice)).alias("discount"), *sizes).toArrow()
+    trial, final = (tables.filter(pc.field("trial") == flag) for flag in (True, False))
+    quota = F.when(F.col("trial"), _quota(trial, max_ngrams)).otherwise(_quota(final, max_ngrams))
+    kept = most_frequent(weighted, quota, model).toArrow().join(tables.select([*model, "discount"]), model)
+    _report_pruning(final, kept.select(["trial", "order", "n"]).filter(~pc.field("trial")))
     share = (kept["n"].to_numpy() - kept["discount"].to_numpy()) / kept["total"].to_numpy()
     return kept.append_column("share", pa.array(share))
 
 
+def _quota(tables: pa.Table, max_ngrams: int) -> int:
+    """The most n-grams for one language and order, when those that need fewer pass the rest of their part on."""
+    needs, left = sorted(tables["need"].to_pylist()), max_ngrams
+    for served, need in enumerate(needs):
+        if need > (even_part := left // (len(needs) - served)):
+            return even_part
+        left -= need
+    return max_ngrams
+
+
+def _report_pruning(tables: pa.Table, kept: pa.Table) -> None:
+    if len(kept) < (need := tables["need"].to_numpy().sum()):
+        top = pc.field("order") == ORDER
+        lost = 1 - kept.filter(top)["n"].to_numpy().sum() / tables.filter(top)["mass"].to_numpy().sum()
+        log.warning("max_ngrams keeps %d of %d n-grams; %.2f%% of the text backs off", len(kept), need, 100 * lost)
+
+
 def _character_models(shares: pa.Table) -> dict[str, CharacterModel]:
     languages = sorted(shares["lang"].unique().to_pylist())
     return {language: CharacterModel.of(shares.filter(pc.field("lang") == language)) for language in languages}

@@ -68,6 +68,19 @@ def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
     assert pruned.languages["xa"].probabilities(after_kal).sum() == pytest.approx(1)
 
 
+def test_a_model_is_pruned_only_when_all_of_it_exceeds_the_bound(spark, caplog):
+    docs = documents(spark, TRAINING + [(n, "stray", f"label {n}") for n in range(20)], "lang string")
+
+    def sizes(**bound):
+        return {name: len(learned.ngrams) for name, learned in fit_language_model(docs, **bound).languages.items()}
+
+    whole = sizes()
+    assert sizes(max_ngrams=sum(whole.values())) == whole and "max_ngrams" not in caplog.text
+    pruned = sizes(max_ngrams=sum(whole.values()) - 1)
+    assert [name for name in whole if pruned[name] < whole[name]] == [max(whole, key=whole.get)]
+    assert f"keeps {sum(pruned.values())} of {sum(whole.values())}" in caplog.text
+
+
 def test_odd_texts(spark, model):
     mostly_third = prose(0, 2000) + " " + prose(0, 400_000, "xc")
     rows = [(1, None), (2, ""), (3, "12 + 3 …"), (4, FOREIGN), (5, mostly_third), (None, prose(-1))]

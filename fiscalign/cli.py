@@ -21,6 +21,7 @@ from fiscalign.plans import (
     delivery,
     estimates,
     loads,
+    publishing,
     quality,
     reports,
     runbook,
@@ -39,6 +40,7 @@ log = logging.getLogger("fiscalign")
 _MODULES = (
     calendars,
     reports,
+    publishing,
     weekly,
     runbook,
     delivery,
@@ -69,7 +71,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 # These read tables of any name. To any other job, an unknown name is a misspelt input.
-_RUN_SQL = {"sql_batch", "warehouse_query_fetch", "published_report_checks"}
+_RUN_SQL = {"sql_batch", "warehouse_query_fetch", "published_report_checks", "monthly_purge"}
 
 _OPTION_BY_TYPE = {
     "bool": {"action": "store_true"},
@@ -133,7 +135,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--settings", type=Path, metavar="FILE", help="TOML file with the fields of Settings")
         command.add_argument("--run-date", type=date.fromisoformat, help="the day of the run, as yyyy-mm-dd")
     elif parameter.name == "output":
-        command.add_argument("--output", required=True, metavar="FOLDER", help="where tables and files are stored")
+        command.add_argument("--output", required=True, help="a folder, or schema:NAME to publish tables by name")
     else:
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",

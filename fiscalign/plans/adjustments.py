@@ -13,7 +13,7 @@ from fiscalign.operators.sales import MEASURES, stage_daily_sales
 from fiscalign.operators.windows import ADJUSTED_WINDOW, RAW_WINDOW, adjust_windows
 from fiscalign.plans.report_builder import ReportBuilder
 from fiscalign.settings import DEFAULTS, Settings
-from fiscalign.sources.tables import OutputFolder
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
 

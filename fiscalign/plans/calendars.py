@@ -15,9 +15,9 @@ from fiscalign.plans.parallel import in_parallel
 from fiscalign.settings import DEFAULTS, Settings
 from fiscalign.sources import delimited
 from fiscalign.sources.files import SharedPath
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.schemas import SCHEDULE
 from fiscalign.sources.scratch import materialize
-from fiscalign.sources.tables import OutputFolder
 from fiscalign.sources.warehouse import DELIMITED_SUFFIXES, Source, Warehouse
 
 

@@ -12,7 +12,7 @@ from fiscalign.operators import coverage
 from fiscalign.plans.backtests import reported_quarters
 from fiscalign.plans.calendars import schedule_load
 from fiscalign.settings import DEFAULTS, Settings
-from fiscalign.sources.tables import OutputFolder
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
 

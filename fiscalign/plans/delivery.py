@@ -18,8 +18,8 @@ from fiscalign.plans.report_builder import ReportBuilder, stack
 from fiscalign.plans.reports import REPORT_TABLES, publish_reports
 from fiscalign.plans.sql_jobs import SqlBatch
 from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.scratch import materialize
-from fiscalign.sources.tables import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
 STANDARD_CHECKS = f"file:{Path(__file__).resolve().with_name('delivery_checks')}"
@@ -60,7 +60,7 @@ def published_report_checks(
     """
     warehouse, folder = Warehouse.of(spark, source), OutputFolder(spark, output)
     publish_reports(ReportBuilder(warehouse, settings), folder)
-    tables = {name: str(folder.path / name) for name in REPORT_TABLES}
+    tables = {name: folder.table(name).location for name in REPORT_TABLES}
     if scripts == STANDARD_CHECKS and "delivery_list" not in warehouse.further_tables:
         tables["delivery_list"] = warehouse.location("product_coverage")
     batch = SqlBatch(warehouse.with_further_tables(tables), scripts, folder.path / "checks")

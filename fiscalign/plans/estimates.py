@@ -13,8 +13,8 @@ from fiscalign.operators.sales import company_totals, day_totals, period_totals
 from fiscalign.plans.backtests import covered_company_growth, reported_quarters
 from fiscalign.plans.sales import sales_inputs
 from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.scratch import materialize
-from fiscalign.sources.tables import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
 TRAIN_BEFORE = date(2018, 7, 1)

@@ -18,9 +18,10 @@ from fiscalign.operators.keys import fingerprint
 from fiscalign.operators.sales import MEASURES, add_up, period_totals
 from fiscalign.plans.parallel import in_parallel
 from fiscalign.plans.sales import sales_inputs
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.schemas import require_schema
 from fiscalign.sources.scratch import materialize
-from fiscalign.sources.tables import OutputFolder
+from fiscalign.sources.tables import LOAD
 from fiscalign.sources.warehouse import Source, Warehouse
 
 DELIVERY = ("file", "load_date")
@@ -41,16 +42,16 @@ def sales_corrections_merge(spark: SparkSession, source: Source, output: str | N
 
 
 class MonthlySales:
-    """Daily sales stored by calendar month. A load adds files to the months it has rows for and touches no other."""
+    """Daily sales stored by calendar month. A load adds a folder to the months it has rows for and touches no other."""
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         folder = OutputFolder(spark, output)
-        self.table = folder.table("monthly_sales", partition_by="month_start")
-        self.quarantine = folder.table("quarantine/monthly_sales")
+        self.table = folder.table("monthly_sales", partition_by="month_start", by_load=True)
+        self.quarantine = folder.table("quarantine/monthly_sales", by_load=True)
 
     def load(self, rows: DataFrame, load_id: str) -> None:
         """Store a delivery, repeats and late rows included, unless ``load_id`` is already stored."""
-        rows = require_schema(rows, "daily_sales").withColumn("load_id", F.lit(load_id))
+        rows = require_schema(rows, "daily_sales")
         keyed = rows.where(has_key()).withColumn("month_start", month_start("date"))
         in_parallel(
             rows.sparkSession,
@@ -58,11 +59,22 @@ class MonthlySales:
             lambda: self.quarantine.append(rows.where(~has_key()), load_id),
         )
 
+    def purge(self, where: str) -> DataFrame:
+        """Delete the rows for which ``where`` is true, and tell for each month what went and what is left."""
+
+        def by_month(rows: DataFrame, count: str, amount: str) -> DataFrame:
+            return rows.groupBy("month_start").agg(F.count("*").alias(count), total("cs_amount_all").alias(amount))
+
+        deleted = materialize(by_month(self.table.read(with_load=True).where(where), "n_deleted", "cs_amount_deleted"))
+        self.table.patch(delete_where=where)
+        left = by_month(self.table.read(), "n_rows", "cs_amount")
+        return deleted.join(left, "month_start", "full").fillna(0, ["n_deleted", "n_rows"])
+
     def summary(self, load_id: str) -> DataFrame:
         """What each stored month holds; ``n_loaded`` counts the rows that came with ``load_id``."""
-        tabs = self.table.read().groupBy("month_start", "tab").agg(
+        tabs = self.table.read(with_load=True).groupBy("month_start", "tab").agg(
             F.count("*").alias("n_rows"),
-            F.count_if(F.col("load_id") == load_id).alias("n_loaded"),
+            F.count_if(F.col(LOAD) == load_id).alias("n_loaded"),
             *(total(column).alias(name) for name, column in MEASURES.items()),
         )
         return tabs.groupBy("month_start").agg(
@@ -80,6 +92,15 @@ def monthly_load(spark: SparkSession, source: Source, load_id: str, output: str
     return store.summary(load_id)
 
 
+def monthly_purge(spark: SparkSession, source: Source, where: str, output: str) -> DataFrame:
+    """Delete rows from the table stored by month, such as a faulty load or the tabs that a provider has withdrawn.
+
+    ``where`` is a SQL condition on the sales columns, ``month_start`` and ``load_id``. Its subqueries can read the
+    source's tables by name. Only the folders of those months and loads that lose a row are rewritten.
+    """
+    return MonthlySales(Warehouse.of(spark, source).sql_session(where), output).purge(where)
+
+
 def refresh_period_sales(
     spark: SparkSession, source: Source, output: str | None = None, loaded_before: date | None = None
 ) -> DataFrame:

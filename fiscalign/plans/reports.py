@@ -16,8 +16,9 @@ from fiscalign.plans.calendars import quarantine_calendar_rows
 from fiscalign.plans.parallel import in_parallel
 from fiscalign.plans.report_builder import REPORTS, ReportBuilder, stack
 from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.scratch import materialize
-from fiscalign.sources.tables import OutputFolder
+from fiscalign.sources.tables import Draft
 from fiscalign.sources.warehouse import Source, Warehouse
 
 REPORT_TABLES = {f"{method}_{kind}_report": (method, kind) for method in reports.METHODS for kind in REPORTS}
@@ -26,6 +27,8 @@ QUARTER_TABLES = {
     "extra_week_quarters": extra_weeks.extra_week_pairs,
     "shifted_quarters": extra_weeks.shifted_pairs,
 }
+STAGED_SALES = "staged_daily_sales"
+PUBLISHED_TABLES = (*REPORT_TABLES, *QUARTER_TABLES, STAGED_SALES)
 
 
 def adjusted_panel_sales(
@@ -42,23 +45,28 @@ def adjusted_panel_sales(
 
 
 def publish_reports(builder: ReportBuilder, folder: OutputFolder) -> None:
-    """Replace the quarantine, the quarter lists, the staged sales and, from those, the twelve report tables."""
-    marked = builder.marked
+    """Replace the quarantine, the quarter lists, the staged sales and, from those, the twelve report tables.
 
-    def replace_all(tables: dict[str, DataFrame]) -> None:
-        in_parallel(folder.spark, *(partial(folder.table(name).replace, rows) for name, rows in tables.items()))
+    None of the ``PUBLISHED_TABLES`` changes until all have been written, so a failed run leaves the earlier set.
+    """
+    spark, marked = folder.spark, builder.marked
+
+    def prepare(tables: dict[str, DataFrame]) -> list[Draft]:
+        return in_parallel(spark, *(partial(folder.table(name).prepare, rows) for name, rows in tables.items()))
 
-    def stage_and_report() -> None:
+    def stage_and_report() -> list[Draft]:
         sales = stage_daily_sales(builder.warehouse["daily_sales"], builder.options, marked)
-        built = builder.build(staged=folder.publish("staged_daily_sales", sales))
-        replace_all({name: built[key] for name, key in REPORT_TABLES.items()})
+        staged = folder.table(STAGED_SALES).prepare(sales)
+        built = builder.build(staged=staged.read())
+        return [staged, *prepare({name: built[key] for name, key in REPORT_TABLES.items()})]
 
-    in_parallel(
-        folder.spark,
+    from_sales, from_calendar, _ = in_parallel(
+        spark,
         stage_and_report,
+        lambda: prepare({name: select(marked) for name, select in QUARTER_TABLES.items()}),
         lambda: quarantine_calendar_rows(builder.calendar, folder),
-        lambda: replace_all({name: select(marked) for name, select in QUARTER_TABLES.items()}),
     )
+    in_parallel(spark, *(draft.publish for draft in [*from_sales, *from_calendar]))
 
 
 def stored_reports(folder: OutputFolder) -> DataFrame:
@@ -202,9 +210,12 @@ def report_table_append_delete(
     appended: str = "lapping",
     delete_where: str = "current_transaction_amount <= 0",
 ) -> DataFrame:
-    """Store one kind of cs report, then patch it in one step: append another kind and delete rows by a condition."""
+    """Store one kind of cs report, then patch it in one step: append another kind and delete rows by a condition.
+
+    The table is stored by period and load, and only periods that lose a row are rewritten.
+    """
     built = ReportBuilder(Warehouse.of(spark, source), settings).build([base, appended], ["cs"])
-    table = OutputFolder(spark, output).table("patched_report")
+    table = OutputFolder(spark, output).table("patched_report", partition_by="current_label", by_load=True)
     table.replace(built["cs", base])
     table.patch(append=built["cs", appended], delete_where=delete_where)
     return table.read()

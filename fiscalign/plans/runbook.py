@@ -18,7 +18,7 @@ from fiscalign.plans.parallel import in_parallel
 from fiscalign.plans.report_builder import ReportBuilder, stack
 from fiscalign.settings import DEFAULTS, Settings
 from fiscalign.sources.delimited import calendar_file, read_calendar_file
-from fiscalign.sources.tables import OutputFolder
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
 SUMMARY = "run_date date, cutoff date, output_name string, n_rows bigint, adjusted_amount decimal(38,10)"
@@ -50,7 +50,7 @@ def runbook_week(
 def _run_day(warehouse: Warehouse, folder: OutputFolder, settings: Settings) -> list[tuple]:
     weekday, published = settings.run_date.weekday(), {}
     if weekday == FRIDAY:
-        published["calendar_roll"] = calendars.calendar_roll(folder.spark, warehouse, str(folder.path), settings)
+        published["calendar_roll"] = calendars.calendar_roll(folder.spark, warehouse, str(folder), settings)
     for publish in DUE.get(weekday, ()):
         published |= publish(_as_of_run_date(warehouse, folder, settings), folder, settings)
     sizes = _sizes(published) if published else {}
@@ -69,7 +69,7 @@ def _as_of_run_date(warehouse: Warehouse, folder: OutputFolder, settings: Settin
 
 
 def _models(source: Warehouse, folder: OutputFolder, settings: Settings) -> Published:
-    arguments = (folder.spark, source, str(folder.path), settings)
+    arguments = (folder.spark, source, str(folder), settings)
     return _together(
         folder,
         normalized_daily_sales=lambda: sales.normalized_daily_sales(*arguments),
@@ -84,9 +84,9 @@ def _coverage_and_backtest(source: Warehouse, folder: OutputFolder, settings: Se
     return _together(
         folder,
         coverage_fiscal_calendar=stored(coverage.coverage_fiscal_calendar, settings),
-        coverage_active_list=lambda: coverage.coverage_active_list(folder.spark, source, str(folder.path)),
+        coverage_active_list=lambda: coverage.coverage_active_list(folder.spark, source, str(folder)),
         coverage_weekly_changes=stored(coverage.coverage_weekly_changes),
-        coverage_merged=lambda: coverage.coverage_merged(folder.spark, source, str(folder.path)),
+        coverage_merged=lambda: coverage.coverage_merged(folder.spark, source, str(folder)),
         backtest_metrics=stored(backtests.backtest_metrics, settings),
     )
 

@@ -14,8 +14,8 @@ from fiscalign.operators.windows import WindowSales
 from fiscalign.plans.report_builder import ReportBuilder, scenarios_of, stack
 from fiscalign.settings import DEFAULTS, Settings
 from fiscalign.sources.delimited import write_delimited
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.scratch import materialize
-from fiscalign.sources.tables import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
 CORRECTED_REPORTS = ("extra_week", "calendar_shift")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fiscalign.plans.progress import FinishedStep, Progress
 from fiscalign.sources.files import SharedPath
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.scripts import list_scripts, split_statements
-from fiscalign.sources.tables import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
 _TABLE_DETAILS = ("location", "provider", "partition_columns")

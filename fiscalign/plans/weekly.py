@@ -11,7 +11,7 @@ from fiscalign.plans.report_builder import ReportBuilder
 from fiscalign.plans.reports import publish_reports, stored_reports
 from fiscalign.settings import DEFAULTS, Settings
 from fiscalign.sources.delimited import calendar_file, read_calendar_file
-from fiscalign.sources.tables import OutputFolder
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
 
@@ -26,7 +26,7 @@ def weekly_refresh(
     warehouse, folder = Warehouse.of(spark, source), OutputFolder(spark, output)
     delivered, calendar = calendar_file(folder.path, settings.run_date), folder.table("calendar")
     stages = {
-        "roll": lambda: calendar_roll(spark, warehouse, str(folder.path), settings),
+        "roll": lambda: calendar_roll(spark, warehouse, str(folder), settings),
         "load": lambda: calendar.replace(as_calendar(read_calendar_file(spark, delivered))),
         "report": lambda: publish_reports(ReportBuilder(warehouse, settings, calendar.read()), folder),
     }

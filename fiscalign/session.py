@@ -29,3 +29,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Return a session with ``RECOMMENDED`` and then ``conf`` applied; ``spark-submit`` supplies the rest."""
     builder = SparkSession.builder.appName("fiscalign").config(map={**RECOMMENDED, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session on the same catalog with the settings of ``spark``, but none of its views or cached listings."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if inherited.get(key) != value and session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session

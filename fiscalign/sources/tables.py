@@ -1,14 +1,17 @@
 """Result tables as ordinary Parquet folders, which any tool can read by path.
 
-New rows are written beside a table, under ``_work``, and then renamed into it; what they replace is renamed out and
-kept there. The renames are noted first, so if a job dies among them, the next one to open the table completes them.
+New rows are written beside a table, under ``_work``, and then renamed into it folder by folder; what they replace is
+renamed out and kept there. The renames are noted first, so if a job dies among them, the next one to open the table
+completes them.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from urllib.parse import quote
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,55 +19,94 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fiscalign.sources.files import SharedPath
-from fiscalign.sources.scratch import materialize, scratch_folder
+from fiscalign.sources.scratch import materialize
 
 # Parquet alone would lose the columns of an empty table and the place and type of partition columns.
 COLUMNS_FILE = "_columns.json"
+LOAD = "load_id"
+
+Rename = tuple[SharedPath, SharedPath]
+
+
+class Draft(NamedTuple):
+    """A table's next version. It is written in full and can be read, but nobody else sees it until it is published."""
+
+    read: Callable[[], DataFrame]
+    publish: Callable[[], None]
 
 
 class StoredTable:
     """The one writer of the table at ``path``, partitioned by non-null date, number or plain-word columns.
 
-    A write with a ``write_id`` takes effect once, however often a restarted job repeats it.
+    A table that is appended to is stored ``by_load``: within each partition, every load has a folder of its own, which
+    other tools see as a last column ``load_id``. A write with a ``write_id`` takes effect once, however often a
+    restarted job repeats it.
     """
 
-    def __init__(self, spark: SparkSession, path: object, partition_by: str | Sequence[str] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: object, partition_by: str | Sequence[str] | None = None, by_load: bool = False
+    ):
         self.spark = spark
         self.path = SharedPath(spark, path)
         self.partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by or ())
+        self._by_load = by_load
+        self._levels = [*self.partition_by, LOAD] if by_load else self.partition_by
         self._work = self.path.sibling("_work") / self.path.name
 
+    @property
+    def location(self) -> str:
+        """Where a ``Warehouse`` finds this table."""
+        return str(self.path)
+
     def exists(self) -> bool:
         self._finish_renames()
         return (self.path / COLUMNS_FILE).exists()
 
     def has_write(self, write_id: str | None) -> bool:
-        return self.exists() and write_id is not None and self._receipt(write_id).exists()
+        if write_id is None or not self.exists():
+            return False
+        return self._receipt(write_id).exists() or write_id in self._description().get("writes", ())
 
     def touched_by(self, rows: DataFrame) -> list[tuple]:
         """The partitions that ``rows`` belong in."""
         return [tuple(values) for values in rows.select(*self.partition_by).distinct().collect()]
 
-    def read(self, partitions: Iterable[tuple] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[tuple] | None = None, with_load: bool = False) -> DataFrame:
         """The table, or some of its partitions. The frame is good until those rows are replaced."""
-        schema, folders = StructType.fromJson(self._columns()["schema"]), [self.path]
-        if partitions is not None:
-            folders = [self.path / name for name in self._stored(partitions)]
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).option("basePath", str(self.path)).parquet(*map(str, folders)).to(schema)
+        rows = _scan(self.path, self._schema(), None if partitions is None else self._stored(partitions))
+        return rows.drop(LOAD) if self._by_load and not with_load else rows
+
+    def prepare(self, rows: DataFrame, write_id: str | None = None) -> Draft:
+        """Write ``rows`` as the next version of the whole table."""
+        writes = self._writes() if self.exists() else []
+        rows = self._as_load(rows, write_id)
+        self._require_replaceable(rows.schema)
+        version, schema = self._new_version(), rows.schema.toNullable()
+        self._write_files(rows, version)
+        writes += [] if write_id is None else [write_id]
+        description = {"schema": schema.jsonValue(), "partition_by": self._levels, "writes": writes}
+        (version / COLUMNS_FILE).create_text(json.dumps(description))
+        return Draft(partial(_scan, version, schema), partial(self._switch_to, version, schema))
 
     def replace(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, None, write_id)
+        if not self.has_write(write_id):
+            self.prepare(rows, write_id).publish()
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
-        """Add ``rows``, matching columns by position. Stored files are not rewritten."""
-        self._write(_by_position(rows, self.read([]).schema) if self.exists() else rows, [], write_id)
+        """Add ``rows`` as a load, matching columns by position. It takes one rename per partition, not per file."""
+        if self.exists():
+            self._exchange([], self._appended(rows, write_id), write_id)
+        else:
+            self._require_loads()
+            self.replace(rows, write_id)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[tuple], write_id: str | None = None) -> None:
-        """Make ``rows`` the content of ``partitions``, even where that empties one."""
-        self._write(rows, partitions, write_id)
+        """Make ``rows`` the content of ``partitions``, even where that empties one. New partitions may come too."""
+        if self.exists():
+            self._exchange(self._stored(partitions), self._as_load(rows, write_id), write_id)
+        else:
+            self.replace(rows, write_id)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], write_id: str | None = None) -> None:
         """Upsert ``changes``, which have one row per key, rewriting only the partitions that they touch.
@@ -73,44 +115,81 @@ class StoredTable:
         """
         if not self.exists():
             self.replace(changes, write_id)
+        elif not self.partition_by:
+            self.replace(combine(self.read().unionByName(changes)), write_id)
         elif not self.has_write(write_id):
             changes = materialize(changes)
-            touched = self.touched_by(changes) if self.partition_by else None
-            self._write(combine(self.read(touched).unionByName(changes)), touched, write_id)
+            touched = self.touched_by(changes)
+            self.replace_partitions(combine(self.read(touched).unionByName(changes)), touched, write_id)
 
     def patch(self, append: DataFrame | None = None, delete_where: Column | str | None = None) -> None:
-        """Append rows by position and then delete those for which a condition is true, not unknown, as one change."""
-        rows = self.read()
+        """Append rows by position and then delete those for which a condition is true, not unknown, as one change.
+
+        One scan of the condition's columns finds the folders that hold such rows. Only those are rewritten.
+        """
+        condition = F.expr(delete_where) if isinstance(delete_where, str) else delete_where
+        is_deleted = F.lit(False) if condition is None else condition.eqNullSafe(True)
+        schema = self._schema()
+        affected = [] if condition is None else self._folders_with(_scan(self.path, schema), condition)
+        rows = _scan(self.path, schema, affected)
         if append is not None:
-            rows = rows.union(_by_position(append, rows.schema))
-        if delete_where is not None:
-            condition = F.expr(delete_where) if isinstance(delete_where, str) else delete_where
-            rows = rows.where(~condition.eqNullSafe(True))
-        self.replace(rows)
-
-    def _write(self, rows: DataFrame, replaced: Iterable[tuple] | None, write_id: str | None) -> None:
-        """Store ``rows`` in place of the ``replaced`` partitions, or of the whole table for None."""
-        if self.has_write(write_id):
-            return
-        work, is_stored = self._work / uuid4().hex, self.exists()
-        new, old = work / "new", work / "replaced"
-        if not is_stored and self.path.children():
-            raise FileExistsError(f"{self.path} holds files that were not published as a table")
-        outgoing = self._stored(replaced) if is_stored and replaced is not None else None
+            self._exchange(affected, rows.union(self._appended(append, None)).where(~is_deleted))
+        elif affected and self._levels:
+            self._exchange(affected, rows.where(~is_deleted))
+        elif affected:
+            self.replace(rows.where(~is_deleted))
+
+    def _folders_with(self, rows: DataFrame, condition: Column) -> list[str]:
+        """The innermost folders that have a row which meets ``condition``, relative to the table."""
+        self._require_layout()
+        steps, depth = F.split(rows.metadataColumn("_metadata").file_path, "/"), len(self._levels)
+        located = rows.withColumn("_folder", F.array_join(F.slice(steps, -depth - 1, depth), "/"))
+        return [unquote(folder) for (folder,) in located.where(condition).select("_folder").distinct().collect()]
+
+    def _appended(self, rows: DataFrame, write_id: str | None) -> DataFrame:
+        self._require_loads()
+        schema = self.read([]).schema
+        return self._as_load(rows.toDF(*schema.names).to(schema), write_id)
+
+    def _as_load(self, rows: DataFrame, write_id: str | None) -> DataFrame:
+        return rows.select("*", F.lit(write_id or f"load-{uuid4().hex}").alias(LOAD)) if self._by_load else rows
+
+    def _write_files(self, rows: DataFrame, folder: SharedPath) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        balanced.write.parquet(str(new), partitionBy=self.partition_by)
-        if outgoing is not None:
-            renames = [*((self.path / name, old / name) for name in outgoing), *_renames_into(new, self.path)]
-        else:
-            columns = {"schema": rows.schema.toNullable().jsonValue(), "partition_by": self.partition_by}
-            (new / COLUMNS_FILE).create_text(json.dumps(columns))
-            renames = [(self.path, old), (new, self.path)] if self.path.exists() else [(new, self.path)]
-            if (self.path / "_writes").exists():
-                renames.append((old / "_writes", self.path / "_writes"))
+        balanced.write.parquet(str(folder), partitionBy=self._levels)
+
+    def _new_version(self) -> SharedPath:
+        return self._work / uuid4().hex / "new"
+
+    def _switch_to(self, version: SharedPath, schema: StructType) -> None:
+        outgoing = [(self.path, version.sibling("replaced"))] if self.path.exists() else []
+        self._rename([*outgoing, (version, self.path)])
+
+    def _exchange(self, outgoing: Sequence[str], rows: DataFrame, write_id: str | None = None) -> None:
+        """Store ``rows`` in place of the table's ``outgoing`` folders. No other folder is touched."""
+        if self.has_write(write_id):
+            return
+        work = self._work / uuid4().hex
+        self._write_files(rows, work / "new")
+        renames = [(self.path / name, work / "replaced" / name) for name in outgoing]
+        renames += self._incoming(work / "new", self.path, {str(self.path / name) for name in outgoing})
         if write_id is not None:
             (work / "receipt").create_text("")
             renames.append((work / "receipt", self._receipt(write_id)))
+        self._rename(renames)
+
+    def _incoming(self, source: SharedPath, target: SharedPath, vacated: set[str]) -> Iterator[Rename]:
+        """The outermost folders of ``source`` that ``target`` lacks. Files are not even listed."""
+        for name in (name for name in source.children() if "=" in name):
+            if str(target / name) in vacated or not (target / name).exists():
+                yield source / name, target / name
+            elif name.startswith(f"{self._levels[-1]}="):
+                raise ValueError(f"{target / name} would get further rows without being replaced")
+            else:
+                yield from self._incoming(source / name, target / name, vacated)
+
+    def _rename(self, renames: list[Rename]) -> None:
         try:
             (self._work / "renames.json").create_text(json.dumps(renames, default=SharedPath.qualified))
             self._finish_renames()
@@ -126,46 +205,43 @@ class StoredTable:
                     SharedPath(self.spark, source).rename(destination)
             noted.rename(self._work / f"renamed-{uuid4().hex}.json")
 
-    def _columns(self) -> dict:
+    def _description(self) -> dict:
         if not self.exists():
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
+            raise FileNotFoundError(f"no table has been stored at {self.location}")
         return json.loads((self.path / COLUMNS_FILE).read_text())
 
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._description()["schema"])
+
     def _stored(self, partitions: Iterable[tuple]) -> list[str]:
         """The folders of those ``partitions`` that exist."""
-        if (columns := self._columns()["partition_by"]) != self.partition_by:
-            raise ValueError(f"{self.path} is partitioned by {', '.join(columns)}, not by {self.partition_by}")
-        names = ("/".join(map("{}={}".format, columns, values)) for values in set(partitions))
+        self._require_layout()
+        names = ("/".join(map("{}={}".format, self.partition_by, values)) for values in set(partitions))
         return [name for name in names if (self.path / name).exists()]
 
+    def _writes(self) -> list[str]:
+        receipts = [name for name in (self.path / "_writes").children() if name.startswith("_")]
+        return [*self._description().get("writes", ()), *(unquote(name[1:]) for name in receipts)]
+
     def _receipt(self, write_id: str) -> SharedPath:
         return self.path / "_writes" / f"_{quote(write_id, safe='')}"
 
+    def _require_replaceable(self, schema: StructType) -> None:
+        if not self.exists() and self.path.children():
+            raise FileExistsError(f"{self.path} holds files that were not published as a table")
 
-def _renames_into(source: SharedPath, target: SharedPath) -> Iterator[tuple[SharedPath, SharedPath]]:
-    for name in source.children():
-        if "=" in name and (target / name).exists():
-            yield from _renames_into(source / name, target / name)
-        elif not name.startswith(("_", ".")):
-            yield source / name, target / name
-
-
-def _by_position(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.toDF(*schema.names).to(schema)
-
-
-class OutputFolder:
-    """Where a job stores its tables and files: ``path``, or a new scratch folder if that is None."""
+    def _require_layout(self) -> None:
+        if (columns := self._description()["partition_by"]) != self._levels:
+            raise ValueError(f"{self.location} is partitioned by {', '.join(columns)}, not by {self._levels}")
 
-    def __init__(self, spark: SparkSession, path: object | None = None):
-        self.spark = spark
-        self.path = scratch_folder(spark) if path is None else SharedPath(spark, path)
+    def _require_loads(self) -> None:
+        if not self._by_load:
+            raise ValueError(f"rows can be appended to {self.location} only if it is stored by_load")
 
-    def table(self, name: str, partition_by: str | Sequence[str] | None = None) -> StoredTable:
-        return StoredTable(self.spark, self.path / name, partition_by)
 
-    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace table ``name`` with ``rows`` and return what was stored."""
-        table = self.table(name, partition_by)
-        table.replace(rows)
-        return table.read()
+def _scan(root: SharedPath, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
+    """The rows under ``root``, or in some of its ``folders``."""
+    paths = [root] if folders is None else [root / name for name in folders]
+    if not paths:
+        return root.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return root.spark.read.schema(schema).option("basePath", str(root)).parquet(*map(str, paths)).to(schema)

@@ -10,6 +10,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fiscalign.session import sibling_session
 from fiscalign.sources.delimited import read_delimited, write_delimited
 from fiscalign.sources.files import SharedPath
 from fiscalign.sources.remote import Connection
@@ -92,11 +93,7 @@ class Warehouse:
 
     def sql_session(self, sql: str) -> SparkSession:
         """A session of its own with a view for each table that ``sql`` names. The caller's views are not touched."""
-        session = self.spark.newSession()
-        inherited = session.conf.getAll
-        for key, value in self.spark.conf.getAll.items():
-            if inherited.get(key) != value and session.conf.isModifiable(key):
-                session.conf.set(key, value)
+        session = sibling_session(self.spark)
         stored = SharedPath(self.spark, self.folder).children() if self.folder is not None else []
         for name in INPUTS:
             if name in sql.lower() and (name in self.locations or f"{name}.parquet" in stored):

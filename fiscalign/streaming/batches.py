@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fiscalign.plans.parallel import in_parallel
 from fiscalign.sources.files import SharedPath
-from fiscalign.sources.tables import OutputFolder, StoredTable
+from fiscalign.sources.outputs import OutputFolder
+from fiscalign.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +83,7 @@ def _open_generation(history: SharedPath, basis: str, tables: Sequence[StoredTab
         (generation / "started").create_text("")
     if not is_emptied:
         for table in stored:
-            log.info("%s was built on other inputs and is rebuilt", table.path)
+            log.info("%s was built on other inputs and is rebuilt", table.location)
             table.replace(table.read([]))
         (generation / "emptied").create_text("")
     return generation

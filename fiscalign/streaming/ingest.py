@@ -8,7 +8,7 @@ from fiscalign.functions.dates import week_end
 from fiscalign.operators.arrivals import FEED_KEY, has_key
 from fiscalign.operators.corrections import AMOUNTS, rejected_changes, winning_changes
 from fiscalign.operators.joins import narrow_to_keys
-from fiscalign.sources.tables import OutputFolder
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 from fiscalign.streaming.batches import Buckets, run_stream
 
@@ -23,8 +23,8 @@ def stream_sales_ingest(
     A redelivery is recognized however much later it comes, by looking at the stored rows of its own week and bucket.
     """
     folder, by_feed = OutputFolder(spark, output), Buckets(FEED, buckets)
-    clean = folder.table("clean_sales", partition_by=["week_end", by_feed.name])
-    quarantine = folder.table("quarantine/clean_sales")
+    clean = folder.table("clean_sales", partition_by=["week_end", by_feed.name], by_load=True)
+    quarantine = folder.table("quarantine/clean_sales", by_load=True)
 
     def append_unseen(batch: DataFrame, write_id: str) -> None:
         keyed = by_feed.add_to(batch.where(has_key()).select(*FEED_KEY, *AMOUNTS, week_end("date").alias("week_end")))
@@ -49,7 +49,7 @@ def stream_corrections_upsert(
     """
     folder, by_feed = OutputFolder(spark, output), Buckets(FEED, buckets)
     winners = folder.table("winning_corrections", partition_by=["week_end", by_feed.name])
-    quarantine = folder.table("quarantine/winning_corrections")
+    quarantine = folder.table("quarantine/winning_corrections", by_load=True)
 
     def pick(changes: DataFrame) -> DataFrame:
         return by_feed.add_to(winning_changes(changes).withColumn("week_end", week_end("date")))

@@ -23,8 +23,8 @@ from fiscalign.operators.windows import WindowSales
 from fiscalign.plans.calendars import schedule_load
 from fiscalign.plans.report_builder import REPORTS, ReportBuilder
 from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.scratch import materialize
-from fiscalign.sources.tables import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 from fiscalign.streaming.batches import Buckets, run_stream
 

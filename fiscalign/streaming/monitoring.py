@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fiscalign.functions.dates import WEEK, month_start, week_end
 from fiscalign.operators.arrivals import daily_deliveries, has_key, merge_sessions
 from fiscalign.operators.sales import add_up, as_totals
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.scratch import materialize
-from fiscalign.sources.tables import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 from fiscalign.streaming.batches import Buckets, run_stream
 
@@ -28,7 +28,7 @@ def stream_weekly_sales(
     """
     folder, by_tab = OutputFolder(spark, output), Buckets(["tab"], buckets)
     weeks = folder.table("weekly_sales", partition_by=["week_end", by_tab.name])
-    set_aside = folder.table("weekly_sales_too_late")
+    set_aside = folder.table("weekly_sales_too_late", by_load=True)
     is_too_late = F.datediff(F.col("loaded_at").cast("date"), "date") > max_delay_days
 
     def add_to_weeks(batch: DataFrame, write_id: str) -> None:

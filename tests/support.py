@@ -44,6 +44,12 @@ def assert_matches_sql(result: DataFrame, folder: object, sql: str) -> int:
     return len(rows)
 
 
+def data_files(folder: Path) -> dict[str, tuple[int, int]]:
+    """Each Parquet file under ``folder`` with its inode and time, so that a moved or rewritten one shows."""
+    files = (path for path in folder.rglob("*.parquet") if path.is_file())
+    return {str(path.relative_to(folder)): (path.stat().st_ino, path.stat().st_mtime_ns) for path in files}
+
+
 def _order(row: tuple) -> list:
     return [(1, round(value, 6) if isinstance(value, float) else value) if value is not None else (0,) for value in row]
 

@@ -12,7 +12,7 @@ from fiscalign import Warehouse
 from fiscalign.definitions import with_definitions
 from fiscalign.models import linear, seasonality
 from fiscalign.plans import estimates
-from fiscalign.sources.tables import OutputFolder
+from fiscalign.sources.outputs import OutputFolder
 from tests.inputs import day, frame, messy_tables, one_company, sale, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, sample_folder
 

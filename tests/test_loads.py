@@ -12,11 +12,22 @@ from pyspark.sql import functions as F
 from fiscalign import Warehouse
 from fiscalign.definitions import with_definitions
 from fiscalign.operators import corrections
-from fiscalign.plans.loads import MonthlySales, refresh_period_sales
+from fiscalign.plans.loads import MonthlySales, monthly_purge, refresh_period_sales
 from fiscalign.plans.sales import fiscal_period_sales
 from fiscalign.sources.schemas import SchemaError
-from tests.inputs import DECEMBER, day, deliver, frame, in_quarter, messy_tables, one_company, sale, write_tables
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.inputs import (
+    DECEMBER,
+    day,
+    deliver,
+    frame,
+    in_quarter,
+    messy_tables,
+    one_company,
+    option,
+    sale,
+    write_tables,
+)
+from tests.support import assert_matches_sql, assert_same_rows, data_files
 
 
 def test_late_rows_reach_their_month_and_a_repeated_load_adds_nothing(spark, tmp_path):
@@ -35,6 +46,21 @@ def test_late_rows_reach_their_month_and_a_repeated_load_adds_nothing(spark, tmp
     assert store.quarantine.read().count() == 2
 
 
+def test_purge_by_a_subquery_rewrites_only_the_months_that_lose_rows(spark, tmp_path):
+    january, february, march = day("2019-01-05"), day("2019-02-05"), day("2019-03-05")
+    sales = [sale("a", january, 1), sale("a", february, 2), sale("gone", february, 4), sale("gone", march, None)]
+    source, output = write_tables(tmp_path / "tables", report_options=[option("a")]), str(tmp_path)
+    MonthlySales(spark, output).load(frame(spark, "daily_sales", sales), "first")
+    untouched = data_files(tmp_path / "monthly_sales" / "month_start=2019-01-01")
+    purged = monthly_purge(spark, source, "tab NOT IN (SELECT tab FROM report_options)", output)
+    months = [("2019-01-01", 0, None, 1, 1), ("2019-02-01", 1, 4, 1, 2), ("2019-03-01", 1, None, 0, None)]
+    assert_same_rows(purged, [(day(month), *figures) for month, *figures in months])
+    assert data_files(tmp_path / "monthly_sales" / "month_start=2019-01-01") == untouched != {}
+
+    MonthlySales(spark, output).load(frame(spark, "daily_sales", sales), "first")
+    assert MonthlySales(spark, output).table.read().count() == 2
+
+
 def test_load_with_another_schema_is_refused(spark, tmp_path):
     rows = frame(spark, "daily_sales", []).withColumn("cs_amount_all", F.lit(1.0)).drop("market_id")
     with pytest.raises(SchemaError, match="cs_amount_all is double.*market_id is missing"):

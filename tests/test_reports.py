@@ -12,7 +12,7 @@ from fiscalign.operators import extra_weeks
 from fiscalign.operators.periods import valid_periods
 from fiscalign.plans import reports, weekly
 from fiscalign.plans.report_builder import REPORTS, ReportBuilder
-from fiscalign.sources.tables import OutputFolder
+from fiscalign.sources.outputs import OutputFolder
 from tests.inputs import DECEMBER, day, frame, one_company, quarters, rolled, sale, write_tables
 from tests.support import assert_same_rows
 

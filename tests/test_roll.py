@@ -12,8 +12,8 @@ import pytest
 from fiscalign import Settings
 from fiscalign.operators import roll
 from fiscalign.plans import calendars
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.schemas import SCHEDULE
-from fiscalign.sources.tables import OutputFolder
 from tests.inputs import as_fields, day, frame, one_company, quarters, write_tables
 from tests.support import assert_same_rows
 

@@ -9,7 +9,7 @@ import pytest
 
 from fiscalign.cli import JOBS
 from fiscalign.definitions import definition
-from fiscalign.sources.tables import OutputFolder
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.streaming import batches, ingest, live_reports, monitoring
 from tests.inputs import DECEMBER, day, deliver, in_quarter, messy_tables, one_company, option, sale, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, run_sql

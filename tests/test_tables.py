@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fiscalign.sources.files import SharedPath
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.scratch import checkpoint_root
-from fiscalign.sources.tables import OutputFolder, StoredTable
+from fiscalign.sources.tables import StoredTable
 from tests.inputs import frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_files
 
 
 @pytest.fixture
@@ -25,6 +26,11 @@ def table(request, spark, tmp_path) -> StoredTable:
     return StoredTable(spark, tmp_path / "a table", request.param)
 
 
+@pytest.fixture
+def growing(table) -> StoredTable:
+    return StoredTable(table.spark, table.path, table.partition_by, by_load=True)
+
+
 def test_table_that_was_never_written_cannot_be_read(table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
@@ -53,8 +59,9 @@ def test_failed_write_leaves_the_old_rows_and_can_be_repeated(table, rows):
 @pytest.mark.parametrize(("write", "written"), [("replace", []), ("append", [(1, 10)])])
 @pytest.mark.parametrize("renames", range(1, 7))
 def test_job_that_dies_at_any_rename_leaves_one_version_and_doubles_nothing(
-    table, rows, monkeypatch, renames, write, written
+    table, growing, rows, monkeypatch, renames, write, written
 ):
+    table = growing if write == "append" else table
     rename, allowed, new_rows = SharedPath.rename, iter(range(renames)), [(1, 20), (2, 30)]
 
     def rename_until_dead(*paths):
@@ -101,17 +108,89 @@ def test_folder_of_other_files_is_never_taken_over(spark, tmp_path, rows):
         StoredTable(spark, tmp_path).replace(rows((1, 10)))
 
 
-def test_append_matches_columns_by_position(table, rows):
-    table.replace(rows((1, 10)))
-    table.append(rows((1, 10)).toDF("amount", "part"))
-    assert_same_rows(table.read(), [(1, 10), (1, 10)])
+def test_append_matches_columns_by_position(growing, rows):
+    growing.replace(rows((1, 10)))
+    growing.append(rows((1, 10)).toDF("amount", "part"))
+    assert_same_rows(growing.read(), [(1, 10), (1, 10)])
+
+
+def test_append_needs_a_table_that_is_stored_by_load(table, rows):
+    with pytest.raises(ValueError, match="by_load"):
+        table.append(rows((1, 10)))
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_renames_of_a_load_do_not_grow_with_its_files(spark, tmp_path, monkeypatch, partition_by):
+    session, rename, renamed = spark.newSession(), SharedPath.rename, []
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    monkeypatch.setattr(SharedPath, "rename", lambda *paths: renamed.append(paths[0].name) or rename(*paths))
+    table, counts = StoredTable(session, tmp_path / "sales", partition_by, by_load=True), []
+    for n_files in (3, 6, 60):
+        before = data_files(tmp_path / "sales")
+        renamed.clear()
+        table.append(session.range(n_files).selectExpr("int(id % 3) AS part", "id AS amount"), f"{n_files} files/day")
+        after = data_files(tmp_path / "sales")
+        assert before.items() <= after.items() and len(after) == len(before) + n_files
+        assert not any(name.endswith(".parquet") for name in renamed)
+        counts.append(len(renamed))
+    assert counts[1] == counts[2]
+    loads = session.read.parquet(str(table.path)).groupBy("load_id").count()
+    assert_same_rows(loads, [(f"{n_files} files/day", n_files) for n_files in (3, 6, 60)])
+
+
+def test_delete_keeps_rows_whose_condition_is_unknown(growing, rows):
+    growing.replace(rows((1, 10), (1, 0), (1, None)))
+    growing.patch(append=rows((2, -5), (2, 5)), delete_where="amount <= 0")
+    growing.patch(delete_where=F.col("amount") <= 0)
+    assert_same_rows(growing.read(), [(1, 10), (1, None), (2, 5)])
+
+
+def test_delete_can_empty_a_partition_or_the_table(table, rows):
+    table.replace(rows((1, 10), (2, 20), (2, None)))
+    table.patch(delete_where="amount IN (SELECT 10 * id FROM range(2))")
+    assert_same_rows(by_path(table), [(2, 20), (2, None)])
+    table.patch(delete_where="true")
+    assert table.read().collect() == []
+
+
+def test_delete_rewrites_only_the_partitions_and_loads_that_lose_a_row(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path / "sales", "part", by_load=True)
+    table.append(rows((1, 10), (2, 20), (3, 30)), "early")
+    table.append(rows((1, 11), (2, -1), (2, 21), (3, None)), "late: 100% + a/b [*]")
+    before = data_files(tmp_path / "sales")
+    table.patch(delete_where="amount < 0")
+    after = data_files(tmp_path / "sales")
+    (rewritten,) = before.items() - after.items()
+    assert rewritten[0].startswith("part=2/load_id=late") and len(after) == len(before)
+    assert_same_rows(table.read([(2,)], with_load=True), [(2, 20, "early"), (2, 21, "late: 100% + a/b [*]")])
+    table.patch(delete_where="amount < 0")
+    assert data_files(tmp_path / "sales") == after
+
+
+def test_delete_does_not_even_open_partitions_that_its_condition_rules_out(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path / "sales", "part")
+    table.replace(rows((1, -1), (2, -1), (2, 20)))
+    # Deliberately corrupted for the test, so that reading it would fail.
+    next(tmp_path.glob("sales/part=1/*.parquet")).write_text("not Parquet")
+    table.patch(delete_where="part = 2 AND amount < 0")
+    assert_same_rows(table.read([(2,)]), [(2, 20)])
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_patch_that_dies_at_any_rename_leaves_the_old_or_the_new_table(spark, tmp_path, rows, monkeypatch, renames):
+    table, old = StoredTable(spark, tmp_path / "report", "part", by_load=True), [(1, 0), (1, 10), (2, 0), (3, 30)]
+    rename, allowed = SharedPath.rename, iter(range(renames))
 
+    def rename_until_dead(*paths):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        rename(*paths)
 
-def test_delete_keeps_rows_whose_condition_is_unknown(table, rows):
-    table.replace(rows((1, 10), (1, 0), (1, None)))
-    table.patch(append=rows((2, -5), (2, 5)), delete_where="amount <= 0")
-    table.patch(delete_where=F.col("amount") <= 0)
-    assert_same_rows(table.read(), [(1, 10), (1, None), (2, 5)])
+    table.replace(rows(*old))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(SharedPath, "rename", rename_until_dead)
+        table.patch(append=rows((3, 31)), delete_where="amount = 0")
+    assert_same_rows(table.read(), [(1, 10), (3, 30), (3, 31)] if renames else old)
 
 
 def test_merge_rewrites_only_touched_partitions(spark, tmp_path, rows):
@@ -125,9 +204,17 @@ def test_merge_rewrites_only_touched_partitions(spark, tmp_path, rows):
 
 
 def test_rows_cannot_be_added_under_another_partitioning(spark, tmp_path, rows):
-    StoredTable(spark, tmp_path, "part").replace(rows((1, 10)))
+    StoredTable(spark, tmp_path, "part", by_load=True).replace(rows((1, 10)))
     with pytest.raises(ValueError, match="partitioned by part"):
-        StoredTable(spark, tmp_path).append(rows((1, 10)))
+        StoredTable(spark, tmp_path, by_load=True).append(rows((1, 10)))
+
+
+def test_rows_for_a_stored_partition_that_is_not_being_replaced_are_refused(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path / "totals", "part")
+    table.replace(rows((1, 10), (2, 20)))
+    with pytest.raises(ValueError, match="part=2"):
+        table.replace_partitions(rows((1, 11), (2, 21)), [(1,)])
+    assert_same_rows(table.read(), [(1, 10), (2, 20)])
 
 
 def test_output_defaults_to_a_new_folder_in_the_shared_checkpoint_folder(spark):

@@ -20,6 +20,7 @@ from fiscalign.plans import (
     coverage,
     delivery,
     estimates,
+    extract,
     loads,
     publishing,
     quality,
@@ -47,6 +48,7 @@ _MODULES = (
     adjustments,
     audits,
     sql_jobs,
+    extract,
     loads,
     sales,
     coverage,
@@ -71,7 +73,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 # These read tables of any name. To any other job, an unknown name is a misspelt input.
-_RUN_SQL = {"sql_batch", "warehouse_query_fetch", "published_report_checks", "monthly_purge"}
+_READ_ANY_TABLE = {"sql_batch", "warehouse_query_fetch", "published_report_checks", "monthly_purge", "warehouse_extract"}
 
 _OPTION_BY_TYPE = {
     "bool": {"action": "store_true"},
@@ -94,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "settings" in arguments:
         arguments["settings"] = read_settings(options.settings, options.run_date)
         log.info("%s", arguments["settings"])
-    further = {name: location for name, location in options.table if name not in INPUTS and options.job in _RUN_SQL}
+    further = {name: location for name, location in options.table if name not in INPUTS and options.job in _READ_ANY_TABLE}
     inputs = {name: location for name, location in options.table if name not in further}
     result = job(spark, Warehouse(spark, options.data, inputs, further_tables=further), **arguments)
     if options.save is None:
@@ -120,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--data", metavar="FOLDER", help="folder that holds the inputs as <table>.parquet")
+        command.add_argument("--data", help="a folder that holds the inputs as <table>.parquet, or schema:NAME")
         command.add_argument(
             "--table", nargs=2, action="append", default=[], metavar=("NAME", "LOCATION"), help="a table elsewhere"
         )

@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """The actions' results, in order. All of them run to their end before a failure is raised."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

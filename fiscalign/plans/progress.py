@@ -25,13 +25,22 @@ class Progress:
     def __init__(self, path: SharedPath):
         self._path = path
 
+    def open(self, resume: bool) -> SharedPath:
+        """The folder of a new run or, with ``resume``, of the last one if that was never closed."""
+        runs = self._path.children()
+        if resume and runs and not (self._path / runs[-1] / "complete").exists():
+            return self._path / runs[-1]
+        record = self._path / f"{int(runs[-1]) + 1 if runs else 1:06d}"
+        (record / "started").create_text("")
+        return record
+
+    def close(self, record: SharedPath) -> None:
+        """End a run, so that none resumes it."""
+        (record / "complete").create_text("")
+
     def run(self, steps: Mapping[str, Callable[[], object]], resume: bool) -> list[FinishedStep]:
         """Do ``steps`` in order until one raises. With ``resume``, skip those that a stopped run finished."""
-        runs = self._path.children()
-        goes_on = resume and runs and not (self._path / runs[-1] / "complete").exists()
-        record = self._path / (runs[-1] if goes_on else f"{int(runs[-1]) + 1 if runs else 1:06d}")
-        if not goes_on:
-            (record / "started").create_text("")
+        record = self.open(resume)
         entries = (record / name for name in record.children() if name.endswith(".json"))
         finished = [FinishedStep(**json.loads(entry.read_text())) for entry in entries]
         done = {step.name for step in finished}
@@ -44,5 +53,5 @@ class Progress:
             finished.append(FinishedStep(position, name, time.monotonic() - started))
             (record / f"{len(finished):06d}.json").create_text(json.dumps(finished[-1]._asdict()))
             log.info("%d. %s took %.3f seconds", *finished[-1])
-        (record / "complete").create_text("")
+        self.close(record)
         return finished

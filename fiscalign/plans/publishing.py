@@ -10,7 +10,8 @@ from fiscalign.plans.report_builder import ReportBuilder, stack
 from fiscalign.plans.reports import PUBLISHED_TABLES, REPORT_TABLES, STAGED_SALES, publish_reports
 from fiscalign.session import sibling_session
 from fiscalign.settings import DEFAULTS, Settings
-from fiscalign.sources.outputs import SCHEMA_PREFIX, OutputFolder
+from fiscalign.sources.catalog import SCHEMA_PREFIX
+from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
 SIZES = "table_name string, n_rows bigint, n_parents bigint, amount decimal(38,10)"

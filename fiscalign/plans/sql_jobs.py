@@ -42,7 +42,8 @@ def warehouse_query_fetch(
 ) -> DataFrame:
     """The result of a query: sent to the remote warehouse if there is a connection, else run on the input tables.
 
-    ``jdbc_options`` are this query's own, as ``name=value&name=value``, such as those that partition the fetch.
+    A large remote result is fetched in slices. ``jdbc_options`` are this query's own, as ``name=value&name=value``;
+    give ``numPartitions=1`` to a query that may return other rows each time it runs.
     """
     warehouse = Warehouse.of(spark, source)
     if warehouse.connection is not None:

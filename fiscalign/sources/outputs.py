@@ -6,13 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fiscalign.sources.catalog import NamedTable, open_schema
+from fiscalign.sources.catalog import SCHEMA_PREFIX, NamedTable, open_schema
 from fiscalign.sources.files import SharedPath
 from fiscalign.sources.scratch import scratch_folder
 from fiscalign.sources.tables import StoredTable
 
-SCHEMA_PREFIX = "schema:"
-
 
 class OutputFolder:
     """Where a job stores its tables and files: the path ``output``, or a new scratch folder if that is None.

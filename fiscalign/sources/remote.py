@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -10,16 +9,30 @@ from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
+from fiscalign.sources.slices import ALL_ROWS, Dialect, Relation, slice_conditions
 
 ENVIRONMENT_PREFIX = "FISCALIGN_JDBC_"
+READER_DEFAULTS = {"fetchsize": "10000", "prefertimestampntz": "true"}
+PARTITIONING = ("partitioncolumn", "lowerbound", "upperbound", "numpartitions")
+# Days and microseconds since 1970-01-01, as PostgreSQL spells them.
+SINCE_EPOCH = {
+    "date": "{} - DATE '1970-01-01'",
+    "timestamp_ntz": "CAST(EXTRACT(EPOCH FROM {}) AS DECIMAL(20, 6)) * 1000000",
+    "timestamp": "CAST(EXTRACT(EPOCH FROM {}) AS DECIMAL(20, 6)) * 1000000",
+}
 
 
 @dataclass(frozen=True)
 class Connection:
-    """Options of Spark's JDBC source, such as ``url``, ``user`` and ``password``."""
+    """Options of Spark's JDBC source, such as ``url``, ``user`` and ``password``.
+
+    Only control totals use ``since_epoch``; a warehouse with other date arithmetic needs its own.
+    """
 
     options: Mapping[str, str] = field(repr=False)
+    since_epoch: Mapping[str, str] = field(default_factory=SINCE_EPOCH.copy, repr=False)
+    # Slices cover rows that arrive later too, so each query is measured only once.
+    _slices: dict[tuple[str, str], list[str]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> Connection | None:
@@ -32,15 +45,37 @@ class Connection:
         """The options that fetch ``sql``. It is sent as a derived table, the only form Spark can partition."""
         given = [*self.options.items(), *parse_qsl(own_options, strict_parsing=True)]
         options = {name.lower(): value for name, value in given}
-        return {"fetchsize": "10000", **options, "dbtable": f"({sql.strip().rstrip(';')}\n) fetched"}
+        return {**READER_DEFAULTS, **options, "dbtable": f"({_statement(sql)}\n) fetched"}
+
+    def relation(self, spark: SparkSession, sql: str, own_options: str = "") -> Relation:
+        """The result of ``sql`` as something that is measured and filtered in the warehouse before it is fetched."""
+        dialects = getattr(spark.sparkContext._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        dialect = Dialect(dialects.get(self.options["url"]).quoteIdentifier, self.since_epoch)
+        return Relation(_statement(sql), lambda asked: self._fetch(spark, asked, own_options, [ALL_ROWS]), dialect)
 
     def query(self, spark: SparkSession, sql: str, own_options: str = "") -> DataFrame:
         """The result of ``sql``, in the remote dialect, with its own column names and types.
 
-        ``own_options`` are for this query alone, as ``name=value&name=value``. With ``partitionColumn``,
-        ``lowerBound``, ``upperBound`` and ``numPartitions``, many tasks fetch the result at once; without, one does.
+        A large result is fetched by many tasks at once, in slices whose bounds are measured in the warehouse.
+        ``own_options`` are for this query alone, as ``name=value&name=value``: ``partitionColumn`` names the columns to
+        slice by and ``numPartitions`` how many slices. With ``lowerBound`` and ``upperBound`` as well, nothing is
+        measured. Every slice runs the query, so one that may give other rows each time needs ``numPartitions=1``.
         """
         options = self.reader_options(sql, own_options)
-        if "partitioncolumn" not in options:
-            log.warning("one task fetches %s; give it a partitionColumn if it is large", sql.strip()[:80])
-        return spark.read.format("jdbc").load(**options)
+        if "lowerbound" in options:
+            return spark.read.format("jdbc").load(**options)
+        if (sql, own_options) not in self._slices:
+            columns, count = options.get("partitioncolumn", "").replace(",", " ").split(), options.get("numpartitions")
+            relation = self.relation(spark, sql, own_options)
+            self._slices[sql, own_options] = slice_conditions(relation, columns, count and int(count))
+        return self._fetch(spark, sql, own_options, self._slices[sql, own_options])
+
+    def _fetch(self, spark: SparkSession, sql: str, own_options: str, conditions: list[str]) -> DataFrame:
+        """One task for each of ``conditions``."""
+        given = self.reader_options(sql, own_options)
+        properties = {name: value for name, value in given.items() if name not in ("url", "dbtable", *PARTITIONING)}
+        return spark.read.jdbc(given["url"], given["dbtable"], predicates=conditions, properties=properties)
+
+
+def _statement(sql: str) -> str:
+    return sql.strip().rstrip(";")

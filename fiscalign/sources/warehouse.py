@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fiscalign.session import sibling_session
+from fiscalign.sources.catalog import SCHEMA_PREFIX
 from fiscalign.sources.delimited import read_delimited, write_delimited
 from fiscalign.sources.files import SharedPath
 from fiscalign.sources.remote import Connection
 from fiscalign.sources.schemas import INPUTS, conform
+from fiscalign.sources.slices import Relation
 
 DELIMITED_SUFFIXES = (".csv", ".psv", ".txt")
 STREAM_BATCH_BYTES = 64 * 2**30
@@ -23,10 +25,10 @@ STREAM_BATCH_BYTES = 64 * 2**30
 class Warehouse:
     """Input tables by name, each checked against its declared schema.
 
-    Table ``name`` is the Parquet file or folder ``<folder>/<name>.parquet`` unless ``locations`` says otherwise.
-    A location is a Parquet path, a pipe-delimited file (``.csv``, ``.psv``, ``.txt``), ``table:<name>`` in
-    Spark's catalog or ``remote:<name>`` behind ``connection``. JDBC options of a remote table's own, such as those
-    that let many tasks fetch it, follow a question mark: ``remote:sales?partitionColumn=date&numPartitions=64&…``.
+    Table ``name`` is the Parquet file or folder ``<folder>/<name>.parquet``, or the catalog's table of that name if
+    ``folder`` is ``schema:<schema>``, unless ``locations`` says otherwise. A location is a Parquet path, a
+    pipe-delimited file (``.csv``, ``.psv``, ``.txt``), ``table:<name>`` in Spark's catalog or ``remote:<name>`` behind
+    ``connection``. JDBC options of a remote table's own follow a question mark: ``remote:sales?numPartitions=200``.
     ``further_tables`` are locations under any other names, which SQL can read as they are.
     """
 
@@ -62,6 +64,15 @@ class Warehouse:
             return self[name]
         return conform(self._read(self.spark, self.location(name), flag_surplus=True), name)
 
+    def at_source(self, name: str) -> Relation:
+        """A table as its source holds it. With a connection, one that has no location is the remote table ``name``."""
+        located = {**self.further_tables, **self.locations}.get(name)
+        location = str(located or (f"remote:{name}" if self.connection else self.location(name)))
+        if location.startswith("remote:"):
+            sql, options = self._remote_query(location)
+            return self.connection.relation(self.spark, sql, options)
+        return Relation.of(self._read(self.spark, location))
+
     def with_inputs(self, **inputs: DataFrame) -> Warehouse:
         """This warehouse with the given rows in place of some inputs, for batch jobs."""
         changed = copy(self)
@@ -79,6 +90,8 @@ class Warehouse:
             return str(self.locations[name])
         if self.folder is None:
             raise KeyError(f"no location was given for {name}")
+        if str(self.folder).startswith(SCHEMA_PREFIX):
+            return f"table:{self.folder.removeprefix(SCHEMA_PREFIX)}.{name}"
         return f"{self.folder}/{name}.parquet"
 
     def stream(self, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
@@ -94,24 +107,33 @@ class Warehouse:
     def sql_session(self, sql: str) -> SparkSession:
         """A session of its own with a view for each table that ``sql`` names. The caller's views are not touched."""
         session = sibling_session(self.spark)
-        stored = SharedPath(self.spark, self.folder).children() if self.folder is not None else []
         for name in INPUTS:
-            if name in sql.lower() and (name in self.locations or f"{name}.parquet" in stored):
+            if name in sql.lower() and self._holds(name):
                 conform(self._read(session, self.location(name)), name).createTempView(name)
         for name, location in self.further_tables.items():
             if name.lower() in sql.lower():
                 self._read(session, str(location)).createOrReplaceTempView(name)
         return session
 
+    def _holds(self, name: str) -> bool:
+        if name in self.locations or self.folder is None:
+            return name in self.locations
+        kind, _, table = (location := self.location(name)).partition(":")
+        return self.spark.catalog.tableExists(table) if kind == "table" else SharedPath(self.spark, location).exists()
+
+    def _remote_query(self, location: str) -> tuple[str, str]:
+        if self.connection is None:
+            raise ValueError(f"{location} needs connection settings")
+        table, _, options = location.removeprefix("remote:").partition("?")
+        return f"SELECT * FROM {table}", options
+
     def _read(self, session: SparkSession, location: str, flag_surplus: bool = False) -> DataFrame:
         kind, _, name = location.partition(":")
         if kind == "table":
             return session.table(name)
         if kind == "remote":
-            if self.connection is None:
-                raise ValueError(f"{location} needs connection settings")
-            table, _, options = name.partition("?")
-            return self.connection.query(session, f"SELECT * FROM {table}", options)
+            sql, options = self._remote_query(location)
+            return self.connection.query(session, sql, options)
         if location.endswith(DELIMITED_SUFFIXES):
             return read_delimited(session, location, flag_surplus)
         schema = _parquet_schema(self.spark, location, SharedPath(self.spark, location).modified_at())

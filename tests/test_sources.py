@@ -133,6 +133,7 @@ def test_connection_comes_from_the_environment_and_hides_its_password():
         "url": ENVIRONMENT["FISCALIGN_JDBC_URL"],
         "password": "made-up",
         "fetchsize": "10000",
+        "prefertimestampntz": "true",
         "dbtable": "(SELECT 1 -- one\n\n) fetched",
     }
     assert "made-up" not in repr(connection)
@@ -142,11 +143,11 @@ def test_each_remote_table_has_partition_options_of_its_own(spark, monkeypatch):
     loads = []
     monkeypatch.setattr(DataFrameReader, "load", lambda _, **given: loads.append(given) or frame(spark, "coverage", []))
     split = "partitionColumn=id&lowerBound=0&upperBound=99&numPartitions=8"
-    for location in (f"remote:panel.covered?{split}", "remote:other"):
+    for location in (f"remote:panel.covered?{split}", f"remote:other?{split.replace('8', '2')}"):
         Warehouse(spark, None, {"coverage": location}, Connection.from_environment(ENVIRONMENT))["coverage"]
     assert [(load["dbtable"], load.get("partitioncolumn"), load.get("numpartitions")) for load in loads] == [
         ("(SELECT * FROM panel.covered\n) fetched", "id", "8"),
-        ("(SELECT * FROM other\n) fetched", None, None),
+        ("(SELECT * FROM other\n) fetched", "id", "2"),
     ]
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -94,7 +93,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark, job = build_session(), JOBS[options.job]
     arguments = {name: getattr(options, name) for name in list(inspect.signature(job).parameters)[2:]}
     if "settings" in arguments:
-        arguments["settings"] = read_settings(options.settings, options.run_date)
+        arguments["settings"] = Settings.read(options.settings, options.run_date)
         log.info("%s", arguments["settings"])
     further = {name: location for name, location in options.table if name not in INPUTS and options.job in _READ_ANY_TABLE}
     inputs = {name: location for name, location in options.table if name not in further}
@@ -105,17 +104,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         save(result, options.save)
 
 
-def read_settings(path: Path | None, run_date: date | None) -> Settings:
-    """The settings in a TOML file, if any. Nothing is suppressed unasked, and the run date is today unless given."""
-    given = tomllib.loads(path.read_text(encoding="utf-8")) if path else {}
-    given |= {"run_date": run_date} if run_date else {}
-    return Settings(**{name: _frozen(value) for name, value in given.items()})
-
-
-def _frozen(value: object) -> object:
-    return tuple(map(_frozen, value)) if isinstance(value, list) else value
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fiscalign", description="Fiscal-calendar and panel-sales jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)

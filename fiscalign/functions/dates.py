@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from calendar import WEDNESDAY
+from calendar import FRIDAY, WEDNESDAY
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -24,6 +24,18 @@ def cutoff_for(run_date: date) -> date:
     return delivered - timedelta((delivered.weekday() - WEDNESDAY) % WEEK)
 
 
+def first_friday(start: date) -> date:
+    """The first weekly run on or after ``start``."""
+    return start + timedelta((FRIDAY - start.weekday()) % WEEK)
+
+
+def weekly_dates(first: date, last: date) -> list[date]:
+    """``first`` and the same weekday of every later week up to ``last``."""
+    if first > last:
+        raise ValueError(f"the first run date {first} is after the last, {last}")
+    return [first + timedelta(day) for day in range(0, (last - first).days + 1, WEEK)]
+
+
 def data_cutoff(run_date: Column | str) -> Column:
     """``cutoff_for`` over a column of run dates."""
     return F.next_day(F.date_sub(run_date, DELIVERY_DAYS + WEEK), "Wed")

@@ -12,7 +12,7 @@ from fiscalign.operators.periods import valid_periods
 from fiscalign.operators.sales import MEASURES, stage_daily_sales
 from fiscalign.operators.windows import ADJUSTED_WINDOW, RAW_WINDOW, adjust_windows
 from fiscalign.plans.report_builder import ReportBuilder
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
@@ -50,7 +50,7 @@ def staged_daily_sales(spark: SparkSession, source: Source, output: str | None =
     return OutputFolder(spark, output).publish("staged_daily_sales", staged)
 
 
-def window_sales(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def window_sales(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Both measures of every series over every raw and adjusted window. ``label_rank`` numbers a series' labels."""
     warehouse = Warehouse.of(spark, source)
     totals = ReportBuilder(warehouse, settings).window_sales().totals(warehouse["daily_sales"])
@@ -59,13 +59,14 @@ def window_sales(spark: SparkSession, source: Source, settings: Settings = DEFAU
     return totals.select("scenario", *SERIES, "label", *amounts, rank.alias("label_rank"))
 
 
-def window_denominators(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def window_denominators(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The panel's transactions over every company's raw and adjusted windows."""
     return ReportBuilder(Warehouse.of(spark, source), settings).denominators()
 
 
-def paired_denominators(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def paired_denominators(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Each window's transactions beside those of a year earlier, which shows how much of a change is the panel's."""
+    settings = Settings.of(settings)
     return pair_denominators(window_denominators(spark, source, settings))
 
 

@@ -14,12 +14,12 @@ from fiscalign.operators.sales import tab_series
 from fiscalign.operators.windows import adjust_windows
 from fiscalign.plans.calendars import schedule_load
 from fiscalign.plans.report_builder import REPORTS, ReportBuilder, stack
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources.scratch import materialize
 from fiscalign.sources.warehouse import Source, Warehouse
 
 
-def report_omissions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def report_omissions(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The rows that each report would hold but for a lack of sales or panel transactions, and which year lacks what.
 
     The final prelim reports are not listed; they lose what the prelim and ratio reports lose.
@@ -34,15 +34,17 @@ def report_omissions(spark: SparkSession, source: Source, settings: Settings = D
     return admitted.dropna(how="all", subset=["previous_lacks", "current_lacks"]).drop("days")
 
 
-def extra_week_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def extra_week_audit(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Extra weeks that a hole in the calendar hides or feigns, and those that the lapping report will pass over."""
+    settings = Settings.of(settings)
     builder = ReportBuilder(Warehouse.of(spark, source), settings)
     covered = only_covered(valid_periods(builder.calendar), builder.warehouse["coverage"])
     return audits.detection_findings(covered, detected_quarters(builder.marked), settings.long_quarter_days)
 
 
-def upcoming_calendar_distortions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def upcoming_calendar_distortions(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Covered companies' unfinished and future quarters that have an extra week, start a week late or lap one."""
+    settings = Settings.of(settings)
     covered = only_covered(schedule_load(spark, source), Warehouse.of(spark, source)["coverage"])
     return (
         year_alignment(covered.withColumns(parse_label()))

@@ -11,7 +11,7 @@ from fiscalign.operators.growth import year_over_year
 from fiscalign.operators.joins import semi_join
 from fiscalign.operators.sales import company_totals, period_totals
 from fiscalign.plans.sales import sales_inputs
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources.scratch import materialize
 from fiscalign.sources.warehouse import Source, Warehouse
 
@@ -38,19 +38,22 @@ def covered_company_growth(warehouse: Warehouse, settings: Settings) -> DataFram
     return year_over_year(period_totals(sales, covered, quarters, carry=["denominator"]))
 
 
-def backtest_errors(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def backtest_errors(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Panel growth beside the revenue growth that each covered company later reported, per quarter and method."""
+    settings = Settings.of(settings)
     reported = backtest.revenue_growth(reported_quarters(spark, source))
     return backtest.growth_errors(covered_company_growth(Warehouse.of(spark, source), settings), reported)
 
 
-def backtest_metrics(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def backtest_metrics(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Bias, error, correlation and hit rate of each method for each covered company."""
+    settings = Settings.of(settings)
     return backtest.tracking_metrics(backtest_errors(spark, source, settings))
 
 
-def revenue_growth_regression(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def revenue_growth_regression(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Per company and method, the line that maps panel growth to reported revenue growth."""
+    settings = Settings.of(settings)
     return backtest.growth_regressions(backtest_errors(spark, source, settings))
 
 

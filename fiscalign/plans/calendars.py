@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalign.functions.dates import WEEK, cutoff_for
+from fiscalign.functions.dates import cutoff_for, first_friday, weekly_dates
 from fiscalign.functions.labels import shift_label
 from fiscalign.functions.names import PERIOD_KEY
 from fiscalign.operators import periods, roll, schedule
 from fiscalign.plans.parallel import in_parallel
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources import delimited
 from fiscalign.sources.files import SharedPath
 from fiscalign.sources.outputs import OutputFolder
@@ -32,13 +32,14 @@ def schedule_rejects(spark: SparkSession, source: Source, output: str | None = N
 
 
 def calendar_roll(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Cut every schedule at the data cutoff, add the prelim pairs and deliver the calendar file of the run date.
 
     Unusable schedule rows are quarantined. Running a date again replaces that date's file. The result is the
     file's content.
     """
+    settings = Settings.of(settings)
     folder, fields = OutputFolder(spark, output), _schedule_fields(spark, source)
     target, _ = in_parallel(
         spark,
@@ -49,20 +50,23 @@ def calendar_roll(
 
 
 def calendar_file_export(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Deliver the calendar file and return its numbered records, exactly as a loader will see them."""
+    settings = Settings.of(settings)
     target = _deliver_calendar(schedule_load(spark, source), OutputFolder(spark, output), settings)
     return delimited.numbered_records(spark, target)
 
 
-def calendar_roll_failures(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def calendar_roll_failures(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The companies whose schedule would stop a strict roll, and what it lacks."""
+    settings = Settings.of(settings)
     return roll.roll_failures(schedule_load(spark, source), settings.cutoff, settings.keep)
 
 
-def prelim_overlap_resolution(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def prelim_overlap_resolution(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Where several periods are open at the cutoff, the prelim pair that each ``keep`` policy gives."""
+    settings = Settings.of(settings)
     return roll.overlap_choices(schedule_load(spark, source), settings.cutoff)
 
 
@@ -70,20 +74,20 @@ def prelim_backfill(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
-    first_run_date: date = date(2018, 1, 5),
-    last_run_date: date = date(2018, 12, 28),
+    settings: Settings | None = None,
+    first_run_date: date | None = None,
+    last_run_date: date | None = None,
 ) -> DataFrame:
-    """Rebuild the prelim pairs of weekly runs in the past, for backtests.
+    """Rebuild the prelim pairs of weekly runs in the past, for backtests: by default, of last year's Fridays.
 
     The table is stored by run date, and only the run dates asked for are replaced and returned.
     """
-    run_dates = [first_run_date + timedelta(day) for day in range(0, (last_run_date - first_run_date).days + 1, WEEK)]
-    if not run_dates:
-        raise ValueError(f"the first run date {first_run_date} is after the last, {last_run_date}")
+    settings = Settings.of(settings)
+    year = settings.run_date.year - 1
+    run_dates = weekly_dates(first_run_date or first_friday(date(year, 1, 1)), last_run_date or date(year, 12, 31))
     first_cutoff, last_cutoff = cutoff_for(run_dates[0]), cutoff_for(run_dates[-1])
     prelims = roll.prelim_periods(schedule_load(spark, source), first_cutoff, last_cutoff, settings.keep)
-    run_date = F.date_add("cutoff", (first_run_date - first_cutoff).days)
+    run_date = F.date_add("cutoff", (run_dates[0] - first_cutoff).days)
     table = OutputFolder(spark, output).table("prelim_backfill", partition_by="run_date")
     partitions = [(day,) for day in run_dates]
     table.replace_partitions(prelims.select(run_date.alias("run_date"), *SCHEDULE.names), partitions)
@@ -115,12 +119,13 @@ def period_year_alignment(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def calendar_table_merge(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Merge this week's roll into the stored calendar and list what was inserted, updated, deleted or kept.
 
     The stored calendar starts as a copy of the warehouse's, which is itself never changed.
     """
+    settings = Settings.of(settings)
     folder = OutputFolder(spark, output)
     stored = folder.table("calendar")
     if not stored.exists():

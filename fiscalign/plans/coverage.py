@@ -11,7 +11,7 @@ from fiscalign.functions.names import folder_name
 from fiscalign.operators import coverage
 from fiscalign.plans.backtests import reported_quarters
 from fiscalign.plans.calendars import schedule_load
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
@@ -41,8 +41,9 @@ def coverage_merged(
     return OutputFolder(spark, output).publish("coverage_merged", merged)
 
 
-def coverage_fiscal_calendar(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def coverage_fiscal_calendar(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """For every covered company, the last finished quarter, whether it has been reported, and the next one's end."""
+    settings = Settings.of(settings)
     covered = Warehouse.of(spark, source)["coverage"]
     schedule, reported = schedule_load(spark, source), reported_quarters(spark, source)
     return coverage.earnings_calendar(covered, schedule, reported, settings.cutoff)

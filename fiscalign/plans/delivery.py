@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -17,7 +17,7 @@ from fiscalign.plans.parallel import in_parallel
 from fiscalign.plans.report_builder import ReportBuilder, stack
 from fiscalign.plans.reports import REPORT_TABLES, publish_reports
 from fiscalign.plans.sql_jobs import SqlBatch
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.scratch import materialize
 from fiscalign.sources.warehouse import Source, Warehouse
@@ -48,7 +48,7 @@ def published_report_checks(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     scripts: str = STANDARD_CHECKS,
     result: str = "report_checks",
 ) -> DataFrame:
@@ -58,6 +58,7 @@ def published_report_checks(
     ``cutoff``. The standard checks count each report's rows without a display name, with an unusable amount, or of a
     company that is not active in ``delivery_list``, which is the product coverage unless the caller names another.
     """
+    settings = Settings.of(settings)
     warehouse, folder = Warehouse.of(spark, source), OutputFolder(spark, output)
     publish_reports(ReportBuilder(warehouse, settings), folder)
     tables = {name: folder.table(name).location for name in REPORT_TABLES}
@@ -69,15 +70,17 @@ def published_report_checks(
 
 
 def report_revisions(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, earlier_run: date = date(2019, 3, 11)
+    spark: SparkSession, source: Source, settings: Settings | None = None, earlier_run: date | None = None
 ) -> DataFrame:
     """The report amounts that changed since a run, with the part of late rows and that of corrections.
 
-    ``earlier_run`` is the day, or from Python also the moment, before which that run's sales had been loaded.
-    The sales are read and matched to their periods once for all three versions.
+    ``earlier_run`` is the day, or from Python also the moment, before which that run's sales had been loaded. It is
+    this week's Monday unless given. The sales are read and matched to their periods once for all three versions.
     """
     warehouse = Warehouse.of(spark, source)
     builder = ReportBuilder(warehouse, settings)
+    run_date = builder.settings.run_date
+    earlier_run = earlier_run or run_date - timedelta(run_date.weekday())
     tabs = materialize(semi_join(tab_series(builder.options), builder.marked.select(PARENT)).select("tab"))
     sales, changes = (narrow_to_keys(warehouse[name], tabs) for name in ("daily_sales", "sales_corrections"))
     versions = revisions.sales_versions(sales, changes, earlier_run)

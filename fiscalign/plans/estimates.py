@@ -7,55 +7,80 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fiscalign.functions.dates import DELIVERY_DAYS, cutoff_for, first_friday
 from fiscalign.models import balancing, bootstrap, clipping, drift, forecast, linear, nowcast, projection, seasonality
 from fiscalign.operators.periods import valid_periods
 from fiscalign.operators.sales import company_totals, day_totals, period_totals
 from fiscalign.plans.backtests import covered_company_growth, reported_quarters
 from fiscalign.plans.sales import sales_inputs
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.scratch import materialize
 from fiscalign.sources.warehouse import Source, Warehouse
 
-TRAIN_BEFORE = date(2018, 7, 1)
+HELD_OUT_QUARTERS = 2
 
 
 def revenue_nowcast(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
-    train_before: date = TRAIN_BEFORE,
+    settings: Settings | None = None,
+    train_before: date | None = None,
 ) -> DataFrame:
-    """Train on quarters that ended before ``train_before``, save the model and predict the others' revenue growth."""
+    """Train on quarters that ended before ``train_before``, save the model and predict the others' revenue growth.
+
+    Unless it is given, the run's calendar quarter and the two before it are kept out of training.
+    """
+    settings = Settings.of(settings)
     warehouse = Warehouse.of(spark, source)
     quarters, periods = covered_company_growth(warehouse, settings), valid_periods(warehouse["fiscal_calendar"])
     examples = materialize(nowcast.examples(quarters, periods, reported_quarters(spark, source)))
-    is_past = F.col("report_end_date") < train_before
+    is_past = F.col("report_end_date") < (train_before or _first_held_out_day(settings))
     model = OutputFolder(spark, output).table("models/revenue_nowcast")
     linear.save(linear.fit(examples.where(is_past)), model)
     return nowcast.score(examples.where(~is_past), linear.load(model))
 
 
-def quarter_end_projection(spark: SparkSession, source: Source, train_before: date = TRAIN_BEFORE) -> DataFrame:
-    """Learn from quarters that ended before ``train_before`` to project later ones from their first six weeks."""
+def quarter_end_projection(
+    spark: SparkSession, source: Source, train_before: date | None = None, settings: Settings | None = None
+) -> DataFrame:
+    """Learn from quarters that ended before ``train_before`` to project later ones from their first six weeks.
+
+    Unless it is given, the run's calendar quarter and the two before it are kept out of training.
+    """
+    train_before = train_before or _first_held_out_day(Settings.of(settings))
     examples = materialize(projection.examples(*sales_inputs(spark, source)))
     weights = linear.fit(examples.where(F.col("period_end_date") < train_before))
     return projection.score(examples.where(F.col("period_begin_date") >= train_before), weights)
 
 
 def weekly_sales_forecast(
-    spark: SparkSession, source: Source, origin: date = date(2019, 1, 2), horizon: int = 8
+    spark: SparkSession, source: Source, origin: date | None = None, horizon: int = 8, settings: Settings | None = None
 ) -> DataFrame:
-    """Forecast the weeks after Wednesday ``origin`` for every regularly posting tab, with actual sales beside them."""
+    """Forecast the weeks after Wednesday ``origin`` for every regularly posting tab, with actual sales beside them.
+
+    Unless it is given, the origin is the first Wednesday of the run's year.
+    """
+    origin = origin or cutoff_for(first_friday(date(Settings.of(settings).run_date.year, 1, 1 + DELIVERY_DAYS)))
     return forecast.forecast_weeks(Warehouse.of(spark, source)["daily_sales"], origin, horizon)
 
 
 def seasonality_clusters(
-    spark: SparkSession, source: Source, first_year: int = 2016, last_year: int = 2018, clusters: int = 6
+    spark: SparkSession,
+    source: Source,
+    first_year: int | None = None,
+    last_year: int | None = None,
+    clusters: int = 6,
+    settings: Settings | None = None,
 ) -> DataFrame:
-    """Group tabs by the shape of their sales year, to see which ones a calendar shift distorts alike."""
-    profiles = seasonality.seasonal_profiles(Warehouse.of(spark, source)["daily_sales"], first_year, last_year)
+    """Group tabs by the shape of their sales year, to see which ones a calendar shift distorts alike.
+
+    Unless they are given, the years are the three before the run's.
+    """
+    last_year = last_year or Settings.of(settings).run_date.year - 1
+    sales = Warehouse.of(spark, source)["daily_sales"]
+    profiles = seasonality.seasonal_profiles(sales, first_year or last_year - 2, last_year)
     return seasonality.cluster_profiles(profiles, clusters)
 
 
@@ -79,3 +104,8 @@ def brand_quarter_balancing(spark: SparkSession, source: Source) -> DataFrame:
     """Brand sales scaled to add up to the company total each quarter, while brands keep their overall shares."""
     sales, series, periods = sales_inputs(spark, source)
     return balancing.balance_brands(period_totals(sales, series, periods.where("NOT is_prelim")))
+
+
+def _first_held_out_day(settings: Settings) -> date:
+    year, quarter = divmod(4 * settings.run_date.year + (settings.run_date.month - 1) // 3 - HELD_OUT_QUARTERS, 4)
+    return date(year, 3 * quarter + 1, 1)

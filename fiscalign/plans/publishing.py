@@ -9,7 +9,7 @@ from fiscalign.functions.names import PARENT
 from fiscalign.plans.report_builder import ReportBuilder, stack
 from fiscalign.plans.reports import PUBLISHED_TABLES, REPORT_TABLES, STAGED_SALES, publish_reports
 from fiscalign.session import sibling_session
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources.catalog import SCHEMA_PREFIX
 from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
@@ -25,7 +25,7 @@ PUBLISHED_SIZES_SQL = "\nUNION ALL ".join(
 )
 
 
-def warehouse_publish(spark: SparkSession, source: Source, schema: str, settings: Settings = DEFAULTS) -> DataFrame:
+def warehouse_publish(spark: SparkSession, source: Source, schema: str, settings: Settings | None = None) -> DataFrame:
     """Publish the twelve reports and their four working tables by name in ``schema``, and tell what readers now get.
 
     Throughout the run, and after a stop at any point, each name gives its whole old or its whole new table. A stopped

@@ -9,7 +9,7 @@ from fiscalign.operators.sales import day_totals, period_totals
 from fiscalign.operators.schedule import continuity_findings
 from fiscalign.plans.calendars import schedule_load
 from fiscalign.plans.sales import sales_inputs
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources.warehouse import Source, Warehouse
 
 
@@ -25,8 +25,9 @@ def qc_tab_mapping(spark: SparkSession, source: Source) -> DataFrame:
     return quality.tab_mapping_status(sales, options, warehouse["fiscal_calendar"])
 
 
-def qc_sales_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def qc_sales_gaps(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Stretches of two weeks or more in which a tab has no rows, which shrink its period totals."""
+    settings = Settings.of(settings)
     return quality.sales_gaps(Warehouse.of(spark, source)["daily_sales"], settings.cutoff)
 
 
@@ -35,8 +36,9 @@ def qc_sales_spikes(spark: SparkSession, source: Source) -> DataFrame:
     return quality.sales_spikes(day_totals(Warehouse.of(spark, source)["daily_sales"]))
 
 
-def qc_denominator_days(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def qc_denominator_days(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Days on which a panel provider's transaction count is missing, repeated, empty or jumps."""
+    settings = Settings.of(settings)
     return quality.denominator_findings(Warehouse.of(spark, source)["daily_denom"], settings.panel_ids)
 
 

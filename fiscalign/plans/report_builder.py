@@ -37,9 +37,9 @@ class ReportBuilder:
     ``calendar`` takes the place of the warehouse's calendar table if it is given.
     """
 
-    def __init__(self, warehouse: Warehouse, settings: Settings, calendar: DataFrame | None = None):
+    def __init__(self, warehouse: Warehouse, settings: Settings | None, calendar: DataFrame | None = None):
         self.warehouse = warehouse
-        self.settings = settings
+        self.settings = Settings.of(settings)
         self.calendar = warehouse["fiscal_calendar"] if calendar is None else calendar
 
     @cached_property

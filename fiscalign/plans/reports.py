@@ -15,7 +15,7 @@ from fiscalign.operators.windows import Scenario, WindowSales
 from fiscalign.plans.calendars import quarantine_calendar_rows
 from fiscalign.plans.parallel import in_parallel
 from fiscalign.plans.report_builder import REPORTS, ReportBuilder, stack
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.scratch import materialize
 from fiscalign.sources.tables import Draft
@@ -32,7 +32,7 @@ PUBLISHED_TABLES = (*REPORT_TABLES, *QUARTER_TABLES, STAGED_SALES)
 
 
 def adjusted_panel_sales(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Rebuild all twelve reports and the tables behind them, and return the reports stacked.
 
@@ -78,14 +78,14 @@ def stored_reports(folder: OutputFolder) -> DataFrame:
 
 
 def cs_extra_week_report(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish cs sales of each quarter with an extra week and of its prior year, with and without the last week."""
     return _publish_one(spark, source, output, settings, "cs", "extra_week")
 
 
 def cs_calendar_shift_report(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish cs sales of the periods after an extra week, with windows moved a week later.
 
@@ -95,77 +95,77 @@ def cs_calendar_shift_report(
 
 
 def cs_lapping_report(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish cs sales of each quarter that laps a long one, with and without the first week."""
     return _publish_one(spark, source, output, settings, "cs", "lapping")
 
 
 def cs_ratio_report(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish cs sales of a long quarter with and without its first week, once the lapping quarter is listed."""
     return _publish_one(spark, source, output, settings, "cs", "ratio")
 
 
 def cs_prelim_report(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish quarter-to-date cs sales of a listed lapping quarter, as they are and moved a week later."""
     return _publish_one(spark, source, output, settings, "cs", "prelim")
 
 
 def cs_prelim_final_report(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the quarter-to-date cs rows with the weight of last year's extra week."""
     return _publish_one(spark, source, output, settings, "cs", "prelim_final")
 
 
 def index_extra_week_report(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the extra-week comparison by the index method, with the panel's transaction counts."""
     return _publish_one(spark, source, output, settings, "index", "extra_week")
 
 
 def index_calendar_shift_report(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the calendar-shift comparison by the index method, with lapping rows and without suppressed ones."""
     return _publish_one(spark, source, output, settings, "index", "calendar_shift")
 
 
 def index_lapping_report(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the lapping comparison by the index method, with the panel's transaction counts."""
     return _publish_one(spark, source, output, settings, "index", "lapping")
 
 
 def index_ratio_report(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the long quarter with and without its first week by the index method, once its lapping is listed."""
     return _publish_one(spark, source, output, settings, "index", "ratio")
 
 
 def index_prelim_report(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish quarter-to-date index sales and transaction counts of a listed lapping quarter."""
     return _publish_one(spark, source, output, settings, "index", "prelim")
 
 
 def index_prelim_final_report(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish the quarter-to-date index rows with the sales, transaction and day ratios of the long quarter."""
     return _publish_one(spark, source, output, settings, "index", "prelim_final")
 
 
 def captive_channel_blend(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish, for merchants with a card of their own, payment volume and store sales as one shift comparison."""
     builder = ReportBuilder(Warehouse.of(spark, source), settings)
@@ -205,7 +205,7 @@ def report_table_append_delete(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     base: str = "extra_week",
     appended: str = "lapping",
     delete_where: str = "current_transaction_amount <= 0",

@@ -16,7 +16,7 @@ from fiscalign.operators.periods import as_calendar
 from fiscalign.plans import backtests, calendars, coverage, estimates, reports, sales
 from fiscalign.plans.parallel import in_parallel
 from fiscalign.plans.report_builder import ReportBuilder, stack
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources.delimited import calendar_file, read_calendar_file
 from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
@@ -38,9 +38,10 @@ def daily_run(spark: SparkSession, source: Source, output: str, settings: Settin
 
 
 def runbook_week(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Catch up on the last whole Friday-to-Thursday week before the run date: ``daily_run`` for each day in turn."""
+    settings = Settings.of(settings)
     warehouse, folder = Warehouse.of(spark, source), OutputFolder(spark, output)
     friday = settings.cutoff + timedelta(DELIVERY_DAYS - WEEK)
     days = (replace(settings, run_date=friday + timedelta(day)) for day in range(WEEK))

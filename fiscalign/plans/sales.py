@@ -12,7 +12,7 @@ from fiscalign.operators.periods import valid_periods
 from fiscalign.operators.sales import MEASURES, company_totals, period_totals, period_totals_with_dates, tab_series
 from fiscalign.operators.windows import WindowSales
 from fiscalign.plans.report_builder import ReportBuilder, scenarios_of, stack
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources.delimited import write_delimited
 from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.scratch import materialize
@@ -40,8 +40,9 @@ def fiscal_year_sales(spark: SparkSession, source: Source) -> DataFrame:
     return growth.fiscal_years(period_totals(sales, series, periods.where("NOT is_prelim")))
 
 
-def period_growth(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def period_growth(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Year-over-year growth of every series and period, by cs sales and by index sales corrected for panel size."""
+    settings = Settings.of(settings)
     sales, series, periods = sales_inputs(spark, source)
     days = panel_days(Warehouse.of(spark, source)["daily_denom"], settings.panel_ids)
     totals = period_totals(sales, series, period_denominators(days, periods), carry=["denominator"])
@@ -55,19 +56,19 @@ def growth_top_movers(spark: SparkSession, source: Source, count: int = 20) -> D
     return growth.top_movers(growth.year_over_year(totals), count)
 
 
-def adjusted_growth(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def adjusted_growth(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The extra-week and calendar-shift reports as growth rates, before and after the calendar correction."""
     return _corrected_growth(ReportBuilder(Warehouse.of(spark, source), settings).build(CORRECTED_REPORTS))
 
 
-def prelim_growth_projection(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def prelim_growth_projection(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """From quarter-to-date sales, the growth a company will report against a quarter that had an extra week."""
     built = ReportBuilder(Warehouse.of(spark, source), settings).build(["prelim_final"])
     return stack(growth.projected_growth(rows, method) for (method, _), rows in built.items())
 
 
 def growth_crosstab(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Deliver quarterly cs growth per series and fiscal year as delimited text, calendar-corrected where needed."""
     builder = ReportBuilder(Warehouse.of(spark, source), settings)
@@ -98,20 +99,22 @@ def trailing_growth(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def panel_base_table(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish, by year, one row per series and day with both measures and the size of the panel.
 
     This is the starting point for normalization and modelling: tabs, markets and name variants are resolved.
     """
+    settings = Settings.of(settings)
     days = _series_days(Warehouse.of(spark, source), settings).withColumn("year", F.year("date"))
     return OutputFolder(spark, output).publish("panel_base_table", days, partition_by="year")
 
 
 def normalized_daily_sales(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Publish each series' daily index sales per million panel transactions."""
+    settings = Settings.of(settings)
     normalized = normalization.per_million_transactions(_series_days(Warehouse.of(spark, source), settings))
     return OutputFolder(spark, output).publish("normalized_daily_sales", normalized)
 

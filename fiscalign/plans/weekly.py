@@ -9,20 +9,21 @@ from fiscalign.plans.calendars import calendar_roll
 from fiscalign.plans.progress import Progress
 from fiscalign.plans.report_builder import ReportBuilder
 from fiscalign.plans.reports import publish_reports, stored_reports
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources.delimited import calendar_file, read_calendar_file
 from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.warehouse import Source, Warehouse
 
 
 def weekly_refresh(
-    spark: SparkSession, source: Source, output: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, output: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Roll the schedule, load the delivered file as the calendar table and rebuild the twelve reports from it.
 
     Started again with the same output folder and run date, a stopped run goes on at its first unfinished stage.
     A run that had finished is done afresh.
     """
+    settings = Settings.of(settings)
     warehouse, folder = Warehouse.of(spark, source), OutputFolder(spark, output)
     delivered, calendar = calendar_file(folder.path, settings.run_date), folder.table("calendar")
     stages = {

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import tomllib
 from dataclasses import dataclass, field
 from datetime import date
+from pathlib import Path
 
 from fiscalign.functions.dates import cutoff_for
 
+SETTINGS_VARIABLE = "FISCALIGN_SETTINGS"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -30,17 +35,27 @@ class Settings:
     keep: str = "earliest"
     strict: bool = False
 
+    @classmethod
+    def of(cls, given: Settings | None) -> Settings:
+        """``given`` itself, or for None the deployment's own."""
+        return given or cls.read()
+
+    @classmethod
+    def read(cls, path: str | os.PathLike | None = None, run_date: date | None = None) -> Settings:
+        """The settings in a TOML file: ``path``, or else the one that ``FISCALIGN_SETTINGS`` names, if any.
+
+        Nothing is suppressed unasked, and the run date is today unless it is given here or in the file.
+        """
+        path = path or os.environ.get(SETTINGS_VARIABLE)
+        given = tomllib.loads(Path(path).read_text(encoding="utf-8")) if path else {}
+        given |= {"run_date": run_date} if run_date else {}
+        return cls(**{name: _frozen(value) for name, value in given.items()})
+
     @property
     def cutoff(self) -> date:
         """The last day with data."""
         return cutoff_for(self.run_date)
 
 
-# The delivery of 15 March 2019, which a job called from Python reproduces when it is given no settings.
-# The command line and the daily run never use it.
-DEFAULTS = Settings(
-    run_date=date(2019, 3, 15),
-    panel_ids=(4101, 4102),
-    suppressed_labels=("Prelim1Q2019",),
-    suppressed_periods=(("quillobar_grill", "Prelim1Q2019"),),
-)
+def _frozen(value: object) -> object:
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value

@@ -22,7 +22,7 @@ from fiscalign.operators.sales import PeriodMatcher, add_up, tab_series
 from fiscalign.operators.windows import WindowSales
 from fiscalign.plans.calendars import schedule_load
 from fiscalign.plans.report_builder import REPORTS, ReportBuilder
-from fiscalign.settings import DEFAULTS, Settings
+from fiscalign.settings import Settings
 from fiscalign.sources.outputs import OutputFolder
 from fiscalign.sources.scratch import materialize
 from fiscalign.sources.warehouse import Source, Warehouse
@@ -36,7 +36,7 @@ def stream_extra_week_report(
     source: Source,
     output: str | None = None,
     every: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     buckets: int = 16,
 ) -> DataFrame:
     """Keep the cs extra-week report equal to what a rebuild from the sales seen so far would give."""
@@ -56,10 +56,11 @@ def stream_quarter_to_date(
     source: Source,
     output: str | None = None,
     every: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     buckets: int = 16,
 ) -> DataFrame:
     """Keep every series' quarter-to-date sales and growth current, on the calendar rolled to this week's cutoff."""
+    settings = Settings.of(settings)
     warehouse, pair = Warehouse.of(spark, source), Window.partitionBy(PARENT)
     series = materialize(tab_series(warehouse["report_options"]))
     pairs = materialize(

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import inspect
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from fiscalign import build_session
 from fiscalign.cli import JOBS
+from fiscalign.settings import SETTINGS_VARIABLE
 from tests.inputs import DECEMBER, one_company, write_tables
 
 pytest.register_assert_rewrite("tests.support")
@@ -24,6 +26,13 @@ JVM_OPTIONS = (
 )
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_settings():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(SETTINGS_VARIABLE, str(Path(__file__).with_name("settings.toml")))
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     conf = {

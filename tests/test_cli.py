@@ -8,12 +8,14 @@ import pytest
 
 from fiscalign import Settings, cli
 from fiscalign.plans.sql_jobs import ScriptError
+from fiscalign.settings import SETTINGS_VARIABLE
 from tests.inputs import day, one_company, write_tables
 
 
 @pytest.fixture
 def source(spark, tmp_path, monkeypatch) -> str:
     monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.delenv(SETTINGS_VARIABLE)
     return write_tables(tmp_path / "tables", **one_company(day("2018-12-12")))
 
 
@@ -40,16 +42,25 @@ def test_settings_file_replaces_the_defaults(tmp_path):
     path = tmp_path / "settings.toml"
     path.write_text('panel_ids = [1, 2]\nsuppressed_periods = [["acme", "1Q2018"]]\nstrict = true\n')
     expected = Settings(day("2018-12-14"), (1, 2), suppressed_periods=(("acme", "1Q2018"),), strict=True)
-    assert cli.read_settings(path, day("2018-12-14")) == expected
-    assert abs((cli.read_settings(path, None).run_date - date.today()).days) <= 1
+    assert Settings.read(path, day("2018-12-14")) == expected
+    assert abs((Settings.read(path, None).run_date - date.today()).days) <= 1
 
 
 def test_without_settings_the_run_is_todays_and_has_no_panel_or_suppressions(source):
-    settings = cli.read_settings(None, None)
+    settings = Settings.read(None, None)
     assert abs((settings.run_date - date.today()).days) <= 1
     assert settings.panel_ids == settings.suppressed_labels == settings.suppressed_periods == ()
     with pytest.raises(ValueError, match="panel_ids"):
         cli.main(["period_growth", "--data", source])
+    with pytest.raises(ValueError, match="panel_ids"):
+        cli.JOBS["period_growth"](cli.build_session(), source)
+
+
+def test_the_environment_can_name_the_settings_file(tmp_path, monkeypatch):
+    (tmp_path / "settings.toml").write_text("run_date = 2018-12-14\npanel_ids = [1]\n")
+    monkeypatch.setenv(SETTINGS_VARIABLE, str(tmp_path / "settings.toml"))
+    assert Settings.of(None) == Settings(day("2018-12-14"), (1,))
+    assert Settings.of(Settings(panel_ids=(2,))).panel_ids == (2,)
 
 
 def test_stopped_sql_batch_resumes_once_its_missing_table_is_given(spark, tmp_path, source):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalign import DEFAULTS, Warehouse
+from fiscalign import Settings, Warehouse
 from fiscalign.cli import JOBS
 from fiscalign.definitions import definition
 from fiscalign.operators import joins
@@ -60,7 +60,7 @@ def test_sales_are_read_once_when_nothing_is_broadcast(at_scale, source, job):
 
 def test_daily_table_reads_the_sales_once(at_scale, source):
     sales, series, _ = sales_inputs(at_scale, source)
-    panel = panel_days(Warehouse(at_scale, source)["daily_denom"], DEFAULTS.panel_ids)
+    panel = panel_days(Warehouse(at_scale, source)["daily_denom"], Settings.read().panel_ids)
     assert sales_scans(series_days(sales, series, panel)) == 1
 
 
@@ -102,7 +102,7 @@ def test_hot_key_in_a_semi_join_can_be_split(spark):
 
 
 def test_report_reads_the_sales_once_and_only_the_columns_and_dates_it_needs(spark, source):
-    report = ReportBuilder(Warehouse(spark, source), DEFAULTS).build(["extra_week"], ["cs"])["cs", "extra_week"]
+    report = ReportBuilder(Warehouse(spark, source), Settings.read()).build(["extra_week"], ["cs"])["cs", "extra_week"]
     (scan,) = (step for step in plan_of(report).split("\n\n") if "daily_sales.parquet" in step)
     assert "ReadSchema: struct<tab:string,date:date,cs_amount_all:decimal(20,10)>" in scan
     assert "GreaterThanOrEqual(date," in scan

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 from fiscalign.functions.amounts import total
 from fiscalign.functions.dates import month_start
 from fiscalign.functions.names import SERIES
-from fiscalign.operators import arrivals, corrections
+from fiscalign.operators import corrections
 from fiscalign.operators.arrivals import has_key
-from fiscalign.operators.joins import join_lookup
 from fiscalign.operators.keys import fingerprint
+from fiscalign.operators.ledger import pending_sales
 from fiscalign.operators.sales import MEASURES, add_up, period_totals
 from fiscalign.plans.parallel import in_parallel
 from fiscalign.plans.sales import sales_inputs
@@ -24,8 +23,6 @@ from fiscalign.sources.scratch import materialize
 from fiscalign.sources.tables import LOAD
 from fiscalign.sources.warehouse import Source, Warehouse
 
-DELIVERY = ("file", "load_date")
-
 
 def sales_corrections_merge(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the one current row per tab, day and market after all corrections; quarantine unusable changes."""
@@ -106,49 +103,37 @@ def refresh_period_sales(
 ) -> DataFrame:
     """Add the sales delivered since the last refresh to the stored period totals, and tell what that changed.
 
-    A ledger, which takes effect together with the totals, lists the rows counted per file and day of loading. So each
-    row counts once, whatever its stamp, and only the fiscal years that new rows touch are rewritten. If counted rows
-    are no longer where they were, as after a compaction, or the calendar or options changed, the totals are rebuilt.
-    ``loaded_before`` holds back loads that are still being written. Rows without ``loaded_at`` are an error.
+    A ledger, which takes effect together with the totals, lists each sales file with its size, its time and how far it
+    has been counted. Only files with uncounted rows are read, and only the fiscal years that those touch are rewritten.
+    The totals are rebuilt if a counted file was restated, compacted or removed, if the calendar or the options changed,
+    or if the sales do not come from files. ``loaded_before`` holds back loads that are still being written. Rows
+    without ``loaded_at`` are an error.
     """
     folder = OutputFolder(spark, output)
-    table, ledgers = folder.table("period_sales", partition_by="fiscal_year"), folder.path / "_ledgers"
+    table, ledgers = folder.table("period_sales", partition_by="fiscal_year"), folder.path / "_file_ledgers"
     sales, series, periods = sales_inputs(spark, source)
     series, periods = materialize(series), materialize(periods)
     key, basis, earlier_ledgers = [*SERIES, "label"], fingerprint(series, periods), ledgers.children()
 
-    ledger = ledgers / f"{len(earlier_ledgers):06d}-{basis}"
-    due = sales.where(arrivals.loaded_before(loaded_before or date.max))
-    _with_delivery(due).groupBy(*DELIVERY).count().write.parquet(str(ledger))
-    delivered = spark.read.parquet(str(ledger))
     last = next((name for name in reversed(earlier_ledgers) if table.has_write(name)), "")
     counted = spark.read.parquet(str(ledgers / last)) if last.endswith(basis) else None
+    pending = pending_sales(sales, counted, loaded_before or date.max)
+    ledger = ledgers / f"{len(earlier_ledgers):06d}-{basis}"
+    pending.ledger.write.parquet(str(ledger))
 
-    def totals(rows: DataFrame) -> DataFrame:
-        return period_totals(rows, series, periods).select(*key, "fiscal_year", "n_rows", *MEASURES)
-
-    if counted is not None and counted.subtract(delivered).isEmpty():
-        added = totals(_rows_of(sales, materialize(delivered.subtract(counted))))
-        write = partial(table.merge, added, add_up)
-    else:
-        added = totals(due)
-        write = partial(table.replace, added)
-    before = (table.read() if table.exists() else added.limit(0)).select(*key, "n_rows", "cs_amount")
+    added = materialize(period_totals(pending.rows, series, periods).select(*key, "fiscal_year", "n_rows", *MEASURES))
+    years = None if pending.starts_over else table.touched_by(added)
+    before = (table.read(years) if table.exists() else added.limit(0)).select(*key, "n_rows", "cs_amount")
     before = materialize(before.toDF(*key, "n_rows_before", "cs_amount_before"))
-    write(write_id=ledger.name)
+    if pending.starts_over:
+        table.replace(added, ledger.name)
+    else:
+        table.merge(added, add_up, ledger.name)
 
+    is_rewritten = F.lit(True) if years is None else F.col("fiscal_year").isin([year for (year,) in years])
+    as_they_were = {f"{name}_before": F.col(name) for name in ("n_rows", "cs_amount")}
+    untouched = table.read().where(~is_rewritten).withColumns(as_they_were)
+    compared = table.read().where(is_rewritten).join(before, key, "left").unionByName(untouched)
     is_same = F.expr("n_rows = n_rows_before AND cs_amount <=> cs_amount_before")
     status = F.when(F.col("n_rows_before").isNull(), "new").when(is_same, "unchanged").otherwise("updated")
-    compared = table.read().join(before, key, "left")
     return compared.select(*key, "n_rows", "cs_amount", "cs_amount_before", status.alias("status"))
-
-
-def _with_delivery(sales: DataFrame) -> DataFrame:
-    return arrivals.with_load_date(sales).withColumn("file", F.input_file_name())
-
-
-def _rows_of(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows of ``deliveries``. Their first day, as a literal, lets the scan skip all older files."""
-    first_day = F.lit(deliveries.agg(F.min("load_date")).first()[0]).cast("timestamp_ntz")
-    recent = _with_delivery(sales.where(F.col("loaded_at") >= first_day))
-    return materialize(join_lookup(recent, deliveries.select(*DELIVERY), DELIVERY, "left_semi").drop(*DELIVERY))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -113,6 +115,28 @@ def test_later_files_with_equal_or_older_stamps_count_once_even_after_a_compacti
     assert refreshed(Warehouse(spark, source, {"daily_sales": tmp_path / "compacted"})) == (111, "unchanged")
 
 
+def test_a_restated_file_changes_the_totals_and_counted_files_are_not_read_again(spark, tmp_path):
+    tables, output = one_company(DECEMBER.cutoff), str(tmp_path / "out")
+    del tables["daily_sales"]
+    source, on = write_tables(tmp_path / "100% of it", **tables), in_quarter("1Q2016")
+    first_file = Path(source, "daily_sales.parquet", "0.parquet")
+
+    def refreshed():
+        return tuple(refresh_period_sales(spark, source, output).select("cs_amount", "status").first())
+
+    deliver(Path(source), "daily_sales", [sale("acme_tab", on, 1)])
+    assert refreshed() == (1, "new")
+    restated = Path(write_tables(tmp_path, daily_sales=[sale("acme_tab", on, 2)]), "daily_sales.parquet")
+    first_file.write_bytes(restated.read_bytes())
+    assert refreshed() == (2, "updated")
+
+    # Deliberately corrupted for the test, with its size and time kept, so that reading it again would fail.
+    counted = first_file.stat()
+    first_file.write_bytes(bytes(counted.st_size))
+    os.utime(first_file, ns=(counted.st_atime_ns, counted.st_mtime_ns))
+    assert refreshed() == (2, "unchanged")
+
+
 def test_refresh_refuses_sales_without_stamps(spark, tmp_path):
     warehouse = Warehouse(spark, write_tables(tmp_path, **one_company(DECEMBER.cutoff)))
     with pytest.raises(PySparkException, match="needs loaded_at"):

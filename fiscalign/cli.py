@@ -21,6 +21,7 @@ from fiscalign.plans import (
     estimates,
     extract,
     loads,
+    products,
     publishing,
     quality,
     reports,
@@ -44,6 +45,7 @@ _MODULES = (
     weekly,
     runbook,
     delivery,
+    products,
     adjustments,
     audits,
     sql_jobs,
@@ -72,7 +74,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 # These read tables of any name. To any other job, an unknown name is a misspelt input.
-_READ_ANY_TABLE = {"sql_batch", "warehouse_query_fetch", "published_report_checks", "monthly_purge", "warehouse_extract"}
+_READ_ANY_TABLE = {
+    "sql_batch",
+    "warehouse_query_fetch",
+    "warehouse_extract",
+    "published_report_checks",
+    "monthly_purge",
+}
 
 _OPTION_BY_TYPE = {
     "bool": {"action": "store_true"},
@@ -95,7 +103,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "settings" in arguments:
         arguments["settings"] = Settings.read(options.settings, options.run_date)
         log.info("%s", arguments["settings"])
-    further = {name: location for name, location in options.table if name not in INPUTS and options.job in _READ_ANY_TABLE}
+    reads_any = options.job in _READ_ANY_TABLE
+    further = {name: location for name, location in options.table if name not in INPUTS and reads_any}
     inputs = {name: location for name, location in options.table if name not in further}
     result = job(spark, Warehouse(spark, options.data, inputs, further_tables=further), **arguments)
     if options.save is None:

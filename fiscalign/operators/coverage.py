@@ -69,9 +69,14 @@ def weekly_changes(history: DataFrame) -> DataFrame:
     )
 
 
+def current_companies(snapshots: DataFrame) -> DataFrame:
+    """The companies that are active in each product's latest snapshot."""
+    return active_history(snapshots).where("next_date IS NULL").select("product", PARENT)
+
+
 def merged_universe(snapshots: DataFrame, products: Sequence[str], coverage: DataFrame) -> DataFrame:
     """Every company now active in one of ``products``, with an ``in_<product>`` flag each and ``is_backtested``."""
-    current = active_history(snapshots.where(F.col("product").isin(list(products)))).where("next_date IS NULL")
+    current = current_companies(snapshots.where(F.col("product").isin(list(products))))
     flags = current.groupBy(PARENT).agg(*(F.bool_or(F.col("product") == name).alias(f"in_{name}") for name in products))
     backtested = coverage.select(PARENT).distinct().withColumn("is_backtested", F.lit(True))
     return flags.join(backtested, PARENT, "left").fillna({"is_backtested": False})

@@ -38,10 +38,16 @@ def completed_periods(schedule: DataFrame, cutoff: date) -> DataFrame:
 
 def prelim_periods(schedule: DataFrame, first_cutoff: date, last_cutoff: date, keep: str = "earliest") -> DataFrame:
     """Every company's prelim and twin for each weekly ``cutoff`` from the first to the last."""
-    pairs = _prelim_pairs(schedule, first_cutoff, last_cutoff).withColumn("rank", _rank(keep)).where("rank = 1")
+    pairs = kept_pairs(schedule, first_cutoff, last_cutoff, keep)
     return pairs.select("cutoff", F.inline(F.array_compact(F.array("prelim", "twin"))))
 
 
+def kept_pairs(schedule: DataFrame, first_cutoff: date, last_cutoff: date, keep: str = "earliest") -> DataFrame:
+    """The same side by side: ``cutoff``, the ``prelim``, and its ``twin`` or null."""
+    pairs = _prelim_pairs(schedule, first_cutoff, last_cutoff).withColumn("rank", _rank(keep)).where("rank = 1")
+    return pairs.select("cutoff", "prelim", "twin")
+
+
 def overlap_choices(schedule: DataFrame, cutoff: date) -> DataFrame:
     """For companies with several open periods, the prelim pair that each policy would keep."""
     choosers = F.array_compact(F.array(*(F.when(_rank(policy) == 1, policy) for policy in OVERLAP_POLICIES)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,9 +72,12 @@ def publish_reports(builder: ReportBuilder, folder: OutputFolder) -> None:
 
 def stored_reports(folder: OutputFolder) -> DataFrame:
     """All rows of the twelve report tables, told apart by ``report`` and ``method_flag``."""
-    tables = [
-        folder.table(name).read().select(F.lit(kind).alias("report"), "*") for name, (_, kind) in REPORT_TABLES.items()
-    ]
+    return stack_reports({name: folder.table(name).read() for name in REPORT_TABLES})
+
+
+def stack_reports(named: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of some of the ``REPORT_TABLES`` under the columns of the widest, with their kind as ``report``."""
+    tables = [rows.select(F.lit(REPORT_TABLES[name][1]).alias("report"), "*") for name, rows in named.items()]
     return stack(sorted(tables, key=lambda table: len(table.columns), reverse=True))
 
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fiscalign.functions.dates import cutoff_for, first_friday, weekly_dates
 from fiscalign.functions.names import PERIOD_KEY, SERIES
-from fiscalign.operators import growth, normalization, trends
+from fiscalign.operators import growth, history, normalization, roll, trends
+from fiscalign.operators.arrivals import loaded_before
 from fiscalign.operators.denominators import panel_days, period_denominators
 from fiscalign.operators.periods import valid_periods
 from fiscalign.operators.sales import MEASURES, company_totals, period_totals, period_totals_with_dates, tab_series
 from fiscalign.operators.windows import WindowSales
+from fiscalign.plans.calendars import schedule_load
 from fiscalign.plans.report_builder import ReportBuilder, scenarios_of, stack
 from fiscalign.settings import Settings
 from fiscalign.sources.delimited import write_delimited
@@ -19,6 +24,7 @@ from fiscalign.sources.scratch import materialize
 from fiscalign.sources.warehouse import Source, Warehouse
 
 CORRECTED_REPORTS = ("extra_week", "calendar_shift")
+HISTORY_YEARS = 3
 
 
 def sales_inputs(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -49,6 +55,33 @@ def period_growth(spark: SparkSession, source: Source, settings: Settings | None
     return growth.year_over_year(totals).select(*SERIES, "label", "previous_label", "cs_growth", "index_growth")
 
 
+def point_in_time_history(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    settings: Settings | None = None,
+    first_run_date: date | None = None,
+    last_run_date: date | None = None,
+) -> DataFrame:
+    """Replay past Fridays: quarter-to-date sales and growth from only the rows loaded by then, for fair backtests.
+
+    Unless they are given, the Fridays are those of the run's year so far and of the three years before it. The history
+    is stored by run date, and only the run dates asked for are replaced and returned.
+    """
+    settings, warehouse = Settings.of(settings), Warehouse.of(spark, source)
+    first_run = first_friday(first_run_date or date(settings.run_date.year - HISTORY_YEARS, 1, 1))
+    run_dates = weekly_dates(first_run, last_run_date or settings.run_date)
+    replayed = history.replay_runs(
+        warehouse["daily_sales"].where(loaded_before(run_dates[-1] + timedelta(1))),
+        tab_series(warehouse["report_options"]),
+        roll.kept_pairs(schedule_load(spark, source), cutoff_for(first_run), cutoff_for(run_dates[-1]), settings.keep),
+        panel_days(warehouse["daily_denom"], settings.panel_ids),
+    )
+    table = OutputFolder(spark, output).table("point_in_time_history", partition_by="run_date")
+    table.replace_partitions(replayed, [(day,) for day in run_dates])
+    return table.read().where(F.col("run_date").between(first_run, run_dates[-1]))
+
+
 def growth_top_movers(spark: SparkSession, source: Source, count: int = 20) -> DataFrame:
     """The companies whose growth sped up or slowed most in their latest completed quarter."""
     sales, series, periods = sales_inputs(spark, source)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import accumulate
 from uuid import uuid4
@@ -27,6 +28,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Without a comment character of its own, the writer would quote names that begin with "#".
+WRITTEN = DIALECT | {"comment": "\0", "lineSep": "\n"}
 RECORD = r'(?:[^"\n]++|"[^"]*+")++'
 ENDS_IN_QUOTES = r'\A(?:(?>"(?:[^"]++|"")*+"[^|]*+|(?!")[^|]*+)\|)*+"(?:[^"]++|"")*+\z'
 MISFIT = "_misfit"
@@ -66,13 +69,35 @@ def write_delimited(rows: DataFrame, target: SharedPath) -> None:
     The folder appears only once it is complete. An earlier delivery under the same name is kept beside it
     as ``_replaced-…``.
     """
-    run = uuid4().hex
-    draft = target.sibling(f"draft-{run}")
-    # Without a comment character of its own, the writer would quote names that begin with "#".
-    rows.write.options(**DIALECT, comment="\0", lineSep="\n", maxRecordsPerFile=RECORDS_PER_PART).csv(str(draft))
-    if target.exists():
-        target.rename(target.sibling(f"_replaced-{run}-{target.name}"))
-    draft.rename(target)
+    draft = target.sibling(f"draft-{uuid4().hex}")
+    rows.write.options(**WRITTEN, maxRecordsPerFile=RECORDS_PER_PART).csv(str(draft))
+    draft.supersede(target)
+
+
+def write_file_per_folder(
+    rows: DataFrame, order: Sequence[Column | str], files: Mapping[str, SharedPath], work: SharedPath
+) -> None:
+    """Write the rows of each value of the column ``folder``, in ``order``, as the one file that ``files`` names for it.
+
+    Each file is sorted and written by one task, which spills as needed. A file without rows has just the header.
+    """
+    ordered = rows.repartition("folder").sortWithinPartitions("folder", *order)
+    # As numbers, small decimals would be written with an exponent.
+    plain = {name: F.col(name).try_cast("string") for name, kind in rows.dtypes if kind.startswith("decimal")}
+    ordered.withColumns(plain).write.options(**WRITTEN, maxRecordsPerFile=0).partitionBy("folder").csv(str(work))
+    for folder, target in files.items():
+        parts = [name for name in (work / f"folder={folder}").children() if name.startswith("part-")]
+        for name in parts:
+            (work / f"folder={folder}" / name).rename(target)
+        if not parts:
+            target.create_text(DIALECT["sep"].join(rows.drop("folder").columns) + "\n")
+
+
+def read_typed(spark: SparkSession, files: Sequence[SharedPath], schema: StructType) -> DataFrame:
+    """Delivered files as they were written: an empty field is null, and an empty pair of quotes is empty text."""
+    # The reader takes both for null unless null is given a spelling that no field has.
+    reader = spark.read.schema(schema).options(**WRITTEN, nullValue=uuid4().hex, multiLine=True)
+    return reader.options(enforceSchema=False, mode="FAILFAST").csv([str(path) for path in files])
 
 
 def numbered_records(spark: SparkSession, path: object) -> DataFrame:

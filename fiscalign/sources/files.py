@@ -71,6 +71,12 @@ class SharedPath:
         if not target._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
+    def supersede(self, target: SharedPath) -> None:
+        """Move to ``target``. What had that name before is kept beside it as ``_replaced-…``."""
+        if target.exists():
+            target.rename(target.sibling(f"_replaced-{uuid4().hex}-{target.name}"))
+        self.rename(target)
+
     @cached_property
     def _path(self):
         return getattr(self.spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(self._text)

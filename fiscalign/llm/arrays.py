@@ -118,5 +118,33 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the offsets of lists that are not null."""
+    return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(pc.list_value_length(lists).to_numpy())
+
+
+def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each segment, without a copy."""
+    byte_offsets = pa.array(offsets * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets.buffers()[1], pa.py_buffer(values)])
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and the offsets of texts that are not null, without a copy."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset) if len(texts) else offsets_of([])
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def starts_character(raw: np.ndarray) -> np.ndarray:
+    """Whether each byte of UTF-8 is the first of its character."""
+    return raw & 0xC0 != 0x80
+
+
+def code_points(raw: np.ndarray) -> np.ndarray:
+    return np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), "<u4")
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)

@@ -13,15 +13,18 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fiscalign.llm.alignment import align_tokens, summarize_alignments
 from fiscalign.llm.chat import format_conversations
 from fiscalign.llm.chat_audit import summarize_examples
 from fiscalign.llm.decontamination import covered_words, find_leaks
+from fiscalign.llm.infilling import fill_in_middle, restore_texts
 from fiscalign.llm.language import fit_language_model, identify_languages
 from fiscalign.llm.near_duplicates import similar_groups
 from fiscalign.llm.packing import pack_documents, pieces_of
 from fiscalign.llm.quality import fit_quality_model, score_quality
 from fiscalign.llm.repeats import remove_repeated_units
 from fiscalign.llm.search import top_inner_products
+from fiscalign.llm.token_counts import count_tokens
 from fiscalign.llm.toxicity import fit_toxicity_model, score_toxicity
 from fiscalign.llm.warc import read_archives, write_archives
 from fiscalign.operators.joins import broadcast_if_small
@@ -29,6 +32,8 @@ from fiscalign.sources.scratch import scratch_folder
 
 CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 # Repeated lines go, and copied passages wherever they sit. A stock phrase within a line is no reason to change it.
 PASSAGE_RULES = {"min_run_chars": 100}
@@ -124,5 +129,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a training sequence."""
+    return count_tokens(read_table(spark, folder, "documents"), PIECE_TOKENIZER)
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and arranged for infilling, with digests of the example and of the text it restores."""
+    examples = fill_in_middle(read_table(spark, folder, "documents")).withColumnRenamed("sha256", "output_sha256")
+    return restore_texts(examples).drop("text").withColumnsRenamed({"n_units": "n", "sha256": "restored_sha256"})
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens group in every document, and how usual its links between them are."""
+    return summarize_alignments(align_tokens(read_table(spark, folder, "documents"), BYTE_TOKENIZER, PIECE_TOKENIZER))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

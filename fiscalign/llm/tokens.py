@@ -25,10 +25,14 @@ BYTES_AT_ONCE = 2**13
 MAX_REMEMBERED_STEMS = 1_000_000
 
 
+def tokenizer_file(path: str) -> Path:
+    """``path`` itself or, if it is a bare name, that file in the folder ``TOKENIZER_DIR``."""
+    return Path("" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", ""), path)
+
+
 def read_tokenizer(path: str) -> str:
-    """The definition in a tokenizer's file. A bare name is looked up in the folder ``TOKENIZER_DIR``."""
-    folder = "" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", "")
-    return Path(folder, path).read_text(encoding="utf-8")
+    """The definition in a ``tokenizer_file``."""
+    return tokenizer_file(path).read_text(encoding="utf-8")
 
 
 class Encoder:

@@ -5,7 +5,13 @@ import pytest
 from fiscalign.llm import queries
 from tests.support import assert_matches_sql, sample_folder
 
-EXACT = [queries.archived_pages, queries.benchmark_overlap, queries.near_duplicate_groups, queries.nearest_vectors]
+EXACT = [
+    queries.archived_pages,
+    queries.benchmark_overlap,
+    queries.infilling_examples,
+    queries.near_duplicate_groups,
+    queries.nearest_vectors,
+]
 
 
 @pytest.mark.parametrize("query", EXACT)

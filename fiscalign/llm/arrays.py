@@ -89,6 +89,21 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def overlap_offsets(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For spans in order of row and start, the offsets of the groups that overlap, directly or through others."""
+    shift = rows.astype(np.int64) * (ends.max(initial=0) + 1)
+    is_edge = np.ones(len(rows) + 1, bool)
+    is_edge[1:-1] = (shift + starts)[1:] >= np.maximum.accumulate(shift + ends)[:-1]
+    return np.flatnonzero(is_edge)
+
+
+def merged_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans in order, with those of one row that overlap joined."""
+    order = np.lexsort([starts, rows])
+    firsts = overlap_offsets(rows[order], starts[order], ends[order])[:-1]
+    return rows[order[firsts]], starts[order[firsts]], np.maximum.reduceat(ends[order], firsts)
+
+
 def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(offsets) - 1)
     filled = np.flatnonzero(np.diff(offsets))

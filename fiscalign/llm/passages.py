@@ -5,21 +5,26 @@ of that length or more is covered by its windows from its first word to its last
 
 A window's anchor is the least hash among the shorter runs of words in it. Equal windows have equal anchors and
 neighbours mostly share one, so counting the few anchors rules out most windows and never a repeated one.
+
+The windows that are left are joined into runs, which are cut only where the words themselves say so. All copies of a
+passage thus have the same runs, except at their edges, and only one of them has to be compared window by window.
 """
 
 from __future__ import annotations
 
 import sys
 import unicodedata
-from dataclasses import dataclass
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fiscalign.llm.arrays import GOLDEN, hash_strings, mix, offsets_of, owners
+from fiscalign.llm.arrays import GOLDEN, hash_strings, look_up, mix, offsets_of, owners
 
 ANCHOR_SHARE = 1 / 3
+WINDOWS_PER_RUN = 64
 SPACE, LETTER, SIGN = range(3)
 # Scripts without spaces, such as Thai, Khmer, Chinese and Japanese. Each of their signs counts as a word.
 UNSPACED = [(0xE00, 0x10A0), (0x1780, 0x1800), (0x2E80, 0xA000), (0xF900, 0xFB00), (0xFF61, 0xFFA0), (0x20000, 0x40000)]
@@ -40,74 +45,114 @@ def fold(text: str) -> str:
     return unicodedata.normalize("NFKC", text).casefold()
 
 
-@dataclass(frozen=True)
-class Windows:
-    """For each window: the number of its text, its span there in code points, its hash and its anchor."""
+class Spans(NamedTuple):
+    """For each span: the number of its text, its place there in code points, and a hash."""
 
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    digests: np.ndarray
-    anchors: np.ndarray
+    hashes: np.ndarray
+
+
+class Windows:
+    """The windows of ``n_chars`` in several texts, in order. White space counts as one character.
 
-    @classmethod
-    def of(cls, texts: pa.Array, cuts: pa.Array, n_chars: int) -> Windows:
-        """The windows of ``n_chars`` that have a word outside their text's ``cuts``. White space counts as one."""
-        texts = texts.to_pylist()
+    ``cuts`` are the rows, starts and ends of spans. A window that has no word outside them is left out.
+    """
+
+    def __init__(self, texts: list[str], n_chars: int, cuts: tuple[np.ndarray, ...] | None = None):
         edges = 1 + offsets_of([len(text) + 1 for text in texts])
         points = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
-        starts, ends = _word_spans(points)
-        hashes, lengths = _folded_words(points, ends - starts)
-        folded_starts = offsets_of(lengths + (KINDS[points[starts]] == LETTER))[:-1]
+        kinds = KINDS[points]
+        starts, ends = _word_spans(kinds)
+        hashes, lengths = _folded_words(points[kinds != SPACE], ends - starts)
+        folded_starts = offsets_of(lengths + (kinds[starts] == LETTER))[:-1]
         folded_ends, words = folded_starts + lengths, np.arange(len(starts))
-        rows = np.append(owners(np.searchsorted(starts, edges)), len(texts))
+        self._rows = owners(np.searchsorted(starts, edges))
+        self._starts, self._ends = _with_indents(starts, points) - edges[self._rows], ends - edges[self._rows]
+        self._hash = _run_hasher(hashes)
 
         last_from = np.searchsorted(folded_ends, folded_starts + n_chars)
         passed_over = np.flatnonzero(np.bincount(last_from, minlength=len(words))[: len(words)] == 0)
         first_to = np.searchsorted(folded_starts, folded_ends[passed_over] - n_chars, "right") - 1
-        first, last = np.concatenate([words, first_to]), np.concatenate([last_from, passed_over])
-        uncut = offsets_of(~_is_cut(starts, cuts, edges))
-        wanted = (rows[first] == rows[last]) & (uncut[last.clip(max=len(words) - 1) + 1] > uncut[first])
-        first, last = first[wanted], last[wanted]
-
-        short_last = np.searchsorted(folded_ends, folded_starts + max(int(ANCHOR_SHARE * n_chars), 1))
-        short_hashes = np.append(_run_hashes(hashes, words, short_last.clip(max=len(words) - 1)), np.uint64(0))
-        within = np.column_stack([words, np.searchsorted(short_last, last_from, "right")])
-        anchors = np.minimum.reduceat(short_hashes, within.ravel())[::2]
-
-        origins, digests = edges[rows[first]], _run_hashes(hashes, first, last)
-        spans = _with_indents(starts, points)[first] - origins, ends[last] - origins
-        return cls(rows[first], *spans, digests.view(np.int64), anchors[first].view(np.int64))
-
-
-def _word_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    kinds = KINDS[points]
+        first, last = np.insert(words, first_to + 1, first_to), np.insert(last_from, first_to + 1, passed_over)
+        rows = np.append(self._rows, len(texts))
+        wanted = rows[first] == rows[last]
+        if cuts is not None:
+            uncut = offsets_of(~_is_cut(starts, edges[cuts[0]] + cuts[1], edges[cuts[0]] + cuts[2]))
+            wanted &= uncut.take(last + 1, mode="clip") > uncut[first]
+        self._first, self._last = first[wanted], last[wanted]
+
+        self._short_last = np.searchsorted(folded_ends, folded_starts + max(int(ANCHOR_SHARE * n_chars), 1))
+        self._short = self._hash(words, self._short_last.clip(max=len(words) - 1))
+        within = np.column_stack([words, np.searchsorted(self._short_last, last_from, "right")])
+        self._anchors = np.minimum.reduceat(np.append(self._short, 0), within.ravel())[::2][self._first]
+
+    def by_anchor(self) -> Spans:
+        """The neighbouring windows around each occurrence of an anchor as one span, with that anchor as its hash."""
+        steps, opens_with_anchor = np.diff(self._first), self._short[self._first] == self._anchors
+        leaves_anchor = (steps > 1) | ((steps == 1) & opens_with_anchor[:-1])
+        opening, closing = self._groups(leaves_anchor | (np.diff(self._anchors) != 0))
+        return self._spans(opening, closing)._replace(hashes=self._anchors[opening])
+
+    def by_run(self) -> tuple[Spans, np.ndarray]:
+        """Runs of windows, and the anchor that each opens with.
+
+        A text is taken to be a stretch of shared anchors. Windows that reach beyond the outermost two may well be
+        its own, so they stay apart from the others.
+        """
+        first_anchor, last_anchor = map(self._anchor_places, self._groups(False))
+        overhang = (self._first < first_anchor) + 2 * (self._last > self._short_last[last_anchor])
+        is_marked = self._hash(self._first, self._last) % WINDOWS_PER_RUN == 0
+        opening, closing = self._groups((np.diff(overhang) != 0) | (is_marked & (overhang == 0))[1:])
+        return self._spans(opening, closing), self._anchors[opening]
+
+    def one_by_one(self) -> tuple[Spans, np.ndarray]:
+        """Every window, and its anchor."""
+        return self._spans(*self._groups(True)), self._anchors
+
+    def _groups(self, breaks: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last window of each group, given the ``breaks`` between neighbours within a text."""
+        is_edge = np.ones(len(self._first) + 1, bool)
+        is_edge[1:-1] = breaks | (np.diff(self._rows[self._first]) != 0)
+        return np.flatnonzero(is_edge[:-1]), np.flatnonzero(is_edge[1:])
+
+    def _spans(self, opening: np.ndarray, closing: np.ndarray) -> Spans:
+        first, last = self._first[opening], self._last[closing]
+        return Spans(self._rows[first], self._starts[first], self._ends[last], self._hash(first, last))
+
+    def _anchor_places(self, chosen: np.ndarray) -> np.ndarray:
+        """For every window, the word at which the anchor of its text's one ``chosen`` window begins."""
+        texts = self._rows[self._first[chosen]]
+        found = np.flatnonzero(self._short == look_up(texts, self._anchors[chosen], self._rows, 0))
+        return look_up(texts, found[np.searchsorted(found, self._first[chosen])], self._rows[self._first], 0)
+
+
+def _word_spans(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == SIGN)) + 1
     return edges[kinds[edges] != SPACE], edges[kinds[edges - 1] != SPACE]
 
 
 def _folded_words(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash and the length of each word after ``fold``, which sees every distinct word once."""
-    buffers = [None, pa.py_buffer(points.itemsize * offsets_of(sizes)), pa.py_buffer(points[KINDS[points] != SPACE])]
+    buffers = [None, pa.py_buffer(points.itemsize * offsets_of(sizes)), pa.py_buffer(points)]
     encoded = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).dictionary_encode()
     distinct = "\n".encode("utf-32-le").join(encoded.dictionary.to_numpy(zero_copy_only=False)).decode("utf-32-le")
     folded, codes = pa.array(fold(distinct).split("\n")), encoded.indices.to_numpy()
     return hash_strings(folded)[codes], pc.utf8_length(folded).to_numpy()[codes]
 
 
-def _is_cut(starts: np.ndarray, cuts: pa.Array, edges: np.ndarray) -> np.ndarray:
-    origins = np.repeat(edges[:-1], pc.list_value_length(cuts).fill_null(0).to_numpy())
-    bounds = (np.searchsorted(starts, origins + cuts.flatten().field(name).to_numpy()) for name in ("start", "end"))
-    opened, closed = (np.bincount(bound, minlength=len(starts) + 1) for bound in bounds)
+def _is_cut(starts: np.ndarray, *bounds: np.ndarray) -> np.ndarray:
+    opened, closed = (np.bincount(np.searchsorted(starts, bound), minlength=len(starts) + 1) for bound in bounds)
     return np.cumsum(opened - closed)[:-1] > 0
 
 
-def _run_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """A polynomial hash of each run of words, both ends included, from running sums."""
+def _run_hasher(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A polynomial hash of any runs of words, by their first and last, from running sums."""
     bases = GOLDEN, pow(int(GOLDEN), -1, 2**64)
     powers, inverses = (np.cumprod(np.full(len(hashes), base, np.uint64)) for base in bases)
     sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
-    return mix((sums[last + 1] - sums[first]) * inverses[first])
+    return lambda first, last: mix((sums[last + 1] - sums[first]) * inverses[first]).view(np.int64)
 
 
 def _with_indents(starts: np.ndarray, points: np.ndarray) -> np.ndarray:

@@ -96,13 +96,18 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines and passages that occur earlier in the corpus, and the offsets of the cuts."""
+    """Every document without the lines and passages that occur earlier in the corpus, and the offsets of the cuts.
+
+    Cuts long enough to be a copied passage are counted apart from the shorter ones, which are single stock lines.
+    """
     cleaned = remove_repeated_units(read_table(spark, folder, "documents").select("doc_id", "text"), **PASSAGE_RULES)
     spans = F.transform("removed", lambda cut: F.concat_ws("-", cut["start"], cut["end"]))
+    n_passages = F.size(F.filter("removed", lambda cut: cut["end"] - cut["start"] >= PASSAGE_RULES["min_run_chars"]))
     return cleaned.select(
         "doc_id",
         "text",
-        F.size("removed").cast("long").alias("removed_units"),
+        n_passages.cast("long").alias("removed_passages"),
+        (F.size("removed") - n_passages).cast("long").alias("removed_short_lines"),
         F.expr("aggregate(removed, 0L, (chars, cut) -> chars + cut.end - cut.start)").alias("removed_chars"),
         F.array_join(spans, ",").alias("removed_spans"),
     )

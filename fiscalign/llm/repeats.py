@@ -10,26 +10,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from fiscalign.llm.arrays import as_lists, offsets_of, owners, run_offsets, text_slices
+from fiscalign.llm.arrays import as_lists, offsets_of, overlap_offsets, owners, text_slices
 from fiscalign.llm.frames import one_row_per_id, spare_name
-from fiscalign.llm.passages import Windows, fold
-from fiscalign.operators.joins import broadcast_if_small, fits_in_memory, for_skewed_join
+from fiscalign.llm.passage_search import IS_REPEAT, repeated_passages
+from fiscalign.llm.passages import fold
+from fiscalign.operators.joins import for_skewed_join
 from fiscalign.sources.scratch import spill
 
 # What ends a unit of each kind, and a sentence within it. A break belongs to the text before it.
 BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[^\S\n]*\n)+")}
 SENTENCE_BREAK = re.compile(r"[.!?。！？](?:\s++|(?<![.!?]))(?=\S)")
 CLOSING_SPACE = re.compile(r"[^\S\n]*\n?")
-CUTS = pa.list_(pa.struct(dict.fromkeys(["start", "end", "kept_in", "kept_start"], pa.int64())))
+PLACES = ["start", "end", "kept_in", "kept_start"]
+CUTS = pa.list_(pa.struct(dict.fromkeys(PLACES, pa.int64())))
 CLEANED = pa.struct({"text": pa.string(), "removed": CUTS})
-# Sizes in Spark's row format: of an id with an empty list, and of each kind of element.
-LIST_BYTES, CUT_BYTES, ANCHOR_BYTES = 40, 49, 9
-# This only decides how windows are spread; all of them are compared.
-COMMON_ANCHOR_TEXTS = 200
 
 
 def remove_repeated_units(
@@ -51,49 +49,47 @@ def remove_repeated_units(
     shared word to its last. It may begin and end inside a sentence, and span any number of short or blank lines. An
     occurrence that lies wholly in cut units is gone already, and does not count as the earliest.
 
-    A cut gives its ``start`` and ``end`` in code points of the original text, and the place of the earliest occurrence:
-    ``kept_in`` and ``kept_start``. It includes the closing break, unless the text before it still needs that.
+    A cut gives its ``start`` and ``end`` in code points of the original text, and in ``kept_in`` and ``kept_start``
+    where a unit first occurs, or where a passage's opening words occur earlier. Cuts that overlap become one. A cut
+    includes the closing break, unless the text before it still needs that.
 
     Null and empty texts and rows without an id come back unchanged. Of rows that share an id, only the one with the
-    longest text is used and returned. A text of any length is processed whole. Other columns pass through, except
-    that one named ``removed`` is replaced.
+    longest text is used and returned. A text of any length is processed whole, and an empty table stays empty. Other
+    columns pass through, except that one named ``removed`` is replaced.
     """
-    docs, rules = one_row_per_id(docs), _Rules(BREAKS[unit], max(min_chars, 1), min_run_chars, split_sentences)
-    ranked = docs.select(F.col("doc_id").cast("long"), rank, "text").toDF("doc_id", "rank", "text")
-    ranked = ranked.dropna(subset=["doc_id", "text"])
-    place = f"doc_id long, rank {ranked.schema['rank'].dataType.simpleString()}, start long, end long"
-    units = spill(ranked.mapInArrow(rules.hash_units, f"{place}, digest binary"))
-    repeats = spill(_later_occurrences(units))
+    docs, rules = one_row_per_id(docs), _Rules(BREAKS[unit], max(min_chars, 1), split_sentences)
+    corpus = _Corpus(docs, rank)
+    place = f"doc_id long, rank {corpus.texts.schema['rank'].dataType.simpleString()}, start long, end long"
+    repeats = _later_occurrences(spill(corpus.texts.mapInArrow(rules.hash_units, f"{place}, digest binary")))
     if min_run_chars > 0:
-        texts = ranked.join(_for_join(_cuts_by_doc(repeats), CUT_BYTES), "doc_id", "left")
-        repeats = repeats.union(_repeated_windows(texts, rules, place))
+        repeats = spill(repeats)
+        passages = repeated_passages(corpus.texts, corpus.texts_beside, repeats, min_run_chars)
+        repeats = repeats.union(passages.select("doc_id", *PLACES))
 
-    key, cuts = spare_name(docs, "cut_id"), spare_name(docs, "cuts")
-    clean = F.arrow_udf(rules.clean, from_arrow_type(CLEANED)).asNondeterministic()
-    return (
-        docs.join(_for_join(_cuts_by_doc(repeats).toDF(key, cuts), CUT_BYTES), F.col("doc_id") == F.col(key), "left")
-        .withColumn(cuts, clean("text", cuts))
-        .withColumns({"text": F.col(cuts)["text"], "removed": F.col(cuts)["removed"]})
-        .drop(key, cuts)
-    )
+    cuts, clean = spare_name(docs, "cuts"), F.arrow_udf(_clean, from_arrow_type(CLEANED)).asNondeterministic()
+    cleaned = corpus.rows_beside(repeats, cuts).withColumn(cuts, clean("text", cuts))
+    return cleaned.withColumns({"text": F.col(cuts)["text"], "removed": F.col(cuts)["removed"]}).drop(cuts)
 
 
-def _repeated_windows(texts: DataFrame, rules: _Rules, place: str) -> DataFrame:
-    """Every window but the earliest of its kind. Only those of a common anchor need to be spread over several tasks."""
-    anchors = spill(texts.mapInArrow(rules.find_anchors, "doc_id long, anchor long"))
-    counts = spill(anchors.groupBy("anchor").count().where("count > 1"))
+class _Corpus:
+    """The documents, shuffled by id once for all the steps that need them beside a list of their spans."""
 
-    def windows(is_wanted: Column) -> DataFrame:
-        wanted = anchors.join(broadcast_if_small(counts.where(is_wanted).select("anchor")), "anchor", "left_semi")
-        by_doc = _for_join(wanted.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), ANCHOR_BYTES)
-        return texts.join(by_doc, "doc_id").mapInArrow(rules.hash_windows, f"{place}, digest long, anchor long")
+    def __init__(self, docs: DataFrame, rank: Column | str):
+        self._key, self._ranked = spare_name(docs, "cut_id"), (F.col("doc_id").cast("long"), rank, "text")
+        id_or_draw = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("no id"), "text"))
+        self._shuffled = docs.withColumn(self._key, id_or_draw).repartition(self._key)
+        self.texts = docs.select(*self._ranked).toDF("doc_id", "rank", "text").dropna(subset=["doc_id", "text"])
 
-    is_common = F.col("count") > COMMON_ANCHOR_TEXTS
-    in_order = Window.partitionBy("anchor", "digest").orderBy(F.asc_nulls_last("rank"), "doc_id", "start")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    kept = {"kept_in": F.first("doc_id").over(so_far), "kept_start": F.first("start").over(so_far)}
-    rare = _not_kept(windows(~is_common).repartition("anchor").withColumns(kept))
-    return rare.union(_later_occurrences(spill(windows(is_common).drop("anchor"))))
+    def rows_beside(self, spans: DataFrame, name: str) -> DataFrame:
+        lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.columns[1:]))).toDF(self._key, name)
+        return self._shuffled.join(lists.hint("merge"), self._key, "left").drop(self._key)
+
+    def texts_beside(self, spans: DataFrame) -> DataFrame:
+        name = spare_name(self._shuffled, "spans")
+        # Spark shares a shuffle only among steps that read the same columns and rows, so this one reads them all.
+        others = F.xxhash64(F.to_json(F.struct("*").dropFields("text", name)))
+        rows = self.rows_beside(spans, name)
+        return rows.select(*self._ranked, name, others).toDF("doc_id", "rank", "text", "spans", "others")
 
 
 def _later_occurrences(spans: DataFrame) -> DataFrame:
@@ -103,56 +99,22 @@ def _later_occurrences(spans: DataFrame) -> DataFrame:
     spans = spill(spans.join(for_skewed_join(repeated), "digest", "left_semi"))
     earliest = spans.groupBy("digest").agg(F.min(F.struct(F.isnull("rank"), "rank", "doc_id", "start")).alias("kept"))
     kept = earliest.select("digest", F.col("kept.doc_id").alias("kept_in"), F.col("kept.start").alias("kept_start"))
-    return _not_kept(spans.join(for_skewed_join(kept), "digest"))
-
-
-def _not_kept(spans: DataFrame) -> DataFrame:
-    return spans.where("doc_id != kept_in OR start != kept_start").select("doc_id", *CUTS.value_type.names)
-
-
-def _cuts_by_doc(repeats: DataFrame) -> DataFrame:
-    listed = repeats.groupBy("doc_id").agg(F.collect_list(F.struct(*CUTS.value_type.names)).alias("cuts"))
-    return listed.withColumn("cuts", F.arrow_udf(_disjoint, from_arrow_type(CUTS))("cuts"))
-
-
-def _for_join(lists: DataFrame, element_bytes: int) -> DataFrame:
-    """Compute and measure a table of ids with a list each. If it is small, the texts need no shuffle to meet it."""
-    lists = spill(lists)
-    size = lists.agg(F.sum(LIST_BYTES + element_bytes * F.size(lists.columns[1]).cast("long"))).first()[0]
-    return F.broadcast(lists) if fits_in_memory(lists.sparkSession, size or 0) else lists
+    return spans.join(for_skewed_join(kept), "digest").where(IS_REPEAT).select("doc_id", *PLACES)
 
 
 @dataclass(frozen=True)
 class _Rules:
     breaks: re.Pattern
     min_chars: int
-    min_run_chars: int
     split_sentences: bool
 
     def hash_units(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
             found = [(row, *unit) for row, text in enumerate(rows["text"].to_pylist()) for unit in self._units(text)]
             if found:
-                yield _placed(rows, *map(pa.array, zip(*found, strict=True)))
-
-    def find_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's anchors, once each, and again those of windows that may repeat within the text."""
-        for rows, windows in self._windows(batches):
-            ordered = np.sort(windows.digests)
-            is_repeated = pc.is_in(windows.digests, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
-            found = pa.table({"doc_id": rows["doc_id"].take(windows.rows), "anchor": windows.anchors})
-            for anchors in (found, found.filter(is_repeated)):
-                yield from anchors.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()
-
-    def hash_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, windows in self._windows(batches):
-            is_shared = pc.is_in(windows.anchors, rows["anchors"].flatten())
-            fields = windows.rows, windows.starts, windows.ends, windows.digests, windows.anchors
-            yield _placed(rows, *(pa.array(field).filter(is_shared) for field in fields))
-
-    def clean(self, texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        parts = (map(_without, texts[part].to_pylist(), cuts[part].to_pylist()) for part in text_slices(texts))
-        return pa.concat_arrays([pa.array(part, CLEANED) for part in parts])
+                row, start, end, digest = map(pa.array, zip(*found, strict=True))
+                place = {name: rows[name].take(row) for name in ("doc_id", "rank")}
+                yield pa.record_batch(place | {"start": start, "end": end, "digest": digest})
 
     def _units(self, text: str) -> Iterator[tuple[int, int, bytes]]:
         for whole in _spans(self.breaks, text, 0, len(text)):
@@ -163,37 +125,27 @@ class _Rules:
                 if len(unit) >= self.min_chars:
                     yield *span, xxhash.xxh3_128_digest(unit.encode())
 
-    def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Windows]]:
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], 2**19)):
-            yield rows, Windows.of(rows["text"], rows["cuts"], self.min_run_chars)
-
 
 def _spans(breaks: re.Pattern, text: str, start: int, end: int) -> list[tuple[int, int]]:
     edges = [found.end() for found in breaks.finditer(text, start, end)]
     return list(zip([start, *edges], [*edges, end], strict=True))
 
 
-def _placed(rows: pa.RecordBatch, row: pa.Array, *values: pa.Array) -> pa.RecordBatch:
-    names = ["doc_id", "rank", *["start", "end", "digest", "anchor"][: len(values)]]
-    return pa.record_batch([rows["doc_id"].take(row), rows["rank"].take(row), *values], names)
+def _clean(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+    parts = (map(_without, texts[part].to_pylist(), _disjoint(cuts[part]).to_pylist()) for part in text_slices(texts))
+    return pa.concat_arrays([pa.array(part, CLEANED) for part in parts])
 
 
 def _disjoint(repeats: pa.Array) -> pa.Array:
-    """Each list in order. Overlapping repeats of one occurrence become one cut; others end where the next begins."""
-    cuts, rows = repeats.flatten(), owners(offsets_of(pc.list_value_length(repeats).to_numpy())).astype(np.int64)
-    start, end, kept_in, kept_start = (field.to_numpy() for field in cuts.flatten())
+    """Each list in order, with cuts that overlap joined into one that has the source of the first."""
+    rows = owners(offsets_of(pc.list_value_length(repeats).fill_null(0).to_numpy()))
+    start, end, kept_in, kept_start = (field.to_numpy() for field in repeats.flatten().flatten())
     order = np.lexsort([kept_start, kept_in, -end, start, rows])
-    reach = np.maximum.accumulate((rows * (end.max(initial=0) + 1) + end)[order])
-    order = order[run_offsets(reach)[:-1]]
-    rows, start, end, kept_in, kept_start = (field[order] for field in (rows, start, end, kept_in, kept_start))
-
-    overlaps, is_edge = (np.diff(rows) == 0) & (start[1:] < end[:-1]), np.ones(len(rows) + 1, bool)
-    end[:-1][overlaps] = start[1:][overlaps]
-    is_edge[1:-1] = ~overlaps | (np.diff(kept_in) != 0) | (np.diff(kept_start - start) != 0)
-    first, last = is_edge[:-1], is_edge[1:]
-    fields = start[first], end[last], kept_in[first], kept_start[first]
+    groups = overlap_offsets(rows[order], start[order], end[order])[:-1]
+    first = order[groups]
+    fields = start[first], np.maximum.reduceat(end[order], groups), kept_in[first], kept_start[first]
     offsets = np.searchsorted(rows[first], np.arange(len(repeats) + 1))
-    return as_lists(pa.StructArray.from_arrays(fields, CUTS.value_type.names), offsets)
+    return as_lists(pa.StructArray.from_arrays(fields, PLACES), offsets)
 
 
 def _without(text: str | None, cuts: list[dict] | None) -> dict:

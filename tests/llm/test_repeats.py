@@ -1,10 +1,14 @@
+import contextlib
+import io
 import random
+import re
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from fiscalign.llm.queries import PASSAGE_RULES, deduplicated_lines
+from fiscalign.llm.passages import Windows
+from fiscalign.llm.queries import PASSAGE_RULES, deduplicated_lines, read_table
 from fiscalign.llm.repeats import remove_repeated_units
 from tests.llm.corpus import documents, prose, with_clashing_columns, write_tables
 from tests.support import assert_same_rows
@@ -35,7 +39,7 @@ def test_case_spacing_and_compatibility_forms_do_not_hide_a_repeat(spark, tmp_pa
     line = f"{SHARED} {prose(1, 10)}"
     disguised = "  " + line.upper().replace(" IN ", "\xa0ｉｎ\t") + "\r\n"
     folder = write_tables(tmp_path, documents=documents(spark, [(2, f"😀\n{disguised}End"), (1, line)]))
-    expected = [(1, line, 0, 0, ""), (2, "😀\nEnd", 1, len(disguised), f"2-{2 + len(disguised)}")]
+    expected = [(1, line, 0, 0, 0, ""), (2, "😀\nEnd", 1, 0, len(disguised), f"2-{2 + len(disguised)}")]
     assert_same_rows(deduplicated_lines(spark, folder), expected)
 
 
@@ -83,10 +87,11 @@ def test_a_passage_needs_no_whole_sentence_and_is_measured_to_the_character(spar
     assert [row.text for row in cleaned] == [texts[0], f"s t {too_short} u", *texts[2:]]
 
 
-@pytest.mark.parametrize("common_from", [2, 200])
-def test_passages_equal_a_search_of_all_runs_of_words(at_scale, monkeypatch, common_from):
-    monkeypatch.setattr("fiscalign.llm.repeats.COMMON_ANCHOR_TEXTS", common_from)
-    draw, source, texts = random.Random(2), prose("source", 900).lower().split(), []
+@pytest.mark.parametrize(("sampled_share", "windows_per_run"), [(0, 64), (1, 64), (0.3, 3)])
+def test_passages_equal_a_search_of_all_runs_of_words(at_scale, monkeypatch, sampled_share, windows_per_run):
+    monkeypatch.setattr("fiscalign.llm.passage_search.SAMPLED_SHARE", sampled_share)
+    monkeypatch.setattr("fiscalign.llm.passages.WINDOWS_PER_RUN", windows_per_run)
+    draw, source, texts = random.Random(2), prose("source", 900).lower().split(), ["to and fro " * 30, "echo " * 60]
     for _ in range(60):
         starts = draw.choices(draw.sample(range(len(source)), 3), k=draw.randint(0, 4))
         words = [word for start in starts for word in source[start : start + draw.randint(1, 40)]]
@@ -103,6 +108,24 @@ def test_passages_equal_a_search_of_all_runs_of_words(at_scale, monkeypatch, com
     assert [row.text.split() for row in sorted(cleaned.collect())] == expected != [text.split() for text in texts]
 
 
+def test_copies_of_a_passage_share_their_runs_whatever_surrounds_them():
+    texts = [f"{prose(n, 8)} {prose('passage', 1000)} {prose(-n, 8)}" for n in range(1, 201)]
+    runs, _ = Windows(texts, 100).by_run()
+    distinct = {digest: texts[row][start:end] for row, start, end, digest in zip(*runs, strict=True)}
+    windows, _ = Windows(list(distinct.values()), 100).one_by_one()
+    assert len(runs.hashes) + len(windows.hashes) < 0.1 * 1000 * len(texts)
+
+
+def test_the_texts_are_shuffled_once(spark, tmp_path):
+    rows = [(n, f"{prose(n)} {prose('passage')}", "xa") for n in range(3)]
+    folder = write_tables(tmp_path, documents=documents(spark, rows, "lang string"))
+    cleaned = remove_repeated_units(read_table(spark, folder, "documents"), **PASSAGE_RULES)
+    assert sorted(len(row.removed) for row in cleaned.collect()) == [0, 1, 1]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        cleaned.explain()
+    assert len(re.findall(r"FileScan parquet \[[^]]*text", plan.getvalue().split("== Initial Plan ==")[0])) == 1
+
+
 def test_paragraphs_ranks_and_ties(spark):
     paragraph = f"{prose(1, 8)}\n{prose(2, 8)}"
     rows = [(1, paragraph, None), (2, f"Own\n\n{paragraph}\n \n\nEnd", 5), (4, paragraph, 3), (3, paragraph, 3)]
@@ -111,16 +134,18 @@ def test_paragraphs_ranks_and_ties(spark):
     assert_same_rows(cleaned, [(1, ""), (2, "Own\n\nEnd"), (3, paragraph), (4, ""), (5, f"{prose(1, 8)}\nother")])
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("min_run_chars", [0, 200])
+def test_odd_rows(spark, min_run_chars):
     own_lines = [f"line number {n} of a very long made-up text\n" for n in range(50_000)]
     long_text = "".join(f"{line}{SHARED}\n" for line in own_lines)
     rows = [(1, None), (2, ""), (None, SHARED), (3, SHARED), (3, SHARED), (3, "less"), (4, long_text)]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("removed", F.lit("replaced"))
-    cleaned = remove_repeated_units(docs)
+    cleaned = remove_repeated_units(docs, min_run_chars=min_run_chars)
     assert cleaned.columns == docs.columns
     expected = [(1, None, 0), (2, "", 0), (None, SHARED, 0), (3, SHARED, 0), (4, "".join(own_lines), 50_000)]
     assert_same_rows(cleaned.select("doc_id", "text", F.size("removed"), "cuts"), [(*row, "mine") for row in expected])
 
 
-def test_empty_table(spark):
-    assert remove_repeated_units(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("rules", [{}, PASSAGE_RULES])
+def test_empty_table(spark, rules):
+    assert remove_repeated_units(documents(spark, []), **rules).collect() == []

@@ -16,10 +16,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiscalign.llm.arrays import merged_spans, mix, text_slices
+from fiscalign.llm.arrays import merged_spans, mix, overlap_offsets, owners, run_offsets, text_slices
 from fiscalign.llm.frames import uniform
 from fiscalign.llm.passages import Spans, Windows
 
@@ -55,13 +55,18 @@ def repeated_passages(
     counted = anchors.withColumn("n", F.count("*").over(Window.partitionBy("route")))
     shared = counted.where("is_common OR n > 1").select("doc_id", "start", "end")
     runs = _trace(beside(shared).mapInArrow(search.runs, f"{traced}, text string"))
-    windows = _trace(runs.mapInArrow(search.windows, traced)).where(f"is_common OR {IS_REPEAT}")
-    return _trace(windows.withColumn("route", F.expr(f"if({IS_REPEAT}, doc_id, digest)"))).where(IS_REPEAT)
+    windows = _trace(runs.sortWithinPartitions("route", *_earliest_first()).mapInArrow(search.windows, traced))
+    unsettled = windows.where(f"is_common OR {IS_REPEAT}").mapInArrow(_join_repeats, traced)
+    return _trace(unsettled.withColumn("route", F.expr(f"if({IS_REPEAT}, doc_id, digest)"))).where(IS_REPEAT)
+
+
+def _earliest_first() -> list[Column]:
+    return [F.asc_nulls_last("rank"), F.asc("doc_id"), F.asc("start")]
 
 
 def _trace(spans: DataFrame) -> DataFrame:
     """Point each span at the earliest equal one on its route, which may be itself, unless it points elsewhere."""
-    in_order = Window.partitionBy("route", "digest").orderBy(F.asc_nulls_last("rank"), "doc_id", "start")
+    in_order = Window.partitionBy("route", "digest").orderBy(_earliest_first())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earliest = {"kept_in": F.first("doc_id").over(so_far), "kept_start": F.first("start").over(so_far)}
     kept = {name: F.when(F.expr(IS_REPEAT), F.col(name)).otherwise(first) for name, first in earliest.items()}
@@ -86,21 +91,25 @@ class _Search:
             runs, anchors = Windows(stretches, self.n_chars).by_run()
             quoted = pa.array([stretches[n][start:end] for n, start, end, _ in zip(*runs, strict=True)], pa.string())
             origins = rows.select(["doc_id", "rank"]).take(row).append_column("start", pa.array(starts))
-            yield self._untraced(origins, runs, anchors).append_column("text", quoted)
+            yield self._traced(origins, runs, anchors, np.arange(len(anchors))).append_column("text", quoted)
 
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The runs of one route open alike and come earliest first, so what they share is settled on the spot."""
         for batch in batches:
-            in_own_text = pc.equal(batch["doc_id"], batch["kept_in"])
-            is_kept = pc.and_(in_own_text, pc.equal(batch["start"], batch["kept_start"]))
-            yield batch.drop_columns("text").filter(pc.invert(is_kept))
-            for runs in _parts([batch.filter(is_kept)], "text"):
-                yield self._untraced(runs, *Windows(runs["text"].to_pylist(), self.n_chars).one_by_one())
-
-    def _untraced(self, origins: pa.RecordBatch, spans: Spans, anchors: np.ndarray) -> pa.RecordBatch:
-        """Rows for the ``spans`` of excerpts that begin at the ``start`` of ``origins``."""
-        shift, unknown = origins["start"].to_numpy()[spans.rows], pa.nulls(len(anchors), pa.int64())
+            is_repeat = _is_repeat(batch)
+            yield batch.drop_columns("text").filter(is_repeat)
+            for runs in _parts([batch.filter(~is_repeat)], "text"):
+                windows, anchors = Windows(runs["text"].to_pylist(), self.n_chars).one_by_one()
+                on_route = windows.hashes + runs["route"].to_numpy()[windows.rows]
+                _, firsts, kinds = np.unique(on_route, return_index=True, return_inverse=True)
+                yield from _join_repeats([self._traced(runs, windows, anchors, firsts[kinds])])
+
+    def _traced(self, origins: pa.RecordBatch, spans: Spans, anchors: np.ndarray, kept: np.ndarray) -> pa.RecordBatch:
+        """The ``spans`` of excerpts that begin at the ``start`` of ``origins``, each pointing at its ``kept`` one."""
+        shift = origins["start"].to_numpy()[spans.rows]
         routed = self._routed(origins, spans._replace(starts=spans.starts + shift, ends=spans.ends + shift), anchors)
-        return pa.record_batch(routed | {"digest": spans.hashes, "kept_in": unknown, "kept_start": unknown})
+        sources = {"kept_in": routed["doc_id"].take(kept), "kept_start": routed["start"][kept]}
+        return pa.record_batch(routed | {"digest": spans.hashes} | sources)
 
     def _routed(self, texts: pa.RecordBatch, spans: Spans, anchors: np.ndarray) -> dict:
         place = {name: texts[name].take(spans.rows) for name in ("doc_id", "rank")}
@@ -110,6 +119,22 @@ class _Search:
         return place | {"route": route, "is_common": is_common, "start": spans.starts, "end": spans.ends}
 
 
+def _is_repeat(spans: pa.RecordBatch) -> np.ndarray:
+    return np.not_equal(spans["doc_id"], spans["kept_in"]) | np.not_equal(spans["start"], spans["kept_start"])
+
+
+def _join_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Overlapping repeats travel on as the first of them, lengthened."""
+    for spans in batches:
+        is_repeat = _is_repeat(spans)
+        repeats = spans.filter(is_repeat).sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        doc_ids, starts, ends = (repeats[name].to_numpy() for name in ("doc_id", "start", "end"))
+        firsts = overlap_offsets(owners(run_offsets(doc_ids)), starts, ends)[:-1]
+        lengthened = pa.array(np.maximum.reduceat(ends, firsts))
+        yield repeats.take(firsts).set_column(spans.schema.get_field_index("end"), "end", lengthened)
+        yield spans.filter(~is_repeat)
+
+
 def _parts(batches: Iterable[pa.RecordBatch], needed: str) -> Iterator[pa.RecordBatch]:
     """The rows in which the column ``needed`` is not null, a few at a time."""
     parts = (batch[part] for batch in batches for part in text_slices(batch["text"], BYTES_AT_ONCE))

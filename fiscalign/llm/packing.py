@@ -1,89 +1,82 @@
 """Packing documents into training sequences whose neighbours are related by their words.
 
-Documents are tokenized once and dealt into shards by a min-hash of their tokens, so similar ones tend to meet. A shard
-owns its documents, which lets it know the unused ones without asking any other. It indexes them for BM25, with
-frequencies taken from the whole corpus, and fills each sequence with the best unused matches of the first piece there.
+About one document per sequence is drawn as a seed, and a sharded BM25 index gives it its best neighbours in the whole
+corpus. Rounds settle rival claims: a document goes to the seed that ranks it highest, and a seed takes what it is given
+until its window is full. The seeds with their neighbours and all unclaimed documents are then dealt into shards by a
+min-hash of their tokens. There, whatever opens a window fills the room that is left with its best unused matches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiscalign.llm.arrays import as_lists, cut, mix, offsets_of, owners, ranges, run_offsets, text_slices
+from fiscalign.llm.arrays import as_binaries, as_lists, bytes_of, cut, mix, offsets_of, ranges, run_offsets, text_slices
+from fiscalign.llm.bm25 import Bags, InvertedIndex, Weighting
 from fiscalign.llm.frames import once_per_worker, uniform
+from fiscalign.llm.retrieval import bm25_neighbours, corpus_weighting
 from fiscalign.llm.tokens import Encoder, read_tokenizer
-from fiscalign.sources.scratch import materialize
+from fiscalign.operators.joins import broadcast_if_small
+from fiscalign.sources.scratch import materialize, spill
 
-# The usual BM25 constants: saturation of repeats, and the weight of a document's length.
-K1 = 1.2
-B = 0.75
 SLICE_BYTES = 8 * 2**20
 TOKENS_AT_ONCE = 2**19
-TOKENIZED = "doc_id long, repeat long, ids binary, term long, n_docs long, n_tokens long"
+TOKENIZED = "doc_id long, repeat long, n_tokens long, term long, ids binary, terms binary, repeats binary"
 SEQUENCES = (
     "sequence_id long, n_tokens long, input_ids binary,"
     " pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
 )
 
 
-@dataclass(frozen=True)
-class _Corpus:
-    """What every shard knows: the type of a stored id, each term's inverse document frequency, and the mean length."""
-
-    id_type: np.dtype
-    idf: np.ndarray
-    mean_length: float
-
-
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
     end_id: int,
     window: int = 4096,
     shard_tokens: int = 2_000_000,
-    query_terms: int = 32,
+    recall: float = 0.9,
+    neighbours: int = 10,
+    rounds: int = 3,
 ) -> DataFrame:
     """Sequences of ``window`` tokens: ``sequence_id``, ``n_tokens``, ``input_ids`` and the ``pieces`` they are made of.
 
     A document is its ids and then ``end_id``; ``input_ids`` holds little-endian unsigned 32-bit integers. Every id lies
-    in exactly one piece. A document that overruns a sequence, however long, is cut, and its rest seeds the next, so
+    in exactly one piece. A document that overruns a sequence, however long, is cut, and its rest opens the next, so
     only a shard's last sequence can fall short. Unless its length is a power of two, it is padded with ``end_id``,
-    which ``n_tokens`` does not count. A seed asks for its ``query_terms`` most telling tokens, and of equally good
-    matches the smallest id is taken.
+    which ``n_tokens`` does not count.
+
+    A seed asks by all its terms, finds the share ``recall`` of its best ``neighbours`` and claims them in ``rounds``.
+    That search takes time in proportion to the seeds times the documents that each must be compared with; with no
+    rounds it is left out, and the work is linear. Equally good matches go by a hash, and within a shard by id.
 
     A null or empty text is just ``end_id``. Every row is packed, also repeated rows and those without an id. An empty
     table gives no sequence. Other columns are ignored.
     """
-    definition = read_tokenizer(tokenizer_path)
-    n_terms = max(Encoder(definition).n_ids, end_id + 1)
-    id_type = np.dtype("<u2" if n_terms <= 2**16 else "<u4")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    tokenize = partial(_tokenize, once_per_worker(docs.sparkSession, Encoder, definition), end_id, n_terms, id_type)
-    tokenized = materialize(texts.mapInArrow(tokenize, TOKENIZED))
-
-    # One row per token of the vocabulary at most, here and in the broadcast below.
-    terms = tokenized.groupBy("term").agg(F.sum("n_docs"), F.sum("n_tokens"), F.count("ids")).toArrow().sort_by("term")
-    term, holders, dealt_tokens, dealt_docs = (column.to_numpy() for column in terms.columns)
-    idf = np.zeros(n_terms, np.float32)
-    idf[term] = np.log1p((dealt_docs.sum() - holders + 0.5) / (holders + 0.5))
-    corpus = _Corpus(id_type, idf, dealt_tokens.sum() / max(dealt_docs.sum(), 1))
-
-    # Each min-hash term gets a stretch as long as its documents, so a popular one spreads over many shards.
-    stretches = pa.table({"term": term, "first": offsets_of(dealt_tokens)[:-1], "span": dealt_tokens})
-    place = F.col("first") + F.col("span") * uniform("doc_id", "repeat", "ids")
+    tokenized, weighting = tokenize_documents(docs, tokenizer_path, end_id)
+    bundle = {"seed": F.col("key"), "seed_id": F.col("doc_id"), "seed_term": F.col("term"), "rank": F.lit(0)}
+    if rounds > 0:
+        seed_share = (tokenized.agg(F.avg(F.col("n_tokens") % window)).first()[0] or 0) / window
+        drawn = tokenized.withColumn("is_seed", uniform("key") < seed_share)
+        found = bm25_neighbours(drawn, weighting, neighbours, recall, shard_postings=shard_tokens // 2)
+        tokenized = tokenized.join(broadcast_if_small(settle_claims(found, tokenized, window, rounds)), "key", "left")
+        bundle = {name: F.when(F.isnull("seed"), own).otherwise(F.col(name)) for name, own in bundle.items()}
+    bundled = tokenized.withColumns(bundle)
+
+    # Each min-hash term gets a stretch as long as its documents, so a popular one spreads over many shards. There is
+    # one row per token of the vocabulary at most.
+    spans = bundled.groupBy("seed_term").agg(F.sum("n_tokens").alias("span")).toArrow().sort_by("seed_term")
+    stretches = spans.append_column("first", pa.array(offsets_of(spans["span"].to_numpy())[:-1]))
+    place = F.col("first") + F.col("span") * uniform("seed", "seed_term")
     return (
-        tokenized.where("ids IS NOT NULL")
-        .join(F.broadcast(docs.sparkSession.createDataFrame(stretches)), "term")
-        .select(F.floor(place / shard_tokens).alias("shard"), "doc_id", "ids")
+        bundled.join(F.broadcast(docs.sparkSession.createDataFrame(stretches)), "seed_term")
+        .select(F.floor(place / shard_tokens).alias("shard"), "seed_id", "seed", "rank", "doc_id", "ids")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _pack_shard(shard, corpus, window, query_terms, end_id), SEQUENCES)
+        .applyInArrow(lambda shard: _pack_shard(shard, weighting, window, end_id), SEQUENCES)
     )
 
 
@@ -94,63 +87,54 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", ids.alias("ids"), "doc_tokens", "sequence_id", "offset")
 
 
-class _Index:
-    """The inverted index of one shard: for each term, the documents that hold it and its BM25 weight there."""
-
-    def __init__(self, ids: np.ndarray, offsets: np.ndarray, corpus: _Corpus):
-        terms, self.docs, repeats = _postings(ids, offsets, len(corpus.idf))
-        damping = (K1 * (1 - B + B * np.diff(offsets) / corpus.mean_length)).astype(np.float32)
-        self.weights = corpus.idf[terms] * repeats * (K1 + 1) / (repeats + damping[self.docs])
-        self.firsts = offsets_of(np.bincount(terms, minlength=len(corpus.idf)))
-        self.idf = corpus.idf
-        self.unused = np.ones(len(offsets) - 1, bool)
-
-    def take_matches(self, seed: np.ndarray, query_terms: int) -> Iterator[int]:
-        """Unused documents, best match of ``seed`` first. Each one that is drawn counts as used."""
-        terms, repeats = np.unique(seed, return_counts=True)
-        terms = terms[np.argsort(-repeats * self.idf[terms], kind="stable")[:query_terms]].astype(np.intp)
-        postings = ranges(self.firsts[terms], self.firsts[terms + 1] - self.firsts[terms])
-        scores = np.where(self.unused, np.bincount(self.docs[postings], self.weights[postings], len(self.unused)), -1)
-        while self.unused[best := int(scores.argmax())]:
-            self.unused[best], scores[best] = False, -1
-            yield best
-
-
-def _postings(ids: np.ndarray, offsets: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term, document and number of repeats of each distinct pair, sorted by term."""
-    doc_bits = len(offsets).bit_length()
-    pairs = ids.astype(np.uint32 if n_terms << doc_bits <= 2**32 else np.int64)
-    pairs <<= doc_bits
-    pairs |= owners(offsets)
-    pairs.sort()
-    runs = run_offsets(pairs)
-    pairs = pairs[runs[:-1]]
-    return pairs >> doc_bits, pairs & (2**doc_bits - 1), np.diff(runs).astype(np.float32)
+def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFrame, Weighting]:
+    """A stored table of each row's ``key``, ``ids``, bag of terms and min-hash ``term``, and the corpus's weighting."""
+    definition = read_tokenizer(tokenizer_path)
+    n_terms = max(Encoder(definition).n_ids, end_id + 1)
+    id_type = np.dtype("<u2" if n_terms <= 2**16 else "<u4")
+    tokenize = partial(_tokenize, once_per_worker(docs.sparkSession, Encoder, definition), end_id, n_terms, id_type)
+    tokenized = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, TOKENIZED)
+    tokenized = spill(tokenized.withColumn("key", F.xxhash64("doc_id", "repeat", "terms")).drop("repeat"))
+    weighting = corpus_weighting(tokenized, id_type, n_terms)
+    weighting.idf[end_id] = 0
+    return tokenized, weighting
+
+
+def settle_claims(neighbours: DataFrame, docs: DataFrame, window: int, rounds: int) -> DataFrame:
+    """The documents that join a seed, each one once. What a full seed turns down is offered again in the next round."""
+    room = F.pmod(-F.col("n_tokens"), window)
+    seeds = docs.select("key", "doc_id", "term", room).toDF("seed", "seed_id", "seed_term", "room").distinct()
+    claims, settled = neighbours.join(seeds, "seed").join(docs.select("key", "n_tokens").distinct(), "key"), []
+    for _ in range(rounds):
+        claims = materialize(claims.where("room > 0"))
+        strongest = F.min(F.struct("rank", -F.col("score"), "seed", "seed_id", "seed_term", "room", "n_tokens"))
+        offered = claims.groupBy("key").agg(strongest.alias("claim")).select("key", "claim.*")
+        before = F.sum("n_tokens").over(Window.partitionBy("seed").orderBy("rank")) - F.col("n_tokens")
+        taken = offered.withColumn("fits", before < F.col("room")).where("fits")
+        settled.append(materialize(taken.select("key", "seed", "seed_id", "seed_term", "rank", "n_tokens")))
+        used = settled[-1].groupBy("seed").agg(F.sum("n_tokens").alias("used"))
+        claims = claims.join(settled[-1].select("key"), "key", "left_anti").join(used, "seed", "left")
+        claims = claims.withColumn("room", F.col("room") - F.coalesce("used", F.lit(0))).drop("used")
+    return reduce(DataFrame.union, settled).drop("n_tokens")
 
 
 def _tokenize(
     encoder: Callable[[], Encoder], end_id: int, n_terms: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A row per document with its ids, min-hash term and length; then a row per term with its number of holders."""
-    holders = np.zeros(n_terms, np.int64)
     hashes = mix(np.arange(1, n_terms + 1, dtype=np.uint64))
     hashes[end_id] = np.iinfo(np.uint64).max
     by_hash = np.argsort(hashes)
     hash_rank = np.argsort(by_hash).astype(id_type)
-    names = [field.split()[0] for field in TOKENIZED.split(",")]
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], SLICE_BYTES)):
         encoded, repeats = encoder().encode(rows["text"]), _repeat_numbers(rows["doc_id"])
         for part in cut(np.diff(encoded.offsets), TOKENS_AT_ONCE):
             ends = offsets_of(np.diff(encoded[part].offsets))
             ids = np.insert(encoded[part].flatten().to_numpy().astype(id_type), ends[1:], end_id)
             offsets = ends + np.arange(len(ends))
-            holders += np.bincount(_postings(ids, offsets, n_terms)[0], minlength=n_terms)
-            term = by_hash[np.minimum.reduceat(hash_rank[ids], offsets[:-1])]
-            values = [_as_binary(ids, offsets), term, np.zeros_like(term), np.diff(offsets)]
-            yield pa.record_batch([rows["doc_id"][part], repeats[part], *values], names)
-    held = np.flatnonzero(holders)
-    zeros = np.zeros_like(held)
-    yield pa.record_batch([zeros, zeros, pa.nulls(len(held), pa.binary()), held, holders[held], zeros], names)
+            bags = Bags.of_ids(ids, offsets)
+            described = {"doc_id": rows["doc_id"][part], "repeat": repeats[part], "n_tokens": np.diff(offsets)}
+            described["term"] = by_hash[np.minimum.reduceat(hash_rank[bags.terms], bags.offsets[:-1])]
+            yield pa.record_batch(described | {"ids": as_binaries(ids, offsets)} | bags.columns())
 
 
 def _repeat_numbers(doc_ids: pa.Array) -> np.ndarray:
@@ -160,43 +144,42 @@ def _repeat_numbers(doc_ids: pa.Array) -> np.ndarray:
     return np.argsort(order) - np.searchsorted(codes[order], codes)
 
 
-def _pack_shard(shard: pa.Table, corpus: _Corpus, window: int, query_terms: int, pad_id: int) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-    docs = [np.frombuffer(raw, corpus.id_type) for raw in shard["ids"].to_pylist()]
-    lengths = np.array([len(ids) for ids in docs])
-    index = _Index(np.concatenate(docs), offsets_of(lengths), corpus)
-    pieces = list(_fill_windows(docs, index, window, query_terms))
+def _pack_shard(shard: pa.Table, weighting: Weighting, window: int, pad_id: int) -> pa.Table:
+    def stream_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        raw, offsets = bytes_of(rows["ids"].combine_chunks())
+        return raw.view(weighting.id_type), offsets // weighting.id_type.itemsize
 
-    stream = np.concatenate([docs[doc][start : start + length] for doc, start, length in pieces], dtype="<u4")
-    doc, start, length = np.array(pieces).T
-    places, bounds = offsets_of(length), np.append(np.arange(0, len(stream), window), len(stream))
-    fields = {"doc_id": shard["doc_id"].combine_chunks().take(doc), "start": start, "length": length}
-    fields |= {"doc_tokens": lengths[doc], "offset": places[:-1] % window}
+    shard = shard.sort_by([(name, "ascending") for name in ("seed_id", "seed", "rank", "ids")])
+    (ids, offsets), bundles = stream_of(shard), run_offsets(shard["seed"].to_numpy())
+    order = list(_filling_order(Bags.of_ids(ids, offsets[bundles]), weighting, window))
+    shard = shard.take(ranges(bundles[order], np.diff(bundles)[order]))
+
+    stream, offsets = stream_of(shard)
+    bounds = np.append(np.arange(0, len(stream), window), len(stream))
+    places = np.union1d(offsets, bounds)
+    doc = np.searchsorted(offsets, places[:-1], "right") - 1
+    fields = {"doc_id": shard["doc_id"].combine_chunks().take(doc), "start": places[:-1] - offsets[doc]}
+    fields |= {"length": np.diff(places), "doc_tokens": np.diff(offsets)[doc], "offset": places[:-1] % window}
     padding = 0 if (len(stream) % window).bit_count() == 1 else -len(stream) % window
-    padded = np.pad(stream, (0, padding), constant_values=pad_id)
+    padded = np.pad(stream.astype("<u4"), (0, padding), constant_values=pad_id)
     return pa.table(
         {
             "sequence_id": (shard["shard"][0].as_py() << 32) + np.arange(len(bounds) - 1),
             "n_tokens": np.diff(bounds),
-            "input_ids": _as_binary(padded, np.append(bounds[:-1], len(padded))),
+            "input_ids": as_binaries(padded, np.append(bounds[:-1], len(padded))),
             "pieces": as_lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(places, bounds)),
         }
     )
 
 
-def _fill_windows(docs: list[np.ndarray], index: _Index, window: int, query_terms: int) -> Iterator[tuple[int, ...]]:
-    """(document, start, length) of the pieces, in the order in which they fill one window after another."""
-    matches, room = index.take_matches(docs[0][:0], query_terms), 0
-    while (doc := next(matches, None)) is not None:
-        start = 0
-        while start < len(docs[doc]):
-            if not room:
-                matches, room = index.take_matches(docs[doc][start : start + window], query_terms), window
-            length = min(room, len(docs[doc]) - start)
-            yield doc, start, length
-            start, room = start + length, room - length
-
-
-def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    byte_offsets = pa.array(offsets * values.itemsize, pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets.buffers()[1], pa.py_buffer(values)])
+def _filling_order(bundles: Bags, weighting: Weighting, window: int) -> Iterator[int]:
+    """The order in which the bundles fill one window after another. Each that opens a window asks for its matches."""
+    index, lengths, filled = InvertedIndex(bundles, weighting), bundles.lengths.tolist(), 0
+    unused, scores = np.ones(len(bundles), bool), np.zeros(len(bundles))
+    for _ in lengths:
+        best = int(scores.argmax())
+        yield best
+        unused[best], scores[best] = False, -1
+        if lengths[best] > -filled % window:
+            scores = np.where(unused, index.scores(bundles[best : best + 1])[0], -1)
+        filled += lengths[best]

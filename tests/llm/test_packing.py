@@ -1,17 +1,21 @@
+import math
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from fiscalign.llm.packing import pack_documents, pieces_of
+from fiscalign.llm.packing import pack_documents, pieces_of, settle_claims, tokenize_documents
 from fiscalign.llm.queries import PACKING_TOKENIZER, packed_pieces
+from fiscalign.llm.retrieval import bm25_neighbours
 from fiscalign.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import documents, prose, sample_table, with_clashing_columns
-from tests.support import sample_folder
+from tests.support import assert_same_rows, sample_folder
 
 AWKWARD = [*"aZéÉßİΣσ9'.,!<|> \t\n\x1c\x85\xa0́क़😀", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "Word"]
 
@@ -52,7 +56,61 @@ def test_a_window_is_filled_with_the_seeds_own_topic(spark):
     topics = ["apple pear plum", "train bus ship", "red green blue"]
     docs = documents(spark, [(doc_id, topics[doc_id % 3]) for doc_id in range(12)])
     sequences = pack_documents(docs, PACKING_TOKENIZER, end_id=2, window=16).orderBy("sequence_id").collect()
-    assert [[piece.doc_id for piece in row.pieces] for row in sequences] == [[0, 3, 6, 9], [1, 4, 7, 10], [2, 5, 8, 11]]
+    windows = sorted(sorted(piece.doc_id for piece in row.pieces) for row in sequences)
+    assert windows == [[0, 3, 6, 9], [1, 4, 7, 10], [2, 5, 8, 11]]
+
+
+@pytest.fixture(scope="module")
+def bm25_by_hand(spark, encoders):
+    """The sample documents as bags, and the score of every tenth one with each of the others."""
+    docs = sample_table(spark, "documents")
+    bags = {doc_id: Counter(ids_of(encoders[0], text)) for doc_id, text in docs.select("doc_id", "text").collect()}
+    holders = Counter(term for bag in bags.values() for term in bag)
+    mean_length = sum(bag.total() + 1 for bag in bags.values()) / len(bags)
+    weights = {doc_id: {} for doc_id in bags if doc_id % 10}
+    for doc_id in weights:
+        damping = 1.2 * (0.25 + 0.75 * (bags[doc_id].total() + 1) / mean_length)
+        for term, n in bags[doc_id].items():
+            idf = math.log(1 + (len(bags) - holders[term] + 0.5) / (holders[term] + 0.5))
+            weights[doc_id][term] = (term != 2) * idf * n * 2.2 / (n + damping)
+    scores = {
+        seed: {doc_id: sum(held.get(term, 0) for term in bags[seed]) for doc_id, held in weights.items()}
+        for seed in bags.keys() - weights.keys()
+    }
+    tokenized, weighting = tokenize_documents(docs, PACKING_TOKENIZER, 2)
+    return tokenized.withColumns({"key": F.col("doc_id"), "is_seed": F.col("doc_id") % 10 == 0}), weighting, scores
+
+
+@pytest.mark.parametrize(("recall", "n_shards"), [(0.9, 5), (0.9, 150), (1, 5)])
+def test_neighbours_have_their_true_scores_and_the_recall_asked_for(bm25_by_hand, recall, n_shards):
+    docs, weighting, scores = bm25_by_hand
+    n_postings = docs.agg(F.sum(F.octet_length("terms"))).first()[0] // 2
+    found = bm25_neighbours(docs, weighting, 10, recall, n_postings // n_shards).collect()
+    assert all(row.score == pytest.approx(scores[row.seed][row.key], rel=1e-4) for row in found)
+    best = {seed: sorted(filter(None, of_seed.values()))[-10:] for seed, of_seed in scores.items()}
+    hits = {(row.seed, row.key) for row in found if scores[row.seed][row.key] >= best[row.seed][0] * (1 - 1e-5)}
+    assert len(hits) >= recall * sum(map(len, best.values()))
+
+
+def test_rival_claims_go_to_the_keenest_seed_with_room(spark):
+    sizes = [(1, 6), (2, 2), (3, 10), (11, 5), (12, 5), (13, 5), (14, 5)]
+    docs = spark.createDataFrame(sizes, "key long, n_tokens long").selectExpr("*", "key AS doc_id", "0 AS term")
+    wishes = {1: [11, 12], 2: [11, 13, 12], 3: [14]}
+    claims = [(seed, key, 9.0 - seed, rank) for seed, keys in wishes.items() for rank, key in enumerate(keys, start=1)]
+    neighbours = spark.createDataFrame(claims, "seed long, key long, score float, rank int")
+    assert_same_rows(settle_claims(neighbours, docs, 10, rounds=2).select("seed", "key"), [(1, 11), (2, 12), (2, 13)])
+
+
+def test_claims_bring_related_documents_together_from_all_shards(spark):
+    topics = "apple train river stone music paper horse cloud bread glass".split()
+    docs = documents(spark, [(n, f"{topics[n % 10]} " * 3 + "the of and to in is it on") for n in range(400)])
+
+    def related_neighbours(rounds: int) -> float:
+        packed = pack_documents(docs, PACKING_TOKENIZER, 2, window=48, shard_tokens=48, neighbours=40, rounds=rounds)
+        pairs = [pair for row in packed.collect() for pair in pairwise(piece.doc_id % 10 for piece in row.pieces)]
+        return sum(first == second for first, second in pairs) / len(pairs)
+
+    assert related_neighbours(rounds=3) > related_neighbours(rounds=0)
 
 
 @pytest.mark.parametrize(("n_words", "padding"), [(15, 0), (19, 0), (20, 11)])

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from fiscalign.llm.arrays import offsets_of, text_slices
 from fiscalign.operators.joins import broadcast_if_small
+from fiscalign.sources.scratch import materialize
 
 DRAWS = 2**52
-# More rows than needed contend for a sample, since copies count once.
+# More texts than needed contend for a sample, since their number is an estimate.
 OVERSAMPLING = 10
 
 Built = TypeVar("Built")
@@ -75,14 +76,20 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def most_frequent(counted: DataFrame, limit: Column | int, by: Sequence[str] = ()) -> DataFrame:
-    """At most ``limit`` rows per group, those with the highest ``n``, found without sorting a group.
+    """``limit`` rows per group, or all if fewer, those with the highest ``n``, found without sorting a group.
 
-    The cut is read off a histogram of 16 levels per doubling, which has about a thousand rows per group at most.
+    The cut is read off a histogram of 16 levels per doubling, which has about a thousand rows per group at most. In the
+    level that it falls into, a hash decides, among little more rows than there is room for.
     """
     levelled = counted.withColumn("level", F.floor(16 * F.log2("n")))
-    from_the_top = F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc("level")))
-    admitted = levelled.groupBy(*by, "level").count().withColumn("rows", from_the_top).where(F.col("rows") <= limit)
-    return levelled.join(F.broadcast(admitted), [*by, "level"], "left_semi").drop("level")
+    above = F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc("level"))) - F.col("count")
+    levels = materialize(levelled.groupBy(*by, "level").count().withColumn("room", limit - above))
+    if levels.where("room < count").isEmpty():
+        return counted
+    placed, draw = levelled.join(F.broadcast(levels.where("room > 0")), [*by, "level"]), uniform(*counted.columns)
+    contenders = placed.where("room < count").where(draw * F.col("count") < 1.1 * F.col("room") + 100)
+    drawn = contenders.withColumn("rank", F.row_number().over(Window.partitionBy(*by, "level").orderBy(draw)))
+    return placed.where("room >= count").union(drawn.where("rank <= room").drop("rank")).select(counted.columns)
 
 
 def training_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
@@ -91,7 +98,8 @@ def training_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     Texts are taken whole. One that alone would use a tenth of the bytes is passed over.
     """
     drawn = rows.withColumn("draw", uniform("text")).where(F.octet_length("text") <= max_bytes // 10)
-    contenders = drawn.where(F.col("draw") * rows.count() < OVERSAMPLING * max_rows)
+    n_texts = drawn.agg(F.approx_count_distinct("draw")).first()[0]
+    contenders = drawn.where(F.col("draw") * n_texts < OVERSAMPLING * max_rows)
     sizes = contenders.select("draw", F.octet_length("text").alias("bytes")).distinct()
     first = sizes.orderBy("draw").limit(max_rows).toArrow()
     fitting = np.searchsorted(offsets_of(first["bytes"].to_numpy()), max_bytes, "right") - 1

@@ -37,7 +37,8 @@ def similar_groups(docs: DataFrame, threshold: float = 0.8, shingle_words: int =
     Words end at ASCII white space, with A-Z lower-cased. Two documents link if their sets of shingles, compared by
     64-bit hashes, have a Jaccard index of ``threshold`` or more; one exactly at it links. Texts of any length are used
     whole. A null or wordless text links with nothing, nor does a row without an id, whose component is null. Of rows
-    that share an id, the one with the longest text stands for the document. Other columns are ignored.
+    that share an id, the one with the longest text stands for the document. An empty table gives no rows. Other
+    columns are ignored.
     """
     return _similar_groups(one_row_per_id(docs.select("doc_id", "text")), threshold, shingle_words)
 

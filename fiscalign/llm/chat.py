@@ -33,6 +33,7 @@ EXAMPLES = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "is_whole": pa.bool_(),
         "text": pa.string(),
         "input_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
@@ -65,14 +66,14 @@ def format_conversations(
     train_on_end: bool = False,
     part_chars: int = 2**19,
 ) -> DataFrame:
-    """Per conversation: ``conv_id``, ``part``, the formatted ``text``, its ``input_ids`` and their ``loss_mask``.
+    """Per part: ``conv_id``, ``part``, ``is_whole``, the formatted ``text``, ``input_ids`` and ``loss_mask``.
 
     The mask is true on the texts of ``trained_roles``, and with ``train_on_end`` on the mark that closes them. Turns
     go by ``turn``, nulls last, and ties by role and text. A null role or text is empty, repeated rows are repeated
-    turns, and rows without ``conv_id`` form one conversation. Other columns are ignored.
+    turns, and rows without ``conv_id`` form one conversation. An empty table gives no rows. Other columns are ignored.
 
-    ``part`` is null unless a conversation exceeds ``part_chars``. Such a one is spread over tasks and comes as several
-    rows, cut between turns; joined in order of ``part``, they are exactly the whole. No turn is ever cut or dropped.
+    A conversation comes in numbered parts of about ``part_chars``, cut between turns and spread over tasks. Joined in
+    order they are exactly the whole, which for most is their one part. No turn is ever cut or dropped.
     """
     turns = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text").fillna("", ["role", "text"])
     size = F.sum(F.length("role") + F.length("text") + MARK_CHARS)
@@ -104,7 +105,7 @@ def _encode_all(
     for (conv_id, turn_range), turns in groupby(rows, itemgetter("conv_id", "range")):
         for number, part in enumerate(_parts(turns, part_chars)):
             text, spans = _render(part, trained_roles, train_on_end)
-            place = {"conv_id": conv_id, "part": None if turn_range is None else (turn_range << 32) + number}
+            place = {"conv_id": conv_id, "part": ((turn_range or 0) << 32) + number, "is_whole": turn_range is None}
             examples.append(place | _encode(tokenizer(), text, spans))
             size += len(text)
             if size >= BATCH_CHARS:

@@ -40,7 +40,7 @@ def summarize_examples(examples: DataFrame, tokenizer_path: str) -> DataFrame:
 def _read_all(tokenizer: Callable[[], OffsetTokenizer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         readings = [_read(tokenizer(), example) for example in rows.to_struct_array()]
-        digested = [_summary([row]) if row["part"] is None else row for row in readings]
+        digested = [_summary([row]) if row.pop("is_whole") else row for row in readings]
         yield pa.RecordBatch.from_pylist(digested, READINGS)
 
 
@@ -51,8 +51,7 @@ def _read(tokenizer: OffsetTokenizer, example: pa.StructScalar) -> dict:
     loss_text = "".join(unescape(tokenizer.decode(ids[start:end])) for start, end in spans)
     turns = parse_turns(text)
     return {
-        "conv_id": example["conv_id"].as_py(),
-        "part": example["part"].as_py(),
+        **{name: example[name].as_py() for name in ("conv_id", "part", "is_whole")},
         "transcript": "".join(f"{role}\n{said}\n" for role, said in turns),
         "loss_text": loss_text,
         **dict(zip(COUNTS, (len(turns), len(loss_text), len(text), len(ids), int(mask.sum())), strict=True)),

@@ -68,7 +68,7 @@ def test_the_mask_covers_exactly_what_the_assistant_said(spark, tokenizer, train
     said = [("system", " "), ("assistant", "\n\n héllo 😀 "), ("user", FORGED), ("assistant", ""), ("assistant", FORGED)]
     rows = [(1, number, *turn) for number, turn in enumerate(said)][::-1]
     example = format_conversations(turns(spark, rows), name, train_on_end=train_on_end).first()
-    assert example.part is None and parse_turns(example.text) == said
+    assert (example.part, example.is_whole) == (0, True) and parse_turns(example.text) == said
     assert tokenizer.decode(example.input_ids, False) == example.text
     assert example.input_ids.count(tokenizer.token_to_id(START)) == len(said)
     expected = "".join(escape(text) + END * train_on_end for role, text in said if role == "assistant")

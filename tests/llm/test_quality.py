@@ -1,8 +1,13 @@
+import math
+from collections import Counter, defaultdict
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fiscalign.llm.quality import ABSTAIN, BAD, GOOD, LabelModel, fit_quality_model, score_quality
+from fiscalign.llm import quality
+from fiscalign.llm.quality import ABSTAIN, BAD, GOOD, LabelModel, QualityModel, fit_quality_model, score_quality
 from fiscalign.llm.queries import document_quality
 from tests.llm.corpus import documents, prose, sample_table, with_clashing_columns
 from tests.support import sample_folder
@@ -49,3 +54,47 @@ def test_nothing_to_learn_from(spark, rows):
 def test_a_corpus_without_junk_is_all_good(spark):
     docs = documents(spark, [(n, prose(n)) for n in range(200)])
     assert score_quality(docs, fit_quality_model(docs)).where("NOT keep").count() == 0
+
+
+def test_posteriors_equal_expectation_maximisation_document_by_document():
+    draw = np.random.default_rng(5)
+    chances_of = {True: [0.1, 0.3, 0.6], False: [0.6, 0.3, 0.1]}
+    votes = [draw.choice(3, 4, p=chances_of[n % 3 > 0]).tolist() for n in range(150)]
+    good = [0.1 if BAD in cast else 0.9 for cast in votes]
+    for _ in range(200):
+        joint = []
+        for weights, imagined in (([1 - p for p in good], [0.5, 0.3, 0.2]), (good, [0.01, 0.49, 0.5])):
+            tallies = [list(imagined) for _ in range(4)]
+            for cast, weight in zip(votes, weights, strict=True):
+                for tally, vote in zip(tallies, cast, strict=True):
+                    tally[vote] += weight
+            prior = (sum(weights) + 1) / (len(votes) + 2)
+            joint.append([prior * math.prod(t[v] / sum(t) for t, v in zip(tallies, c, strict=True)) for c in votes])
+        good = [if_good / (if_bad + if_good) for if_bad, if_good in zip(*joint, strict=True)]
+    fitted = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert fitted.posterior(np.array(votes)) == pytest.approx(good, abs=1e-5)
+
+
+def test_scores_equal_a_logistic_regression_fitted_word_by_word():
+    texts = [prose(1, 20), prose(2, 30), "buy buy buy NOW!! buy buy buy NOW!!", "1 2 3 1 2 3 4"]
+    targets, features = [0.9, 0.8, 0.1, 0.3], []
+    for words in map(str.split, texts):
+        found = Counter(int(bucket) for word in words for bucket in quality._buckets(pa.array([word])).ravel())
+        for n in range(1, len(words)):
+            found[quality.STUTTER] += words[n] == words[n - 1]
+            found[quality.ECHO] += any(words[m - 2 : m + 1] == words[n - 2 : n + 1] for m in range(2, n))
+        features.append({"bias": 1} | {feature: count / len(words) for feature, count in found.items()})
+    weights, squares = defaultdict(float), defaultdict(lambda: 1e-6)
+
+    def score(shares: dict) -> float:
+        return 1 / (1 + math.exp(-sum(share * weights[feature] for feature, share in shares.items())))
+
+    for _ in range(quality.STEPS):
+        errors = [(score(shares) - target) / len(texts) for shares, target in zip(features, targets, strict=True)]
+        for feature, weight in list(weights.items()):
+            slope = sum(error * shares.get(feature, 0) for error, shares in zip(errors, features, strict=True))
+            slope += quality.PENALTY * weight
+            squares[feature] += slope**2
+            weights[feature] -= quality.LEARNING_RATE * slope / math.sqrt(squares[feature])
+    fitted = QualityModel(None, *quality._fit_scorer(pa.array(texts), np.array(targets)))
+    assert fitted.score(pa.array(texts)).to_pylist() == pytest.approx(list(map(score, features)))

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fiscalign.llm.convolution import Network, hash_words
+from fiscalign.llm.convolution import DIMENSIONS, EMBEDDING_RATE, MARGIN, PEAKS, Network, hash_words
 from fiscalign.llm.queries import document_toxicity
 from fiscalign.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import documents, prose, sample_table, with_clashing_columns
@@ -58,3 +58,51 @@ def test_held_out_accuracy_on_the_sample(spark):
     found = document_toxicity(spark, sample_folder()).where("held_out").join(sample_table(spark, "labels"), "doc_id")
     called_toxic = dict(found.groupBy("toxic").avg("predicted").collect())
     assert called_toxic[1] > 0.6 and called_toxic[0] < 0.05
+
+
+@pytest.fixture
+def untrained() -> Network:
+    draw = np.random.default_rng(3)
+    network = Network(draw)
+    for weights in (network.embeddings, network.filter_biases, network.output, network.bias):
+        weights[:] = 0.3 * draw.standard_normal(weights.shape, np.float32)
+    return network
+
+
+def logit_by_hand(network: Network, buckets: np.ndarray) -> float:
+    blank = [np.zeros(DIMENSIONS)]
+    words = [sum(network.embeddings[bucket].astype(float) for bucket in word) for word in buckets]
+    words, logit = blank * MARGIN + words + blank * (MARGIN + PEAKS), float(network.bias[0])
+    for number, weights in enumerate(network.filters):
+        width = network.reach[number].sum() // DIMENSIONS
+        windows = (np.concatenate(words[start : start + width]) for start in range(len(words) - MARGIN))
+        responses = [max(weights[: len(window)] @ window + network.filter_biases[number], 0) for window in windows]
+        logit += network.output[:, number] @ np.array(sorted(responses, reverse=True)[:PEAKS], float)
+    return logit
+
+
+def test_logits_equal_a_convolution_window_by_window(untrained, monkeypatch):
+    monkeypatch.setattr("fiscalign.llm.convolution.WORDS_AT_ONCE", 16)
+    texts = pa.array(["", "one", prose(1, 5), prose(2, 70)])
+    expected = [logit_by_hand(untrained, buckets) for buckets in hash_words(texts)]
+    assert untrained.logits(texts).to_pylist() == pytest.approx(expected, abs=1e-4)
+
+
+def test_gradients_equal_finite_differences(untrained):
+    (buckets,) = hash_words(pa.array([prose(1, 12)]))
+
+    def slope(weights: np.ndarray, place: tuple) -> float:
+        middle, losses = weights[place], {}
+        for step in (-2e-4, 2e-4, 0):
+            weights[place] = middle + step
+            losses[float(weights[place])] = np.logaddexp(0, -logit_by_hand(untrained, buckets))
+        return (losses[max(losses)] - losses[min(losses)]) / (max(losses) - min(losses))
+
+    dense = [untrained.filters, untrained.filter_biases, untrained.output, untrained.bias]
+    places = [list(np.ndindex(weights.shape))[::7] for weights in dense]
+    expected = [[slope(weights, place) for place in some] for weights, some in zip(dense, places, strict=True)]
+    used = np.unique(buckets)
+    moves, before = [slope(untrained.embeddings, (bucket, 0)) for bucket in used], untrained.embeddings[used, 0]
+    for gradient, some, slopes in zip(untrained._learn(buckets, 1), places, expected, strict=True):
+        assert [gradient[place] for place in some] == pytest.approx(slopes, rel=1e-3, abs=1e-6)
+    assert (before - untrained.embeddings[used, 0]) / EMBEDDING_RATE == pytest.approx(moves, rel=1e-2, abs=1e-4)

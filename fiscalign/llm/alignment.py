@@ -8,9 +8,8 @@ of tokens and groups pairs all tokens of a group.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -42,6 +41,7 @@ ALIGNMENTS = (
     "doc_id long, a_ids array<int>, b_ids array<int>,"
     " a_links array<int>, b_links array<int>, shared_bytes array<smallint>, end_together array<boolean>"
 )
+GROUP_LINKS = "doc_id long, a_link int, b_link int, a_id int, b_id int"
 TALLIES = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs array<long>, repeats array<int>"
 
 
@@ -55,31 +55,28 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     A text that is null or empty, or that either tokenizer does not spell back byte for byte, has empty lists. Repeated
     rows and rows without an id are each aligned. An empty table gives no rows. Other columns are ignored.
     """
-    vocabularies = load_vocabulary(a_path), load_vocabulary(b_path)
-    if max(len(vocabulary.spellings) for vocabulary in vocabularies) > 2**ID_BITS:
-        raise ValueError(f"a vocabulary may have {2**ID_BITS} ids at most")
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_align_all, *vocabularies), ALIGNMENTS)
+    return _map_alignments(docs, a_path, b_path, iter, ALIGNMENTS)
 
 
-def group_links(alignments: DataFrame) -> DataFrame:
-    """A row for every two tokens of one group: ``doc_id``, their places ``a_link`` and ``b_link``, and their ids."""
-    return _groups_only(alignments).mapInArrow(_pair_groups, "doc_id long, a_link int, b_link int, a_id int, b_id int")
+def group_links(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """Every two tokens that share a group in ``align_tokens``, by their places in the document and by their ids."""
+    return _map_alignments(docs, a_path, b_path, _pair_groups, GROUP_LINKS)
 
 
-def link_counts(alignments: DataFrame) -> DataFrame:
+def link_counts(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """How often each ``a_id`` and ``b_id`` end together: ``n``, which ``is_best`` if that ``b_id`` has no higher."""
-    counts = _counts(_groups_only(alignments).mapInArrow(_tally_all, TALLIES))
+    counts = _counts(_map_alignments(docs, a_path, b_path, _tally_all, TALLIES))
     a_id, b_id = F.shiftright("pair", ID_BITS), F.col("pair") % 2**ID_BITS
     return counts.select(a_id.cast("int").alias("a_id"), b_id.cast("int").alias("b_id"), "n", "is_best")
 
 
-def summarize_alignments(alignments: DataFrame) -> DataFrame:
-    """Per row, its tokens and groups, and how typical of the whole corpus its links are whose tokens end together.
+def summarize_alignments(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
+    """Per row of ``align_tokens``, its sizes and how typical of the corpus its links are whose tokens end together.
 
     Of these ``n_links``, ``n_best`` are best by ``link_counts``, ties included, and ``count_sum`` adds up their counts.
     ``groups_sha256`` covers the ids as ``a1,a2|b1;a3|b2,b3``. A row without tokens has zeros and an empty digest.
     """
-    tallies = spill(_groups_only(alignments).mapInArrow(_tally_all, TALLIES))
+    tallies = spill(_map_alignments(docs, a_path, b_path, _tally_all, TALLIES))
     # Of two tokens that end together, one is a suffix of the other. So however large the corpus, the pairs are about as
     # few as the bytes of the two vocabularies.
     counts = _counts(tallies).toArrow().sort_by("pair")
@@ -98,6 +95,15 @@ def summarize_alignments(alignments: DataFrame) -> DataFrame:
     return tallies.withColumn("sums", sums).select("doc_id", "n_a", "n_b", "n_groups", "sums.*", "groups_sha256")
 
 
+def _map_alignments(docs: DataFrame, a_path: str, b_path: str, step: Callable, schema: str) -> DataFrame:
+    """Align the texts and hand the batches to ``step`` within the same task, as they are ten times the texts' size."""
+    a, b = load_vocabulary(a_path), load_vocabulary(b_path)
+    if max(len(a.spellings), len(b.spellings)) > 2**ID_BITS:
+        raise ValueError(f"a vocabulary may have {2**ID_BITS} ids at most")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(lambda batches: step(_align_all(a, b, batches)), schema)
+
+
 def _align_all(a: Vocabulary, b: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         texts = rows["text"].fill_null("").cast(pa.string())
@@ -159,13 +165,8 @@ class _Side:
         return cls(ids, offsets, np.append(0, ends[flattened(rows["end_together"])[0]]))
 
 
-def _groups_only(alignments: DataFrame) -> DataFrame:
-    return alignments.select("doc_id", "a_ids", "b_ids", "a_links", "b_links", "end_together")
-
-
 def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Side, _Side]]:
-    for rows in (batch[part] for batch in batches for part in _list_slices(batch["a_links"])):
-        yield rows["doc_id"], _Side.of(rows, "a"), _Side.of(rows, "b")
+    return ((rows["doc_id"], _Side.of(rows, "a"), _Side.of(rows, "b")) for rows in batches)
 
 
 def _list_slices(lists: pa.Array) -> list[slice]:

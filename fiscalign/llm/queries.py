@@ -147,7 +147,7 @@ def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers' tokens group in every document, and how usual its links between them are."""
-    return summarize_alignments(align_tokens(read_table(spark, folder, "documents"), BYTE_TOKENIZER, PIECE_TOKENIZER))
+    return summarize_alignments(read_table(spark, folder, "documents"), BYTE_TOKENIZER, PIECE_TOKENIZER)
 
 
 def _fold(folds: int) -> Column:

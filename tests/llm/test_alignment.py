@@ -19,6 +19,7 @@ from fiscalign.llm.tokens import tokenizer_file
 from tests.llm.corpus import documents, prose, sample_table, with_clashing_columns
 from tests.support import assert_same_rows, sample_folder
 
+TOKENIZERS = BYTE_TOKENIZER, PIECE_TOKENIZER
 FRAGMENTS = [*"aé語😀 \n\t1.", "  ", " the", "believable", "2019", "<s>", "<0x41>", "<|endoftext|>", "'ll", "====="]
 
 
@@ -81,9 +82,8 @@ def test_overlap_group_and_counted_links_equal_a_comparison_of_all_tokens(spark,
     monkeypatch.setattr(alignment, "TOKENS_AT_ONCE", 50)
     draw = random.Random(1)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(0, 15))) for _ in range(80)]
-    aligned = align_tokens(documents(spark, enumerate(texts)), BYTE_TOKENIZER, PIECE_TOKENIZER).cache()
-    grouped, counts = [], Counter()
-    for row in aligned.collect():
+    docs, grouped, counts = documents(spark, enumerate(texts)), [], Counter()
+    for row in align_tokens(docs, *TOKENIZERS).collect():
         a, b, a_ends, b_ends = tokens_of(texts[row.doc_id])
         spans = product(enumerate(pairwise([0, *a_ends])), enumerate(pairwise([0, *b_ends])))
         pairs = [(i, j, min(x[1], y[1]) - max(x[0], y[0]), x[1] == y[1]) for (i, x), (j, y) in spans]
@@ -91,9 +91,9 @@ def test_overlap_group_and_counted_links_equal_a_comparison_of_all_tokens(spark,
         assert list(zip(*row[3:], strict=True)) == [pair for pair in pairs if pair[2] > 0]
         grouped += [(row.doc_id, i, j, a[i], b[j]) for group in groups_of(a_ends, b_ends) for i, j in product(*group)]
         counts.update((a[i], b[j]) for i, j, _, end_together in pairs if end_together)
-    assert_same_rows(group_links(aligned), grouped)
+    assert_same_rows(group_links(docs, *TOKENIZERS), grouped)
     is_best = {pair: all(n >= m for other, m in counts.items() if other[1] == pair[1]) for pair, n in counts.items()}
-    assert_same_rows(link_counts(aligned), [(*pair, n, is_best[pair]) for pair, n in counts.items()])
+    assert_same_rows(link_counts(docs, *TOKENIZERS), [(*pair, n, is_best[pair]) for pair, n in counts.items()])
 
 
 def test_query_on_the_sample_documents(spark, tokens_of):
@@ -104,14 +104,14 @@ def test_query_on_the_sample_documents(spark, tokens_of):
 def test_odd_rows(at_scale, tokens_of):
     rows = [(1, None), (2, ""), (3, "a▁b"), (None, "no id"), (4, "twice"), (4, "twice"), (5, " "), (6, "=" * 30_000)]
     rows.append((7, prose(1, 60_000)))
-    aligned = align_tokens(with_clashing_columns(documents(at_scale, rows)), BYTE_TOKENIZER, PIECE_TOKENIZER)
+    docs = with_clashing_columns(documents(at_scale, rows))
     expected = summaries(rows, tokens_of)
     assert [row[1:] for row in expected[:3]] == [(0, 0, 0, 0, 0, 0, "")] * 3
-    assert_same_rows(summarize_alignments(with_clashing_columns(aligned)), expected)
+    assert_same_rows(summarize_alignments(docs, *TOKENIZERS), expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_table_without_tokens(spark, tokens_of, rows):
-    aligned = align_tokens(documents(spark, rows), BYTE_TOKENIZER, PIECE_TOKENIZER)
-    assert_same_rows(summarize_alignments(aligned), summaries(rows, tokens_of))
-    assert group_links(aligned).collect() == []
+    docs = documents(spark, rows)
+    assert_same_rows(summarize_alignments(docs, *TOKENIZERS), summaries(rows, tokens_of))
+    assert group_links(docs, *TOKENIZERS).collect() == []

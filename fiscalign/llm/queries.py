@@ -6,17 +6,16 @@ The folder holds ``documents``, ``pages``, ``conversations``, ``benchmark``, ``l
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalign.llm.alignment import align_tokens, summarize_alignments
+from fiscalign.llm.alignment import summarize_alignments
 from fiscalign.llm.chat import format_conversations
 from fiscalign.llm.chat_audit import summarize_examples
-from fiscalign.llm.decontamination import covered_words, find_leaks
+from fiscalign.llm.decontamination import covered_words, trace_leaks
 from fiscalign.llm.infilling import fill_in_middle, restore_texts
 from fiscalign.llm.language import fit_language_model, identify_languages
 from fiscalign.llm.near_duplicates import similar_groups
@@ -129,9 +128,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner product, after quantizing to 64ths."""
-    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < math.inf, F.floor(64 * x.cast("double"))))
+
+    def in_steps(x: Column) -> Column:
+        # Spark's floor gives a 64-bit integer. A double too large for one is whole already.
+        return F.when(F.abs(64 * x) < 2**62, F.floor(64 * x)).otherwise(64 * x)
+
+    steps = F.transform(F.col("embedding").cast("array<double>"), in_steps)
     vectors = read_table(spark, folder, "embeddings").select("vec_id", steps.alias("embedding"))
-    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20, whole_numbers=True)
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,36 +1,60 @@
 """Exact top-k search by inner product, pruned by vector lengths and by partial sums in the SVD basis.
 
-Queries and vectors are cut into blocks of bounded size, and each pair of blocks is one tile. A tile visits its vectors
-from the longest down. By Cauchy-Schwarz a query is finished once the product of lengths falls below its k-th score,
-and a vector is skipped if its sum over the leading SVD directions plus the product of the remaining lengths does.
+The vectors are cut into blocks of bounded size in order of length, and the blocks are searched in rounds from the
+longest down. A query carries its k-th score on, and by Cauchy-Schwarz goes only to the blocks whose longest vector
+could still beat it. A block is shuffled once for each group of queries that visit it, and not at all if none does.
+
+Within such a tile, a query is likewise finished once the product of lengths falls below its k-th score, and a vector is
+skipped if its sum over the leading SVD directions plus the product of the remaining lengths does.
 """
 
 from __future__ import annotations
 
 import math
+import operator
+import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from fiscalign.functions.literals import nested_literal
+from fiscalign.llm.arrays import cut, offsets_of
+from fiscalign.llm.frames import uniform
+from fiscalign.sources.scratch import materialize, spill
+
 LEADING_ENERGY = 0.9
+# The SVD takes the square of this many values. Further components are part of the remaining length.
+MAX_ROTATED = 1024
 # Bounds are computed in floating point and widened by this share, so that rounding cannot cost a result.
 SLACK = 1e-9
+# Each round takes this many times as many blocks as all before it.
+ROUND_GROWTH = 3
 VALUES_AT_ONCE = 2**20
+EXACT_IN_DOUBLES = 2**52
+MAX_SCORE = 2**63 - 1
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int, exclude_self: bool = True, block_bytes: int = 16 * 2**20
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    exclude_self: bool = True,
+    block_bytes: int = 16 * 2**20,
+    whole_numbers: bool = False,
 ) -> DataFrame:
     """Each query's ``k`` best vectors, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``. Scores are exact 64-bit integers if both hold integers, else doubles.
-    Ties go to the smaller ``vec_id``. With ``exclude_self`` a query skips the vector with its own id.
+    Both tables have ``vec_id`` and ``embedding``. Scores are exact integers if both hold integers, or doubles that are
+    ``whole_numbers``, however large those are. A score that 64 bits cannot hold is ranked by its nearest double and
+    given as null. Otherwise scores are doubles. Ties go to the smaller ``vec_id``. With ``exclude_self`` a query skips
+    the vector with its own id.
 
     Rows without an id, and vectors that are null or hold a null or non-finite component, take no part. Shorter vectors,
     empty ones too, are padded with zeros. Where an id repeats, a pair of ids counts once, with its best score. If
@@ -38,45 +62,107 @@ def top_inner_products(
     """
     element_types = (table.schema["embedding"].dataType.elementType for table in (queries, vectors))
     number = "long" if all(isinstance(kind, IntegralType) for kind in element_types) else "double"
-    rows = _usable(queries, number, is_query=True).union(_usable(vectors, number, is_query=False))
-    is_query = F.col("is_query")
-    widest = F.greatest(F.max(F.size("embedding")), F.lit(1))
-    n_queries, n_vectors, width = rows.agg(F.count_if(is_query), F.count_if(~is_query), widest).first()
-    basis = _leading_directions(rows.where(~is_query), width)
-
-    block_rows = max(block_bytes // (8 * max(width, 4 * k)), 1)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    query_blocks = max(math.ceil(n_queries / block_rows), 1)
-    vector_blocks = max(math.ceil(n_vectors / block_rows), math.ceil(cores / query_blocks))
-    n_tiles = query_blocks * vector_blocks
-    row_start = F.pmod(F.xxhash64("vec_id"), query_blocks) * vector_blocks
-    column_start = F.pmod(F.xxhash64("vec_id"), vector_blocks)
-    tiles = F.when(is_query, F.sequence(row_start, row_start + vector_blocks - 1))
-    tiles = tiles.otherwise(F.sequence(column_start, F.lit(n_tiles - 1), F.lit(vector_blocks)))
-    tasks = min(n_tiles, max(cores, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    fields = f"query_id long, vec_id long, score {number}"
-    found = (
-        rows.withColumn("tile", F.explode(tiles))
-        .withColumn("task", (F.col("tile") % tasks).cast("int"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "tile")
-        .applyInArrow(lambda tile: _search_tile(tile, basis, k, exclude_self), fields)
-    )
-    pairs = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _usable(rows: DataFrame, number: str, is_query: bool) -> DataFrame:
-    is_finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < math.inf)
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite)
-    columns = [F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"), F.lit(is_query)]
-    return usable.select(*columns).toDF("vec_id", "embedding", "is_query")
+    is_whole = whole_numbers or number == "long"
+    fields = f"query_id long, vec_id long, rounded double, score {'long' if is_whole else 'double'}"
+    queries, vectors = spill(_usable(queries, number)), spill(_usable(vectors, number))
+    counts, widths = zip(*(rows.agg(F.count("*"), F.max("width")).first() for rows in (queries, vectors)), strict=True)
+    best = _ranked(vectors.sparkSession.createDataFrame([], fields).limit(0), k)
+    if all(counts):
+        width = max(min(widths), 1)
+        search = _TileSearch(_leading_directions(vectors, min(width, MAX_ROTATED)), width, k, exclude_self, is_whole)
+        blocks = _Blocks.of(vectors, counts[1], block_rows=max(block_bytes // (8 * max(width, 4 * k)), 1))
+        for span in blocks.rounds():
+            best = materialize(best) if span.start else best
+            bars = best.where(F.col("rank") == k).select("query_id", "rounded").toDF("vec_id", "to_beat")
+            if (tiles := blocks.tiles(queries.join(bars, "vec_id", "left"), span)) is None:
+                break
+            found = tiles.groupBy("task", "tile").applyInArrow(lambda tile: search.best(tile), fields)
+            best = _ranked(found.union(best.drop("rank")), k)
+    fits = F.abs("score") < MAX_SCORE if is_whole else F.lit(True)
+    return best.select("query_id", "rank", "vec_id", F.when(fits, F.col("score")).alias("score"))
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """The vectors, and the length of the ``longest`` in each block."""
+
+    vectors: DataFrame
+    longest: np.ndarray
+    block_rows: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, n_vectors: int, block_rows: int) -> _Blocks:
+        n_blocks = math.ceil(n_vectors / block_rows)
+        shares = np.linspace(1, 0, n_blocks, endpoint=False).tolist()
+        return cls(vectors, np.array(vectors.approxQuantile("length", shares, 0.1 / n_blocks)), block_rows)
+
+    def rounds(self) -> Iterator[range]:
+        start = 0
+        while start < len(self.longest):
+            yield (span := range(start, min(start + max(ROUND_GROWTH * start, 1), len(self.longest))))
+            start = span.stop
+
+    def tiles(self, queries: DataFrame, span: range) -> DataFrame | None:
+        """The blocks in ``span`` with the queries that can gain from them, dealt to tasks; None if there are none."""
+        needed = F.when(F.col("to_beat") > 0, F.try_divide("to_beat", "length") * (1 - SLACK))
+        last_block = F.least(self._last_reaching(F.nanvl(F.coalesce(needed, F.lit(0)), F.lit(0))), F.lit(span[-1]))
+        queries = queries.withColumn("last", last_block - span.start).where("last >= 0")
+        leaving = [column.to_numpy() for column in queries.groupBy("last").count().toArrow().columns]
+        visitors = np.bincount(*leaving)[::-1].cumsum()[::-1]
+        if not len(visitors):
+            return None
+        spark = queries.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        groups = np.ceil(np.maximum(visitors / self.block_rows, np.minimum(visitors, cores / len(visitors))))
+        n_groups, first_tile = (
+            nested_literal(values.astype(int).tolist(), "array<long>")[F.col("block")]
+            for values in (groups, offsets_of(groups.astype(int)))
+        )
+        asking = queries.withColumn("block", F.explode(F.sequence(F.lit(0), "last"))).withColumns(
+            {"tile": first_tile + F.pmod(F.xxhash64("vec_id"), n_groups), "is_query": F.lit(True)}
+        )
+        bounds = np.append(self.longest, -1)[[span.start + len(visitors), span.start]].tolist()
+        asked = (
+            self.vectors.where((F.col("length") > bounds[0]) & (F.col("length") <= bounds[1]))
+            .withColumn("block", self._last_reaching(F.col("length")) - span.start)
+            .withColumn("tile", F.explode(F.sequence(first_tile, first_tile + n_groups - 1)))
+            .withColumns({"is_query": F.lit(False), "to_beat": F.lit(None)})
+        )
+        columns = ["tile", "is_query", "vec_id", "embedding", "to_beat"]
+        tasks = min(int(groups.sum()), max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        rows = asking.select(columns).union(asked.select(columns))
+        return rows.withColumn("task", (F.col("tile") % tasks).cast("int")).repartitionById(tasks, "task")
+
+    def _last_reaching(self, length: Column) -> Column:
+        """The last block whose longest vector has at least this length; -1 if none has."""
+        ascending = -self.longest
+
+        def find(lengths: pa.Array) -> pa.Array:
+            return pa.array(np.searchsorted(ascending, -lengths.to_numpy(), "right") - 1, pa.int32())
+
+        return F.arrow_udf(find, "int").asNondeterministic()(length)
+
+
+def _usable(rows: DataFrame, number: str) -> DataFrame:
+    """The rows that take part. Their ``length`` is a little too high, by a draw that spreads equal ones over blocks."""
+    components = F.col("embedding").cast("array<double>")
+    usable = rows.where(F.col("vec_id").isNotNull() & F.forall(components, lambda x: F.abs(x) < math.inf))
+    length = F.aggregate(components, F.lit(sys.float_info.min), lambda total, x: total + x * x, F.sqrt)
+    columns = F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"), F.size("embedding")
+    spread = length * (1 + SLACK * uniform("vec_id"))
+    return usable.select(*columns, spread).toDF("vec_id", "embedding", "width", "length")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    highest = (F.max(name).alias(name) for name in ("rounded", "score"))
+    pairs = found.repartition("query_id").groupBy("query_id", "vec_id").agg(*highest)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("rounded"), F.desc("score"), "vec_id"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _leading_directions(vectors: DataFrame, width: int) -> np.ndarray:
     """As columns, the right singular vectors that carry most of the energy, from the Gram matrix of all vectors."""
-    cells = vectors.select("embedding").mapInArrow(partial(_gram_cells, width), "cell long, value double")
+    cells = vectors.select("embedding", "length").mapInArrow(partial(_gram_cells, width), "cell long, value double")
     totals = cells.groupBy("cell").sum("value").toArrow()
     gram = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), width * width).reshape(width, width)
     directions, energy, _ = np.linalg.svd(gram)
@@ -84,70 +170,91 @@ def _leading_directions(vectors: DataFrame, width: int) -> np.ndarray:
 
 
 def _gram_cells(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors count by their direction, so that a single huge one cannot take the whole basis."""
     gram = np.zeros((width, width))
-    for batch in batches:
-        matrix = _matrix(batch["embedding"], width).astype(np.float64)
+    for rows in (batch[part] for batch in batches for part in cut(np.full(len(batch), width), VALUES_AT_ONCE)):
+        matrix = _matrix(rows["embedding"], width) / rows["length"].to_numpy()[:, None]
         gram += matrix.T @ matrix
     cells = np.flatnonzero(gram)
     yield pa.record_batch({"cell": cells, "value": gram.ravel()[cells]})
 
 
 def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
+    embeddings = pc.list_slice(embeddings, 0, width, return_fixed_size_list=False)
     values = pc.list_flatten(embeddings).to_numpy()
     matrix = np.zeros((len(embeddings), width), values.dtype)
     matrix[np.arange(width) < pc.list_value_length(embeddings).to_numpy()[:, None]] = values
     return matrix
 
 
-class _Block:
+class _Sorted:
     """Vectors from the longest down. A row of ``reduced`` is the leading coordinates and the length of the rest."""
 
-    def __init__(self, rows: pa.Table, basis: np.ndarray):
-        exact = _matrix(rows["embedding"], len(basis))
+    def __init__(self, rows: pa.Table, basis: np.ndarray, width: int):
+        exact = _matrix(rows["embedding"], width)
         lengths = np.linalg.norm(exact, axis=1)
         order = np.argsort(-lengths)
         self.ids, self.exact, self.lengths = rows["vec_id"].to_numpy()[order], exact[order], lengths[order]
-        leading = self.exact @ basis
-        self.reduced = np.column_stack([leading, np.linalg.norm(self.exact - leading @ basis.T, axis=1)])
-
-
-def _search_tile(tile: pa.Table, basis: np.ndarray, k: int, exclude_self: bool) -> pa.Table:
-    queries, vectors = (_Block(tile.filter(pc.field("is_query") == flag), basis) for flag in (True, False))
-    if vectors.exact.dtype.kind == "i" and queries.lengths[:1].sum() * vectors.lengths[:1].sum() >= 2**63:
-        raise OverflowError("these vectors are too long for 64-bit scores; search them as doubles")
-    best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, vectors.exact.dtype))
-    to_beat, fresh, start = np.full(len(queries.ids), -np.inf), [], 0
-    while start < len(vectors.ids):
-        reach = queries.lengths * vectors.lengths[start]
-        needed = to_beat - SLACK * reach
-        active = np.flatnonzero(reach >= needed)
-        if not len(active):
-            break
-        # Strips double in size, so the scores to beat rise before many vectors have been looked at.
-        end = start + max(min(start + k + 1, VALUES_AT_ONCE // len(active)), 1)
-        query, vector = np.nonzero(queries.reduced[active] @ vectors.reduced[start:end].T >= needed[active, None])
-        query, vector, start = active[query], vector + start, end
-        scores = _exact_scores(queries.exact, query, vectors.exact, vector)
-        good = (scores >= needed[query]) & ((queries.ids[query] != vectors.ids[vector]) | (not exclude_self))
-        fresh.append((query[good], vectors.ids[vector[good]], scores[good]))
-        if 2 * sum(len(found[0]) for found in fresh) >= len(best[0]):
-            best, fresh = _keep_best([best, *fresh], k, to_beat), []
-    query, vec_ids, scores = _keep_best([best, *fresh], k, to_beat)
-    return pa.table({"query_id": queries.ids[query], "vec_id": vec_ids, "score": scores})
-
-
-def _exact_scores(queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    parts = np.array_split(np.arange(len(query)), len(query) * queries.shape[1] // VALUES_AT_ONCE + 1)
-    return np.concatenate([np.einsum("ij,ij->i", queries[query[part]], vectors[vector[part]]) for part in parts])
-
-
-def _keep_best(found: list[tuple], k: int, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``k`` best (query, id, score) rows with distinct ids. Raises ``to_beat`` to the last of them."""
-    query, ids, scores = map(np.concatenate, zip(*found, strict=True))
-    order = np.lexsort((-scores, ids, query))
+        self.to_beat = rows["to_beat"].fill_null(-np.inf).to_numpy()[order]
+        leading, rest = self.exact[:, : len(basis)] @ basis, self.exact.astype(np.float64)
+        rest[:, : len(basis)] -= leading @ basis.T
+        self.reduced = np.column_stack([leading, np.linalg.norm(rest, axis=1)])
+
+
+@dataclass(frozen=True)
+class _TileSearch:
+    basis: np.ndarray
+    width: int
+    k: int
+    exclude_self: bool
+    is_whole: bool
+
+    def best(self, tile: pa.Table) -> pa.Table:
+        """A bound that overflows is not a number and falls short of nothing, so its pair is scored."""
+        sides = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
+        queries, vectors = (_Sorted(rows, self.basis, self.width) for rows in sides)
+        best = (*np.empty((2, 0), np.int64), *self._scores(queries, [], vectors, []))
+        fresh, start = [], 0
+        while start < len(vectors.ids):
+            reach = queries.lengths * vectors.lengths[start]
+            needed = queries.to_beat - SLACK * reach
+            active = np.flatnonzero(~(reach < needed))
+            if not len(active):
+                break
+            # Strips double in size, so the scores to beat rise before many vectors have been looked at.
+            end = start + max(min(start + self.k + 1, VALUES_AT_ONCE // len(active)), 1)
+            query, vector = np.nonzero(~(queries.reduced[active] @ vectors.reduced[start:end].T < needed[active, None]))
+            query, vector, start = active[query], vector + start, end
+            rounded, scores = self._scores(queries, query, vectors, vector)
+            good = ~(rounded < needed[query]) & ((queries.ids[query] != vectors.ids[vector]) | (not self.exclude_self))
+            fresh.append((query[good], vectors.ids[vector[good]], rounded[good], scores[good]))
+            if 2 * sum(len(found[0]) for found in fresh) >= len(best[0]):
+                best, fresh = _keep_best([best, *fresh], self.k, queries.to_beat), []
+        query, *found = _keep_best([best, *fresh], self.k, queries.to_beat)
+        return pa.table([queries.ids[query], *found], ["query_id", "vec_id", "rounded", "score"])
+
+    def _scores(self, queries: _Sorted, query: np.ndarray, vectors: _Sorted, vector: np.ndarray) -> tuple:
+        """Each pair's score as its nearest double, and as it is returned."""
+        scores = np.empty(len(query))
+        for part in cut(np.full(len(query), self.width), VALUES_AT_ONCE):
+            scores[part] = np.einsum("ij,ij->i", queries.exact[query[part]], vectors.exact[vector[part]])
+        if not self.is_whole:
+            return scores, scores
+        is_sure = queries.lengths[query] * vectors.lengths[vector] < EXACT_IN_DOUBLES
+        whole = np.where(is_sure, scores, 0).astype(np.int64)
+        for pair in np.flatnonzero(~is_sure):
+            exact = sum(map(operator.mul, map(int, queries.exact[query[pair]]), map(int, vectors.exact[vector[pair]])))
+            scores[pair], whole[pair] = (max(-limit, min(exact, limit)) for limit in (sys.float_info.max, MAX_SCORE))
+        return scores, whole
+
+
+def _keep_best(found: list[tuple], k: int, to_beat: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each query's ``k`` best (query, id, rounded, score) rows with distinct ids. Raises ``to_beat`` to the last."""
+    query, ids, rounded, scores = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((-scores, -rounded, ids, query))
     order = order[(np.diff(query[order], prepend=-1) != 0) | (np.diff(ids[order], prepend=0) != 0)]
-    order = order[np.lexsort((-scores[order], query[order]))]
+    order = order[np.lexsort((-scores[order], -rounded[order], query[order]))]
     rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
     last, kept = order[rank == k - 1], order[rank < k]
-    to_beat[query[last]] = scores[last]
-    return query[kept], ids[kept], scores[kept]
+    to_beat[query[last]] = np.maximum(to_beat[query[last]], rounded[last])
+    return query[kept], ids[kept], rounded[kept], scores[kept]

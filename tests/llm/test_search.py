@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from fiscalign.llm import search
+from fiscalign.llm.queries import nearest_vectors
 from fiscalign.llm.search import top_inner_products
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import with_clashing_columns, write_tables
 from tests.support import assert_same_rows
 
 
@@ -37,13 +38,38 @@ def test_equals_brute_force_across_blocks_with_ties_and_a_hot_vector(at_scale, k
 def test_the_bounds_spare_most_exact_products(monkeypatch):
     random, scored = np.random.default_rng(2), []
     matrix = random.normal(size=(5000, 16)) * np.geomspace(8, 0.5, 16) * random.lognormal(size=(5000, 1))
-    exact_scores = search._exact_scores
-    monkeypatch.setattr(search, "_exact_scores", lambda *given: scored.append(len(given[1])) or exact_scores(*given))
-    tile = pa.table({"vec_id": np.arange(5000), "embedding": list(matrix), "is_query": np.arange(5000) < 100})
-    assert len(search._search_tile(tile, np.linalg.svd(matrix.T @ matrix)[0][:, :7], 5, True)) == 500
+    scores = search._TileSearch._scores
+    monkeypatch.setattr(search._TileSearch, "_scores", lambda *given: scored.append(len(given[2])) or scores(*given))
+    rows = {"vec_id": np.arange(5000), "embedding": list(matrix), "to_beat": pa.nulls(5000, pa.float64())}
+    tile_search = search._TileSearch(np.linalg.svd(matrix.T @ matrix)[0][:, :7], 16, 5, True, False)
+    assert len(tile_search.best(pa.table(rows | {"is_query": np.arange(5000) < 100}))) == 500
     assert sum(scored) < 0.02 * 100 * 4900
 
 
+def test_with_mixed_lengths_most_blocks_are_never_shuffled(spark, monkeypatch):
+    random, tiles, shuffled = np.random.default_rng(3), search._Blocks.tiles, set()
+    matrix = (100 * random.normal(size=(2000, 8)) * random.lognormal(size=(2000, 1))).astype(int)
+
+    def watched(*arguments):
+        if (rows := tiles(*arguments)) is not None:
+            shuffled.update(row.vec_id for row in rows.where("NOT is_query").collect())
+        return rows
+
+    monkeypatch.setattr(search._Blocks, "tiles", watched)
+    table = vectors(spark, list(enumerate(matrix.tolist())))
+    found = top_inner_products(table.where("vec_id % 10 = 0"), table, k=5, block_bytes=8 * 20 * 40)
+    assert_same_rows(found, brute_force(matrix, range(0, 2000, 10), 5))
+    assert 40 < len(shuffled) < 400
+
+
+def test_huge_components_are_scored_exactly_and_a_score_beyond_64_bits_is_null(spark, tmp_path):
+    rows = [(0, [1.0, 0.0, 1 / 64]), (1, [0.0, 1e16]), (2, [0.0, 3e38, 1.0]), (3, [2.0**50, 0.0, 1 / 64])]
+    rows += [(4, [2.0**50, 0.0, 1 / 32]), (5, [1e30]), (6, [2e30]), (7, [-1e30]), (8, [0.0] * 50_000)]
+    found = nearest_vectors(spark, write_tables(tmp_path, embeddings=vectors(spark, rows, "float")))
+    best = [(6, None), (5, None), (4, 2**62 + 2), (3, 2**62 + 1), (2, 64), (1, 0), (8, 0), (7, None)]
+    assert_same_rows(found, [(0, rank, *pair) for rank, pair in enumerate(best, start=1)])
+
+
 def test_odd_rows(spark):
     unusable = [(10, None), (11, [1.0, None]), (12, [math.nan, 1.0]), (13, [-math.inf, 1.0]), (None, [9.0, 9.0])]
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [-3.0]), (3, []), (4, [1.0, 0.0]), (4, [0.0, 1.0])]

@@ -1,61 +1,86 @@
 """Finding benchmark passages in training text, and removing the documents that hold them.
 
-Each task indexes its documents in suffix arrays, one shard of a few megabytes at a time, and binary-searches every
-suffix of every benchmark item in each. The training text is never shuffled.
+Each task indexes its documents in suffix arrays, one shard of a few megabytes at a time, and binary-searches the
+distinct suffixes of the benchmark in each. The training text is indexed once and never shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fiscalign.llm.arrays import Words, as_lists, text_slices
+from fiscalign.llm.arrays import as_lists, offsets_of, text_slices
+from fiscalign.llm.benchmark_windows import WORD_BYTES, BenchmarkWindows, IndexedTexts
 from fiscalign.llm.frames import spare_name
 from fiscalign.llm.suffix_array import SuffixArray
 from fiscalign.operators.joins import broadcast_if_small
 from fiscalign.sources.scratch import materialize
 
 SHARD_BYTES = 4 * 2**20
-# A-Z become a-z; other ASCII bytes that are neither letters nor digits become spaces.
-WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
+BLOCK_BYTES = 16 * 2**20
+SHARDS = (
+    "doc_id array<long>, text_hash array<long>,"
+    " vocabulary array<string>, offsets array<long>, symbols array<int>, order array<int>"
+)
 
 
-@dataclass(frozen=True)
-class _Items:
-    ids: pa.Array
-    words: Words
+class Leaks(NamedTuple):
+    """The ``documents`` of ``find_leaks``, and the ``item_ids`` with a window in each, to be joined on ``items_key``.
+
+    Documents with the same items share a key, so that a long list is built once.
+    """
+
+    documents: DataFrame
+    items: DataFrame
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 16 * 2**20) -> DataFrame:
-    """Per document: ``doc_id``, ``text_hash``, ``n_words`` and its verbatim ``matches`` with benchmark items.
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Per document: ``doc_id``, ``text_hash``, ``n_words`` and its longest verbatim ``matches`` with benchmark items.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A match is a run of words
-    that cannot be extended and has at least ``window`` of them, or is a whole shorter item. It gives ``start`` and
-    ``length`` in words, ``item_id`` and ``item_start``. All matches are listed in that order, however they overlap or
-    tie, and texts of any length are searched whole. The benchmark goes to the executors in blocks of about
-    ``block_bytes``, and each block takes one pass over the documents.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A match has at least
+    ``window`` of them, or is a whole shorter item. It gives ``start`` and ``length`` in words, ``item_id`` and
+    ``item_start``. Matches may overlap, but one within another is left out, and of items that tie one is named. Texts
+    of any length are searched whole. The benchmark goes to the executors in blocks of about ``block_bytes``, each with
+    its own longest matches; for more than one, the suffix arrays are stored in between.
 
     A null or empty text, on either side, has no words and matches nothing; so does an empty benchmark. Rows with the
-    same id and text count as one. A null id is carried as it is. Other columns are ignored.
+    same id and text count as one. A null id is carried as it is. An empty table gives no rows. Other columns are
+    ignored.
     """
+    return trace_leaks(docs, benchmark, window, block_bytes).documents.drop("items_key")
+
+
+def trace_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> Leaks:
+    """``find_leaks``, together with all the items that each document touches."""
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    items = benchmark.select("item_id", F.xxhash64("item_id").alias("id_hash"), "text").where("text != ''").distinct()
+    n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     match = f"struct<start: long, length: long, item_id: {id_type}, item_start: long>"
-    fields = f"doc_id long, text_hash long, n_words long, matches array<{match}>"
-    passes = [
-        materialize(texts.mapInArrow(partial(_search_shards, items, window), fields))
-        for items in _blocks(benchmark, block_bytes)
-    ]
-    matches = F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches")
-    return reduce(DataFrame.union, passes).groupBy("doc_id", "text_hash", "n_words").agg(matches)
+    fields = f"doc_id long, text_hash long, n_words long, matches array<{match}>, item_sets array<long>"
+    source, shards_of = (texts, _index) if n_blocks == 1 else (materialize(texts.mapInArrow(_index, SHARDS)), iter)
+
+    found, members = [], []
+    for block in range(n_blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()
+        windows = BenchmarkWindows(rows.sort_by([("item_id", "ascending"), ("text", "ascending")]), window)
+        found.append(materialize(source.mapInArrow(partial(_search, windows, shards_of), fields)))
+        members.append(docs.sparkSession.createDataFrame(windows.members, f"item_set long, item_id {id_type}"))
+
+    lists = (F.sort_array(F.flatten(F.collect_set(name))).alias(name) for name in ("matches", "item_sets"))
+    documents = reduce(DataFrame.union, found).groupBy("doc_id", "text_hash", "n_words").agg(*lists)
+    documents = documents.withColumn("items_key", F.xxhash64("item_sets"))
+    wanted = documents.select("items_key", "item_sets").distinct().withColumn("item_set", F.explode("item_sets"))
+    listed = wanted.join(reduce(DataFrame.union, members), "item_set").groupBy("items_key")
+    return Leaks(documents.drop("item_sets"), listed.agg(F.collect_set("item_id").alias("item_ids")))
 
 
 def covered_words(matches: Column) -> Column:
@@ -76,45 +101,49 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return docs.join(leaked, F.concat_ws(":", "doc_id", F.xxhash64("text")) == F.col(key), "left_anti")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Items]:
-    items = benchmark.select("item_id", "text").distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0]
-    n_blocks = math.ceil((size or 1) / block_bytes)
-    for block in range(n_blocks):
-        rows = items.where((F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block) & (F.col("text") != "")).toArrow()
-        yield _Items(rows["item_id"].combine_chunks(), _words(rows["text"].combine_chunks()))
-
-
-def _words(texts: pa.Array) -> Words:
-    raw = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-    return Words.of(pa.array([text.translate(WORD_BYTES) for text in raw], pa.binary()).view(pa.string()))
-
-
-def _search_shards(items: _Items, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch["text"], SHARD_BYTES):
-            words = _words(batch["text"][part])
-            counted = batch[part].drop_columns("text").append_column("n_words", pa.array(words.counts))
-            yield counted.append_column("matches", _matches(words, items, window))
-
+def drop_remnants(docs: DataFrame, originals: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """``docs`` without those that still hold words of a match in the text that they had in ``originals``.
 
-def _matches(words: Words, items: _Items, window: int) -> pa.Array:
-    # A symbol of its own closes each document and -1 each item, so no match runs on into the next.
-    n_docs = len(words.counts)
-    index = SuffixArray(np.insert(words.codes + n_docs, words.offsets[1:], np.arange(n_docs)))
-    symbol_of = pc.add(pc.index_in(items.words.vocabulary, words.vocabulary), n_docs).fill_null(-1).to_numpy()
-    pattern = np.insert(symbol_of[items.words.codes], items.words.offsets[1:], -1)
-    shortest = np.repeat(np.minimum(items.words.counts, window), items.words.counts + 1)
-
-    found = index.maximal_matches(pattern, shortest)
-    in_items, in_docs, length = found[np.argsort(found[:, 1], kind="stable")].T
-    (item, item_start), (doc, start) = _locate(in_items, items.words), _locate(in_docs, words)
-    fields = {"start": start, "length": length, "item_id": items.ids.take(item), "item_start": item_start}
-    return as_lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(doc, np.arange(n_docs + 1)))
-
-
-def _locate(positions: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the word within it, for positions that count one closing symbol per text."""
-    firsts = words.offsets + np.arange(len(words.offsets))
-    text = np.searchsorted(firsts, positions, "right") - 1
-    return text, positions - firsts[text]
+    Cutting lines out of a leak can leave a rest that is too short to be found, such as the answer without its question.
+    A document that lost all of the leak stays, and so does one without an id or an original.
+    """
+    leaks = materialize(find_leaks(originals, benchmark, window).where(F.size("matches") > 0))
+    suspects, key = broadcast_if_small(leaks.select("doc_id")), spare_name(docs, "leaked")
+    before, after = (rows.select("doc_id", "text").join(suspects, "doc_id", "left_semi") for rows in (originals, docs))
+    before = before.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").alias("original"))
+
+    def have_remnants(*columns: pa.Array) -> pa.Array:
+        rows = zip(*columns, strict=True)
+        return pa.array([_has_remnant(*(value.as_py() for value in row)) for row in rows], pa.bool_())
+
+    compared = before.join(leaks, ["doc_id", "text_hash"]).join(after, "doc_id")
+    affected = compared.where(F.arrow_udf(have_remnants, "boolean")("original", "matches", "text")).select("doc_id")
+    return docs.join(broadcast_if_small(affected.toDF(key)), F.col("doc_id") == F.col(key), "left_anti")
+
+
+def _has_remnant(original: str, matches: list[dict], text: str | None) -> bool:
+    """Whether ``text`` has more than can be cut from the words of ``original`` that lie outside its ``matches``."""
+    words, kept = (version.encode().translate(WORD_BYTES).split() for version in (original, text or ""))
+    is_own = np.ones(len(words), bool)
+    for match in matches:
+        is_own[match["start"] : match["start"] + match["length"]] = False
+    own_words_to_come = compress(words, is_own)
+    return not all(word in own_words_to_come for word in kept)
+
+
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shard."""
+    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], SHARD_BYTES)):
+        shard = IndexedTexts.of(rows["text"])
+        fields = {"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "vocabulary": shard.vocabulary}
+        fields |= {"offsets": shard.offsets, "symbols": shard.suffixes.symbols, "order": shard.suffixes.order}
+        yield pa.record_batch({name: as_lists(values, offsets_of([len(values)])) for name, values in fields.items()})
+
+
+def _search(windows: BenchmarkWindows, shards_of: Callable, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in shards_of(batches) for row in batch.to_struct_array()):
+        doc_ids, text_hashes, vocabulary, *numbers = (field.values for field in row.values())
+        offsets, symbols, order = (values.to_numpy() for values in numbers)
+        shard = IndexedTexts(vocabulary, offsets, SuffixArray(symbols, order))
+        columns = [doc_ids, text_hashes, shard.n_words, *windows.search(shard)]
+        yield pa.record_batch(columns, ["doc_id", "text_hash", "n_words", "matches", "item_sets"])

@@ -26,7 +26,7 @@ from fiscalign.llm.search import top_inner_products
 from fiscalign.llm.token_counts import count_tokens
 from fiscalign.llm.toxicity import fit_toxicity_model, score_toxicity
 from fiscalign.llm.warc import read_archives, write_archives
-from fiscalign.operators.joins import broadcast_if_small
+from fiscalign.operators.joins import broadcast_if_small, join_lookup
 from fiscalign.sources.scratch import scratch_folder
 
 CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
@@ -82,14 +82,15 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which items."""
-    leaks = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
-    items = F.sort_array(F.array_distinct(F.array_compact(F.col("matches.item_id").cast("array<string>"))))
-    return leaks.select(
+    leaks = trace_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    items = leaks.items.select("items_key", F.size("item_ids").alias("n_items"), F.sha2(listed, 256).alias("digest"))
+    return join_lookup(leaks.documents, items, ["items_key"], "left").select(
         "doc_id",
         "n_words",
         covered_words(F.col("matches")).alias("n_hit"),
-        F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("items_sha256"),
         (F.size("matches") > 0).alias("contaminated"),
     )
 

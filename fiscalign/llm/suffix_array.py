@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-import numpy as np
+from dataclasses import dataclass
 
-from fiscalign.llm.arrays import cut, ranges, run_offsets
+import numpy as np
 
-MATCHES_AT_ONCE = 2**20
+from fiscalign.llm.arrays import offsets_of, run_offsets
 
 
+@dataclass(frozen=True)
 class SuffixArray:
-    """The suffixes of ``symbols`` in order. Symbols lie in 0 … their number, and the last one occurs only once."""
+    """The ``order`` of the suffixes of ``symbols``. No symbol is negative, and the last one occurs only once."""
+
+    symbols: np.ndarray
+    order: np.ndarray
 
-    def __init__(self, symbols: np.ndarray):
+    @classmethod
+    def of(cls, symbols: np.ndarray) -> SuffixArray:
         """Sort by prefix doubling. Each pass looks only at the suffixes that still tie."""
-        size = len(symbols)
+        size, base = len(symbols), max(len(symbols), int(symbols.max(initial=0))) + 1
         order, tied_slots, rank, step = np.arange(size), np.arange(size), symbols.astype(np.int64), 1
         while len(tied_slots):
             tied = order[tied_slots]
-            keys = rank[tied] * (size + 1) + rank[np.minimum(tied + step, size - 1)]
+            keys = rank[tied] * base + rank[np.minimum(tied + step, size - 1)]
             by_key = np.argsort(keys)
             order[tied_slots] = tied = tied[by_key]
             runs = run_offsets(keys[by_key])
@@ -26,52 +31,57 @@ class SuffixArray:
             rank[tied] = np.repeat(tied_slots[runs[:-1]], lengths)
             tied_slots = tied_slots[np.repeat(lengths > 1, lengths)]
             step *= 2
-        self.symbols, self.order = symbols, order
+        return cls(symbols.astype(np.int32), order.astype(np.int32))
 
-    def maximal_matches(self, pattern: np.ndarray, shortest: np.ndarray) -> np.ndarray:
-        """Rows of (start in ``pattern``, start in the symbols, length) for all matches that cannot be extended.
+    def search(self, pattern: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which of these stretches of ``pattern`` occur, each with its first slot in ``order`` and its count.
+
+        In ``pattern``, -1 matches nothing and must come last.
+        """
+        unknown = offsets_of(pattern < 0)
+        found = np.flatnonzero(unknown[starts + lengths] == unknown[starts])
+        starts, lengths = starts[found], lengths[found]
+        by_first = offsets_of(np.bincount(self.symbols, minlength=pattern.max(initial=0) + 1))
+        low, high = by_first[pattern[starts]], by_first[pattern[starts] + 1]
+        searching, depth = np.arange(len(found)), 1
+        while len(searching := searching[(low[searching] < high[searching]) & (depth < lengths[searching])]):
+            wanted = pattern[starts[searching] + depth]
+            low[searching] = self._first_at_least(wanted, depth, low[searching], high[searching])
+            high[searching] = self._first_at_least(wanted + 1, depth, low[searching], high[searching])
+            depth += 1
+        return found[low < high], low[low < high], (high - low)[low < high]
 
-        In ``pattern``, -1 matches nothing and must come last. A match that starts at ``pattern[i]`` needs
-        ``shortest[i]`` symbols: one at least, and the same number from one -1 to the next.
+    def longest_matches(self, split: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each place before ``split``, where from ``split`` on its suffix matches longest, and how long.
 
-        Each suffix is searched only that far. A longer match shows as a chain of hits, each one symbol further on in
-        both texts, and its length is read off the chain's ends. So its cost grows with its length, not the square.
+        That match is the nearest such suffix on one side or the other in the order.
         """
-        starts, low, counts = self._search(pattern, shortest)
-        firsts, lasts = [], []
-        for part in cut(counts, MATCHES_AT_ONCE):
-            here, there = np.repeat(starts[part], counts[part]), self.order[ranges(low[part], counts[part])]
-            hits, length = np.column_stack([here, there]), shortest[here]
-            firsts.append(hits[pattern[here - 1] != self.symbols[there - 1]])
-            lasts.append(hits[pattern[here + length] != self.symbols[there + length]])
-        first, last = _by_chain(firsts), _by_chain(lasts)
-        return np.column_stack([first, last[:, 0] - first[:, 0] + shortest[last[:, 0]]])
+        slots, others = np.argsort(self.order)[:split], np.flatnonzero(self.order >= split)
+        partners = np.concatenate([[-1], self.order[others], [-1]])[np.searchsorted(others, slots) + [[0], [1]]]
+        lengths = np.array([self._shared_lengths(side) for side in partners])
+        return np.where(lengths[0] >= lengths[1], *partners), lengths.max(axis=0)
 
-    def _search(self, pattern: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The suffixes of ``pattern`` whose first ``lengths`` symbols occur, with the first slot and the count."""
-        low, high = np.zeros(len(pattern), np.int64), np.where(pattern >= 0, len(self.order), 0)
-        starts, depth = np.flatnonzero(high), 0
-        while len(starts):
-            wanted = pattern[starts + depth]
-            low[starts] = self._first_at_least(wanted, depth, low[starts], high[starts])
-            high[starts] = self._first_at_least(wanted + 1, depth, low[starts], high[starts])
-            depth += 1
-            starts = starts[(low[starts] < high[starts]) & (depth < lengths[starts])]
-        found = np.flatnonzero(low < high)
-        return found, low[found], high[found] - low[found]
+    def _shared_lengths(self, partners: np.ndarray) -> list[int]:
+        """As in Kasai's algorithm, each is at most one less than the last, so all together take linear time."""
+        symbols, lengths, length = memoryview(self.symbols), [], 0
+        for here, there in enumerate(partners.tolist()):
+            length = max(length - 1, 0) if there >= 0 else 0
+            while there >= 0 and symbols[here + length] == symbols[there + length]:
+                length += 1
+            lengths.append(length)
+        return lengths
 
     def _first_at_least(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """Binary search on the symbol at ``depth``, within ranges whose suffixes agree before it."""
-        low, high = low.copy(), high.copy()
-        while len(searching := np.flatnonzero(low < high)):
+        """Binary search on the symbol at ``depth``, within ranges whose suffixes agree before it.
+
+        Neighbours that ask the same, as sorted patterns do while they share a prefix, are searched for once.
+        """
+        is_new = (np.diff(wanted, prepend=-1) != 0) | (np.diff(low, prepend=-1) != 0) | (np.diff(high, prepend=-1) != 0)
+        wanted, low, high = wanted[is_new], low[is_new], high[is_new]
+        searching = np.arange(len(low))
+        while len(searching := searching[low[searching] < high[searching]]):
             middle = (low[searching] + high[searching]) // 2
             below = self.symbols[self.order[middle] + depth] < wanted[searching]
             low[searching[below]] = middle[below] + 1
             high[searching[~below]] = middle[~below]
-        return low
-
-
-def _by_chain(parts: list[np.ndarray]) -> np.ndarray:
-    """Hits by the distance between their two places, then by place. Chains at one distance never overlap."""
-    hits = np.concatenate([np.empty((0, 2), np.int64), *parts])
-    return hits[np.lexsort((hits[:, 0], hits[:, 1] - hits[:, 0]))]
+        return low[np.cumsum(is_new) - 1]

@@ -1,17 +1,23 @@
 import random
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fiscalign.llm import queries
-from fiscalign.llm.decontamination import drop_contaminated, find_leaks
+from fiscalign.llm.arrays import mix
+from fiscalign.llm.benchmark_windows import BenchmarkWindows, IndexedTexts
+from fiscalign.llm.decontamination import drop_contaminated, drop_remnants, find_leaks, trace_leaks
 from fiscalign.llm.suffix_array import SuffixArray
 from tests.llm.corpus import documents, prose, with_clashing_columns, write_tables
 from tests.support import assert_matches_sql, assert_same_rows
 
 ITEM = "one two three four five six seven eight nine ten eleven twelve"
 SYMBOL = st.integers(1, 3)
+LETTER_LISTS = st.lists(st.text("abc", max_size=14), min_size=1, max_size=4)
 
 
 def items(spark, rows):
@@ -20,25 +26,47 @@ def items(spark, rows):
 
 @settings(deadline=None)
 @given(st.lists(SYMBOL, min_size=3, max_size=40), st.lists(SYMBOL, max_size=12), st.integers(1, 4))
-def test_suffix_array_finds_every_maximal_match(symbols, pattern, shortest):
-    symbols, pattern = [*symbols, 0], [*pattern, -1]
-    index = SuffixArray(np.array(symbols))
+def test_suffix_array_finds_every_occurrence(symbols, pattern, length):
+    symbols, starts = [*symbols, 0], np.arange(len(pattern) - length + 1)
+    index = SuffixArray.of(np.array(symbols))
     assert index.order.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
-    expected = []
-    for here in range(len(pattern)):
-        for there in range(len(symbols)):
-            length = next(n for n in range(99) if pattern[here + n] != symbols[there + n])
-            if length >= shortest and pattern[here - 1] != symbols[there - 1]:
-                expected.append([here, there, length])
-    assert sorted(index.maximal_matches(np.array(pattern), np.full(len(pattern), shortest)).tolist()) == expected
+    pairs = product(starts, range(len(symbols)))
+    expected = [(here, there) for here, there in pairs if pattern[here:][:length] == symbols[there:][:length]]
+    found = zip(*index.search(np.array([*pattern, -1]), starts, np.full(len(starts), length)), strict=True)
+    assert sorted((here, there) for here, slot, count in found for there in index.order[slot:][:count]) == expected
+
+
+def matches_of(texts: list[str], benchmark: list[str], window: int) -> list[list[dict]]:
+    ids = np.arange(len(benchmark))
+    table = pa.table({"item_id": ids, "id_hash": mix(ids.view(np.uint64) + 1).view(np.int64), "text": benchmark})
+    return BenchmarkWindows(table, window).search(IndexedTexts.of(pa.array(texts)))[0].to_pylist()
+
+
+@settings(deadline=None, max_examples=300)
+@given(LETTER_LISTS, LETTER_LISTS, st.integers(1, 4))
+def test_matches_are_the_outermost_of_all_verbatim_runs(texts, benchmark, window):
+    found = matches_of([" ".join(text) for text in texts], [" ".join(item) for item in benchmark], window)
+    for text, matches in zip(texts, found, strict=True):
+        runs = combinations(range(len(text) + 1), 2)
+        runs = [(a, b) for a, b in runs if any(text[a:b] in x and b - a >= min(window, len(x)) for x in benchmark)]
+        outermost = [(a, b) for a, b in runs if sum(low <= a and b <= high for low, high in runs) == 1]
+        assert [(match["start"], match["start"] + match["length"]) for match in matches] == outermost
+        for match, (start, end) in zip(matches, outermost, strict=True):
+            assert benchmark[match["item_id"]].startswith(text[start:end], match["item_start"])
 
 
 def test_a_very_long_item_is_matched_whole_on_both_sides_of_a_change():
-    symbols = np.append(np.random.default_rng(1).integers(1, 50_000, 200_000), 0)
-    pattern = np.append(symbols[7:-1], -1)
-    pattern[120_000] += 1
-    found = SuffixArray(symbols).maximal_matches(pattern, np.full(len(pattern), 10))
-    assert found.tolist() == [[0, 7, 120_000], [120_001, 120_008, 79_992]]
+    words = list(map(str, np.random.default_rng(1).integers(1, 50_000, 200_000)))
+    (found,) = matches_of([" ".join(words)], [" ".join([*words[7:120_007], "other", *words[120_008:]])], 10)
+    assert [list(match.values()) for match in found] == [[7, 120_000, 0, 0], [120_008, 79_992, 0, 120_001]]
+
+
+def test_a_shared_template_costs_its_occurrences_plus_its_items(at_scale):
+    benchmark = items(at_scale, [(n, f"{ITEM} question{n}") for n in range(5000)])
+    docs = documents(at_scale, [(0, f"{ITEM} and " * 1000), *((n, f"text{n} {ITEM}") for n in range(1, 200))])
+    leaks = trace_leaks(docs, benchmark)
+    assert leaks.documents.agg(F.sum(F.size("matches"))).first()[0] == 1000 + 199
+    assert [sorted(row.item_ids) for row in leaks.items.collect()] == [list(range(5000))]
 
 
 def test_overlapping_short_and_repetitive_items_match_the_definition(spark, tmp_path):
@@ -74,6 +102,13 @@ def test_dropping_judges_each_row_by_its_own_text(at_scale):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_cut_text_goes_only_if_some_of_its_leak_is_left(at_scale):
+    originals = documents(at_scale, [(doc_id, f"Own two words.\n{ITEM}\nEnd") for doc_id in (1, 2, 3, None)])
+    clean = [(2, "Own two words.\nEnd"), (3, None), (4, "eleven twelve"), (None, "eleven twelve")]
+    docs = with_clashing_columns(documents(at_scale, [(1, "Own two words.\neleven twelve\nEnd"), *clean]))
+    assert_same_rows(drop_remnants(docs, originals, items(at_scale, [(1, ITEM)])).select("doc_id", "text"), clean)
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, ITEM)]), items(spark, [])).count() == 1
     assert find_leaks(documents(spark, []), items(spark, [(1, ITEM)])).collect() == []

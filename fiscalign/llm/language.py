@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fiscalign.llm.arrays import look_up, mix, offsets_of, segment_sums, text_slices
@@ -120,9 +120,9 @@ def fit_language_model(
     counts = partial_counts.groupBy("lang", "held_back", "ngram").agg(F.sum("n").alias("n"))
     is_trial = F.explode(F.when(F.col("held_back"), F.lit([False])).otherwise(F.lit([False, True])))
     shares = _discounted_shares(counts.withColumn("trial", is_trial), max_ngrams)
-    trial, final = (_character_models(shares.filter(pc.field("trial") == flag)) for flag in (True, False))
-    calibrated = _calibrate(LanguageModel(trial, {}), labelled.where("held_back"), false_rejection_rate)
-    return replace(calibrated, languages=final)
+    trial = LanguageModel(_character_models(shares.where("trial")), {})
+    calibrated = _calibrate(trial, labelled.where("held_back"), false_rejection_rate)
+    return replace(calibrated, languages=_character_models(shares.where("NOT trial")))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -182,7 +182,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.record_batch({**labels, "ngram": ngrams, "n": counts})
 
 
-def _discounted_shares(counts: DataFrame, max_ngrams: int) -> pa.Table:
+def _discounted_shares(counts: DataFrame, max_ngrams: int) -> DataFrame:
     """``(n - discount) / total of the context``. Below the top order, ``n`` counts the distinct units seen before."""
     model = ["trial", "lang", "order"]
     suffixes = [
@@ -203,18 +203,19 @@ def _discounted_shares(counts: DataFrame, max_ngrams: int) -> pa.Table:
     )
     once, twice = (F.count_if(F.col("n") == times) + 1 for times in (1, 2))
     sizes = F.count("*").alias("need"), F.sum("n").alias("mass")
-    tables = weighted.groupBy(*model).agg((once / (once + 2 * twice)).alias("discount"), *sizes).toArrow()
-    trial, final = (tables.filter(pc.field("trial") == flag) for flag in (True, False))
+    tables = materialize(weighted.groupBy(*model).agg((once / (once + 2 * twice)).alias("discount"), *sizes))
+    described = tables.collect()
+    trial, final = ([table for table in described if table.trial == flag] for flag in (True, False))
     quota = F.when(F.col("trial"), _quota(trial, max_ngrams)).otherwise(_quota(final, max_ngrams))
-    kept = most_frequent(weighted, quota, model).toArrow().join(tables.select([*model, "discount"]), model)
-    _report_pruning(final, kept.select(["trial", "order", "n"]).filter(~pc.field("trial")))
-    share = (kept["n"].to_numpy() - kept["discount"].to_numpy()) / kept["total"].to_numpy()
-    return kept.append_column("share", pa.array(share))
+    kept = most_frequent(weighted, quota, model)
+    if sum(table.need for table in final) > max_ngrams:
+        _report_pruning(final, kept.where("NOT trial"))
+    return kept.join(F.broadcast(tables), model).withColumn("share", F.expr("(n - discount) / total"))
 
 
-def _quota(tables: pa.Table, max_ngrams: int) -> int:
+def _quota(tables: list[Row], max_ngrams: int) -> int:
     """The most n-grams for one language and order, when those that need fewer pass the rest of their part on."""
-    needs, left = sorted(tables["need"].to_pylist()), max_ngrams
+    needs, left = sorted(table.need for table in tables), max_ngrams
     for served, need in enumerate(needs):
         if need > (even_part := left // (len(needs) - served)):
             return even_part
@@ -222,16 +223,18 @@ def _quota(tables: pa.Table, max_ngrams: int) -> int:
     return max_ngrams
 
 
-def _report_pruning(tables: pa.Table, kept: pa.Table) -> None:
-    if len(kept) < (need := tables["need"].to_numpy().sum()):
-        top = pc.field("order") == ORDER
-        lost = 1 - kept.filter(top)["n"].to_numpy().sum() / tables.filter(top)["mass"].to_numpy().sum()
-        log.warning("max_ngrams keeps %d of %d n-grams; %.2f%% of the text backs off", len(kept), need, 100 * lost)
+def _report_pruning(tables: list[Row], kept: DataFrame) -> None:
+    n_kept, top_mass = kept.agg(F.count("*"), F.sum(F.when(F.col("order") == ORDER, F.col("n")))).first()
+    lost = 1 - (top_mass or 0) / sum(table.mass for table in tables if table.order == ORDER)
+    need = sum(table.need for table in tables)
+    log.warning("max_ngrams keeps %d of %d n-grams; %.2f%% of the text backs off", n_kept, need, 100 * lost)
 
 
-def _character_models(shares: pa.Table) -> dict[str, CharacterModel]:
-    languages = sorted(shares["lang"].unique().to_pylist())
-    return {language: CharacterModel.of(shares.filter(pc.field("lang") == language)) for language in languages}
+def _character_models(shares: DataFrame) -> dict[str, CharacterModel]:
+    """Fetch one model, of ``max_ngrams`` rows at most, with only the columns that it keeps."""
+    rows = shares.select("lang", "ngram", "context", "share").toArrow()
+    languages = sorted(rows["lang"].unique().to_pylist())
+    return {language: CharacterModel.of(rows.filter(pc.equal(rows["lang"], language))) for language in languages}
 
 
 def _calibrate(model: LanguageModel, held_back: DataFrame, false_rejection_rate: float) -> LanguageModel:

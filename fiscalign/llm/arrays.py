@@ -126,6 +126,8 @@ def cut(sizes: np.ndarray, limit: int) -> list[slice]:
 
 def text_slices(texts: pa.Array, limit: int = 2 * 2**20) -> list[slice]:
     """Slices of about ``limit`` bytes, which bound the working memory of a task. No text is cut."""
+    # A worker outlives its tasks, and Arrow would keep what the hungriest of them once took.
+    pa.default_memory_pool().release_unused()
     return cut(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalign import build_session
-from fiscalign.llm.decontamination import drop_contaminated
+from fiscalign.llm.decontamination import drop_contaminated, drop_remnants
 from fiscalign.llm.language import drop_unidentified, fit_language_model
 from fiscalign.llm.near_duplicates import drop_near_duplicates
 from fiscalign.llm.packing import pack_documents, pieces_of
@@ -23,6 +23,7 @@ from fiscalign.sources.files import SharedPath
 from fiscalign.sources.scratch import scratch_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,12 +31,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     ``lang`` trains the models and is not changed; a row without it is judged by its text like any other.
     """
-    return drop_unidentified(docs.select(COLUMNS), fit_language_model(docs))
+    docs = _stage_input(docs)
+    return drop_unidentified(docs, fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact copies, near copies and repeated rows, keep the smallest id. Rows without an id or words all stay."""
-    return drop_near_duplicates(docs.select(COLUMNS))
+    return drop_near_duplicates(_stage_input(docs))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,19 +45,30 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A document goes only if cutting leaves nothing of it. Null and empty texts pass as they are.
     """
-    cleaned, is_changed = remove_repeated_units(docs.select(COLUMNS), **PASSAGE_RULES), F.size("removed") > 0
+    cleaned, is_changed = remove_repeated_units(_stage_input(docs), **PASSAGE_RULES), F.size("removed") > 0
     recounted = cleaned.withColumn("n_chars", F.when(is_changed, F.length("text")).otherwise(F.col("n_chars")))
     return recounted.where(~is_changed | F.col("text").rlike(r"\S")).select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that share ten consecutive words, or a whole shorter item, with ``benchmark``. Null texts stay."""
-    return drop_contaminated(docs.select(COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    """Drop the rows that share ten consecutive words, or a whole shorter item, with ``benchmark``. Null texts stay.
+
+    Rows that shared them before their repeats were cut go too, unless the cuts took all of those words.
+    """
+    benchmark, uncut = read_table(spark, sf_dir, "benchmark"), read_table(spark, sf_dir, "documents")
+    return drop_remnants(drop_contaminated(_stage_input(docs), benchmark), uncut, benchmark)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, in pieces that fill sequences of 4096. A null text is packed as an empty one."""
-    return pieces_of(pack_documents(docs, PACKING_TOKENIZER, END_OF_DOCUMENT))
+    return pieces_of(pack_documents(_stage_input(docs), PACKING_TOKENIZER, END_OF_DOCUMENT))
+
+
+def _stage_input(docs: DataFrame) -> DataFrame:
+    """The columns that go on. Unless the session has a batch size, it gets one that spares the executors' memory."""
+    if docs.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return docs.select(COLUMNS)
 
 
 STAGES = [

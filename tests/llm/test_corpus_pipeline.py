@@ -7,6 +7,7 @@ from tests.support import assert_same_rows
 
 MORE_FIELDS = "lang string, source string, n_chars long"
 PASSAGE, ITEM = prose("passage", 70), prose("item", 20)
+QUESTION, ANSWER = "Kalomina suteri hokalo mina suterina hoka lomiri nasute?", prose("answer", 7)
 CLEAN = [(100 * kind + n, prose(n, 80, lang), lang) for kind, lang in enumerate(SYLLABLES) for n in range(70)]
 PLANTED = {
     500: "12345 67890",
@@ -16,6 +17,8 @@ PLANTED = {
     504: f"{prose(504)}\n{PASSAGE}\nKalo.",
     505: PASSAGE,
     506: f"{prose(506)} {ITEM}",
+    507: f"{prose(507)}\n{QUESTION}",
+    508: f"{prose(508)}\n{QUESTION}\n{ANSWER}",
 }
 
 
@@ -27,18 +30,18 @@ def table(spark, rows):
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     docs = table(spark, CLEAN + [(doc_id, text, "xa") for doc_id, text in PLANTED.items()])
-    benchmark = documents(spark, [(1, ITEM)]).withColumnRenamed("doc_id", "item_id")
+    benchmark = documents(spark, [(1, ITEM), (2, f"{QUESTION}\n{ANSWER}")]).withColumnRenamed("doc_id", "item_id")
     return write_tables(tmp_path_factory.mktemp("corpus"), documents=docs, benchmark=benchmark)
 
 
 def test_each_stage_removes_its_own_cases_and_a_restart_repeats_nothing(spark, folder, tmp_path, monkeypatch):
     packed = run(spark, folder, str(tmp_path))
     left = {doc_id for doc_id, *_ in CLEAN} | PLANTED.keys()
-    for (name, _), gone in zip(STAGES, [{500}, {501, 502}, {505}, {506}], strict=False):
+    for (name, _), gone in zip(STAGES, [{500}, {501, 502}, {505}, {506, 508}], strict=False):
         stored, left = spark.read.parquet(str(tmp_path / f"{name}.parquet")), left - gone
         assert stored.columns == COLUMNS
         assert sorted(row.doc_id for row in stored.collect()) == sorted(left)
-    texts = [PLANTED[503], f"{prose(504)}\nKalo."]
+    texts = [PLANTED[503], f"{prose(504)}\nKalo.", PLANTED[507]]
     assert_same_rows(stored.where("doc_id >= 500").select("text", "n_chars"), [(text, len(text)) for text in texts])
     assert {piece.doc_id for piece in packed.collect()} == left
 

@@ -15,7 +15,6 @@ from fiscalign.plans.products import DELIVERED_REPORTS, deliver_reports, product
 from fiscalign.plans.reports import adjusted_panel_sales
 from fiscalign.sources.files import SharedPath
 from tests.inputs import DECEMBER, day, frame, one_company, write_tables
-from tests.support import assert_same_rows
 
 REPORT = "order_id long, parent_merchant string, merchant string, current_label string, sum decimal(30,10), rate double"
 NAMES = [None, "", " ", " a ", "a|b", '"', '""', 'say "hi"', "a\nb", "a\rb", "a\r\nb", "\n", "a\\", "#1", "null", "商😀"]

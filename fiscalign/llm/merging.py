@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from fiscalign.llm.arrays import look_up, offsets_of, ranges
+from fiscalign.llm.arrays import GOLDEN, offsets_of, ranges
 
 # A pair of symbols is one integer, and so is a merge: its rank above the symbol that it makes.
 HALF = 32
@@ -22,15 +22,34 @@ LOW_HALF = 2**HALF - 1
 NO_MERGE = np.iinfo(np.int64).max & ~LOW_HALF
 # A sequence takes a round per merge, so its work grows with the square of its length. Longer ones use a heap.
 MAX_ROUNDS = 128
+SLOTS_PER_PAIR = 4
 
 
 class MergeTable:
-    """A tokenizer's merges, given as (left symbol, right symbol, rank, resulting symbol)."""
+    """A tokenizer's merges, given as (left symbol, right symbol, rank, resulting symbol).
+
+    They are sorted by a one-to-one hash of the pair, whose leading bits lead to within a step or two of its place.
+    """
 
     def __init__(self, merges: Iterable[tuple[int, int, int, int]]):
         left, right, rank, result = np.array(list(merges), np.int64).reshape(-1, 4).T
-        self._pairs, first = np.unique(left << HALF | right, return_index=True)
-        self._merges = (rank << HALF | result)[first]
+        pairs = left << HALF | right
+        hashes, first = np.unique(pairs.view(np.uint64) * GOLDEN, return_index=True)
+        self._pairs, self._merges = pairs[first], np.append((rank << HALF | result)[first], NO_MERGE)
+        self._hashes = np.append(hashes, ~np.uint64(0))
+        bits = (SLOTS_PER_PAIR * len(self._hashes)).bit_length()
+        self._shift = np.uint64(64 - bits)
+        self._firsts = np.searchsorted(hashes, np.arange(2**bits, dtype=np.uint64) << self._shift).astype(np.int32)
+
+    def merges_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge of each two symbols, or ``NO_MERGE``."""
+        wanted = (left << HALF | right).view(np.uint64) * GOLDEN
+        places = self._firsts.take((wanted >> self._shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self._hashes.take(places) < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._hashes.take(places[behind]) < wanted[behind]]
+        return np.where(self._hashes.take(places) == wanted, self._merges.take(places), NO_MERGE)
 
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols that survive in each sequence, and the sequences' new offsets."""
@@ -48,7 +67,7 @@ class MergeTable:
         """Merge in place. ``places`` are the symbols still in play, and ``merges`` those of each with the next."""
 
         def merge_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return look_up(self._pairs, self._merges, symbols[left] << HALF | symbols[right], NO_MERGE)
+            return self.merges_of(symbols.take(left), symbols.take(right))
 
         places = ranges(starts, lengths)
         merges = merge_of(places, np.roll(places, -1))
@@ -93,4 +112,4 @@ class MergeTable:
 
     @cached_property
     def _by_pair(self) -> dict[int, int]:
-        return dict(zip(self._pairs.tolist(), self._merges.tolist(), strict=True))
+        return dict(zip(self._pairs.tolist(), self._merges[:-1].tolist(), strict=True))

@@ -15,6 +15,7 @@ B = 0.75
 # The postings of a term that this share of a shard's documents hold are kept as a full row, which is faster to add.
 COMMON_SHARE = 0.05
 SCORES_AT_ONCE = 2**20
+GROUPS_PER_RESULT = 8
 
 
 @dataclass(frozen=True)
@@ -108,9 +109,16 @@ class InvertedIndex:
         step = max(SCORES_AT_ONCE // max(self._full_rows.shape), 1)
         for start in range(0, len(queries), step):
             scores = self.scores(queries[start : start + step])
-            last = np.partition(scores, -min(k, n_docs), axis=1)[:, -min(k, n_docs), None]
-            query, doc = np.divmod(np.flatnonzero(scores >= np.maximum(last, np.finfo(np.float32).tiny)), n_docs)
+            floor = np.maximum(_reached_by(scores, min(k, n_docs)), np.finfo(np.float32).tiny)
+            query, doc = np.divmod(np.flatnonzero(scores >= floor[:, None]), n_docs)
             order = np.lexsort([-scores[query, doc], query])
             kept = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
             found.append((query[kept] + start, doc[kept], scores[query[kept], doc[kept]]))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _reached_by(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row, a score that ``k`` of its entries reach and few more: the k-th of the maxima of disjoint groups."""
+    n_groups = min(GROUPS_PER_RESULT * k, scores.shape[1])
+    grouped = scores[:, scores.shape[1] % n_groups :].reshape(len(scores), -1, n_groups)
+    return np.partition(grouped.max(axis=1), -k, axis=1)[:, -k]

@@ -1,8 +1,9 @@
 """Each seed document's best BM25 neighbours in the whole corpus, from an index that is spread over many shards.
 
 Every document is indexed. It falls into a cell by its topic and its length, and a cell is cut into shards of bounded
-size. A seed is sent to all shards of its own cell and of the cells whose documents suit it best on average. How many
-cells that takes is measured on each corpus: some seeds are first scored against every document.
+size. A seed is sent to all shards of its own cell and of the cells whose best documents promise it the most, as
+judged by the mean and the spread of their weights for its terms. How many cells that takes is measured on each corpus:
+some seeds are first scored against every document.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fiscalign.llm.arrays import bytes_of, offsets_of, owners, ranges, text_slices
+from fiscalign.llm.arrays import as_binaries, bytes_of, offsets_of, owners, ranges, text_slices
 from fiscalign.llm.bm25 import Bags, InvertedIndex, Weighting
 
 log = logging.getLogger(__name__)
@@ -29,13 +30,16 @@ SAMPLE_DOCS = 2000
 PROFILE_TERMS = 4096
 TOPICS = 8
 TOPIC_ROUNDS = 6
-# Two classes for each doubling of a document's length.
-LENGTH_CLASSES = 64
+CLASSES_PER_DOUBLING = 4
+LENGTH_CLASSES = 32 * CLASSES_PER_DOUBLING
+# The highest of many thousand scores lies about this many standard deviations above their mean.
+OPTIMISM = 4
 # The recall of this many seeds must exceed the target by that many standard errors.
 TRIAL_SEEDS = 500
 MARGIN = 3
 ROWS_AT_ONCE = 1024
 TERM_BYTES_AT_ONCE = 2**20
+SUMS = "cell long, sums binary"
 
 
 def corpus_weighting(docs: DataFrame, id_type: np.dtype, n_terms: int) -> Weighting:
@@ -79,14 +83,15 @@ def bm25_neighbours(docs: DataFrame, weighting: Weighting, k: int, recall: float
 
 @dataclass(frozen=True)
 class _Cells:
-    """How documents fall into cells and, once measured, the size and the mean weights of the ``filled`` ones."""
+    """How documents fall into cells and, once measured, the size of the ``filled`` ones and how their weights vary."""
 
     weighting: Weighting
     column_of: np.ndarray
     topics: np.ndarray | None = None
     filled: np.ndarray | None = None
     postings: np.ndarray | None = None
-    profiles: np.ndarray | None = None
+    means: np.ndarray | None = None
+    variances: np.ndarray | None = None
     seed_postings: int = 0
     n_visited: int = 0
 
@@ -104,40 +109,63 @@ class _Cells:
         return replace(cells, topics=topics)
 
     def measured(self, docs: DataFrame) -> _Cells:
-        sums = docs.where("NOT is_seed").mapInArrow(self._sums, "cell long, column long, value double")
-        totals = sums.groupBy("cell", "column").sum("value").toArrow()
-        cell, column, value = (column.to_numpy() for column in totals.columns)
-        filled, rows = np.unique(cell, return_inverse=True)
-        table = np.zeros((len(filled), 2 + self.topics.shape[1]), np.float32)
-        table[rows, column] = value
+        by_task = docs.where("NOT is_seed").mapInArrow(self._sums, SUMS)
+        # One row per cell, whatever the size of the corpus.
+        totals = _as_batch(by_task.repartition("cell").mapInArrow(self._totals, SUMS).toArrow().sort_by("cell"))
+        table = self._table(totals)
+        means, squares = (half[:, :-1] for half in np.hsplit((table[:, 2:] / table[:, :1]).astype(np.float32), 2))
         seed_bytes = docs.where("is_seed").agg(F.sum(F.octet_length("terms"))).first()[0]
-        sizes = {"postings": table[:, 1], "seed_postings": seed_bytes // self.weighting.id_type.itemsize}
-        return replace(self, filled=filled, profiles=table[:, 2:] / table[:, :1], **sizes)
+        sizes = {"postings": table[:, 1].copy(), "seed_postings": seed_bytes // self.weighting.id_type.itemsize}
+        variances = np.maximum(squares - means**2, 0)
+        return replace(self, filled=totals["cell"].to_numpy(), means=means.copy(), variances=variances, **sizes)
 
     def vectors(self, bags: Bags, values: np.ndarray | int) -> np.ndarray:
         vectors = np.zeros((len(bags), self.column_of.max() + 1), np.float32)
         vectors[owners(bags.offsets), self.column_of.take(bags.terms)] = values
         return vectors[:, :-1]
 
-    def place(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
-        """Each document's cell, and its weights as a vector."""
-        vectors = self.vectors(bags, self.weighting.weights(bags))
-        return (vectors @ self.topics.T).argmax(1) * LENGTH_CLASSES + (2 * np.log2(bags.lengths)).astype(int), vectors
+    def place(self, bags: Bags) -> np.ndarray:
+        """Each document's cell."""
+        topic = (self.vectors(bags, self.weighting.weights(bags)) @ self.topics.T).argmax(1)
+        return topic * LENGTH_CLASSES + (CLASSES_PER_DOUBLING * np.log2(bags.lengths)).astype(int)
 
     def preferences(self, seeds: Bags) -> np.ndarray:
         """For each seed, the places in ``filled`` from the most promising on."""
-        is_own = self.place(seeds)[0][:, None] == self.filled
-        return np.argsort(-np.where(is_own, np.inf, self.vectors(seeds, 1) @ self.profiles.T), axis=1, kind="stable")
+        is_own, asked = self.place(seeds)[:, None] == self.filled, self.vectors(seeds, 1)
+        promise = asked @ self.means.T + OPTIMISM * np.sqrt(asked @ self.variances.T)
+        return np.argsort(-np.where(is_own, np.inf, promise), axis=1, kind="stable")
+
+    @property
+    def _width(self) -> int:
+        """A cell's sums: its documents, their postings, each column of their weights, and each of their squares."""
+        return 2 + 2 * (int(self.column_of.max()) + 1)
 
     def _sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per cell: its documents, their postings, and then each column of their vectors."""
-        sums = np.zeros((TOPICS * LENGTH_CLASSES, 2 + self.topics.shape[1]))
+        sums = np.zeros((TOPICS * LENGTH_CLASSES, self._width))
         for bags in map(self.weighting.bags, _parts(batches)):
-            cells, vectors = self.place(bags)
-            members = (np.unique(cells)[:, None] == cells).astype(np.float32)
-            figures = members.sum(axis=1), members @ np.diff(bags.offsets), members @ vectors
-            sums[np.unique(cells)] += np.column_stack(figures)
-        yield pa.record_batch([*sums.nonzero(), sums[sums != 0]], ["cell", "column", "value"])
+            cells, n_postings = self.place(bags), np.diff(bags.offsets)
+            np.add.at(sums[:, :2], cells, np.column_stack([np.ones(len(bags)), n_postings]))
+            weights = self.weighting.weights(bags).astype(np.float64)
+            slots = np.repeat(cells * self._width + 2, n_postings) + self.column_of.take(bags.terms)
+            np.add.at(sums.reshape(-1), slots, weights)
+            np.add.at(sums.reshape(-1), slots + (self._width - 2) // 2, weights**2)
+        yield _filled_rows(sums)
+
+    def _totals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((TOPICS * LENGTH_CLASSES, self._width))
+        for rows in batches:
+            for cell, of_task in zip(rows["cell"].to_pylist(), self._table(rows), strict=True):
+                sums[cell] += of_task
+        yield _filled_rows(sums)
+
+    def _table(self, rows: pa.RecordBatch) -> np.ndarray:
+        return bytes_of(rows["sums"])[0].view(np.float64).reshape(-1, self._width)
+
+
+def _filled_rows(sums: np.ndarray) -> pa.RecordBatch:
+    filled = np.flatnonzero(sums[:, 0])
+    offsets = np.arange(len(filled) + 1) * sums.shape[1]
+    return pa.record_batch({"cell": filled, "sums": as_binaries(sums[filled].ravel(), offsets)})
 
 
 def _cells_needed(docs: DataFrame, cells: _Cells, trial: pa.RecordBatch, k: int, recall: float) -> int:
@@ -148,7 +176,7 @@ def _cells_needed(docs: DataFrame, cells: _Cells, trial: pa.RecordBatch, k: int,
         for rows in (part.sort_by("key") for part in _parts(batches)):
             bags = cells.weighting.bags(rows)
             seed, doc, score = InvertedIndex(bags, cells.weighting).best(seeds, k)
-            found = [seed, rows["key"].take(doc), score, cells.place(bags)[0][doc]]
+            found = [seed, rows["key"].take(doc), score, cells.place(bags)[doc]]
             yield pa.record_batch(found, ["seed", "key", "score", "cell"])
 
     true = _best(docs.where("NOT is_seed").mapInArrow(score_all, "seed long, key long, score float, cell long"), k)
@@ -169,7 +197,7 @@ def _route(
     first_tiles = offsets_of(n_shards * n_groups)
     for rows in _parts(batches):
         indexed, seeds = rows.filter(pc.invert(rows["is_seed"])), rows.filter(rows["is_seed"])
-        cell = np.searchsorted(cells.filled, cells.place(cells.weighting.bags(indexed))[0]).clip(max=len(n_shards) - 1)
+        cell = np.searchsorted(cells.filled, cells.place(cells.weighting.bags(indexed))).clip(max=len(n_shards) - 1)
         starts = first_tiles[cell] + indexed["key"].to_numpy() % n_shards[cell] * n_groups[cell]
         copies = indexed.drop_columns("is_seed").take(owners(offsets_of(n_groups[cell])))
         yield copies.add_column(0, "tile", pa.array(ranges(starts, n_groups[cell])))

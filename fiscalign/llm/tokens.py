@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-import os
 import string
+from collections.abc import Iterable
 from functools import partial
-from itertools import chain
-from operator import attrgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from fiscalign.llm.arrays import Words, as_lists, offsets_of, text_slices
+from fiscalign.llm.arrays import as_binaries, as_lists, bytes_of, cut, flattened, offsets_of, ranges, text_slices
+from fiscalign.llm.vocabularies import ByteVocabulary, tokenizer_file
+from fiscalign.llm.word_cache import WordCache, word_keys
 
 # Latin-1 letters, and the ASCII marks that begin neither a contraction nor a special token.
 LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 MARKS = '!"#$%&()*+,./:;=?@'
 PLAIN_WORD = f"^(?P<stem>[{LETTERS}]+)(?P<marks>[{MARKS}]*)$"
-PROBE = f" It's 12 o'clock,\tisn't it?\n\nYes:  THE {LETTERS}{MARKS} " + " ".join(f"Été{mark}" for mark in MARKS)
+PROBE = f" It's 12 o'clock,\tisn't it?\n\nYes:  THE {LETTERS}{MARKS} " + " ".join(f"Été{x} a{x}b" for x in MARKS)
 BYTES_AT_ONCE = 2**13
-MAX_REMEMBERED_STEMS = 1_000_000
-
-
-def tokenizer_file(path: str) -> Path:
-    """``path`` itself or, if it is a bare name, that file in the folder ``TOKENIZER_DIR``."""
-    return Path("" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", ""), path)
+SYMBOLS_AT_ONCE = 2**16
 
 
 def read_tokenizer(path: str) -> str:
@@ -38,8 +33,8 @@ def read_tokenizer(path: str) -> str:
 class Encoder:
     """Encodes texts exactly as the tokenizer does, without special tokens around them.
 
-    If the tokenizer gives a probe text the same ids word by word as whole, which those that mark word ends and ignore
-    case do, texts are put together from the ids of their distinct words. Any other tokenizer encodes whole texts.
+    If a byte-level BPE gives a probe text the same ids word by word as whole, as those do that mark word ends and
+    ignore case, texts are put together from the ids of their distinct words. Any other tokenizer encodes whole texts.
     """
 
     def __init__(self, definition: str):
@@ -48,52 +43,76 @@ class Encoder:
         self.tokenizer.no_padding()
         self.n_ids = self.tokenizer.get_vocab_size()
         self._id_type = pa.uint16() if self.n_ids <= 2**16 else pa.uint32()
-        self._stems, self._stem_ids = pa.array([], pa.string()), pa.array([], pa.list_(self._id_type))
-        self._spelling = {ord(letter): self._spell(letter) for letter in LETTERS}
-        self._by_word = self._encode_by_word(pa.array([PROBE])) == self._encode_whole(pa.array([PROBE]))
+        self._cache = WordCache(self._id_type)
+        self._vocabulary = ByteVocabulary(self.tokenizer) if _marks_word_ends(self.tokenizer) else None
+        probe = pa.array([PROBE, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
+        self._by_word = self._vocabulary is not None and self._encode_by_word(probe) == self._encode_whole(probe)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text. A null text has none."""
-        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts.fill_null(""))
+        return (self._encode_by_word if self._by_word else self._encode_whole)(texts.fill_null(""))
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         encode = partial(self.tokenizer.encode, add_special_tokens=False)
         parts = ([encode(text).ids for text in texts[part].to_pylist()] for part in text_slices(texts, BYTES_AT_ONCE))
-        return pa.concat_arrays([pa.array(part, pa.list_(self._id_type)) for part in parts])
+        return self._chained(pa.array(part, pa.list_(self._id_type)) for part in parts)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts)
-        plain = pc.extract_regex(words.vocabulary, PLAIN_WORD)
-        stems = pc.ascii_lower(pc.struct_field(plain, "stem")).fill_null("").dictionary_encode()
-        rests = pc.coalesce(pc.struct_field(plain, "marks"), words.vocabulary).dictionary_encode()
-        halves = [self._encode_stems(stems.dictionary), self._encode_whole(rests.dictionary)]
-        pairs = np.column_stack([stems.indices.to_numpy(), rests.indices.to_numpy() + len(stems.dictionary)])
-        by_word = _joined(pa.concat_arrays(halves), pairs.ravel(), np.arange(0, pairs.size + 1, 2))
-        return _joined(by_word, words.codes, words.offsets)
-
-    def _encode_stems(self, stems: pa.Array) -> pa.Array:
-        """Runs of letters need no splitting, so the new ones go straight to the model."""
-        slots = pc.index_in(stems, self._stems).fill_null(-1).to_numpy().copy()
-        new, encoded = stems.filter(slots < 0), [self._stem_ids]
-        slots[slots < 0] = len(self._stems) + np.arange(len(new))
-        for part in text_slices(new, BYTES_AT_ONCE):
-            spelt = [stem if stem.isascii() else stem.translate(self._spelling) for stem in new[part].to_numpy(False)]
-            tokens = list(map(self.tokenizer.model.tokenize, spelt))
-            ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), self._id_type.to_pandas_dtype())
-            encoded.append(as_lists(ids, offsets_of(list(map(len, tokens)))))
-        stem_ids = pa.concat_arrays(encoded)
-        if len(stem_ids) <= MAX_REMEMBERED_STEMS:
-            self._stems, self._stem_ids = pa.concat_arrays([self._stems, new.cast(pa.string())]), stem_ids
-        return stem_ids.take(slots)
-
-    def _spell(self, letter: str) -> str:
-        """The letter as the tokenizer's model sees it."""
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        letter = normalizer.normalize_str(letter) if normalizer else letter
-        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+        raw, offsets = bytes_of(texts)
+        lower, _ = bytes_of(pc.ascii_lower(texts))
+        starts, lengths = _words(lower, offsets)
+        keys = word_keys(lower, starts, lengths)
+        known, numbers = self._cache.ids, self._cache.find(keys)
+        missed = np.flatnonzero(numbers == 0)
+        spelt = as_binaries(raw[ranges(starts[missed], lengths[missed])], offsets_of(lengths[missed]))
+        new = spelt.cast(pa.string()).dictionary_encode()
+        codes, new_keys = new.indices.to_numpy(), np.empty((len(new.dictionary), 2), np.uint64)
+        numbers[missed], new_keys[codes] = len(known) + codes, keys[missed]
+        ids, in_any_case = self._encode_words(new.dictionary)
+        self._cache.add(new_keys[in_any_case], ids.filter(in_any_case))
+        return _joined(self._chained([known, ids]), numbers, np.searchsorted(starts, offsets))
+
+    def _encode_words(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Each word's ids, and whether they hold in any case. Runs of letters are merged together, as arrays."""
+        plain = pc.extract_regex(words, PLAIN_WORD)
+        has_stem = plain.is_valid().to_numpy(zero_copy_only=False)
+        stems = pc.utf8_lower(pc.struct_field(plain, "stem").drop_null())
+        rests = pc.coalesce(pc.struct_field(plain, "marks"), words).dictionary_encode()
+        parts = cut(pc.binary_length(stems).to_numpy(), SYMBOLS_AT_ONCE)
+        merged = (self._vocabulary.encode_pre_tokens(stems[part]) for part in parts)
+        halves = self._chained([pa.array([[]]), *merged, self._encode_whole(rests.dictionary)])
+        pairs = np.column_stack([np.cumsum(has_stem) * has_stem, 1 + len(stems) + rests.indices.to_numpy()])
+        has_case = pc.match_substring_regex(rests.dictionary, "[A-Za-z]").take(rests.indices)
+        return _joined(halves, pairs.ravel(), np.arange(0, pairs.size + 1, 2)), ~has_case.to_numpy(zero_copy_only=False)
+
+    def _chained(self, parts: Iterable[pa.Array]) -> pa.Array:
+        kind = pa.list_(self._id_type)
+        return pa.chunked_array([part.cast(kind) for part in parts], kind).combine_chunks()
+
+
+def _words(lower: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of words, which end at ASCII white space and between an ASCII letter and a mark."""
+    is_inside = (lower != ord(" ")) & ((lower < ord("\t")) | (lower > ord("\r")))
+    is_edge = np.ones(len(lower) + 1, bool)
+    is_edge[1:-1] = is_inside[1:] != is_inside[:-1]
+    is_edge[offsets] = True
+    signs = np.flatnonzero(is_inside & (lower <= ord(max(MARKS))))
+    follows_letter = (lower[signs - 1] >= ord("a")) & (lower[signs - 1] <= ord("z"))
+    is_edge[signs[follows_letter & np.isin(lower[signs], list(MARKS.encode()))]] = True
+    starts = np.flatnonzero(is_edge[:-1] & is_inside)
+    return starts, np.flatnonzero(is_edge[1:] & is_inside) + 1 - starts
+
+
+def _marks_word_ends(tokenizer: Tokenizer) -> bool:
+    """Whether it is a BPE that cuts texts into words and knows every byte both within a word and at its end."""
+    mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not mark or tokenizer.pre_tokenizer is None:
+        return False
+    return all(tokenizer.token_to_id(byte + end) is not None for byte in ByteLevel.alphabet() for end in ("", mark))
 
 
 def _joined(lists: pa.Array, picks: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One list for each segment of ``picks``: the picked lists end to end."""
-    picked = lists.take(picks)
-    return as_lists(picked.values, picked.offsets.to_numpy()[offsets])
+    ids, edges = flattened(lists)
+    raw, ends = bytes_of(as_binaries(ids, edges).take(picks))
+    return as_lists(raw.view(ids.dtype), ends[offsets] // ids.itemsize)

@@ -7,11 +7,13 @@ works in a way that is not covered here is refused.
 from __future__ import annotations
 
 import json
+import os
 import re
 import sys
 from abc import ABC, abstractmethod
 from functools import lru_cache
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,6 @@ from tokenizers import Tokenizer
 
 from fiscalign.llm.arrays import Words, as_binaries, as_lists, bytes_of, code_points, offsets_of, starts_character
 from fiscalign.llm.merging import MergeTable
-from fiscalign.llm.tokens import tokenizer_file
 
 SPACE_MARK = "▁"
 PROBE = "  It's 2019,\tisn't it?  \r\n\nYes:    THE unbelievable café ﬁ語😀 ▁x \U0010ffff "
@@ -50,6 +51,10 @@ class Vocabulary(ABC):
         pre_tokens, _, offsets = self._merged(texts)
         return np.diff(offsets_of(np.diff(offsets)[pre_tokens.codes])[pre_tokens.offsets])
 
+    def encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.Array:
+        """The ids of stretches that are already normalized and cut, none of them empty."""
+        return as_lists(*self.table.merge(*self._symbols(*bytes_of(pre_tokens))))
+
     def _merged(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         pre_tokens = self._pre_tokens(texts.fill_null("").cast(pa.string()))
         return pre_tokens, *self.table.merge(*self._symbols(*bytes_of(pre_tokens.vocabulary)))
@@ -179,6 +184,11 @@ class ByteVocabulary(Vocabulary):
         return symbols, offsets
 
 
+def tokenizer_file(path: str) -> Path:
+    """``path`` itself or, if it is a bare name, that file in the folder ``TOKENIZER_DIR``."""
+    return Path("" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", ""), path)
+
+
 @lru_cache(maxsize=4)
 def load_vocabulary(path: str) -> Vocabulary:
     """The vocabulary in a ``tokenizer_file``: a SentencePiece ``.model`` or the JSON of ``tokenizers``."""

@@ -15,7 +15,7 @@ from fiscalign.llm.alignment import align_tokens, group_links, link_counts, summ
 from fiscalign.llm.arrays import offsets_of
 from fiscalign.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER, tokenizer_agreement
 from fiscalign.llm.sparse import SparseMatrix
-from fiscalign.llm.tokens import tokenizer_file
+from fiscalign.llm.vocabularies import tokenizer_file
 from tests.llm.corpus import documents, prose, sample_table, with_clashing_columns
 from tests.support import assert_same_rows, sample_folder
 

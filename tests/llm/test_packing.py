@@ -10,10 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fiscalign.llm.arrays import bytes_of, offsets_of
+from fiscalign.llm.bm25 import Bags, InvertedIndex, Weighting
 from fiscalign.llm.packing import pack_documents, pieces_of, settle_claims, tokenize_documents
 from fiscalign.llm.queries import PACKING_TOKENIZER, packed_pieces
 from fiscalign.llm.retrieval import bm25_neighbours
 from fiscalign.llm.tokens import Encoder, read_tokenizer
+from fiscalign.llm.word_cache import WordCache, word_keys
 from tests.llm.corpus import documents, prose, sample_table, with_clashing_columns
 from tests.support import assert_same_rows, sample_folder
 
@@ -36,6 +39,36 @@ def test_encoder_gives_the_tokenizers_own_ids(encoders, texts):
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [ids_of(encoder, text) for text in texts]
 
 
+def test_remembered_words_are_not_mistaken_for_similar_ones(encoders):
+    stems = ["abcdefghijklmnopqr"[:length] for length in (7, 8, 9, 14, 15, 16, 17)]
+    words = [stem + end for stem in stems for end in ("", "x", "y", "\x00", ".", "é", "É", ".x")]
+    texts = [*words, "<|endoftext|>", "<|ENDOFTEXT|>", "\x00" * 15, "\x00" * 16, *map(str.upper, words)]
+    for text in texts * 2:
+        assert encoders[0].encode(pa.array([text])).to_pylist() == [ids_of(encoders[0], text)]
+
+
+@given(st.lists(st.sets(st.text("ab\x00é", min_size=1, max_size=20), min_size=1).map(list), max_size=4))
+def test_a_full_word_cache_stays_bounded_and_gives_only_right_ids(batches):
+    cache = WordCache(pa.uint16(), capacity=4)
+    for words in batches:
+        raw, offsets = bytes_of(pa.array(words))
+        keys, ids = word_keys(raw, offsets[:-1], np.diff(offsets)), [list(word.encode()) for word in words]
+        cache.add(keys, pa.array(ids, cache.ids.type))
+        found = cache.ids.take(cache.find(keys)).to_pylist()
+        assert all(got in ([], wanted) for got, wanted in zip(found, ids, strict=True)) and len(cache.ids) <= 5
+
+
+@pytest.mark.parametrize("n_docs", [1, 3, 24, 25, 500])
+def test_a_shards_best_are_those_of_a_full_sort_with_ties_to_the_first(n_docs):
+    draw = np.random.default_rng(n_docs)
+    offsets = offsets_of(draw.integers(1, 4, n_docs))
+    bags = Bags.of_ids(draw.integers(0, 30, offsets[-1]).astype("<u2"), offsets)
+    index = InvertedIndex(bags, Weighting(np.dtype("<u2"), np.ones(30, np.float32), 2))
+    ranked = ((query, row, np.argsort(-row, kind="stable")) for query, row in enumerate(index.scores(bags)))
+    expected = [(query, doc, row[doc]) for query, row, order in ranked for doc in order[:3] if row[doc] > 0]
+    assert list(zip(*index.best(bags, 3), strict=True)) == expected
+
+
 def test_pieces_tile_both_the_documents_and_the_sequences(spark, encoders):
     texts = sample_table(spark, "documents").select("doc_id", "text").collect()
     ids = {doc_id: np.array([*ids_of(encoders[0], text), 2], "<u4") for doc_id, text in texts}

@@ -13,8 +13,7 @@ from fiscalign.llm import merging
 from fiscalign.llm.arrays import offsets_of
 from fiscalign.llm.queries import BYTE_TOKENIZER, PACKING_TOKENIZER, PIECE_TOKENIZER, document_token_counts
 from fiscalign.llm.token_counts import count_tokens
-from fiscalign.llm.tokens import tokenizer_file
-from fiscalign.llm.vocabularies import load_vocabulary
+from fiscalign.llm.vocabularies import load_vocabulary, tokenizer_file
 from tests.llm.corpus import documents, prose, sample_table, with_clashing_columns
 from tests.support import assert_same_rows, sample_folder
 

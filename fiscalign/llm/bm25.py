@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from fiscalign.llm.arrays import as_binaries, bytes_of, offsets_of, owners, ranges, run_offsets
+from fiscalign.llm.arrays import as_binaries, bytes_of, offsets_of, owners, ranges
 
 # The usual BM25 constants: saturation of repeats, and the weight of a document's length.
 K1 = 1.2
 B = 0.75
 # The postings of a term that this share of a shard's documents hold are kept as a full row, which is faster to add.
-COMMON_SHARE = 0.05
+COMMON_SHARE = 0.025
 SCORES_AT_ONCE = 2**20
 GROUPS_PER_RESULT = 8
+ROWS_AT_ONCE = 64
+ONES = np.ones(ROWS_AT_ONCE, np.float32)
 
 
 @dataclass(frozen=True)
@@ -28,11 +31,19 @@ class Bags:
 
     @classmethod
     def of_ids(cls, ids: np.ndarray, offsets: np.ndarray) -> Bags:
-        bits = 8 * ids.itemsize
-        pairs = owners(offsets).astype(np.uint32 if len(offsets) << bits <= 2**32 else np.int64) << bits | ids
-        pairs.sort()
-        runs = run_offsets(pairs)
-        return cls(pairs[runs[:-1]].astype(ids.dtype), np.diff(runs).astype("<u4"), np.searchsorted(runs, offsets))
+        ordered, is_edge = ids.copy(), np.ones(len(ids) + 1, bool)
+        for start, end in pairwise(offsets.tolist()):
+            # For 16-bit ids, a stable sort is a radix sort.
+            ordered[start:end].sort(kind="stable")
+        is_edge[1:-1] = ordered[1:] != ordered[:-1]
+        is_edge[offsets] = True
+        runs = np.flatnonzero(is_edge)
+        return cls(ordered[runs[:-1]], np.diff(runs).astype("<u4"), np.searchsorted(runs, offsets))
+
+    def take(self, docs: np.ndarray) -> Bags:
+        counts = np.diff(self.offsets)[docs]
+        postings = ranges(self.offsets[docs], counts)
+        return Bags(self.terms.take(postings), self.repeats.take(postings), offsets_of(counts))
 
     def columns(self) -> dict[str, pa.Array]:
         return {"terms": as_binaries(self.terms, self.offsets), "repeats": as_binaries(self.repeats, self.offsets)}
@@ -77,32 +88,40 @@ class InvertedIndex:
         docs, weights = owners(bags.offsets), weighting.weights(bags)
         holders = np.bincount(bags.terms, minlength=len(weighting.idf))
         is_common = holders > COMMON_SHARE * len(bags)
-        self._row_of = np.where(is_common, np.cumsum(is_common), 0).astype(np.int32)
+        self._row_of = np.where(is_common, np.cumsum(is_common), 0)
         self._full_rows = np.zeros((1 + is_common.sum(), len(bags)), np.float32)
         rows = self._row_of.take(bags.terms)
-        self._full_rows[rows, docs] = weights
+        self._full_rows.reshape(-1)[rows * len(bags) + docs] = weights
         self._full_rows[0] = 0
         rare = np.flatnonzero(rows == 0)
         rare = rare[np.argsort(bags.terms[rare], kind="stable")]
-        self._counts, self._docs, self._weights = holders * ~is_common, docs[rare], weights[rare]
+        self._counts, self._docs, self._weights = holders * ~is_common, docs[rare].astype(np.intp), weights[rare]
         self._firsts = offsets_of(self._counts)
 
     def scores(self, queries: Bags) -> np.ndarray:
         """Each query's BM25 score with each document, by all its distinct terms."""
-        askers, rows = owners(queries.offsets), self._row_of.take(queries.terms)
-        if len(queries) == 1:
-            scores = self._full_rows.take(rows, axis=0).sum(axis=0, keepdims=True)
-        else:
-            asked = np.zeros((len(queries), len(self._full_rows)), np.float32)
-            asked[askers, rows] = 1
-            scores = asked @ self._full_rows
+        askers, rows = owners(queries.offsets).astype(np.intp), self._row_of.take(queries.terms)
+        asked = np.zeros((len(queries), len(self._full_rows)), np.float32)
+        asked.reshape(-1)[askers * len(self._full_rows) + rows] = 1
+        scores = asked @ self._full_rows
         rare = np.flatnonzero(rows == 0)
         counts = self._counts.take(queries.terms[rare])
         postings = ranges(self._firsts.take(queries.terms[rare]), counts)
-        cells = np.repeat(askers[rare].astype(np.intp) * scores.shape[1], counts) + self._docs.take(postings)
+        cells = np.repeat(askers[rare] * scores.shape[1], counts) + self._docs.take(postings)
         np.add.at(scores.reshape(-1), cells, self._weights.take(postings))
         return scores
 
+    def scores_of(self, terms: np.ndarray) -> np.ndarray:
+        """The ``scores`` of a single query. Its rows are added a few at a time, so that they stay in the cache."""
+        rows, scores = self._row_of.take(terms), np.zeros(self._full_rows.shape[1], np.float32)
+        rare, rows = terms[rows == 0], rows[rows > 0]
+        for start in range(0, len(rows), ROWS_AT_ONCE):
+            picked = self._full_rows.take(rows[start : start + ROWS_AT_ONCE], axis=0)
+            scores += ONES[: len(picked)] @ picked
+        postings = ranges(self._firsts.take(rare), self._counts.take(rare))
+        np.add.at(scores, self._docs.take(postings), self._weights.take(postings))
+        return scores
+
     def best(self, queries: Bags, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, document and score of each query's ``k`` best positive scores. Of equal ones the first count."""
         n_docs, found = self._full_rows.shape[1], []

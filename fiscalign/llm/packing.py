@@ -180,5 +180,6 @@ def _filling_order(bundles: Bags, weighting: Weighting, window: int) -> Iterator
         yield best
         unused[best], scores[best] = False, -1
         if lengths[best] > -filled % window:
-            scores = np.where(unused, index.scores(bundles[best : best + 1])[0], -1)
+            terms = bundles.terms[bundles.offsets[best] : bundles.offsets[best + 1]]
+            scores = np.where(unused, index.scores_of(terms), -1)
         filled += lengths[best]

@@ -69,6 +69,19 @@ def test_a_shards_best_are_those_of_a_full_sort_with_ties_to_the_first(n_docs):
     assert list(zip(*index.best(bags, 3), strict=True)) == expected
 
 
+def test_a_single_query_scores_as_the_sum_of_its_terms_weights():
+    draw = np.random.default_rng(1)
+    offsets = offsets_of(draw.integers(1, 900, 200))
+    ids = (draw.zipf(1.2, offsets[-1]) % 9000).astype("<u2")
+    bags, weighting = Bags.of_ids(ids, offsets), Weighting(ids.dtype, draw.random(9000, np.float32), 450)
+    index = InvertedIndex(bags, weighting)
+    for doc in range(0, 200, 20):
+        query = bags.take(np.array([doc]))
+        assert dict(zip(query.terms, query.repeats, strict=True)) == Counter(ids[offsets[doc] : offsets[doc + 1]])
+        expected = np.add.reduceat(weighting.weights(bags) * np.isin(bags.terms, query.terms), bags.offsets[:-1])
+        assert index.scores_of(query.terms) == pytest.approx(expected, rel=1e-4)
+
+
 def test_pieces_tile_both_the_documents_and_the_sequences(spark, encoders):
     texts = sample_table(spark, "documents").select("doc_id", "text").collect()
     ids = {doc_id: np.array([*ids_of(encoders[0], text), 2], "<u4") for doc_id, text in texts}

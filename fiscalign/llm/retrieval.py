@@ -38,6 +38,7 @@ OPTIMISM = 4
 TRIAL_SEEDS = 500
 MARGIN = 3
 ROWS_AT_ONCE = 1024
+TRIAL_ROWS_AT_ONCE = 4096
 TERM_BYTES_AT_ONCE = 2**20
 SUMS = "cell long, sums binary"
 
@@ -100,7 +101,7 @@ class _Cells:
         """Spherical k-means."""
         holders = np.bincount(sample.terms, minlength=len(weighting.idf))
         known = np.argsort(-holders, kind="stable")[: min(PROFILE_TERMS, np.count_nonzero(holders))]
-        cells = cls(weighting, np.full(len(holders), len(known), np.int32))
+        cells = cls(weighting, np.full(len(holders), len(known)))
         cells.column_of[known] = np.arange(len(known))
         vectors = _of_unit_length(cells.vectors(sample, weighting.weights(sample)))
         topics = vectors[:TOPICS]
@@ -126,7 +127,9 @@ class _Cells:
 
     def place(self, bags: Bags) -> np.ndarray:
         """Each document's cell."""
-        topic = (self.vectors(bags, self.weighting.weights(bags)) @ self.topics.T).argmax(1)
+        columns, weights = self.column_of.take(bags.terms), self.weighting.weights(bags)
+        topics = np.pad(self.topics, [(0, 0), (0, 1)])
+        topic = np.argmax([np.add.reduceat(row.take(columns) * weights, bags.offsets[:-1]) for row in topics], axis=0)
         return topic * LENGTH_CLASSES + (CLASSES_PER_DOUBLING * np.log2(bags.lengths)).astype(int)
 
     def preferences(self, seeds: Bags) -> np.ndarray:
@@ -173,10 +176,16 @@ def _cells_needed(docs: DataFrame, cells: _Cells, trial: pa.RecordBatch, k: int,
     seeds = cells.weighting.bags(trial)
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (part.sort_by("key") for part in _parts(batches)):
+        # What is below a seed's k best scores so far cannot be among its best in the end.
+        highest = np.zeros((len(seeds), 2 * k), np.float32)
+        for rows in (part.sort_by("key") for part in _parts(batches, TRIAL_ROWS_AT_ONCE)):
             bags = cells.weighting.bags(rows)
             seed, doc, score = InvertedIndex(bags, cells.weighting).best(seeds, k)
-            found = [seed, rows["key"].take(doc), score, cells.place(bags)[doc]]
+            highest[seed, np.arange(len(seed)) - np.searchsorted(seed, seed)] = score
+            highest.sort(axis=1)
+            kept = score >= highest[seed, k]
+            distinct, which = np.unique(doc[kept], return_inverse=True)
+            found = [seed[kept], rows["key"].take(doc[kept]), score[kept], cells.place(bags.take(distinct))[which]]
             yield pa.record_batch(found, ["seed", "key", "score", "cell"])
 
     true = _best(docs.where("NOT is_seed").mapInArrow(score_all, "seed long, key long, score float, cell long"), k)
@@ -235,8 +244,8 @@ def _as_batch(table: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (batch[start : start + ROWS_AT_ONCE] for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE))
+def _parts(batches: Iterator[pa.RecordBatch], n_rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    blocks = (batch[start : start + n_rows] for batch in batches for start in range(0, len(batch), n_rows))
     return (block[part] for block in blocks for part in text_slices(block["terms"], TERM_BYTES_AT_ONCE))
 
 

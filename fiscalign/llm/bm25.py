@@ -100,14 +100,15 @@ class InvertedIndex:
 
     def scores(self, queries: Bags) -> np.ndarray:
         """Each query's BM25 score with each document, by all its distinct terms."""
-        askers, rows = owners(queries.offsets).astype(np.intp), self._row_of.take(queries.terms)
+        rows, n_terms = self._row_of.take(queries.terms), np.diff(queries.offsets)
         asked = np.zeros((len(queries), len(self._full_rows)), np.float32)
-        asked.reshape(-1)[askers * len(self._full_rows) + rows] = 1
+        asked.reshape(-1)[np.repeat(np.arange(len(queries)) * len(self._full_rows), n_terms) + rows] = 1
         scores = asked @ self._full_rows
         rare = np.flatnonzero(rows == 0)
         counts = self._counts.take(queries.terms[rare])
         postings = ranges(self._firsts.take(queries.terms[rare]), counts)
-        cells = np.repeat(askers[rare] * scores.shape[1], counts) + self._docs.take(postings)
+        n_postings = np.diff(offsets_of(counts)[np.searchsorted(rare, queries.offsets)])
+        cells = np.repeat(np.arange(len(queries)) * scores.shape[1], n_postings) + self._docs.take(postings)
         np.add.at(scores.reshape(-1), cells, self._weights.take(postings))
         return scores
 

@@ -85,7 +85,8 @@ class MergeTable:
             merges[with_right] = merge_of(places[with_right], places[with_right + 2])
             stays = np.repeat(goes_on, lengths)
             stays[chosen + 1] = False
-            places, merges, lengths = places[stays], merges[stays], lengths[goes_on] - 1
+            kept = np.flatnonzero(stays)
+            places, merges, lengths = places.take(kept), merges.take(kept), lengths[goes_on] - 1
 
     def _merge_by_heap(self, symbols: list[int]) -> tuple[list[int], list[bool]]:
         """The same merges in the same order. An entry whose pair has changed since it was queued is passed over."""

@@ -102,8 +102,9 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> tup
 def settle_claims(neighbours: DataFrame, docs: DataFrame, window: int, rounds: int) -> DataFrame:
     """The documents that join a seed, each one once. What a full seed turns down is offered again in the next round."""
     room = F.pmod(-F.col("n_tokens"), window)
-    seeds = docs.select("key", "doc_id", "term", room).toDF("seed", "seed_id", "seed_term", "room").distinct()
-    claims, settled = neighbours.join(seeds, "seed").join(docs.select("key", "n_tokens").distinct(), "key"), []
+    by_key = docs.groupBy("key").agg(*(F.max(name).alias(name) for name in ("doc_id", "term", "n_tokens")))
+    seeds = by_key.select("key", "doc_id", "term", room).toDF("seed", "seed_id", "seed_term", "room")
+    claims, settled = neighbours.join(seeds, "seed").join(by_key.select("key", "n_tokens"), "key"), []
     for _ in range(rounds):
         claims = materialize(claims.where("room > 0"))
         strongest = F.min(F.struct("rank", -F.col("score"), "seed", "seed_id", "seed_term", "room", "n_tokens"))

@@ -117,8 +117,8 @@ class _Cells:
         means, squares = (half[:, :-1] for half in np.hsplit((table[:, 2:] / table[:, :1]).astype(np.float32), 2))
         seed_bytes = docs.where("is_seed").agg(F.sum(F.octet_length("terms"))).first()[0]
         sizes = {"postings": table[:, 1].copy(), "seed_postings": seed_bytes // self.weighting.id_type.itemsize}
-        variances = np.maximum(squares - means**2, 0)
-        return replace(self, filled=totals["cell"].to_numpy(), means=means.copy(), variances=variances, **sizes)
+        variances = np.maximum(squares - means**2, 0).T.copy()
+        return replace(self, filled=totals["cell"].to_numpy(), means=means.T.copy(), variances=variances, **sizes)
 
     def vectors(self, bags: Bags, values: np.ndarray | int) -> np.ndarray:
         vectors = np.zeros((len(bags), self.column_of.max() + 1), np.float32)
@@ -134,9 +134,15 @@ class _Cells:
 
     def preferences(self, seeds: Bags) -> np.ndarray:
         """For each seed, the places in ``filled`` from the most promising on."""
-        is_own, asked = self.place(seeds)[:, None] == self.filled, self.vectors(seeds, 1)
-        promise = asked @ self.means.T + OPTIMISM * np.sqrt(asked @ self.variances.T)
-        return np.argsort(-np.where(is_own, np.inf, promise), axis=1, kind="stable")
+        own, asked = self.place(seeds), self.vectors(seeds, 1)
+        promise = np.empty((len(seeds), len(self.filled)), np.float32)
+        # The seeds of one topic use only a part of the terms.
+        for topic in np.unique(own // LENGTH_CLASSES):
+            rows = np.flatnonzero(own // LENGTH_CLASSES == topic)
+            used = np.flatnonzero(asked[rows].max(axis=0))
+            of_topic = asked[rows].take(used, axis=1)
+            promise[rows] = of_topic @ self.means[used] + OPTIMISM * np.sqrt(of_topic @ self.variances[used])
+        return np.argsort(-np.where(own[:, None] == self.filled, np.inf, promise), axis=1, kind="stable")
 
     @property
     def _width(self) -> int:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from fiscalign.llm.arrays import as_binaries, as_lists, bytes_of, cut, flattened, offsets_of, ranges, text_slices
+from fiscalign.llm.arrays import as_binaries, as_lists, bytes_of, cut, offsets_of, ranges, text_slices
 from fiscalign.llm.vocabularies import ByteVocabulary, tokenizer_file
 from fiscalign.llm.word_cache import WordCache, word_keys
 
@@ -22,7 +22,7 @@ MARKS = '!"#$%&()*+,./:;=?@'
 PLAIN_WORD = f"^(?P<stem>[{LETTERS}]+)(?P<marks>[{MARKS}]*)$"
 PROBE = f" It's 12 o'clock,\tisn't it?\n\nYes:  THE {LETTERS}{MARKS} " + " ".join(f"Été{x} a{x}b" for x in MARKS)
 BYTES_AT_ONCE = 2**13
-SYMBOLS_AT_ONCE = 2**16
+SYMBOLS_AT_ONCE = 2**17
 
 
 def read_tokenizer(path: str) -> str:
@@ -113,6 +113,6 @@ def _marks_word_ends(tokenizer: Tokenizer) -> bool:
 
 def _joined(lists: pa.Array, picks: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One list for each segment of ``picks``: the picked lists end to end."""
-    ids, edges = flattened(lists)
+    ids, edges = lists.values.to_numpy(), lists.offsets.to_numpy()
     raw, ends = bytes_of(as_binaries(ids, edges).take(picks))
     return as_lists(raw.view(ids.dtype), ends[offsets] // ids.itemsize)

@@ -25,7 +25,7 @@ class WordCache:
     The first word to hash to a slot keeps it. Frequent words come early, so it is the rare ones that are turned away.
     """
 
-    def __init__(self, id_type: pa.DataType, capacity: int = 2**19):
+    def __init__(self, id_type: pa.DataType, capacity: int = 2**20):
         bits = (SLOTS_PER_WORD * capacity - 1).bit_length()
         self.ids = pa.array([[]], pa.list_(id_type))
         self._numbers, self._shift = np.zeros(2**bits, np.int32), np.uint64(64 - bits)
@@ -40,11 +40,13 @@ class WordCache:
     def add(self, keys: np.ndarray, ids: pa.Array) -> None:
         """Hold those of the distinct words that are short enough and find a free slot, while there is room."""
         if room := len(self._keys) - len(self.ids):
-            short = np.flatnonzero(keys.view(np.uint8)[:, -1] == 0xFF)
-            slots, first = np.unique(self._slots(keys[short]), return_index=True)
-            added = short[np.sort(first[self._numbers[slots] == 0])[:room]]
-            numbers = len(self.ids) + np.arange(len(added))
-            self._numbers[self._slots(keys[added])], self._keys[numbers] = numbers, keys[added]
+            slots = self._slots(keys)
+            rivals = np.flatnonzero((keys.view(np.uint8)[:, -1] == 0xFF) & (self._numbers.take(slots) == 0))[:room]
+            self._numbers[slots[rivals[::-1]]] = rivals[::-1]
+            added = rivals[self._numbers.take(slots[rivals]) == rivals]
+            first = len(self.ids)
+            self._numbers[slots[added]] = first + np.arange(len(added))
+            self._keys[first : first + len(added)] = keys.take(added, axis=0)
             self.ids = pa.concat_arrays([self.ids, ids.take(added)])
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:

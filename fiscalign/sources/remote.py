@@ -20,17 +20,23 @@ SINCE_EPOCH = {
     "timestamp_ntz": "CAST(EXTRACT(EPOCH FROM {}) AS DECIMAL(20, 6)) * 1000000",
     "timestamp": "CAST(EXTRACT(EPOCH FROM {}) AS DECIMAL(20, 6)) * 1000000",
 }
+# Nine digits of a text's MD5, by the kind of warehouse in the address. Spark also reads UUIDs and enums as texts.
+TEXT_HASHES = dict.fromkeys(
+    ("postgresql", "redshift"), "CAST(TRANSLATE(LEFT(MD5(CAST({} AS TEXT)), 9), 'abcdef', '012345') AS INTEGER)"
+)
 
 
 @dataclass(frozen=True)
 class Connection:
     """Options of Spark's JDBC source, such as ``url``, ``user`` and ``password``.
 
-    Only control totals use ``since_epoch``; a warehouse with other date arithmetic needs its own.
+    Only control totals use ``since_epoch``; a warehouse with other date arithmetic needs its own. One that is not among
+    ``TEXT_HASHES`` is sliced by texts only if it is given a ``text_hash``, such as ``CRC32({})``.
     """
 
     options: Mapping[str, str] = field(repr=False)
     since_epoch: Mapping[str, str] = field(default_factory=SINCE_EPOCH.copy, repr=False)
+    text_hash: str | None = field(default=None, repr=False)
     # Slices cover rows that arrive later too, so each query is measured only once.
     _slices: dict[tuple[str, str], list[str]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
@@ -50,7 +56,9 @@ class Connection:
     def relation(self, spark: SparkSession, sql: str, own_options: str = "") -> Relation:
         """The result of ``sql`` as something that is measured and filtered in the warehouse before it is fetched."""
         dialects = getattr(spark.sparkContext._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        dialect = Dialect(dialects.get(self.options["url"]).quoteIdentifier, self.since_epoch)
+        url = self.options["url"]
+        text_hash = self.text_hash or TEXT_HASHES.get(url.removeprefix("jdbc:").partition(":")[0])
+        dialect = Dialect(dialects.get(url).quoteIdentifier, self.since_epoch, text_hash)
         return Relation(_statement(sql), lambda asked: self._fetch(spark, asked, own_options, [ALL_ROWS]), dialect)
 
     def query(self, spark: SparkSession, sql: str, own_options: str = "") -> DataFrame:

@@ -4,6 +4,9 @@ The source is asked for a column's least and greatest value and then, between th
 counts come back. Crowded stretches are measured again more finely, so that neither skew nor a stray date in the year
 9999 puts everything in one slice. The slices' conditions cover every value, and null, exactly once, whatever was
 measured: the first and the last are open-ended, and neighbours meet at the same bound.
+
+A text is cut by a number that the source hashes it to. So the bounds are in order under any collation, and no stored
+text ever becomes part of a query.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +38,16 @@ DATED = ("date", "timestamp_ntz", "timestamp")
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a source's SQL quotes a name, and how it counts a value of each dated type from 1970-01-01."""
+    """How a source's SQL quotes a name, counts each dated type from 1970-01-01, and hashes a text to an integer."""
 
     quote: Callable[[str], str]
     since_epoch: Mapping[str, str]
+    text_hash: str | None
+
+    def position(self, field: StructField) -> str:
+        """The date or number that places a row among the slices of ``field``."""
+        column = self.quote(field.name)
+        return self.text_hash.format(column) if isinstance(field.dataType, StringType) else column
 
 
 SPARK_SQL = Dialect(
@@ -48,6 +57,7 @@ SPARK_SQL = Dialect(
         "timestamp_ntz": "CAST({} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(20, 6)) * 1000000",
         "timestamp": "unix_micros({})",
     },
+    text_hash="crc32({})",
 )
 
 
@@ -91,9 +101,9 @@ def slice_conditions(relation: Relation, columns: Sequence[str] = (), count: int
     """SQL conditions that divide ``relation`` into about ``count`` slices of similar size.
 
     It is cut by the first of ``columns``. A value, or null, that alone fills more than two slices is cut by the next,
-    and after those by its other dated and whole-number columns.
+    and after those by its other dates, exact numbers and, last, texts.
     """
-    fields = _slice_fields(relation.schema, columns)
+    fields = _slice_fields(relation, columns)
     if count == 1:
         return [ALL_ROWS]
     n_rows = int(relation.select("COUNT(*) AS n_rows").rows().collect()[0][0])
@@ -108,18 +118,19 @@ def range_conditions(column: str, bounds: Sequence[str]) -> list[str]:
     return [*ranges, f"{column} IS NULL"]
 
 
-def _slice_fields(schema: StructType, preferred: Sequence[str]) -> list[StructField]:
-    dated = [field for kind in DATED for field in schema if field.dataType.typeName() == kind]
-    numbers = [field for kind in (IntegralType, DecimalType) for field in schema if isinstance(field.dataType, kind)]
-    usable = {field.name.lower(): field for field in (*dated, *numbers)}
+def _slice_fields(relation: Relation, preferred: Sequence[str]) -> list[StructField]:
+    kinds = [IntegralType, DecimalType, StringType] if relation.dialect.text_hash else [IntegralType, DecimalType]
+    dated = [field for kind in DATED for field in relation.schema if field.dataType.typeName() == kind]
+    others = [field for kind in kinds for field in relation.schema if isinstance(field.dataType, kind)]
+    usable = {field.name.lower(): field for field in (*dated, *others)}
     if unusable := [name for name in preferred if name.lower() not in usable]:
-        raise ValueError(f"cannot slice by {', '.join(unusable)}; the dates and exact numbers are: {', '.join(usable)}")
+        raise ValueError(f"cannot slice by {', '.join(unusable)}; the usable columns are: {', '.join(usable)}")
     return [usable[name] for name in dict.fromkeys([*map(str.lower, preferred), *usable])]
 
 
 def _divide(relation: Relation, fields: Sequence[StructField], slice_rows: float) -> list[str]:
     if not fields:
-        log.warning("one task fetches %s: no date or number tells its rows apart", " ".join(relation.sql.split())[:200])
+        log.warning("one task fetches %s: no usable column tells its rows apart", " ".join(relation.sql.split())[:200])
         return [ALL_ROWS]
     field, *further = fields
     cells, n_nulls = _histogram(relation, field, slice_rows)
@@ -127,7 +138,7 @@ def _divide(relation: Relation, fields: Sequence[StructField], slice_rows: float
     slice_of = {cell: (end - cell.n_rows / 2) // slice_rows for cell, end in zip(cells, ends, strict=True)}
     groups = [list(group) for _, group in groupby(cells, slice_of.get)]
     sizes = {group[0].low: sum(cell.n_rows for cell in group) for group in groups} or {0: 0}
-    ranges = range_conditions(relation.dialect.quote(field.name), [_literal(field, low) for low in list(sizes)[1:]])
+    ranges = range_conditions(relation.dialect.position(field), [_literal(field, low) for low in list(sizes)[1:]])
     conditions = []
     for condition, n_rows in zip(ranges, [*sizes.values(), n_nulls], strict=True):
         parts = _divide(relation.where(condition), further, slice_rows) if n_rows > max(2 * slice_rows, 1) else []
@@ -151,7 +162,7 @@ def _histogram(relation: Relation, field: StructField, slice_rows: float) -> tup
 
 
 def _measure(relation: Relation, field: StructField, cuts: Sequence[int]) -> tuple[list[_Cell], int]:
-    column = relation.dialect.quote(field.name)
+    column = relation.dialect.position(field)
     placed = relation.select(f"{column} AS v, {_cell_number(column, [_literal(field, cut) for cut in cuts])} AS cell")
     counted = placed.select("MIN(v) AS low, MAX(v) AS high, COUNT(v) AS n_values, COUNT(*) AS n_rows", "GROUP BY cell")
     found = counted.rows().select(_whole(field, "low"), _whole(field, "high"), "n_values", "n_rows").collect()

@@ -103,12 +103,43 @@ def test_a_value_with_a_third_of_the_rows_is_cut_by_a_further_column(spark, hot)
     assert max(sizes.values()) <= 2 * sizes.total() / 12
 
 
+@pytest.mark.parametrize("collation", ["UTF8_BINARY", "UNICODE_CI_AI"])
+def test_texts_alone_give_even_slices_and_never_enter_a_condition(spark, collation):
+    # Made-up names, the first of which imitates an attack.
+    names = ["x'; DROP TABLE t --", "", "é", "E", "\\", None, *(f"brand_{n}" for n in range(394))]
+    rows = frame(spark, "name string", [(name,) for name in names]).select(F.collate("name", collation).alias("name"))
+    conditions = slice_conditions(Relation.of(rows), count=8)
+    sizes = slice_sizes(rows, conditions)
+    assert sizes.total() == len(names) and len(sizes) >= 7 and max(sizes.values()) <= 2 * len(names) / 8
+    assert not any("'" in condition for condition in conditions)
+
+
+def test_a_hot_day_of_one_market_is_cut_by_its_texts(spark):
+    hot = [(day("2018-11-23"), 0, f"tab_{n}") for n in range(183)]
+    rows = frame(spark, "date date, market bigint, tab string", [(on, 0, "a") for on in YEAR] + hot)
+    sizes = slice_sizes(rows, slice_conditions(Relation.of(rows), ["date"], 12))
+    assert max(sizes.values()) <= 2 * sizes.total() / 12
+
+
+@pytest.mark.parametrize(
+    ("kind", "text_hash", "is_sliced"),
+    [("postgresql", None, True), ("other", "CAST(hash({}) % 1000003 AS INTEGER)", True), ("other", None, False)],
+)
+def test_remote_texts_are_sliced_where_the_warehouses_hash_is_known(spark, source, remote, kind, text_hash, is_sliced):
+    sql = "SELECT tab || CAST(date AS TEXT) AS tab_day FROM daily_sales"
+    connection = Connection({"url": f"jdbc:{kind}://example.invalid/panel"}, text_hash=text_hash)
+    assert_matches_sql(connection.query(spark, sql, "numPartitions=8"), source, sql)
+    tasks = remote.fetched[-1]
+    assert max(tasks) <= 2 * sum(tasks) / 8 if is_sliced else len(tasks) == 1
+
+
 @pytest.mark.parametrize("values", [[], [(None, "a")] * 9, [(7, "a")] * 9, [(1, "a"), (2, None)]])
 def test_tables_that_cannot_be_divided_are_still_covered(spark, values):
     rows = frame(spark, "number int, name string", values)
     assert slice_sizes(rows, slice_conditions(Relation.of(rows), count=4)).total() == len(values)
-    with pytest.raises(ValueError, match="cannot slice by name"):
-        slice_conditions(Relation.of(rows), ["name"], 4)
+    for column in ("weight", "absent"):
+        with pytest.raises(ValueError, match=f"cannot slice by {column}"):
+            slice_conditions(Relation.of(rows.withColumn("weight", F.lit(0.5))), [column], 4)
 
 
 def test_a_large_remote_table_is_sliced_unasked_and_measured_once(spark, source, remote, monkeypatch):

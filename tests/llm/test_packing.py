@@ -18,7 +18,7 @@ from fiscalign.llm.retrieval import bm25_neighbours
 from fiscalign.llm.tokens import Encoder, read_tokenizer
 from fiscalign.llm.word_cache import WordCache, word_keys
 from tests.llm.corpus import documents, prose, sample_table, with_clashing_columns
-from tests.support import assert_same_rows, sample_folder
+from tests.support import assert_same_rows, sample_folder, shuffled_rows
 
 AWKWARD = [*"aZéÉßİΣσ9'.,!<|> \t\n\x1c\x85\xa0́क़😀", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "Word"]
 
@@ -138,6 +138,12 @@ def test_neighbours_have_their_true_scores_and_the_recall_asked_for(bm25_by_hand
     assert len(hits) >= recall * sum(map(len, best.values()))
 
 
+def test_more_shards_shuffle_no_more_rows(bm25_by_hand):
+    docs, weighting, _ = bm25_by_hand
+    few, many = (shuffled_rows(bm25_neighbours(docs, weighting, 10, 0.9, postings)) for postings in (10**6, 500))
+    assert 0 < many <= few
+
+
 def test_rival_claims_go_to_the_keenest_seed_with_room(spark):
     sizes = [(1, 6), (2, 2), (3, 10), (11, 5), (12, 5), (13, 5), (14, 5)]
     docs = spark.createDataFrame(sizes, "key long, n_tokens long").selectExpr("*", "key AS doc_id", "0 AS term")

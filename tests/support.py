@@ -50,6 +50,22 @@ def data_files(folder: Path) -> dict[str, tuple[int, int]]:
     return {str(path.relative_to(folder)): (path.stat().st_ino, path.stat().st_mtime_ns) for path in files}
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute ``rows``, and count the rows that their plan wrote to shuffles."""
+
+    def count(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(count(step.children().apply(n)) for n in range(step.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def _order(row: tuple) -> list:
     return [(1, round(value, 6) if isinstance(value, float) else value) if value is not None else (0,) for value in row]
 

@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from fiscalign.functions.amounts import ratio
 from fiscalign.functions.dates import week_end
 from fiscalign.functions.names import SERIES
-from fiscalign.operators.joins import join_lookup
+from fiscalign.operators.joins import broadcast_if_small, join_lookup
 from fiscalign.operators.sales import as_totals, count_copies, measure_totals
+from fiscalign.sources.scratch import materialize
 
 
 def series_days(sales: DataFrame, series: DataFrame, panel: DataFrame) -> DataFrame:
     """One row per series and date with sales: both measures, when they last changed, and the panel's size that day."""
     rows = as_totals(sales.dropna(subset=["tab", "date"]), "tab", "date", "loaded_at")
-    named = count_copies(join_lookup(rows, series, ["tab"]))
-    days = named.groupBy(*SERIES, "date").agg(*measure_totals(named), F.max("loaded_at").alias("last_loaded_at"))
+    # Days hardly combine before the shuffle, so they pass it under a number instead of two names.
+    names = materialize(series.select(*SERIES).distinct().withColumn("series_id", F.monotonically_increasing_id()))
+    numbered = count_copies(join_lookup(rows, series.join(names, list(SERIES)).drop(*SERIES), ["tab"]))
+    figures = *measure_totals(numbered), F.max("loaded_at").alias("last_loaded_at")
+    totals = numbered.groupBy("series_id", "date").agg(*figures)
+    days = totals.join(broadcast_if_small(names), "series_id").select(*SERIES, *totals.columns[1:])
     return join_lookup(days, panel, ["date"], "left").select(
         *days.columns, week_end("date").alias("week_end"), "panel_transactions"
     )

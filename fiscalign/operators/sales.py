@@ -7,6 +7,7 @@ contains its date.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from fiscalign.operators.joins import (
     size_in_bytes,
     split_into_blocks,
 )
+from fiscalign.operators.stretches import Stretches
 from fiscalign.sources.scratch import materialize
 
 # The two ways of measuring panel sales, by the name of their totals.
@@ -68,38 +70,61 @@ class PeriodMatcher:
 
     Series and periods are combined beforehand, which keeps the large table out of the join on company. The
     combination grows with the data, so it is measured. If it fits a broadcast, sales rows are matched where they
-    are read and never shuffled. If not, they are shuffled once, with the busiest tabs spread over several tasks.
+    are read and never shuffled. If not, they are summed between the ``cuts`` where they are read, and only those sums
+    are shuffled. Failing that too, the rows are shuffled once, with the busiest tabs spread over several tasks.
 
     Args:
         series: ``tab_series`` for raw sales, or ``staged_series`` for staged sales.
         periods: Calendar periods, unique by company and label.
         carry: Period columns to pass on besides ``PERIOD``.
         reach: Days to add to a period's first and last date when matching.
+        cuts: For callers that do not need single days: an array of the dates on which a new part of a period begins,
+            which is empty for whole periods. A matched ``date`` may then stand for other days of its part as well.
     """
 
     def __init__(
-        self, series: DataFrame, periods: DataFrame, carry: Sequence[str] = (), reach: tuple[int, int] = (0, 0)
+        self,
+        series: DataFrame,
+        periods: DataFrame,
+        carry: Sequence[str] = (),
+        reach: tuple[int, int] = (0, 0),
+        cuts: Column | None = None,
     ):
         self.keys = [*SERIES, *PERIOD, *carry]
         self._on = ["tab"] if "tab" in series.columns else list(SERIES)
         self._first = F.date_add("period_begin_date", reach[0])
         self._last = F.date_add("period_end_date", reach[1])
-        spans = materialize(join_lookup(series, periods.select(PARENT, *PERIOD, *carry), [PARENT]))
-        self._blocks = split_into_blocks(spans, self._first, self._last)
+        self._cuts = cuts
+        self._spans = materialize(join_lookup(series, periods.select(PARENT, *PERIOD, *carry), [PARENT]))
+        self._blocks = split_into_blocks(self._spans, self._first, self._last)
         extent = [size_in_bytes(self._blocks), F.unix_date(F.min(self._first)), F.unix_date(F.max(self._last))]
         size, *self._day_range = (figure or 0 for figure in self._blocks.agg(*extent).collect()[0])
-        self._is_small = fits_in_memory(spans.sparkSession, size)
+        self._is_small = fits_in_memory(series.sparkSession, size)
 
-    def match(self, sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def match(self, sales: DataFrame, by: Sequence[str] = (), summed: bool = False) -> DataFrame:
         """Sales with their series and period, to be summed by ``keys``, ``by`` and anything derived from ``date``.
 
         A result row stands for ``n_rows`` sales rows, and holds their sum for each of the ``MEASURES`` in ``sales``.
+        With ``summed``, sales are summed between the ``cuts`` at any size, so that no tab has a great many rows.
         """
         # Literal date bounds reach the scan, which a range join's condition does not.
         earliest, latest = (F.date_from_unix_date(F.lit(day)) for day in self._day_range)
         dated = as_totals(sales.where(F.col("date").between(earliest, latest)), *self._on, "date", *by)
+        if summed := summed or self.sums_first:
+            stretches = self._stretches.number(dated).groupBy(*self._on, *by, "stretch")
+            dated = stretches.agg(F.min("date").alias("date"), *measure_totals(dated)).drop("stretch")
         blocks = F.broadcast(self._blocks) if self._is_small else self._blocks
-        return count_copies(join_spans(dated, blocks, self._first, self._last, self._on, salted=not self._is_small))
+        salted = not (self._is_small or summed)
+        return count_copies(join_spans(dated, blocks, self._first, self._last, self._on, salted))
+
+    @property
+    def sums_first(self) -> bool:
+        """Whether ``match`` sums the sales between the ``cuts`` of its own accord."""
+        return not self._is_small and self._cuts is not None and self._stretches.is_small
+
+    @cached_property
+    def _stretches(self) -> Stretches:
+        return Stretches(self._spans, self._on, F.concat(F.array(self._first, F.date_add(self._last, 1)), self._cuts))
 
 
 def as_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
@@ -128,7 +153,7 @@ def add_up(totals: DataFrame) -> DataFrame:
 
 def period_totals(sales: DataFrame, series: DataFrame, periods: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Row count and both measures for every series and period that has at least one sales row."""
-    matcher = PeriodMatcher(series, periods, carry)
+    matcher = PeriodMatcher(series, periods, carry, cuts=F.array())
     matched = matcher.match(sales)
     return matched.groupBy(*matcher.keys).agg(*measure_totals(matched)).withColumns(parse_label())
 

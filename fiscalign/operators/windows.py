@@ -14,7 +14,7 @@ from fiscalign.functions.labels import parse_label
 from fiscalign.functions.literals import nested_literal
 from fiscalign.functions.names import SERIES
 from fiscalign.operators.extra_weeks import is_long_enough
-from fiscalign.operators.sales import MEASURES, PeriodMatcher, add_up, measure_totals
+from fiscalign.operators.sales import MEASURES, PeriodMatcher, add_up
 
 RAW_WINDOW = ("period_begin_date", "period_end_date")
 ADJUSTED_WINDOW = ("begin_date_adjusted", "end_date_final")
@@ -68,25 +68,23 @@ class WindowSales:
         all_periods: bool = False,
     ):
         self._scenarios = scenarios
-        self._begin_offsets = sorted({0, *(scenario.begin_offset for scenario in scenarios)})
-        self._end_offsets = sorted({0, *(scenario.end_offset for scenario in scenarios)})
-        reach = (self._begin_offsets[0], self._end_offsets[-1])
-        self._matcher = PeriodMatcher(series, _select(periods, scenarios, all_periods), ["scenario_bits"], reach)
+        begin_offsets = sorted({0, *(scenario.begin_offset for scenario in scenarios)})
+        end_offsets = sorted({0, *(scenario.end_offset for scenario in scenarios)})
+        self._edges = [F.date_add("period_begin_date", offset) for offset in begin_offsets]
+        self._edges += [F.date_add("period_end_date", offset + 1) for offset in end_offsets]
+        selected, reach = _select(periods, scenarios, all_periods), (begin_offsets[0], end_offsets[-1])
+        self._matcher = PeriodMatcher(series, selected, ["scenario_bits"], reach, F.array(*self._edges))
 
     def totals(self, sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Each measure and its ``_adjusted`` form per scenario, series and period, and per sales column in ``by``.
 
         A period is reported only if both windows hold a row; nothing is filled with zero.
         """
-        return self.combine(self.segments(sales, by))
+        return self.combine(self._parts(sales, by) if self._matcher.sums_first else self.segments(sales, by))
 
     def segments(self, sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Totals per series, period and ``segment``, which is named by its first date."""
-        edges = [F.date_add("period_begin_date", offset) for offset in self._begin_offsets]
-        edges += [F.date_add("period_end_date", offset + 1) for offset in self._end_offsets]
-        segment = F.greatest(*(F.when(edge <= F.col("date"), edge) for edge in edges))
-        matched = self._matcher.match(sales, by)
-        return matched.groupBy(*self._matcher.keys, *by, segment.alias("segment")).agg(*measure_totals(matched))
+        return add_up(self._parts(sales, by))
 
     def unadjusted(self, segments: DataFrame) -> DataFrame:
         """Turn ``segments`` into the totals of the periods as they are."""
@@ -115,6 +113,13 @@ class WindowSales:
             .drop("has_rows")
         )
 
+    def _parts(self, sales: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Partial totals in the layout of ``segments``."""
+        segment = F.greatest(*(F.when(edge <= F.col("date"), edge) for edge in self._edges))
+        matched = self._matcher.match(sales, by)
+        measures = (name for name in MEASURES if name in matched.columns)
+        return matched.select(*self._matcher.keys, *by, segment.alias("segment"), "n_rows", *measures)
+
 
 def _select(periods: DataFrame, scenarios: Sequence[Scenario], all_periods: bool = False) -> DataFrame:
     """The periods that some scenario applies to. Bit ``i`` of ``scenario_bits`` tells whether scenario ``i`` does."""

@@ -8,10 +8,13 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fiscalign.functions.labels import shift_label, whole_quarter
+from fiscalign.functions.names import PARENT, PERIOD_KEY
 from fiscalign.operators import reports, windows
 from fiscalign.operators.backtest import listed_quarters
 from fiscalign.operators.denominators import pair_denominators, panel_days, window_denominators
 from fiscalign.operators.extra_weeks import detected_quarters, mark_extra_weeks
+from fiscalign.operators.joins import semi_join
 from fiscalign.operators.periods import valid_periods
 from fiscalign.operators.sales import MEASURES, staged_series, tab_series
 from fiscalign.operators.windows import Scenario, WindowSales
@@ -115,7 +118,10 @@ class ReportBuilder:
 
     @cached_property
     def _listed(self) -> DataFrame:
-        return listed_quarters(self.warehouse["quarter_reported"])
+        """The listed quarters that lap a period of the ratio or prelim reports. Six joins read them."""
+        lapped = self.marked.where(F.expr(windows.RATIO.periods) | F.expr(windows.PRELIM_SHIFT.periods))
+        lapping = lapped.select(PARENT, shift_label(whole_quarter("label"), 1).alias("label"))
+        return materialize(semi_join(listed_quarters(self.warehouse["quarter_reported"]).select(*PERIOD_KEY), lapping))
 
 
 def scenarios_of(kinds: Sequence[str]) -> list[Scenario]:

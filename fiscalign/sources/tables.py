@@ -24,6 +24,8 @@ from fiscalign.sources.scratch import materialize
 # Parquet alone would lose the columns of an empty table and the place and type of partition columns.
 COLUMNS_FILE = "_columns.json"
 LOAD = "load_id"
+# Used unless the session names a codec of its own.
+DEFAULT_CODEC = "zstd"
 
 Rename = tuple[SharedPath, SharedPath]
 
@@ -157,7 +159,8 @@ class StoredTable:
     def _write_files(self, rows: DataFrame, folder: SharedPath) -> None:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        balanced.write.parquet(str(folder), partitionBy=self._levels)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", DEFAULT_CODEC)
+        balanced.write.parquet(str(folder), partitionBy=self._levels, compression=codec)
 
     def _new_version(self) -> SharedPath:
         return self._work / uuid4().hex / "new"

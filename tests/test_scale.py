@@ -20,8 +20,8 @@ from fiscalign.operators.normalization import series_days
 from fiscalign.operators.sales import PeriodMatcher
 from fiscalign.plans.report_builder import ReportBuilder
 from fiscalign.plans.sales import fiscal_period_sales, sales_inputs
-from tests.inputs import day, messy_tables, one_company, sale, write_tables
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.inputs import DECEMBER, day, messy_tables, one_company, sale, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,37 @@ def test_sales_are_read_once_when_nothing_is_broadcast(at_scale, source, job):
     assert sales_scans(JOBS[job](at_scale, source)) == 1
 
 
+def with_join_memory(spark, limit: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
+    session.conf.set(MEMORY_LIMIT_SETTING, limit)
+    return session
+
+
+@pytest.mark.parametrize("job", ["fiscal_year_sales", "window_sales"])
+def test_only_sums_are_shuffled_when_the_periods_cannot_be_broadcast(spark, tmp_path, job):
+    tables = one_company(DECEMBER.cutoff)
+    source = write_tables(tmp_path, **tables)
+    totals = JOBS[job](with_join_memory(spark, 500), source)
+    assert shuffled_rows(totals) < len(tables["daily_sales"]) / 4
+    assert assert_matches_sql(totals, source, definition(job)) > 0
+
+
+@pytest.mark.parametrize("job", ["period_growth", "window_sales", "custom_window_report"])
+def test_sums_between_cuts_are_exact_on_messy_calendars(spark, source, monkeypatch, job):
+    match, summed = PeriodMatcher.match, []
+    monkeypatch.setattr(PeriodMatcher, "match", lambda *given: summed.append(given[0].sums_first) or match(*given))
+    assert assert_matches_sql(JOBS[job](with_join_memory(spark, 8000), source), source, definition(job)) > 0
+    assert summed == [True]
+
+
+def test_daily_table_is_shuffled_without_names(spark, source):
+    sales, series, _ = sales_inputs(spark, source)
+    panel = panel_days(Warehouse(spark, source)["daily_denom"], Settings.read().panel_ids)
+    steps = plan_of(series_days(sales, series, panel)).split("\n\n")
+    assert [step for step in steps if "hashpartitioning" in step and "merchant" in step] == []
+
+
 def test_daily_table_reads_the_sales_once(at_scale, source):
     sales, series, _ = sales_inputs(at_scale, source)
     panel = panel_days(Warehouse(at_scale, source)["daily_denom"], Settings.read().panel_ids)

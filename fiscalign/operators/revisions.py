@@ -27,22 +27,29 @@ REPORT_AMOUNTS = (
 
 
 def sales_versions(sales: DataFrame, changes: DataFrame, earlier_run: date) -> DataFrame:
-    """The rows of all three versions, told apart by ``version``."""
+    """The rows of all three versions, with a flag for each of the ``VERSIONS`` that has them. Most are shared."""
     delivery = F.struct("loaded_at", F.struct(*AMOUNTS).alias("amounts"))
     latest = sales.where(has_key()).groupBy(*FEED_KEY).agg(
         F.max(F.when(loaded_before(earlier_run), delivery))["amounts"].alias("old"),
         F.max(delivery)["amounts"].alias("middle"),
     )
     new = F.when(F.col("op").isNull(), F.col("middle")).when(F.col("op") == "upsert", F.struct(*AMOUNTS))
+    flags = (F.col(name).eqNullSafe(F.col("amounts")).alias(name) for name in VERSIONS)
     return (
         latest.join(winning_changes(changes), list(FEED_KEY), "full")
         .withColumn("new", new)
-        .unpivot(["tab", "date"], list(VERSIONS), "version", "amounts")
+        .withColumn("amounts", F.explode(F.array_distinct(F.array(*VERSIONS))))
         .where("amounts IS NOT NULL")
-        .select("version", "tab", "date", "amounts.*")
+        .select(*flags, "tab", "date", "amounts.*")
     )
 
 
+def per_version(totals: DataFrame) -> DataFrame:
+    """Totals of ``sales_versions`` by its flags, once for each ``version`` that they count in."""
+    flagged = F.array_compact(F.array(*(F.when(F.col(name), name) for name in VERSIONS)))
+    return totals.withColumn("version", F.explode(flagged)).drop(*VERSIONS)
+
+
 def report_amounts(rows: DataFrame, report: str, version: str) -> DataFrame:
     """One report's rows in the form that ``revised_amounts`` compares."""
     named = rows.withColumns({"report": F.lit(report), "version": F.lit(version)})

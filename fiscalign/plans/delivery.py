@@ -84,7 +84,8 @@ def report_revisions(
     tabs = materialize(semi_join(tab_series(builder.options), builder.marked.select(PARENT)).select("tab"))
     sales, changes = (narrow_to_keys(warehouse[name], tabs) for name in ("daily_sales", "sales_corrections"))
     versions = revisions.sales_versions(sales, changes, earlier_run)
-    totals = materialize(builder.window_sales().totals(versions, by=["version"]))
+    windows = builder.window_sales()
+    totals = materialize(windows.combine(revisions.per_version(windows.segments(versions, revisions.VERSIONS))))
 
     def amounts(version: str) -> DataFrame:
         built = builder.build(totals=totals.where(F.col("version") == version).drop("version"))

@@ -10,9 +10,10 @@ import pytest
 
 from fiscalign import Warehouse
 from fiscalign.definitions import definition
+from fiscalign.operators.revisions import VERSIONS, sales_versions
 from fiscalign.plans.delivery import REPORT_REVISIONS_SQL, published_report_checks, report_revisions
 from fiscalign.plans.runbook import daily_run, runbook_week
-from tests.inputs import DECEMBER, day, in_quarter, one_company, sale, write_tables
+from tests.inputs import DECEMBER, day, frame, in_quarter, one_company, sale, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, sample_folder
 
 LISTED = [("acme", "dashboard", DECEMBER.cutoff, "active")]
@@ -76,6 +77,18 @@ def test_revisions_tell_late_rows_from_corrections(run):
     assert_same_rows(found.where("method_flag = 'cs' AND report != 'ratio'").select(found.columns[4:]), expected)
 
 
+def test_a_row_that_versions_share_is_passed_on_once(spark):
+    on, late = day("2018-03-01"), datetime(2019, 3, 11)
+    sales = [sale(tab, on) for tab in ("same", "resent", "deleted")]
+    sales += [sale("resent", on, 2, loaded=late), sale("blank", on, None)]
+    changes = [(1, "deleted", on, 1, "delete", None, None, late)]
+    rows = sales_versions(frame(spark, "daily_sales", sales), frame(spark, "sales_corrections", changes), late.date())
+    expected = [("same", 1, True, True, True), ("blank", None, True, True, True), ("deleted", 1, True, True, False)]
+    expected += [("resent", 1, True, False, False), ("resent", 2, False, True, True)]
+    assert rows.count() == len(expected)
+    assert_same_rows(rows.select("tab", "cs_amount_all", *VERSIONS), expected)
+
+
 def test_revisions_equal_a_comparison_of_three_separate_runs(spark):
     def reports(sales: str, changes: str) -> str:
         merged = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fiscalign.functions.amounts import AMOUNT, growth, ratio, total
 from fiscalign.functions.dates import DELIVERY_DAYS, WEEK, first_run_with
-from fiscalign.functions.names import PARENT, PERIOD_KEY, SERIES
+from fiscalign.functions.names import PERIOD_KEY, SERIES
 from fiscalign.operators.denominators import period_denominators
 from fiscalign.operators.extra_weeks import is_long_enough
 from fiscalign.operators.joins import broadcast_if_small
@@ -21,6 +21,8 @@ from fiscalign.sources.scratch import materialize
 
 # The prefix of each year's columns, and whether it is the twin's.
 YEARS = {"": False, "previous_": True}
+BEGINNINGS = ("begin_date", "twin_begin_date")
+QUARTER = (*SERIES, "label", *BEGINNINGS, "last_run", "skipped_runs")
 
 
 def replay_runs(sales: DataFrame, series: DataFrame, pairs: DataFrame, panel_days: DataFrame) -> DataFrame:
@@ -28,22 +30,21 @@ def replay_runs(sales: DataFrame, series: DataFrame, pairs: DataFrame, panel_day
 
     A run sees the rows loaded on its day or earlier. A series needs such a row in both periods.
     """
-    runs = materialize(_runs(pairs, panel_days))
-    increments = _increments(sales, series, runs)
+    quarters = materialize(_quarters(pairs))
+    increments = _increments(sales, series, quarters)
     so_far = Window.partitionBy(*SERIES, "label").orderBy("counts_from")
     amounts = [year + name for name in MEASURES for year in YEARS]
     last_unchanged = F.coalesce(F.date_sub(F.lead("counts_from").over(so_far), WEEK), "last_run")
     running = increments.select(
-        *SERIES,
-        "label",
+        *QUARTER,
         *(F.sum(name).over(so_far).cast(AMOUNT).alias(name) for name in amounts),
         F.least(*(F.count(f"{year}n_rows").over(so_far) for year in YEARS)).alias("seen_in_both"),
-        F.sequence("counts_from", last_unchanged, F.make_interval(days=F.lit(WEEK))).alias("run_dates"),
+        _run_dates("counts_from", last_unchanged).alias("run_dates"),
     )
     by_run = running.where("seen_in_both > 0").withColumn("run_date", F.explode("run_dates"))
     index_values = (ratio(F.col(f"{year}index_amount"), F.col(f"{year}denominator")) * F.col("days") for year in YEARS)
-    panels = broadcast_if_small(runs.drop("begin_date", "twin_begin_date"))
-    return by_run.join(panels, ["run_date", *PERIOD_KEY]).select(
+    panels = broadcast_if_small(_runs(quarters, panel_days))
+    return by_run.join(panels, ["run_date", *BEGINNINGS]).select(
         "run_date",
         *SERIES,
         "label",
@@ -54,34 +55,60 @@ def replay_runs(sales: DataFrame, series: DataFrame, pairs: DataFrame, panel_day
     )
 
 
-def _runs(pairs: DataFrame, panel_days: DataFrame) -> DataFrame:
-    """Per run and company with a pair that is long enough: where both periods begin, and their panel transactions."""
+def _quarters(pairs: DataFrame) -> DataFrame:
+    """Each company's quarters with the runs at which their pair is long enough, and the most ``days`` that it reaches.
+
+    ``skipped_runs`` lie between the first and the last run but keep another, overlapping quarter.
+    """
     runs = pairs.where("twin IS NOT NULL").select(
         F.date_add("cutoff", DELIVERY_DAYS).alias("run_date"),
         *(f"prelim.{name}" for name in (*PERIOD_KEY, "days", "begin_date")),
         F.col("twin.begin_date").alias("twin_begin_date"),
     )
-    counted = period_denominators(panel_days, _both_periods(runs.where(is_long_enough())))
-    return counted.groupBy(*runs.columns).agg(*_by_year("denominator"))
+    first, last = F.min("run_date"), F.max("run_date")
+    skipped = F.array_except(_weekly(first, last), F.collect_list("run_date"))
+    return (
+        runs.where(is_long_enough())
+        .groupBy(*PERIOD_KEY, *BEGINNINGS)
+        .agg(F.max("days"), first, last, skipped)
+        .toDF(*PERIOD_KEY, *BEGINNINGS, "days", "first_run", "last_run", "skipped_runs")
+    )
+
 
+def _runs(quarters: DataFrame, panel_days: DataFrame) -> DataFrame:
+    """Per run, the ``days`` and panel transactions of both periods. Companies whose periods begin alike share a row."""
+    runs = quarters.select(F.explode(_run_dates("first_run", "last_run")).alias("run_date"), *BEGINNINGS).distinct()
+    runs = runs.withColumn("days", F.datediff("run_date", "begin_date") - DELIVERY_DAYS + 1)
+    return period_denominators(panel_days, _both_periods(runs)).groupBy(*runs.columns).agg(*_by_year("denominator"))
 
-def _increments(sales: DataFrame, series: DataFrame, runs: DataFrame) -> DataFrame:
+
+def _increments(sales: DataFrame, series: DataFrame, quarters: DataFrame) -> DataFrame:
     """What each run adds to a series' quarter. Both periods are matched at the greatest length that they reach."""
-    quarters = runs.groupBy(PARENT, "label", "begin_date", "twin_begin_date").agg(
-        F.max("days").alias("days"), F.min("run_date").alias("first_run"), F.max("run_date").alias("last_run")
-    )
-    matcher = PeriodMatcher(series, _both_periods(quarters), carry=["is_twin", "begin_date", "first_run", "last_run"])
+    after_last_cutoff = F.date_add("period_end_date", 1)
+    cuts = _weekly(F.date_sub(after_last_cutoff, F.datediff("last_run", "first_run")), after_last_cutoff)
+    carry = ["is_twin", *BEGINNINGS, "first_run", "last_run", "skipped_runs"]
+    matcher = PeriodMatcher(series, _both_periods(quarters), carry, cuts=cuts)
     loaded_by = F.next_day(F.date_sub(F.col("loaded_at").cast("date"), 1), "Fri")
     reached_by = first_run_with(F.date_add("begin_date", F.datediff("date", "period_begin_date")))
     return (
-        matcher.match(sales.withColumn("loaded_by", loaded_by), by=["loaded_by"])
+        matcher.match(sales.withColumn("loaded_by", loaded_by), by=["loaded_by"], summed=True)
         .withColumn("counts_from", F.greatest("first_run", "loaded_by", reached_by))
         .where("counts_from <= last_run")
-        .groupBy(*SERIES, "label", "last_run", "counts_from")
+        # This partitioning serves the sums here and the running totals that follow.
+        .repartition(*SERIES, "label")
+        .groupBy(*QUARTER, "counts_from")
         .agg(*_by_year("n_rows", *MEASURES))
     )
 
 
+def _weekly(first: Column | str, last: Column | str) -> Column:
+    return F.sequence(first, last, F.make_interval(days=F.lit(WEEK)))
+
+
+def _run_dates(first: Column | str, last: Column | str) -> Column:
+    return F.array_except(_weekly(first, last), "skipped_runs")
+
+
 def _both_periods(pairs: DataFrame) -> DataFrame:
     begin = F.when(F.col("is_twin"), F.col("twin_begin_date")).otherwise(F.col("begin_date"))
     period = {"period_begin_date": begin, "period_end_date": F.date_add(begin, F.col("days") - 1)}

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from fiscalign.operators.history import replay_runs
+from fiscalign.operators.joins import MEMORY_LIMIT_SETTING
+from fiscalign.operators.roll import kept_pairs
+from fiscalign.operators.sales import tab_series
 from fiscalign.plans.sales import point_in_time_history
-from tests.inputs import DECEMBER, day, in_quarter, one_company, sale, write_tables
-from tests.support import assert_same_rows, data_files
+from fiscalign.sources.schemas import SCHEDULE
+from tests.inputs import DECEMBER, as_fields, day, frame, in_quarter, one_company, quarters, sale, write_tables
+from tests.support import assert_same_rows, data_files, shuffled_rows
 
 # 2Q2017 begins on 30 April. Its prelim has 11 days on Friday 12 May and 18 days a week later.
 FRIDAYS = [day(f"2017-{text}") for text in ("05-12", "05-19", "05-26", "06-02")]
@@ -40,3 +45,23 @@ def test_replaying_some_fridays_gives_their_rows_and_leaves_the_others_alone(spa
     assert replay(spark, tmp_path, [], FRIDAYS[2], FRIDAYS[2]).collect() == []
     assert_same_rows(spark.read.parquet(str(stored)).select("run_date"), [(FRIDAYS[1],), (FRIDAYS[3],)])
     assert data_files(stored / f"run_date={FRIDAYS[1]}") == untouched
+
+
+def test_replay_shuffles_weekly_sums_when_the_periods_cannot_be_broadcast(spark):
+    session, tables = spark.newSession(), one_company(DECEMBER.cutoff)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
+    session.conf.set(MEMORY_LIMIT_SETTING, 2000)
+    sales, options = tables["daily_sales"] * 10, frame(session, "report_options", tables["report_options"])
+    pairs = kept_pairs(frame(session, SCHEDULE, quarters()), day("2017-01-04"), DECEMBER.cutoff)
+    panel = frame(session, "date date, panel_transactions decimal(30,10)", [])
+    replayed = replay_runs(frame(session, "daily_sales", sales), tab_series(options), pairs, panel)
+    assert 0 < shuffled_rows(replayed) < len(sales) / 4
+
+
+def test_a_friday_that_keeps_an_overlapping_period_is_left_out_of_the_quarter(spark, tmp_path):
+    nested = quarters(first_day=day("2017-05-22"), first_year=2030, years=1, lengths=[5])
+    tables = one_company(DECEMBER.cutoff) | {"fiscal_schedule": as_fields([*quarters(), *nested])}
+    source = write_tables(tmp_path / "overlapping", **tables)
+    found = point_in_time_history(spark, source, None, DECEMBER, FRIDAYS[0], FRIDAYS[-1])
+    first, _, last = sorted(replay(spark, tmp_path, tables["daily_sales"]).collect())
+    assert_same_rows(found, [first, last])

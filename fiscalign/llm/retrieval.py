@@ -47,6 +47,8 @@ ROWS_AT_ONCE = 1024
 TRIAL_ROWS_AT_ONCE = 4096
 TERM_BYTES_AT_ONCE = 2**20
 LANES_PER_CORE = 3
+# A cell of up to this many postings stays in one lane, where copies of a text get their scores rounded alike.
+WHOLE_CELL_POSTINGS = 2**17
 # Seeds are not indexed, so a task can hold more of their postings than of a shard's.
 SEED_POSTINGS_PER_SHARD_POSTING = 4
 # Seeds travel under a number beyond all cells, so that they come last in a lane.
@@ -91,7 +93,9 @@ def bm25_neighbours(docs: DataFrame, weighting: Weighting, k: int, recall: float
     work = cells.postings * (1 + visits / np.average(visits, weights=cells.postings))
     n_lanes = LANES_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
     route = partial(_route, cells, np.append(0, work.cumsum()) / work.sum() * n_lanes, n_lanes)
-    lanes = docs.mapInArrow(route, ROUTED).repartitionById(n_lanes, "lane").sortWithinPartitions("cell", "key")
+    # Seeds keep their order, on which the rounding of their scores depends.
+    order = "cell", F.when(F.col("cell") != SEED_CELL, F.col("key"))
+    lanes = docs.mapInArrow(route, ROUTED).repartitionById(n_lanes, "lane").sortWithinPartitions(*order)
     search = partial(_search, weighting, k, shard_postings)
     return _best(lanes.mapInArrow(search, "seed long, key long, score float"), k)
 
@@ -239,6 +243,7 @@ def _route(
         indexed, seeds = rows.filter(pc.invert(rows["is_seed"])), rows.filter(rows["is_seed"])
         cell = np.searchsorted(cells.filled, cells.place(cells.weighting.bags(indexed))).clip(max=len(places) - 1)
         share = mix(indexed["key"].to_numpy().view(np.uint64)) / 2.0**64
+        share[cells.postings[cell] <= WHOLE_CELL_POSTINGS] = 0
         yield routed(indexed, lane_at(cell, share), cell, repeats=indexed["repeats"])
 
         visits = np.zeros((len(seeds), len(places)), bool)
